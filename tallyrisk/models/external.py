@@ -31,11 +31,16 @@ class ExternalModel:
     version: str
     file_name: str
 
+    @staticmethod
+    def recognises(path: str) -> bool:
+        """Whether the file's suffix names a kind of artifact that can be loaded."""
+        return path.rpartition(".")[2].lower() in _LOADERS
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ExternalModel":
         """Distribute the artifact. Fails at once if it is absent or cannot score a request."""
         suffix, source = path.rpartition(".")[2].lower(), Location(spark, path)
-        if suffix not in _LOADERS or not source.is_file():
+        if not cls.recognises(path) or not source.is_file():
             raise ModelError(f"{path} is not a model file of a kind in {list(_LOADERS)}")
         # Spark tells distributed files apart by name alone, and versions tend to share a name.
         copy = f"{run_folder(spark, 'model')}.{suffix}"

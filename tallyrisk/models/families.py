@@ -1,41 +1,104 @@
 """The kinds of classifier that can be trained, with their default settings."""
 
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import Model
 from pyspark.ml import classification as ml
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyrisk.models.logistic import Coefficients, fit_logistic
+from tallyrisk.schemas import CUSTOMER, LABEL
+from tallyrisk.sources.store import Store
+
+_ROWS_PER_PARTITION = 250_000
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
+
+@dataclass(frozen=True)
+class MllibClassifier:
+    """A fitted MLlib classifier."""
+
+    model: Model
+
+    def with_probability(self, rows: DataFrame, inputs: Sequence[Column]) -> DataFrame:
+        """Add the `probability` of default; null if an input is null."""
+        complete = F.array_size(F.array_compact("_inputs")) == len(inputs)
+        vector = array_to_vector(F.when(complete, F.col("_inputs")).otherwise(_zeros(len(inputs))))
+        vectors = rows.withColumn("_inputs", _doubles(inputs)).withColumn("_vector", vector)
+        probability = F.when(complete, vector_to_array(F.col("_classes"))[1])
+        return self.model.transform(vectors).select(*rows.columns, probability.alias("probability"))
+
+    def save(self, draft: Store) -> dict:
+        """Write the model into a draft version, and return where it lies."""
+        folder = f"classifier/{draft.new_folder()}"
+        self.model.save(f"{draft.root}/{folder}")
+        return {"folder": folder}
 
 
 @dataclass(frozen=True)
-class Family:
+class MllibFamily:
     """An MLlib estimator, the class that loads its models, and whether it needs scaled inputs."""
 
     estimator: type
     model: type
     settings: Mapping[str, object]
-    scaled: bool
+    scaled: bool = False
+
+    def fit(
+        self, rows: DataFrame, inputs: Sequence[Column], seed: int, settings: Mapping[str, object]
+    ) -> MllibClassifier:
+        """Fit a classifier to labelled customers."""
+        parameters = dict(settings)
+        if "hiddenLayers" in parameters:
+            parameters["layers"] = [len(inputs), *parameters.pop("hiddenLayers"), 2]
+        estimator = self.estimator(featuresCol="_vector", predictionCol="_class", **parameters)
+        examples = repeatable_layout(rows, CUSTOMER).select(
+            array_to_vector(_doubles(inputs)).alias("_vector"),
+            F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES),
+        )
+        model = estimator.setProbabilityCol("_classes").setSeed(seed).fit(examples)
+        return MllibClassifier(without_summary(model, rows.sparkSession))
+
+    def load(self, version: Store, saved: dict) -> MllibClassifier:
+        """The classifier that `save` wrote into a version."""
+        return MllibClassifier(self.model.load(f"{version.root}/{saved['folder']}"))
+
+
+@dataclass(frozen=True)
+class LogisticFamily:
+    """Logistic regression, whose coefficients can be read and explained."""
+
+    settings: Mapping[str, object]
+    scaled: bool = True
+
+    def fit(
+        self, rows: DataFrame, inputs: Sequence[Column], seed: int, settings: Mapping[str, object]
+    ) -> Coefficients:
+        """Fit a classifier to labelled customers. The minimum is unique, so the seed is unused."""
+        return fit_logistic(rows, inputs, **settings)
+
+    def load(self, version: Store, saved: dict) -> Coefficients:
+        """The classifier that `save` described."""
+        return Coefficients(**saved)
 
 
 FAMILIES = {
-    "logistic_regression": Family(
-        ml.LogisticRegression,
-        ml.LogisticRegressionModel,
-        {"regParam": 0.01, "standardization": False, "tol": 1e-14, "maxIter": 500},
-        scaled=True,
-    ),
-    "random_forest": Family(
+    "logistic_regression": LogisticFamily({"penalty": 0.01}),
+    "random_forest": MllibFamily(
         ml.RandomForestClassifier,
         ml.RandomForestClassificationModel,
         {"numTrees": 60, "maxDepth": 6, "minInstancesPerNode": 10},
-        scaled=False,
     ),
-    "boosted_trees": Family(
+    "boosted_trees": MllibFamily(
         ml.GBTClassifier,
         ml.GBTClassificationModel,
         {"maxIter": 20, "maxDepth": 3, "stepSize": 0.15, "minInstancesPerNode": 20},
-        scaled=False,
     ),
-    "neural_network": Family(
+    "neural_network": MllibFamily(
         ml.MultilayerPerceptronClassifier,
         ml.MultilayerPerceptronClassificationModel,
         {"hiddenLayers": (6,), "maxIter": 40},
@@ -44,10 +107,31 @@ FAMILIES = {
 }
 
 
-def make_estimator(family: str, inputs: int, seed: int, settings: Mapping[str, object]):
-    """An estimator for that many inputs, with the family's defaults overridden by `settings`."""
-    chosen = {**FAMILIES[family].settings, **settings}
-    if "hiddenLayers" in chosen:
-        chosen["layers"] = [inputs, *chosen.pop("hiddenLayers"), 2]
-    estimator = FAMILIES[family].estimator(**chosen)
-    return estimator.setSeed(seed) if estimator.hasParam("seed") else estimator
+def repeatable_layout(rows: DataFrame, key: str) -> DataFrame:
+    """Partition and order rows by their unique key and their number alone.
+
+    MLlib samples per partition, so only then do the same rows and seed give the same model on any
+    cluster. A small set gets few partitions, because every iteration pays for each task.
+    """
+    count = rows.count()
+    partitions = max(1, min(count // 10_000, 8), math.ceil(count / _ROWS_PER_PARTITION))
+    return rows.repartition(partitions, key).sortWithinPartitions(key)
+
+
+def without_summary(model: Model, spark: SparkSession) -> Model:
+    """Drop MLlib's training summary.
+
+    It holds the session, which would be sent with every scoring task, and which Spark 4.1 cannot
+    serialise once any job has used an `Observation`.
+    """
+    if getattr(model, "hasSummary", False):
+        model._java_obj.setSummary(spark._jvm.scala.Option.empty())
+    return model
+
+
+def _doubles(inputs: Sequence[Column]) -> Column:
+    return F.array(*inputs).cast("array<double>")
+
+
+def _zeros(length: int) -> Column:
+    return F.array_repeat(F.lit(0.0), length)

@@ -74,7 +74,7 @@ def permutation_importance(model: TrainedModel, held_out: DataFrame, seed: int =
     baseline = aucs.pop(None, None)
     if baseline is None:
         raise ValueError("the held-out customers need both defaulters and non-defaulters")
-    ranked = sorted(names, key=lambda name: (aucs[name], name))
+    ranked = sorted(names, key=lambda name: (aucs[name] - baseline, name))
     return literal_table(
         held_out.sparkSession,
         (

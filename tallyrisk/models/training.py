@@ -1,20 +1,16 @@
-"""Fitting default models with MLlib, and keeping them as versions."""
+"""Fitting default models, and keeping them as versions."""
 
-import json
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Model
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrisk.functions.numbers import fill_default
-from tallyrisk.models.families import FAMILIES, make_estimator
+from tallyrisk.models.families import FAMILIES, MllibClassifier
+from tallyrisk.models.logistic import Coefficients
 from tallyrisk.operators.preprocessing import Scaling, fit_standard_scaling
 from tallyrisk.operators.scoring import with_prediction
-from tallyrisk.schemas import CUSTOMER, FEATURES, LABEL, NUMERIC_FEATURES
+from tallyrisk.schemas import CUSTOMER, FEATURES, NUMERIC_FEATURES
 from tallyrisk.sources.store import Store
 from tallyrisk.sources.versions import Versions
 
@@ -26,27 +22,32 @@ TREE_FILLS = {
     "income_stability_ratio": Scaling(fill=-1.0),
 }
 
-_ROWS_PER_PARTITION = 250_000
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 
 @dataclass(frozen=True)
 class TrainedModel:
     """A fitted classifier together with the preparation of its inputs."""
 
     family: str
+    settings: Mapping[str, object]
     feature_names: tuple[str, ...]
     scalings: Mapping[str, Scaling]
-    classifier: Model
+    classifier: MllibClassifier | Coefficients
     version: str = "unpublished"
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `probability` and `prediction`; both are null if an input without a fill is."""
         inputs = _inputs(self.feature_names, self.scalings)
-        complete = ~F.array_contains(F.array(*map(F.isnull, inputs)), True)
-        probability = F.when(complete, vector_to_array(F.col("_classes"))[1])
-        classified = self.classifier.transform(rows.withColumn("_inputs", _vector(inputs)))
-        return with_prediction(classified.select(*rows.columns, probability.alias("probability")))
+        return with_prediction(self.classifier.with_probability(rows, inputs))
+
+    def save(self, draft: Store) -> dict:
+        """Write the classifier into a draft version, and return the notes that load it again."""
+        return {
+            "family": self.family,
+            "settings": dict(self.settings),
+            "feature_schema": list(self.feature_names),
+            "scaling": {name: scaling._asdict() for name, scaling in self.scalings.items()},
+            "classifier": self.classifier.save(draft),
+        }
 
 
 def fold_of(folds: int, seed: int) -> Column:
@@ -67,55 +68,18 @@ def fit_model(
     settings: Mapping[str, object] | None = None,
     scalings: Mapping[str, Scaling] | None = None,
 ) -> TrainedModel:
-    """Fit a model to labelled customers. Unless given, fills and scales come from these rows.
-
-    MLlib samples per partition, so the rows are laid out by id and by their number alone: the
-    same rows and seed then give the same model on any cluster.
-    """
-    count = rows.count()
-    if not count:
+    """Fit a model to labelled customers. Unless given, fills and scales come from these rows."""
+    if family not in FAMILIES:
+        raise ValueError(f"choose a model family from {list(FAMILIES)}")
+    if rows.isEmpty():
         raise ValueError("there are no labelled customers to learn from")
     if scalings is None and FAMILIES[family].scaled:
         scalings = fit_standard_scaling(rows, [n for n in feature_names if n in NUMERIC_FEATURES])
     elif scalings is None:
         scalings = {name: TREE_FILLS[name] for name in feature_names if name in TREE_FILLS}
-    examples = (
-        rows.repartition(_partitions(count), CUSTOMER)
-        .sortWithinPartitions(CUSTOMER)
-        .select(
-            _vector(_inputs(feature_names, scalings)).alias("_inputs"),
-            F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES),
-        )
-    )
-    estimator = make_estimator(family, len(feature_names), seed, settings or {})
-    estimator.setFeaturesCol("_inputs").setProbabilityCol("_classes").setPredictionCol("_class")
-    classifier = without_summary(estimator.fit(examples), rows.sparkSession)
-    return TrainedModel(family, tuple(feature_names), scalings, classifier)
-
-
-def without_summary(model: Model, spark: SparkSession) -> Model:
-    """Drop MLlib's training summary.
-
-    It holds the session, which would be sent with every scoring task, and which Spark 4.1 cannot
-    serialise once any job has used an `Observation`.
-    """
-    if getattr(model, "hasSummary", False):
-        model._java_obj.setSummary(spark._jvm.scala.Option.empty())
-    return model
-
-
-def save_model(model: TrainedModel, draft: Store) -> dict:
-    """Write the classifier into a draft version, and return the notes that load it again."""
-    folder = f"classifier/{draft.new_folder()}"
-    model.classifier.save(f"{draft.root}/{folder}")
-    tuned = (name for name in FAMILIES[model.family].settings if model.classifier.hasParam(name))
-    return {
-        "family": model.family,
-        "classifier": folder,
-        "settings": {name: model.classifier.getOrDefault(name) for name in tuned},
-        "feature_schema": list(model.feature_names),
-        "scaling": {name: scaling._asdict() for name, scaling in model.scalings.items()},
-    }
+    settings = {**FAMILIES[family].settings, **(settings or {})}
+    classifier = FAMILIES[family].fit(rows, _inputs(feature_names, scalings), seed, settings)
+    return TrainedModel(family, settings, tuple(feature_names), scalings, classifier)
 
 
 def load_model(spark: SparkSession, root: str, version: str | None = None) -> TrainedModel:
@@ -124,26 +88,18 @@ def load_model(spark: SparkSession, root: str, version: str | None = None) -> Tr
     notes = store.notes
     return TrainedModel(
         notes["family"],
+        notes["settings"],
         tuple(notes["feature_schema"]),
-        {name: Scaling(**scaling) for name, scaling in notes["scaling"].items()},
-        FAMILIES[notes["family"]].model.load(f"{store.root}/{notes['classifier']}"),
+        stored_scalings(store),
+        FAMILIES[notes["family"]].load(store, notes["classifier"]),
         notes["version"],
     )
 
 
-def describe_settings(settings: Mapping[str, object]) -> str:
-    """Settings as one line of JSON."""
-    return json.dumps(dict(settings), sort_keys=True)
+def stored_scalings(version: Store) -> dict[str, Scaling]:
+    """The fills and scales in the notes of a model or a standardised data set."""
+    return {name: Scaling(**scaling) for name, scaling in version.notes["scaling"].items()}
 
 
 def _inputs(names: Sequence[str], scalings: Mapping[str, Scaling]) -> list[Column]:
     return [scalings[n].apply(F.col(n)) if n in scalings else F.col(n) for n in names]
-
-
-def _vector(inputs: Sequence[Column]) -> Column:
-    return array_to_vector(F.array(*(fill_default(value, 0.0) for value in inputs)))
-
-
-def _partitions(rows: int) -> int:
-    """A few partitions for a small set, since every iteration pays for each task; then by size."""
-    return max(min(math.ceil(rows / 10_000), 8), math.ceil(rows / _ROWS_PER_PARTITION))

@@ -57,6 +57,12 @@ def income_profile(ledger: DataFrame, policy: FeaturePolicy = FeaturePolicy()) -
     )
 
 
+def activity_span(ledger: DataFrame) -> DataFrame:
+    """A customer's first and last booking, and the account's age in days and 30-day months."""
+    measures = _customer_measures(activity(ledger), FeaturePolicy())
+    return measures.select(CUSTOMER, "first_at", "last_at", "days_active", "months_active")
+
+
 def transactions_per_month(ledger: DataFrame) -> DataFrame:
     """Activity relative to the account's age, which makes old and new accounts comparable."""
     return _customer_measures(activity(ledger), FeaturePolicy()).select(

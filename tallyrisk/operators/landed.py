@@ -20,10 +20,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
     Unreadable content and content with broken quoting count as empty.
     """
     header, dataset = F.col("header"), F.col("dataset")
-    expected = F.coalesce(
-        *(F.when(dataset == name, F.lit(list(names))) for name, names in EXPECTED_COLUMNS.items()),
-        F.array(),
-    )
+    expected = _expected_columns()
     fault = (
         F.when(~dataset.isin(*EXPECTED_COLUMNS), "unknown_dataset")
         .when(F.size(header) == 0, "empty_or_unreadable")
@@ -40,6 +37,12 @@ def inspect_files(files: DataFrame) -> DataFrame:
     )
 
 
+def _expected_columns() -> Column:
+    layouts = EXPECTED_COLUMNS.items()
+    choices = (F.when(F.col("dataset") == name, F.lit(list(names))) for name, names in layouts)
+    return F.coalesce(*choices, F.array())
+
+
 def split_records(inspected: DataFrame) -> DataFrame:
     """One row per record after the header: `record_no` from 1, the quoted `cells` and `ragged`.
 
@@ -68,7 +71,7 @@ def typed_records(inspected: DataFrame) -> DataFrame:
     The fault is "ragged", or "mistyped" if a cell of a loadable file is present but unparsable.
     """
     names = (*TRANSACTION_COLUMNS, LABEL)
-    texts = F.struct(*(cell(name).alias(name) for name in names))
+    texts = F.struct(*(F.when(_expects(name), cell(name)).alias(name) for name in names))
     values = F.struct(*(parse(F.col(f"raw.{name}")).alias(name) for name, parse in _PARSERS.items()))
     unparsable = [is_unparsable(F.col(f"raw.{name}"), F.col(f"typed.{name}")) for name in _PARSERS]
     mistyped = F.col("loadable") & F.greatest(*unparsable)
@@ -86,6 +89,10 @@ def typed_records(inspected: DataFrame) -> DataFrame:
     )
 
 
+def _expects(name: str) -> Column:
+    return F.col("dataset").isin([kind for kind, names in EXPECTED_COLUMNS.items() if name in names])
+
+
 def with_label_faults(records: DataFrame) -> DataFrame:
     """Also fault label records without a customer or a label of 0 or 1, and make labels whole."""
     binary = F.col(LABEL).isin(0, 1)

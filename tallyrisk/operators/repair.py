@@ -67,6 +67,13 @@ def impute_description(description: Column, txn_type: Column, strategy: str) ->
     return F.coalesce(description, *by_type, F.lit("UNKNOWN TRANSACTION"))
 
 
+def fill_descriptions(ledger: DataFrame, strategy: str = "by_type") -> DataFrame:
+    """Apply `impute_description`, and flag `description_missing` since that may be a signal."""
+    text = F.col("description")
+    filled = impute_description(text, F.col("txn_type"), strategy)
+    return ledger.withColumns({"description": filled, "description_missing": text.isNull()})
+
+
 def repair_ledger(
     ledger: DataFrame, times: str = "neighbours", descriptions: str = "by_type"
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from tallyrisk.functions.dates import day_of, month_start, week_start
 from tallyrisk.functions.text import words
 from tallyrisk.operators.frames import named
 from tallyrisk.operators.service import distinct_calls
+from tallyrisk.sources.tables import literal_table
 
 # A quantile's rank is off by at most the number of values divided by this.
 QUANTILE_ACCURACY = 4000
@@ -102,18 +103,23 @@ def frequent_words(ledger: DataFrame, share: float = 0.005) -> DataFrame:
     floor = 0.9 * share
     reported = math.ceil(2 / floor)
     tracked = max(_TRACKED_WORDS, 20 * reported)
+    occurrences = ledger.select(
+        (F.spark_partition_id() % _SKETCH_MERGERS).alias("merger"),
+        F.explode(words("description")).alias("word"),
+    )
+    # Spark cannot merge zero sketches, so there is always one, of a non-word that is not counted.
+    placeholder = literal_table(ledger.sparkSession, [(0, "")], occurrences.schema)
     return (
-        ledger.select(
-            (F.spark_partition_id() % _SKETCH_MERGERS).alias("merger"),
-            F.explode(words("description")).alias("word"),
-        )
+        occurrences.union(placeholder)
         .groupBy("merger")
-        .agg(F.expr(f"approx_top_k_accumulate(word, {tracked}) AS sketch"), F.count("*").alias("n"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(word, {tracked}) AS sketch"),
+            F.expr("count_if(word <> '') AS n"),
+        )
         .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS total_words")
-        .where(F.col("total_words") > 0)
         .selectExpr(
             f"inline(approx_top_k_estimate(sketch, {reported})) AS (word, count_estimate)",
             "total_words",
         )
-        .where(F.col("count_estimate") >= floor * F.col("total_words"))
+        .where((F.col("word") != "") & (F.col("count_estimate") >= floor * F.col("total_words")))
     )

@@ -1,17 +1,19 @@
 """Training jobs. Each publishes a model version with its date, metrics and feature schema."""
 
+import json
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyrisk.models.categories import CategoryModel, learn_categories
 from tallyrisk.models.selection import CANDIDATES, Candidate, cross_validate
 from tallyrisk.models.training import (
     TrainedModel,
-    describe_settings,
     fit_model,
     load_model,
-    save_model,
+    stored_scalings,
     with_holdout,
 )
 from tallyrisk.operators.evaluation import classification_metrics
@@ -28,6 +30,7 @@ from tallyrisk.sources.workspace import materialise
 
 PREDICTIONS = "predictions"
 TRIALS = "candidates"
+TEMPLATES = "templates"
 
 _PREDICTION_COLUMNS = (CUSTOMER, LABEL, "held_out", "probability", "prediction")
 
@@ -59,7 +62,7 @@ def _publish_validated(model: TrainedModel, rows: DataFrame, models: str, **note
         draft.replace(PREDICTIONS, model.score(rows).select(*_PREDICTION_COLUMNS))
         return classification_metrics(draft.read(PREDICTIONS).where("held_out")).first().asDict()
 
-    saved, metrics = run_together(draft.spark, [lambda: save_model(model, draft), validate])
+    saved, metrics = run_together(draft.spark, [lambda: model.save(draft), validate])
     versions.publish(draft, metrics=metrics, **saved, **notes)
     return draft
 
@@ -80,16 +83,14 @@ def fit_logistic(
     rows, schema = source.read(datasets.ROWS), "term string, coefficient double"
     if rows.select(LABEL).distinct().count() < 2:
         return tables.literal_table(spark, [], schema)
-    model = fit_model(rows, "logistic_regression", settings={"regParam": penalty}, scalings={})
+    model = fit_model(rows, "logistic_regression", settings={"penalty": penalty}, scalings={})
+    metrics = classification_metrics(model.score(rows)).first().asDict()
     versions = Versions(spark, models)
     draft = versions.draft()
-    saved, metrics = run_together(
-        spark, [lambda: save_model(model, draft), classification_metrics(model.score(rows)).first]
-    )
-    saved["scaling"] = source.notes["scaling"]
-    versions.publish(draft, metrics=metrics.asDict(), dataset=source.root, **saved)
-    weights = zip(FEATURES, model.classifier.coefficients.toArray().tolist())
-    return tables.literal_table(spark, [("intercept", model.classifier.intercept), *weights], schema)
+    saved = replace(model, scalings=stored_scalings(source)).save(draft)
+    versions.publish(draft, metrics=metrics, dataset=source.root, **saved)
+    intercept, weights = model.classifier
+    return tables.literal_table(spark, [("intercept", intercept), *zip(FEATURES, weights)], schema)
 
 
 def tune(
@@ -113,7 +114,7 @@ def tune(
     trials = tables.literal_table(
         spark,
         (
-            (family, customers, describe_settings(settings), scores[place], place == best)
+            (family, customers, json.dumps(settings), scores[place], place == best)
             for place, (family, settings) in enumerate(candidates)
         ),
         "family string, customers bigint, settings string, mean_auc double, selected boolean",
@@ -122,7 +123,7 @@ def tune(
     draft = versions.draft()
     draft.replace(TRIALS, trials)
     metrics = {"mean_auc": scores[best], "folds": folds, "customers": customers}
-    versions.publish(draft, metrics=metrics, dataset=source.root, **save_model(model, draft))
+    versions.publish(draft, metrics=metrics, dataset=source.root, **model.save(draft))
     return draft
 
 
@@ -159,3 +160,21 @@ def serving_model(spark: SparkSession, models: str, version: str | None = None)
     model = load_model(spark, models, version)
     require_request_fields(model.version, model.feature_names)
     return model
+
+
+def train_categories(
+    spark: SparkSession, ledger: str, models: str, purposes: int = 24, seed: int = 0
+) -> Store:
+    """Learn spending categories from a ledger's statement texts, and publish them as a version."""
+    model = learn_categories(tables.read_ledger(spark, ledger), purposes, seed=seed)
+    versions = Versions(spark, models)
+    draft = versions.draft()
+    draft.replace(TEMPLATES, model.templates)
+    versions.publish(draft, stock_words=model.stock_words, purposes=purposes, seed=seed)
+    return draft
+
+
+def category_model(spark: SparkSession, models: str, version: str | None = None) -> CategoryModel:
+    """Published spending categories: the named version, or else the current one."""
+    store = Versions(spark, models).open(version)
+    return CategoryModel(tuple(store.notes["stock_words"]), store.read(TEMPLATES))

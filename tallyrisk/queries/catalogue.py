@@ -10,6 +10,7 @@ from tallyrisk.queries import (
     ingest,
     keywords,
     maintenance,
+    measures,
     modelling,
     profiling,
     quality,
@@ -21,6 +22,7 @@ from tallyrisk.queries import (
 
 MODULES = (
     features,
+    measures,
     quality,
     repair,
     profiling,

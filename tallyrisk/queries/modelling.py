@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyrisk.models.categories import purpose_signals
 from tallyrisk.models.selection import permutation_importance
 from tallyrisk.models.training import fit_model, with_holdout
 from tallyrisk.operators.features import customer_features
 from tallyrisk.operators.labels import labelled_customers
 from tallyrisk.plans import datasets, modelling
-from tallyrisk.sources.tables import read_tables, table_paths
+from tallyrisk.sources.tables import read_table, read_tables, table_paths
 from tallyrisk.sources.workspace import materialise, run_folder
 
 
@@ -75,6 +76,23 @@ def feature_importance(spark: SparkSession, data_dir: str, seed: int = 0) -> Dat
     return permutation_importance(model, rows.where("held_out"), seed)
 
 
+def learn_spending_categories(
+    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = 0
+) -> DataFrame:
+    """Learn payment types, merchant categories and purposes, and tag every transaction."""
+    models = f"{output or run_folder(spark, 'categories')}/models"
+    modelling.train_categories(spark, *table_paths(data_dir, "ledger"), models, seed=seed)
+    ledger = read_table(spark, data_dir, "ledger").drop("txn_timestamp", "txn_type", "landed_on")
+    return modelling.category_model(spark, models).categorise(ledger)
+
+
+def spending_purpose_signals(
+    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = 0
+) -> DataFrame:
+    """Each customer's income and spending by learnt purpose, as candidate features."""
+    return purpose_signals(learn_spending_categories(spark, data_dir, output, seed))
+
+
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger, labels = read_tables(spark, data_dir, "ledger", "customer_labels")
     return labelled_customers(customer_features(ledger), labels)

@@ -19,6 +19,16 @@ def drop_null_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.drop_null_labels(read_table(spark, data_dir, "customer_labels"))
 
 
+def drop_unusable_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions that have an id, a customer and an amount."""
+    return repair.drop_unusable(read_table(spark, data_dir, "ledger"))
+
+
+def impute_description(spark: SparkSession, data_dir: str, strategy: str = "by_type") -> DataFrame:
+    """The ledger with a generic text, or none, for each missing one, and a flag on those rows."""
+    return repair.fill_descriptions(read_table(spark, data_dir, "ledger"), strategy)
+
+
 def impute_time_from_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate missing times from the customer's adjacent transactions in id order."""
     return repair.impute_times(read_table(spark, data_dir, "ledger"), "neighbours")

@@ -46,6 +46,15 @@ REPAIR_LEDGER = f"""
 DROP_NULL_LABELS = """
     SELECT * FROM customer_labels WHERE customer_id NOT NULL AND defaulted_within_90d NOT NULL"""
 
+DROP_UNUSABLE_TRANSACTIONS = f"SELECT * EXCLUDE (id_no) FROM {_USABLE}"
+
+IMPUTE_DESCRIPTION = """
+    SELECT * REPLACE (
+            coalesce(description, upper(coalesce(txn_type, 'unknown')) || ' TRANSACTION')
+                AS description),
+        description IS NULL AS description_missing
+    FROM ledger"""
+
 IMPUTE_TIME_FROM_NEIGHBOURS = f"""
     SELECT transaction_id, customer_id, amount, imputed_timestamp, method
     FROM {_NEIGHBOUR_ESTIMATES}"""

@@ -5,81 +5,71 @@ Pass the same `output` again to take in only the files that have arrived since.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyrisk.plans.scoring import catalogue_model
 from tallyrisk.plans.upserts import LedgerTable
 from tallyrisk.policy import AuditPolicy
 from tallyrisk.queries import AUDIT_TIME, SERVING_VERSION
 from tallyrisk.sources.store import Store
-from tallyrisk.sources.tables import read_table, stream_parquet, table_path
 from tallyrisk.sources.workspace import run_folder
-from tallyrisk.streaming import features, ingest, scoring, service
+from tallyrisk.streaming.features import read_features
+from tallyrisk.streaming.ingest import COUNTS
+from tallyrisk.streaming.jobs import STREAMS, StreamSettings
+from tallyrisk.streaming.scoring import read_scores
+from tallyrisk.streaming.service import WINDOWS, read_outcomes
 
 
 def stream_scores(
     spark: SparkSession, data_dir: str, output: str | None = None, version: str = SERVING_VERSION
 ) -> DataFrame:
     """Score requests as they arrive, once each."""
-    output = output or run_folder(spark, "stream")
-    model = catalogue_model(spark, table_path(data_dir, "model_versions"), version)
-    requests = _arrivals(spark, data_dir, "score_requests")
-    scoring.start_scoring(requests, model, output).awaitTermination()
-    return scoring.read_scores(spark, output)
+    return read_scores(spark, _catch_up("scores", spark, data_dir, output, version))
 
 
 def stream_customer_features(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep the eleven features current without rereading earlier ledger files."""
-    output = output or run_folder(spark, "stream")
-    features.start_features(_arrivals(spark, data_dir, "ledger"), output).awaitTermination()
-    return features.read_features(spark, output)
+    return read_features(spark, _catch_up("features", spark, data_dir, output))
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load files as they land, and count per day what was loaded and quarantined."""
-    output = output or run_folder(spark, "stream")
-    ingest.start_file_ingest(_arrivals(spark, data_dir, "landed_files"), output).awaitTermination()
-    return Store(spark, output).read(ingest.COUNTS)
+    return Store(spark, _catch_up("files", spark, data_dir, output)).read(COUNTS)
 
 
 def stream_ledger_upserts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Apply a stream of new and corrected transactions to the stored ledger."""
-    output = output or run_folder(spark, "stream")
-    updates = _arrivals(spark, data_dir, "ledger_updates")
-    ingest.start_upserts(read_table(spark, data_dir, "ledger"), updates, output).awaitTermination()
-    return LedgerTable(Store(spark, output)).read().drop("txn_date")
+    store = Store(spark, _catch_up("upserts", spark, data_dir, output))
+    return LedgerTable(store).read().drop("txn_date")
 
 
 def stream_quality_counts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Audit raw transactions on arrival, and keep counts of violations per delivery."""
-    output = output or run_folder(spark, "stream")
-    raw = _arrivals(spark, data_dir, "ledger_raw")
-    ingest.start_quality_checks(raw, output, AuditPolicy(AUDIT_TIME)).awaitTermination()
-    return Store(spark, output).read(ingest.COUNTS)
+    return Store(spark, _catch_up("quality", spark, data_dir, output)).read(COUNTS)
 
 
 def stream_service_health(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Watch errors and slow calls over sliding one-hour windows."""
-    output = output or run_folder(spark, "stream")
-    service.start_health(_arrivals(spark, data_dir, "request_log"), output).awaitTermination()
-    return Store(spark, output).read(service.WINDOWS)
+    return Store(spark, _catch_up("health", spark, data_dir, output)).read(WINDOWS)
 
 
 def stream_prediction_outcomes(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Match predictions with the labels that arrive in the following 90 days."""
-    output = output or run_folder(spark, "stream")
-    log, labels = (_arrivals(spark, data_dir, name) for name in ("request_log", "label_updates"))
-    service.start_outcome_matching(log, labels, output).awaitTermination()
-    return service.read_outcomes(spark, output)
+    return read_outcomes(spark, _catch_up("outcomes", spark, data_dir, output))
 
 
-def _arrivals(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_parquet(spark, table_path(data_dir, name), name)
+def _catch_up(
+    job: str, spark: SparkSession, data_dir: str, output: str | None, version: str = SERVING_VERSION
+) -> str:
+    """Run the named stream until it has taken in all files, and return its output folder."""
+    output = output or run_folder(spark, f"stream-{job}")
+    settings = StreamSettings(spark, data_dir, output, version, AuditPolicy(AUDIT_TIME))
+    STREAMS[job](settings).awaitTermination()
+    return output

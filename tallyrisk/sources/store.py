@@ -4,7 +4,7 @@ Spark's overwrite mode deletes a table before it writes the new one, so a reader
 between finds half a table. Here every write goes to a fresh folder, and a numbered commit file
 names the folders that make up each table:
 
-    <root>/<table>/write=<id>/...     ordinary Parquet, CSV or JSON output
+    <root>/<table>/write-id=<id>/     ordinary Parquet, CSV or JSON output
     <root>/_commits/00000001.json     the tables and notes after the first commit
 
 Nothing is ever deleted. `unused_folders` tells a retention policy what may go.
@@ -111,16 +111,21 @@ class Store:
         self._commit_file(self.commits + 1).create(state.encode())
         self.commits += 1
 
+    def describe(self) -> dict:
+        """The notes, each table's folders and the folders that are no longer needed."""
+        tables = {name: self.folders(name) for name in self._tables}
+        return {"notes": self.notes, "tables": tables, "unused": self.unused_folders()}
+
     def new_folder(self) -> str:
         """A folder name that no other write, finished or not, has used."""
-        return f"write={self.commits + 1:08d}_{uuid.uuid4().hex[:12]}"
+        return f"write-id={self.commits + 1:08d}_{uuid.uuid4().hex[:12]}"
 
     def unused_folders(self) -> list[str]:
         """Writes that were superseded or never committed. A running job's writes look the same."""
         unused = []
         for name, table in self._tables.items():
             used = {folder.partition("/")[0] for folder in table["folders"]}
-            written = Location(self.spark, f"{self.root}/{name}").names("write=*")
+            written = Location(self.spark, f"{self.root}/{name}").names("write-id=*")
             unused += [f"{self.root}/{name}/{folder}" for folder in written if folder not in used]
         return unused
 

@@ -2,19 +2,25 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
-from datetime import date, datetime
+import random
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyrisk.schemas import TABLES
+from tallyrisk.sources.store import Store
 from tallyrisk.sources.tables import literal_table
 
 
@@ -42,6 +48,77 @@ def txn(
     return (transaction_id, customer, at(when), money, kind, text, date.fromisoformat(landed))
 
 
+def update(update_id: int, row: tuple) -> tuple:
+    """A ledger row as an update."""
+    return (update_id, *row[:6], at("2025-03-05"))
+
+
+def label_update(update_id: int, customer, label, when="2025-04-01") -> tuple:
+    """A row of label updates."""
+    return (update_id, customer, label, at(when))
+
+
+def call(
+    call_id: int,
+    when="2025-03-03T10:00:00",
+    latency=5.0,
+    status=200,
+    body='{"probability": 0.75, "prediction": 1}',
+    error=None,
+    caller="app",
+    customer="A",
+) -> tuple:
+    """A row of the call log; by default a successful call."""
+    return (call_id, at(when), caller, customer, "v1", latency, 1.0, status, body, error)
+
+
+def random_ledger(size: int, seed: int = 0) -> list[tuple]:
+    """Made-up rows with nulls everywhere, reused ids, a hot customer and years without bookings."""
+    draw = random.Random(seed)
+    texts = ["PAYROLL", "salary/7", "Bonus", "BET9", "sherbet", "RENT", "amazon  prime", "TESCO", ""]
+
+    def sometimes(value):
+        return None if draw.random() < 0.12 else value
+
+    def moment() -> str:
+        start = draw.choice([datetime(2015, 11, 1), datetime(2021, 3, 1)])
+        return (start + timedelta(seconds=draw.randrange(130 * 86_400))).isoformat()
+
+    return [
+        txn(
+            sometimes(f"{draw.choice('TTTTTTM')}{draw.randrange(size)}"),
+            sometimes(f"C{draw.choice([0, draw.randrange(8), draw.randrange(60)])}"),
+            sometimes(moment()),
+            sometimes(draw.choice([-1, -1, 0, 1, 1]) * Decimal(draw.randrange(100_000)) / 100),
+            sometimes(draw.choice(["credit", "debit", "other"])),
+            sometimes(draw.choice(texts)),
+            f"2025-01-{draw.randrange(1, 4):02d}",
+        )
+        for _ in range(size)
+    ]
+
+
+@contextmanager
+def stop_at_commit(number: int, raises: type[Exception] = InterruptedError) -> Iterator[None]:
+    """Expect the block to be stopped just ahead of its commit with that number, from 1."""
+    commit, attempts = Store.commit, count(1)
+
+    def commit_or_stop(store: Store, **notes) -> None:
+        if next(attempts) == number:
+            raise InterruptedError("stopped by the test")
+        commit(store, **notes)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(raises, match="stopped by the test"):
+        patch.setattr(Store, "commit", commit_or_stop)
+        yield
+
+
+def pairwise_auc(scores, labels) -> float:
+    """ROC AUC by comparing every defaulter with every non-defaulter."""
+    scores, labels = np.asarray(scores, float), np.asarray(labels)
+    return float(np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2
+
+
 def frame(spark: SparkSession, layout: str, rows: Iterable[tuple]) -> DataFrame:
     """Rows as a DataFrame laid out like the named table."""
     return literal_table(spark, rows, TABLES[layout])
@@ -54,7 +131,8 @@ def deliver(folder: Path, layout: str, rows: Iterable[tuple]) -> str:
     schema = to_arrow_schema(StructType.fromDDL(TABLES[layout]))
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     name = f"part-{len(list(table.iterdir())):04d}.parquet"
-    pq.write_table(pa.Table.from_pylist(records, schema), table / name)
+    pq.write_table(pa.Table.from_pylist(records, schema), folder / name)
+    (folder / name).rename(table / name)
     return str(table)
 
 
