@@ -151,7 +151,7 @@ def run_sql(folder: str | Path, statement: str) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def tuples(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
