@@ -1 +1 @@
-"""Column expressions: text, raw cells, dates, numbers, JSON and CSV."""
+"""Column expressions: text, raw cells, dates, numbers, money, JSON and CSV."""

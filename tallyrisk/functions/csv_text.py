@@ -13,6 +13,7 @@ _PLAIN_CELL = r'(?:[^",\r\n]++|\r(?!\n))*+'
 _CELL = f"(?:{_QUOTED_CELL}|{_PLAIN_CELL})"
 _WELL_QUOTED = rf"\A{_CELL}(?:(?:,|\r?\n){_CELL})*+\z"
 _RECORD = rf'(?:[^"\r\n]++|{_QUOTED_CELL}|\r(?!\n))++'
+_CELL_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?+,'
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -35,11 +36,10 @@ def csv_records(text: Column) -> Column:
 
 
 def csv_cells(record: Column) -> Column:
-    """The cells of one record, still quoted."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_QUOTED_CELL}|[^,]*+),"), 1)
+    """The cells of one record without their enclosing quotes. Pass each one to `unquote`."""
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL_CONTENT), 1)
 
 
 def unquote(cell: Column) -> Column:
-    """The text that a cell stands for."""
-    inner = F.substr(cell, F.lit(2), F.length(cell) - 2)
-    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+    """The text that one of the `csv_cells` stands for."""
+    return F.replace(cell, F.lit('""'), F.lit('"'))

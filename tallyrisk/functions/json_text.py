@@ -1,41 +1,76 @@
-"""Strict decoding of JSON objects with Spark's own JSON reader."""
+"""Reading numbers from text that must be exactly one strict JSON object."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyrisk.functions.cells import parse_number
+
+_PLAIN_MEMBER = r'"\w++": ?-?(?:0|[1-9][0-9]{0,99}+)(?:\.[0-9]++)?+'
+_FLAT_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:, ?{_PLAIN_MEMBER})*+\}}\z"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "_end_of_text"
 
 
-def decode_json(text: Column, names: Sequence[str]) -> Column:
-    """Parse the text once. Pass the result to `json_object`.
+def json_members(text: str, names: Sequence[str]) -> Column:
+    """The named top-level members of the column `text`; null unless it is one JSON object.
+
+    The result has a field for each name, which is null if the member is absent and otherwise a
+    struct: `is_number`, and the finite `value` of a number, a boolean or a numeric string. Of a
+    repeated name the last one counts. Names consist of letters, digits and underscores.
 
-    `from_json` stops after the first value and overlooks whatever follows. The text is therefore
-    put in an array ahead of an end marker, its own hash, that only a complete parse reaches.
+    Nearly all traffic is a flat object of numbers, whose values can be cut straight out of the
+    text. That is cheaper than Spark's JSON reader, which gets all other texts.
     """
-    members = ", ".join(f"`{name}`: variant" for name in (*names, _END))
-    marker = F.xxhash64(text).cast("string")
-    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":'), marker, F.lit("}]"))
-    return F.from_json(framed, f"array<struct<{members}>>", _STRICT)
+    flat = F.struct(*(_cut_out(text, name).alias(name) for name in names))
+    parsed = _once(_entries(F.col(text)), lambda entries: _pick(entries, names))
+    return F.when(F.col(text).rlike(_FLAT_OBJECT), flat).otherwise(parsed)
+
 
+def _cut_out(text: str, name: str) -> Column:
+    key = f"""'"{name}":'"""
+    rest = f"substring_index({text}, {key}, -1)"
+    digits = f"substring_index(substring_index({rest}, ',', 1), '}}', 1)"
+    member = f"struct(true AS is_number, try_cast({digits} AS double) AS value)"
+    return F.expr(f"if(contains({text}, {key}), {member}, NULL)")
 
-def json_object(text: Column, decoded: Column) -> Column:
-    """The top-level members as a struct of variants; null unless the text is exactly one object.
 
-    An absent member is SQL null and an explicit null is a variant. Of a repeated name the last
-    one counts.
+def _entries(text: Column) -> Column:
+    """An object's members in order, as texts `key` and `value`. Strings gain a leading space.
+
+    The space makes up for `from_json` reading the number 1 and the string "1" alike. It also
+    stops after the first value and overlooks whatever follows. The text is therefore put in an
+    array ahead of an end marker that only a complete parse reaches. Having no leading space, the
+    marker's name cannot come from the text.
     """
-    marker = F.get(decoded, 1)[_END].try_cast("bigint")
-    return F.when((F.size(decoded) == 2) & (marker == F.xxhash64(text)), F.get(decoded, 0))
+    spaced = F.replace(text, F.lit('"'), F.lit('" '))
+    framed = F.concat(F.lit("["), spaced, F.lit(',{"end":1}]'))
+
+    def first_if_complete(objects: Column) -> Column:
+        return F.when(F.get(objects, 1)["end"].isNotNull(), F.map_entries(F.get(objects, 0)))
+
+    return _once(F.from_json(framed, "array<map<string, string>>", _STRICT), first_if_complete)
+
+
+def _pick(entries: Column, names: Sequence[str]) -> Column:
+    def describe(entry: Column) -> Column:
+        text = entry["value"]
+        value = F.when(text == "true", 1.0).when(text == "false", 0.0).otherwise(parse_number(text))
+        # A number beyond the range of a double arrives as "Infinity", with the quotes.
+        is_number = text.isNotNull() & text.rlike('^[-0-9"]')
+        return F.struct(is_number.alias("is_number"), value.alias("value"))
+
+    def last_named(name: Column) -> Column:
+        key = F.concat(F.lit(" "), name)
+        found = F.filter(entries, lambda entry: entry["key"] == key)
+        return F.try_element_at(F.transform(found, describe), F.lit(-1))
 
+    def by_name(members: Column) -> Column:
+        return F.struct(*(members[place].alias(name) for place, name in enumerate(names)))
 
-def json_kind(member: Column) -> Column:
-    """The type of a member without its parameters: BIGINT, DECIMAL, STRING, VOID and so on."""
-    return F.substring_index(F.schema_of_variant(member), "(", 1)
+    return F.when(entries.isNotNull(), _once(F.transform(F.lit(list(names)), last_named), by_name))
 
 
-def json_number(member: Column) -> Column:
-    """The member as a double if it is a JSON number, else null."""
-    return F.when(json_kind(member).isin("BIGINT", "DECIMAL", "DOUBLE"), member.try_cast("double"))
+def _once(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(costly)`, evaluating the argument once however often the function mentions it."""
+    return F.transform(F.array(costly), use)[0]

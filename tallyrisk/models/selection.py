@@ -88,6 +88,5 @@ def permutation_importance(model: TrainedModel, held_out: DataFrame, seed: int =
 
 def _random_ranks(customers: DataFrame, seed: int) -> DataFrame:
     """Add `before`, each customer's place from 0 in a random order."""
-    draw = F.xxhash64(CUSTOMER, F.lit(seed))
-    drawn = customers.withColumns({"draw": F.struct(draw, CUSTOMER), "one": F.lit(1)})
-    return running_totals(drawn, [], "draw", "one", bucket=F.shiftright(draw, 48))
+    drawn = customers.withColumns({"draw": F.xxhash64(CUSTOMER, F.lit(seed)), "one": F.lit(1)})
+    return running_totals(drawn, [], ["draw", CUSTOMER], "one")

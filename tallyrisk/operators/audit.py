@@ -11,6 +11,7 @@ from tallyrisk.operators import integrity, quality
 from tallyrisk.operators.frames import named, union_all
 from tallyrisk.policy import AuditPolicy
 from tallyrisk.schemas import CUSTOMER, LABEL, TRANSACTION_COLUMNS
+from tallyrisk.session import run_together
 from tallyrisk.sources.tables import literal_table
 
 # The kinds of issue in report order: the input concerned, the check's name and its wording.
@@ -49,13 +50,14 @@ class Findings(NamedTuple):
 def find_issues(raw: DataFrame, labels: DataFrame, policy: AuditPolicy) -> Findings:
     """Run every check. A bad value is a finding; it never fails or disables another check."""
     cells = raw.withColumns({name: present(F.col(name)) for name in TRANSACTION_COLUMNS})
-    return Findings(
-        missing_cells=quality.null_counts(raw, labels),
-        row_violations=quality.rule_violations(raw, policy),
-        repeated_transactions=integrity.repeated_key_rows(cells, "transaction_id"),
-        label_violations=integrity.label_violations(labels),
-        unmatched_customers=integrity.unmatched_customers(cells, labels),
+    checks = (
+        lambda: quality.null_counts(raw, labels),
+        lambda: quality.rule_violations(raw, policy),
+        lambda: integrity.repeated_key_rows(cells, "transaction_id"),
+        lambda: integrity.label_violations(labels),
+        lambda: integrity.unmatched_customers(cells, labels),
     )
+    return Findings(*run_together(raw.sparkSession, checks))
 
 
 def quality_report(findings: Findings, policy: AuditPolicy) -> DataFrame:
@@ -89,7 +91,8 @@ def quality_report(findings: Findings, policy: AuditPolicy) -> DataFrame:
         .where("issue_count > 0")
         .join(kinds, ["file", "rule"])
         .select("rule_no", "file", "issue", "issue_count", threshold.alias("threshold"))
-        .orderBy("rule_no")
+        .repartition(1)
+        .sortWithinPartitions("rule_no")
     )
 
 

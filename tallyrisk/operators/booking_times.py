@@ -9,16 +9,12 @@ from pyspark.sql import functions as F
 
 from tallyrisk.functions.dates import MICROS_PER_SECOND, epoch_micros, from_epoch_micros
 from tallyrisk.functions.numbers import floor_divide
-from tallyrisk.operators.frames import named, one_row
+from tallyrisk.operators.frames import named, one_row, with_computed
 from tallyrisk.operators.joins import lookup_join
-from tallyrisk.operators.ranks import values_at
+from tallyrisk.operators.ranks import ranked_values, value_at, with_slices
 from tallyrisk.schemas import CUSTOMER
-from tallyrisk.sources.workspace import materialise
+from tallyrisk.session import run_together
 
-# A customer's ids are ordered in stretches of 2**16 numbers, so a busy account spans many tasks.
-STRETCH_BITS = 16
-# Times are ranked in buckets of 2**36 microseconds, which is about 19 hours.
-_TIME_BUCKET_BITS = 36
 _SEQUENTIAL_ID = r"\AT([0-9]{1,18})\z"
 
 
@@ -29,85 +25,75 @@ def from_neighbours(usable: DataFrame) -> DataFrame:
     customer's mean gap "after" or "before" that one. Only ids like T00042 have an order.
     """
     number = F.regexp_extract("transaction_id", _SEQUENTIAL_ID, 1).try_cast("bigint")
-    slot = F.concat_ws(":", F.coalesce("number", F.lit(-1)).cast("string"), CUSTOMER)
-    rows = _of_customers_with_gaps(usable).withColumn("number", number)
-
-    previous, following, gap = F.col("previous"), F.col("following"), F.col("gap")
+    previous, following = epoch_micros(F.col("previous")), epoch_micros(F.col("following"))
+    gap = F.col("gap")
     estimate = F.coalesce(_midpoint(previous, following), previous + gap, following - gap)
     method = (
         F.when(previous.isNotNull() & following.isNotNull(), "between")
         .when(previous.isNotNull(), "after")
         .when(following.isNotNull(), "before")
     )
-    estimates = _neighbours(rows.where(F.col("number").isNotNull())).select(
-        *named(slot=slot, imputed_timestamp=from_epoch_micros(estimate), method=method)
+    numbered = with_computed(_of_customers_with_gaps(usable), "number", number)
+    estimates = _neighbours(numbered).select(
+        CUSTOMER, "number", *named(imputed_timestamp=from_epoch_micros(estimate), method=method)
     )
-    undated = _undated(usable).withColumn("number", number).withColumn("slot", slot)
+    undated = _undated(usable).withColumn("number", number)
     return (
-        lookup_join(undated, estimates, "slot", "left")
+        lookup_join(undated, estimates, [CUSTOMER, "number"], "left")
         .fillna({"method": "dropped"})
-        .drop("number", "slot")
+        .drop("number")
     )
 
 
 def _neighbours(rows: DataFrame) -> DataFrame:
     """Per customer and undated id number: the `previous` and `following` time and the `gap`.
 
-    Neighbours are sought within a stretch of ids first, and then among the stretches' ends.
+    A busy customer's numbers span several slices. Neighbours are sought within the slice first,
+    and then among the ends of the other slices.
     """
-    time = F.col("time")
+    at = F.col("txn_timestamp")
     numbers = (
-        rows.groupBy(CUSTOMER, "number")
-        .agg(
-            *named(
-                time=F.min(time),
-                latest=F.max(time),
-                dated=F.count(time),
-                undated=F.bool_or(time.isNull()),
-            )
-        )
-        .withColumn("stretch", F.shiftright("number", STRETCH_BITS))
-    )
-    nearby = numbers.withColumns(_nearest([CUSTOMER, "stretch"], "number", "time", "time"))
-    # Dated numbers inside a stretch have served their purpose once its totals are known.
-    stretch = Window.partitionBy(CUSTOMER, "stretch")
-    totals = {"earliest": F.min(time), "latest": F.max("latest"), "dated": F.sum("dated")}
-    nearby = materialise(
-        nearby.withColumns({name: total.over(stretch) for name, total in totals.items()}).where(
-            "undated OR previous IS NULL OR following IS NULL"
-        )
+        rows.where(F.isnotnull("number"))
+        .groupBy(CUSTOMER, "number")
+        .agg(*named(time=F.min(at), latest=F.max(at), dated=F.count(at), rows=F.count("*")))
     )
+    numbers = with_slices(numbers, [CUSTOMER], ["number"])
     return (
-        nearby.where("undated")
-        .join(_stretch_surroundings(nearby), [CUSTOMER, "stretch"])
+        numbers.withColumns(_nearest([CUSTOMER, "slice"], "number", "time", "time"))
+        .where("dated < rows")
+        .join(_slice_surroundings(numbers), [CUSTOMER, "slice"])
         .select(
             CUSTOMER,
             "number",
             "gap",
-            F.coalesce("previous", "before_stretch").alias("previous"),
-            F.coalesce("following", "after_stretch").alias("following"),
+            F.coalesce("previous", "before_slice").alias("previous"),
+            F.coalesce("following", "after_slice").alias("following"),
         )
     )
 
 
-def _stretch_surroundings(nearby: DataFrame) -> DataFrame:
-    """Per stretch, the nearest times outside it and the customer's mean gap in whole seconds."""
-    stretches = nearby.groupBy(CUSTOMER, "stretch", "earliest", "latest", "dated").agg(
-        F.expr("max(if(previous IS NULL, time, NULL)) AS opening"),
-        F.expr("max(if(following IS NULL, time, NULL)) AS closing"),
+def _slice_surroundings(numbers: DataFrame) -> DataFrame:
+    """Per slice, the nearest times outside it and the customer's mean gap in whole seconds."""
+    anchor = F.when(F.col("dated") > 0, F.col("number"))
+    slices = numbers.groupBy(CUSTOMER, "slice").agg(
+        *named(
+            opening=F.min_by("time", anchor),
+            closing=F.max_by("time", anchor),
+            earliest=epoch_micros(F.min("time")),
+            latest=epoch_micros(F.max("latest")),
+            dated=F.sum("dated"),
+        )
     )
     customer = Window.partitionBy(CUSTOMER)
     span = F.max("latest").over(customer) - F.min("earliest").over(customer)
     steps = F.greatest(F.sum("dated").over(customer) - 1, F.lit(1))
-    outside = _nearest([CUSTOMER], "stretch", "closing", "opening")
-    return stretches.select(
+    outside = _nearest([CUSTOMER], "slice", "closing", "opening")
+    return slices.select(
         CUSTOMER,
-        "stretch",
-        *named(
-            before_stretch=outside["previous"],
-            after_stretch=outside["following"],
-            gap=floor_divide(span, steps * MICROS_PER_SECOND) * MICROS_PER_SECOND,
-        ),
+        "slice",
+        outside["previous"].alias("before_slice"),
+        outside["following"].alias("after_slice"),
+        (floor_divide(span, steps * MICROS_PER_SECOND) * MICROS_PER_SECOND).alias("gap"),
     )
 
 
@@ -126,13 +112,19 @@ def _nearest(keys: list[str], order: str, behind: str, ahead: str) -> dict[str,
 
 
 def from_median(usable: DataFrame) -> DataFrame:
-    """Give each undated row its "customer"'s median time, or else the whole "ledger"'s."""
+    """Give each undated row the median time of its "customer", or else of the whole "ledger"."""
+    by_customer, whole_ledger = run_together(
+        usable.sparkSession,
+        [
+            lambda: _median_time(_of_customers_with_gaps(usable), [CUSTOMER]),
+            lambda: _median_time(usable, []),
+        ],
+    )
     own, overall = F.col("median"), F.col("overall")
-    medians = _median_time(_of_customers_with_gaps(usable), [CUSTOMER])
     method = F.when(own.isNotNull(), "customer").when(overall.isNotNull(), "ledger")
     return (
-        lookup_join(_undated(usable), medians, CUSTOMER, "left")
-        .withColumn("overall", one_row(_median_time(_timed(usable), []))["median"])
+        lookup_join(_undated(usable), by_customer, CUSTOMER, "left")
+        .withColumn("overall", one_row(whole_ledger)["median"])
         .select(
             *usable.columns,
             from_epoch_micros(F.coalesce(own, overall)).alias("imputed_timestamp"),
@@ -142,9 +134,9 @@ def from_median(usable: DataFrame) -> DataFrame:
 
 
 def _median_time(rows: DataFrame, keys: list[str]) -> DataFrame:
-    positions = {"low": "(n - 1) div 2", "high": "n div 2"}
-    middle = values_at(rows, keys, "time", positions, F.shiftright("time", _TIME_BUCKET_BITS))
-    return middle.select(*keys, _midpoint(F.col("low"), F.col("high")).alias("median"))
+    low, high = (value_at("txn_timestamp", place) for place in ("(n - 1) div 2", "n div 2"))
+    median = _midpoint(epoch_micros(low), epoch_micros(high))
+    return ranked_values(rows, keys, "txn_timestamp").groupBy(*keys).agg(median.alias("median"))
 
 
 def _midpoint(first: Column, second: Column) -> Column:
@@ -153,15 +145,10 @@ def _midpoint(first: Column, second: Column) -> Column:
 
 
 def _undated(usable: DataFrame) -> DataFrame:
-    return usable.where(F.col("txn_timestamp").isNull())
-
-
-def _timed(usable: DataFrame) -> DataFrame:
-    time = epoch_micros(F.col("txn_timestamp")).alias("time")
-    return usable.select(CUSTOMER, "transaction_id", time)
+    return usable.where(F.isnull("txn_timestamp"))
 
 
 def _of_customers_with_gaps(usable: DataFrame) -> DataFrame:
-    """The ids and times of the customers who have an undated row; the others need no sorting."""
+    """The rows of the customers who have an undated one; the others need no sorting."""
     customers = _undated(usable).select(CUSTOMER).distinct()
-    return _timed(lookup_join(usable, customers, CUSTOMER, "left_semi"))
+    return lookup_join(usable, customers, CUSTOMER, "left_semi")

@@ -12,6 +12,7 @@ from tallyrisk.operators.labels import agreed_labels
 from tallyrisk.operators.ranks import running_totals
 from tallyrisk.operators.service import distinct_calls
 from tallyrisk.schemas import CUSTOMER, FEATURES, LABEL, REQUEST_NUMBERS
+from tallyrisk.session import run_together
 from tallyrisk.sources.tables import literal_table
 from tallyrisk.sources.workspace import materialise
 
@@ -33,18 +34,21 @@ def feature_drift(rows: DataFrame, is_base: Column, columns: Sequence[str] = FEA
     The bins are the base's exact deciles, plus one for nulls. A value's bin follows from how many
     base values lie below it, so the cut points themselves are never needed.
     """
-    counts = materialise(
+    counts = (
         long_form(rows.withColumn("is_base", is_base), columns, keep=["is_base"])
         .groupBy("feature", F.round("value", _DECIMALS).alias("value"))
         .agg(*named(base=F.count_if("is_base"), current=F.count_if(~F.col("is_base"))))
+        .withColumn("base_values", F.expr("if(value IS NULL, 0, base)"))
     )
     decile = F.expr(f"if(n = 0, 0, least({BINS - 1}, {BINS} * before div n))")
-    ranked = running_totals(counts.dropna(), ["feature"], "value", "base").withColumn("bin", decile)
+    binned = running_totals(counts, ["feature"], ["value"], "base_values").withColumn(
+        "bin", F.when(F.isnotnull("value"), decile)
+    )
     every_feature = literal_table(rows.sparkSession, zip(columns), "feature string")
     base, current, feature = F.col("base"), F.col("current"), Window.partitionBy("feature")
     term = psi_term(base, F.col("base_customers"), current, F.col("current_customers"))
     return (
-        union_all([ranked, counts.where("value IS NULL"), every_feature])
+        union_all([binned, every_feature])
         .groupBy("feature", "bin")
         .agg(*named(base=fill_default(F.sum(base)), current=fill_default(F.sum(current))))
         .withColumn("base_customers", F.sum(base).over(feature))
@@ -70,15 +74,19 @@ def request_drift(
         .count()
     )
     in_baseline = F.expr("sum(if(week_start IS NULL, count, 0)) AS count")
-    expected = running_totals(
-        counts.groupBy("feature", "value").agg(in_baseline), ["feature"], "value", "count"
-    ).selectExpr(
-        "feature", "value", "try_divide(before, n) AS below", "try_divide(before + count, n) AS upto"
+    every_value = counts.groupBy("feature", "value").agg(in_baseline)
+    weeks, expected = run_together(
+        counts.sparkSession,
+        [
+            lambda: running_totals(counts.dropna(), ["week_start", "feature"], ["value"], "count"),
+            lambda: running_totals(every_value, ["feature"], ["value"], "count").selectExpr(
+                "feature", "value", "try_divide(before, n) AS below", "try_divide(upto, n) AS at_most"
+            ),
+        ],
     )
-    gap = F.expr("greatest(abs(before / n - below), abs((before + count) / n - upto))")
+    gap = F.expr("greatest(abs(before / n - below), abs(upto / n - at_most))")
     return (
-        running_totals(counts.dropna(), ["week_start", "feature"], "value", "count")
-        .join(expected, ["feature", "value"])
+        weeks.join(expected, ["feature", "value"])
         .groupBy("week_start", F.col("feature").alias("field"))
         .agg(*named(requests=F.max("n"), ks_distance=F.max(gap)))
     )

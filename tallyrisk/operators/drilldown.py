@@ -33,10 +33,11 @@ def recent_credits(ledger: DataFrame, policy: FeaturePolicy = FeaturePolicy()) -
 
 def monthly_salary(ledger: DataFrame, policy: FeaturePolicy = FeaturePolicy()) -> DataFrame:
     """For each customer and month with a credit, whether one of the credits was a salary."""
-    is_salary = has_keyword(lower_text("description"), policy.salary_words)
+    is_salary = has_keyword(F.col("text"), policy.salary_words)
     return (
         filter_by_sign(ledger, "credit")
         .where(F.isnotnull(CUSTOMER) & F.isnotnull("txn_timestamp"))
+        .withColumn("text", lower_text("description"))
         .groupBy(CUSTOMER, month_start(F.col("txn_timestamp")).alias("month_start"))
         .agg(F.max(to_flag(is_salary)).alias("has_salary"))
     )

@@ -2,53 +2,56 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyrisk.operators.frames import named, union_all
+from tallyrisk.functions.numbers import fill_default
+from tallyrisk.operators.frames import named
 from tallyrisk.operators.labels import agreed_labels
 from tallyrisk.operators.ranks import running_totals
 from tallyrisk.operators.service import with_outcome
 from tallyrisk.schemas import CUSTOMER, LABEL
-from tallyrisk.sources.workspace import materialise
 
+# A defaulter wins against the non-defaulters before their score, so no pair need be formed.
+_ROC_AUC = "try_divide(sum(bad * (before + good / 2)), sum(double(bad) * n))"
 
-def roc_auc(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Per group, the exact chance that a defaulter outscores a non-defaulter; ties count half.
 
-    It follows from how many non-defaulters lie below each `probability`, so no pair is formed.
-    Buckets follow the log-odds, since a confident model crowds its scores near 0 and 1.
-    """
-    counts = scored.groupBy(*keys, "probability").agg(
-        *named(bad=F.count_if(F.col(LABEL) == 1), good=F.count_if(F.col(LABEL) == 0))
-    )
-    log_odds = "ln(probability + 1e-300) - ln(1 - probability + 1e-300)"
-    bucket = F.expr(f"coalesce(floor(({log_odds}) * 256), 0)")
-    wins, pairs = "sum(bad * (before + good / 2))", "sum(double(bad) * n)"
-    return (
-        running_totals(counts, keys, "probability", "good", bucket)
-        .groupBy(*keys)
-        .agg(F.expr(f"try_divide({wins}, {pairs}) AS roc_auc"))
+def classification_metrics(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per group of labelled, scored customers: confusion counts, rates, ROC AUC and Brier score."""
+    flagged = F.col("prediction") == 1
+    hits, alarms = F.count_if(flagged & _defaulted()), F.count_if(flagged & ~_defaulted())
+    scores = _ranked_scores(scored, keys, *named(hits=hits, alarms=alarms))
+    bad, good, hits, alarms = (fill_default(F.sum(n)) for n in ("bad", "good", "hits", "alarms"))
+    squared_errors = F.expr("sum(bad * pow(1 - probability, 2) + good * pow(probability, 2))")
+    return scores.groupBy(*keys).agg(
+        *named(
+            customers=bad + good,
+            true_positives=hits,
+            false_positives=alarms,
+            true_negatives=good - alarms,
+            false_negatives=bad - hits,
+            precision_rate=F.try_divide(hits, hits + alarms),
+            recall_rate=F.try_divide(hits, bad),
+            roc_auc=F.expr(_ROC_AUC),
+            brier_score=F.try_divide(squared_errors, bad + good),
+        )
     )
 
 
-def classification_metrics(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Per group of labelled, scored customers: confusion counts, rates, ROC AUC and Brier score."""
-    flagged, defaulted = F.col("prediction") == 1, F.col(LABEL) == 1
-    hits = F.count_if(flagged & defaulted)
-    metrics = {
-        "customers": F.count("*"),
-        "true_positives": hits,
-        "false_positives": F.count_if(flagged & ~defaulted),
-        "true_negatives": F.count_if(~flagged & ~defaulted),
-        "false_negatives": F.count_if(~flagged & defaulted),
-        "precision_rate": F.try_divide(hits, F.count_if(flagged)),
-        "recall_rate": F.try_divide(hits, F.count_if(defaulted)),
-        "roc_auc": F.lit(None).cast("double"),
-        "brier_score": F.avg((F.col("probability") - F.col(LABEL)) ** 2),
-    }
-    parts = union_all([scored.groupBy(*keys).agg(*named(**metrics)), roc_auc(scored, keys)])
-    return parts.groupBy(*keys).agg(*(F.max(name).alias(name) for name in metrics))
+def roc_auc(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per group, the exact chance that a defaulter outscores a non-defaulter; ties count half."""
+    return _ranked_scores(scored, keys).groupBy(*keys).agg(F.expr(_ROC_AUC).alias("roc_auc"))
+
+
+def _ranked_scores(scored: DataFrame, keys: Sequence[str], *tallies: Column) -> DataFrame:
+    """Per `probability`, its `bad` and `good` customers and the running totals of the good ones."""
+    classes = named(bad=F.count_if(_defaulted()), good=F.count_if(~_defaulted()))
+    counts = scored.groupBy(*keys, "probability").agg(*classes, *tallies)
+    return running_totals(counts, keys, ["probability"], "good")
+
+
+def _defaulted() -> Column:
+    return F.col(LABEL) == 1
 
 
 def evaluate_logged_models(log: DataFrame, labels: DataFrame) -> DataFrame:
@@ -62,4 +65,4 @@ def evaluate_logged_models(log: DataFrame, labels: DataFrame) -> DataFrame:
         .join(agreed_labels(labels), CUSTOMER)
         .select("model_version", "latest.probability", "latest.prediction", LABEL)
     )
-    return classification_metrics(materialise(answers), ["model_version"])
+    return classification_metrics(answers, ["model_version"])

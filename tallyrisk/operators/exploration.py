@@ -4,10 +4,10 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyrisk.functions.numbers import guarded_ratio, sample_deviation, to_flag
+from tallyrisk.functions.numbers import guarded_ratio, sample_deviation, sum_where, to_flag
 from tallyrisk.operators.frames import long_form, named, union_all
 from tallyrisk.operators.joins import lookup_join
-from tallyrisk.operators.ranks import exact_quantiles
+from tallyrisk.operators.ranks import quantile, running_totals
 from tallyrisk.schemas import FEATURES, FLAG_FEATURES, LABEL
 from tallyrisk.sources.tables import literal_table
 
@@ -21,20 +21,27 @@ def box_statistics(training_set: DataFrame, column: str, flag: str) -> DataFrame
     The whiskers reach the furthest values within 1.5 interquartile ranges of the box, and
     `outliers` counts the rows beyond.
     """
-    rows = training_set.where(F.col(LABEL).isNotNull()).select(LABEL, column, flag)
-    quartiles = exact_quantiles(rows, [LABEL], column, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    counts = (
+        training_set.where(F.isnotnull(LABEL))
+        .groupBy(LABEL, column)
+        .agg(*named(rows=F.count("*"), values=F.count(column), flagged=F.sum(flag)))
+    )
+    ranked = running_totals(counts, [LABEL], [column], "values")
+    quartiles = ranked.groupBy(LABEL).agg(
+        *named(q1=quantile(column, 0.25), median=quantile(column, 0.5), q3=quantile(column, 0.75))
+    )
     value, q1, q3 = F.col(column), F.col("q1"), F.col("q3")
     inside = value.between(q1 - _FENCE_IQRS * (q3 - q1), q3 + _FENCE_IQRS * (q3 - q1))
     return (
-        lookup_join(rows, quartiles, LABEL, "left")
+        lookup_join(ranked, quartiles, LABEL)
         .groupBy(LABEL, "q1", "median", "q3")
         .agg(
             *named(
-                row_count=F.count("*"),
+                row_count=F.sum("rows"),
                 whisker_low=F.min(F.when(inside, value)),
                 whisker_high=F.max(F.when(inside, value)),
-                outliers=F.count_if(~inside),
-                flag_rate=F.avg(flag),
+                outliers=sum_where(~inside, F.col("rows")),
+                flag_rate=F.sum("flagged") / F.sum("rows"),
             )
         )
     )

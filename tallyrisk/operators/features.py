@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrisk.functions.dates import elapsed_days, month_bit, month_block, month_index, shift_days
+from tallyrisk.functions.money import from_cents, to_cents
 from tallyrisk.functions.numbers import clip_lower, fill_default, guarded_ratio, sum_where, to_flag
 from tallyrisk.functions.text import has_keyword, lower_text
 from tallyrisk.operators.frames import named, one_row
@@ -26,8 +27,8 @@ DAYS_PER_MONTH = 30.0
 MEASURES = {
     "txn_count": "sum",
     "amount_count": "sum",
-    "debit_sum": "sum",
-    "credit_sum": "sum",
+    "debit_cents": "sum",
+    "credit_cents": "sum",
     "first_at": "min",
     "last_at": "max",
     "last_credit_at": "max",
@@ -75,22 +76,22 @@ def transactions_per_month(ledger: DataFrame) -> DataFrame:
 
 def scoring_features(ledger: DataFrame) -> DataFrame:
     """The nine inputs of the serving model. As in a request, `total_debit` is positive."""
-    amount, text = F.col("amount"), F.col("text")
-    spent, received = sum_where(amount < 0, amount), sum_where(amount > 0, amount)
+    cents, text = F.col("cents"), F.col("text")
+    spent, received = sum_where(cents < 0, cents), sum_where(cents > 0, cents)
     mentions = {
         flag: F.max(to_flag(has_keyword(text, [flag.removeprefix("kw_")])))
         for flag in REQUEST_FLAGS
     }
     return (
         ledger.where(F.col(CUSTOMER).isNotNull())
-        .withColumn("text", lower_text("description"))
+        .withColumns({"text": lower_text("description"), "cents": to_cents()})
         .groupBy(CUSTOMER)
         .agg(
             *named(
                 txn_count=F.count("transaction_id").cast("double"),
-                total_debit=F.abs(spent).cast("double"),
-                total_credit=received.cast("double"),
-                avg_amount=guarded_ratio(spent + received, F.count(amount)),
+                total_debit=from_cents(F.abs(spent)),
+                total_credit=from_cents(received),
+                avg_amount=guarded_ratio(from_cents(spent + received), F.count(cents)),
                 **mentions,
             )
         )
@@ -101,19 +102,20 @@ def activity(
     ledger: DataFrame, policy: FeaturePolicy = FeaturePolicy(), keep: Sequence[str] = ()
 ) -> DataFrame:
     """One activity row per transaction: customer, `month`, `block`, kept columns and `MEASURES`."""
-    at, amount, text, month = (F.col(c) for c in ("txn_timestamp", "amount", "text", "month"))
-    credit, has_id = amount > 0, F.col("transaction_id").isNotNull()
+    at, cents, text, month = map(F.col, ("txn_timestamp", "cents", "text", "month"))
+    credit, has_id = cents > 0, F.col("transaction_id").isNotNull()
     bit = month_bit(month)
-    return ledger.withColumns({"text": lower_text("description"), "month": month_index(at)}).select(
+    prepared = {"text": lower_text("description"), "cents": to_cents(), "month": month_index(at)}
+    return ledger.withColumns(prepared).select(
         CUSTOMER,
         "month",
         *keep,
         *named(
             block=month_block(month),
             txn_count=has_id.cast("bigint"),
-            amount_count=amount.isNotNull().cast("bigint"),
-            debit_sum=F.when(amount < 0, amount),
-            credit_sum=F.when(credit, amount),
+            amount_count=cents.isNotNull().cast("bigint"),
+            debit_cents=F.when(cents < 0, cents),
+            credit_cents=F.when(credit, cents),
             first_at=at,
             last_at=at,
             last_credit_at=F.when(credit, at),
@@ -154,9 +156,9 @@ def _customer_measures(
     rows: DataFrame, policy: FeaturePolicy, known_span: DataFrame | None = None
 ) -> DataFrame:
     span = one_row(time_span(rows, policy) if known_span is None else known_span)
-    recent = F.when(F.col("last_credit_at") >= span["recent_from"], F.col("credit_sum"))
-    known = rows.where(F.col(CUSTOMER).isNotNull()).withColumn("recent_credit", recent)
-    totals = total_over_blocks(merge_activity(known, sums=["recent_credit"]))
+    recent = F.when(F.col("last_credit_at") >= span["recent_from"], F.col("credit_cents"))
+    known = rows.where(F.col(CUSTOMER).isNotNull()).withColumn("recent_cents", recent)
+    totals = total_over_blocks(merge_activity(known, sums=["recent_cents"]))
     return derive_measures(totals.withColumn("span", span), policy)
 
 
@@ -166,16 +168,16 @@ def total_over_blocks(blocks: DataFrame, *keys: str) -> DataFrame:
         f"coalesce(sum(bit_count({name})), 0) AS {name}"
         if function == "bit_or"
         else f"{function}({name}) AS {name}"
-        for name, function in (MEASURES | {"recent_credit": "sum"}).items()
+        for name, function in (MEASURES | {"recent_cents": "sum"}).items()
     ]
     return blocks.groupBy(CUSTOMER, *keys).agg(*map(F.expr, totals))
 
 
 def derive_measures(totals: DataFrame, policy: FeaturePolicy) -> DataFrame:
     """Add the features to totals that carry a struct `span` of `ledger_start` and `as_of`."""
-    spent, received = fill_default("debit_sum"), fill_default("credit_sum")
-    total_debit, total_credit = spent.cast("double"), received.cast("double")
-    recent_credit = fill_default("recent_credit").cast("double")
+    spent, received = fill_default("debit_cents"), fill_default("credit_cents")
+    total_debit, total_credit = from_cents(spent), from_cents(received)
+    recent_credit = from_cents(fill_default("recent_cents"))
     days_active = elapsed_days(F.col("first_at"), F.col("last_at")) + 1
     months_active = clip_lower(days_active / DAYS_PER_MONTH, 1.0)
     avg_monthly_credit = total_credit / months_active
@@ -186,7 +188,7 @@ def derive_measures(totals: DataFrame, policy: FeaturePolicy) -> DataFrame:
         {
             "total_debit": total_debit,
             "total_credit": total_credit,
-            "avg_amount": guarded_ratio(spent + received, F.col("amount_count")),
+            "avg_amount": guarded_ratio(from_cents(spent + received), F.col("amount_count")),
             "debit_to_credit_ratio": guarded_ratio(F.abs(total_debit), total_credit),
             "days_since_last_credit": fill_default(
                 elapsed_days(F.col("last_credit_at"), as_of), longer_than_the_ledger

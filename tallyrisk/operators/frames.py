@@ -22,8 +22,9 @@ def with_computed(rows: DataFrame, name: str, column: Column) -> DataFrame:
 
     Catalyst pushes a later filter below a projection by copying the expression to every place
     where the filter mentions it. That multiplies the cost of parsing, and a generator stops it.
+    The expression itself stays outside the generator, which might only interpret it.
     """
-    return rows.withColumn(name, F.explode(F.array(column)))
+    return rows.withColumn(name, column).withColumn(name, F.explode(F.array(name)))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -35,3 +36,17 @@ def long_form(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ())
     """One row per input row and column: its name in `feature`, and its `value` as a double."""
     numbers = rows.selectExpr(*keep, *(f"double(`{name}`) AS `{name}`" for name in columns))
     return numbers.unpivot(list(keep), list(columns), "feature", "value")
+
+
+def once_each(rows: DataFrame, key: str) -> DataFrame:
+    """Drop redeliveries, given that rows with the same key are equal.
+
+    A stream remembers only the key. A batch compares whole rows, which needs no sort.
+    """
+    return rows.dropDuplicates([key]) if rows.isStreaming else rows.distinct()
+
+
+def spread(scanned: DataFrame, key: str) -> DataFrame:
+    """Ahead of costly work per row, give all cores a share of a scan that has too few files."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores, key) if scanned.rdd.getNumPartitions() < cores else scanned

@@ -11,6 +11,7 @@ from tallyrisk.functions.numbers import fill_default
 from tallyrisk.operators.frames import named
 from tallyrisk.operators.joins import lookup_join
 from tallyrisk.schemas import CUSTOMER, LABEL, TRANSACTION_COLUMNS
+from tallyrisk.sources.workspace import materialise
 
 # Of the rows that share a transaction id, the first in this order is kept. Nulls come last.
 _KEEP_ORDER = ("landed_on", "txn_timestamp", "customer_id", "amount", "txn_type", "description")
@@ -24,14 +25,14 @@ def repeated_key_rows(rows: DataFrame, key: str) -> DataFrame:
 
 def duplicate_transaction_rows(ledger: DataFrame) -> DataFrame:
     """The rows of repeated transaction ids. `id_variants` above 1 marks an id that was reused."""
-    repeated = (
-        ledger.groupBy(*TRANSACTION_COLUMNS)
-        .count()
+    repeated = materialise(repeated_key_rows(ledger, "transaction_id"))
+    variants = (
+        repeated.select(*TRANSACTION_COLUMNS)
+        .distinct()
         .groupBy("transaction_id")
-        .agg(*named(id_rows=F.sum("count"), id_variants=F.count("*")))
-        .where("id_rows > 1")
+        .agg(F.count("*").alias("id_variants"))
     )
-    return lookup_join(ledger, repeated, "transaction_id")
+    return lookup_join(repeated, variants, "transaction_id")
 
 
 def dedupe_ledger(ledger: DataFrame) -> DataFrame:

@@ -8,46 +8,55 @@ from pyspark.sql import functions as F
 from tallyrisk.sources.workspace import materialise
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+# Keys above this share of the rows are salted. Adaptive execution evens out milder skew.
 HOT_KEY_SHARE = 0.01
 _BYTES_PER_CELL = 16
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti join in which null keys equal each other."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    equal = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
-
-
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join possibly skewed rows to a table of flat columns with one row per key. Nulls match.
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join possibly skewed rows to a table with one or a few rows per key. Null keys match.
 
     The lookup is computed and measured first. A small one is broadcast, so the rows are never
-    shuffled; a large one is joined with the hot keys salted.
+    shuffled; a large one is joined with the hot keys salted. `how` is "inner", "left",
+    "left_semi" or "left_anti".
     """
+    keys = [on] if isinstance(on, str) else list(on)
     lookup = materialise(lookup)
     if _size_in_bytes(lookup) <= MAX_BROADCAST_BYTES:
-        return null_safe_join(rows, F.broadcast(lookup), [key], how)
-    rows, lookup = salt_hot_keys(rows, lookup, key)
-    return null_safe_join(rows, lookup, [key, "salt"], how).drop("salt")
+        return _null_safe_join(rows, F.broadcast(lookup), keys, how)
+    rows, lookup = salt_hot_keys(rows, lookup, *keys)
+    return _null_safe_join(rows, lookup, [*keys, "salt"], how).drop("salt")
 
 
-def salt_hot_keys(rows: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Give both sides a `salt` to join on: 0 for ordinary keys, positive for hot ones and null.
+def salt_hot_keys(rows: DataFrame, lookup: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """Give both sides a `salt` to join on: 0 for ordinary keys, positive for hot ones.
 
-    A fixed-size sketch finds every key above `HOT_KEY_SHARE`, so at most 100 are collected.
-    Their rows are salted by input partition, which spreads even exact copies and gives the same
-    salt when a task is retried. Only their lookup rows are repeated, once per salt.
+    A fixed-size sketch finds the hash of every key above `HOT_KEY_SHARE`, so at most 100 numbers
+    are collected. Those keys' rows are salted by input partition, which spreads even exact
+    copies. Only their lookup rows are repeated, once per salt.
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frequent = rows.select(key).dropna().freqItems([key], HOT_KEY_SHARE).first()[0]
-    hot = F.col(key).isNull() | F.col(key).isin(frequent)
+    key = F.xxhash64(*keys)
+    hot = key.isin(rows.select(key.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0])
     one_salt = F.when(hot, F.spark_partition_id() % salts + 1).otherwise(0)
     every_salt = F.when(hot, F.sequence(F.lit(1), F.lit(salts))).otherwise(F.array(F.lit(0)))
     return rows.withColumn("salt", one_salt), lookup.withColumn("salt", F.explode(every_salt))
 
 
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    renamed = {key: f"_right_{key}" for key in keys}
+    equal = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+
+
 def _size_in_bytes(table: DataFrame) -> int:
-    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string"]
-    row_size = " + ".join([str(_BYTES_PER_CELL * (len(table.columns) + 1)), *texts])
+    """A generous estimate. Texts and nested values count by their length as text."""
+    lengths = [
+        f"coalesce(octet_length(string(`{name}`)), 0)"
+        for name, kind in table.dtypes
+        if kind.startswith(("string", "array", "struct", "map"))
+    ]
+    row_size = " + ".join([str(_BYTES_PER_CELL * (len(table.columns) + 1)), *lengths])
     return table.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]

@@ -1,7 +1,7 @@
 """Statement texts: tagging by keyword rules, watching the rules, and finding new keywords.
 
 The rules stay a table and are joined on their first word, so the cost per transaction does not
-grow with their number. Spark broadcasts them while their files are small.
+grow with their number.
 """
 
 from collections.abc import Iterable
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyrisk.functions.numbers import fill_default, guarded_ratio
 from tallyrisk.functions.text import clean_text, has_keyword, lower_text, words
-from tallyrisk.operators.frames import named, one_row, union_all
+from tallyrisk.operators.frames import named, one_row, union_all, with_computed
 from tallyrisk.operators.joins import lookup_join
 from tallyrisk.operators.labels import agreed_labels
 from tallyrisk.schemas import CUSTOMER, LABEL
@@ -36,6 +36,7 @@ def normalise_rules(rules: DataFrame) -> DataFrame:
         .where(F.col("keyword") != "")
         .groupBy("category", "keyword")
         .agg(F.bool_and("credits_only").alias("credits_only"))
+        .withColumn("phrase", _padded(F.col("keyword")))
     )
 
 
@@ -45,14 +46,13 @@ def tag_transactions(ledger: DataFrame, rules: DataFrame) -> DataFrame:
     Each rule carries those of its category. A match works out the whole list, and only the match
     of the list's first keyword is kept, so transactions need no regrouping and no shuffle.
     """
-    siblings = F.collect_list(F.struct("keyword", "credits_only"))
+    siblings = F.collect_list(F.struct("keyword", "phrase", "credits_only"))
     rules = normalise_rules(rules).withColumn(
         "siblings", F.sort_array(siblings.over(Window.partitionBy("category")))
     )
-    matching = F.filter("siblings", lambda rule: _fires(rule["keyword"], rule["credits_only"]))
+    firing = F.filter("siblings", lambda rule: _fires(rule["phrase"], rule["credits_only"]))
     return (
-        _matches(ledger, rules)
-        .withColumn("keywords", matching["keyword"])
+        with_computed(_matches(ledger, rules), "keywords", firing["keyword"])
         .where(F.col("keyword") == F.get("keywords", 0))
         .select("transaction_id", CUSTOMER, "amount", "category", "keywords")
     )
@@ -118,15 +118,20 @@ def word_default_rates(ledger: DataFrame, labels: DataFrame, min_customers: int
 
 def _matches(ledger: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per transaction and normalised rule that fires for it."""
-    return (
+    occurrences = (
         ledger.withColumn("words", words("description"))
+        .withColumn("text", _padded(F.array_join("words", " ")))
         .withColumn("word", F.explode(F.array_distinct("words")))
-        .join(rules.withColumn("word", F.substring_index("keyword", " ", 1)), "word")
-        .where(_fires(F.col("keyword"), F.col("credits_only")))
     )
+    by_first_word = rules.withColumn("word", F.substring_index("keyword", " ", 1))
+    candidates = lookup_join(occurrences, by_first_word, "word")
+    return candidates.where(_fires(F.col("phrase"), F.col("credits_only")))
+
+
+def _fires(phrase: Column, credits_only: Column) -> Column:
+    return (~credits_only | (F.col("amount") > 0)) & F.col("text").contains(phrase)
 
 
-def _fires(keyword: Column, credits_only: Column) -> Column:
-    space = F.lit(" ")
-    text = F.concat(space, F.array_join("words", " "), space)
-    return (~credits_only | (F.col("amount") > 0)) & text.contains(F.concat(space, keyword, space))
+def _padded(cleaned: Column) -> Column:
+    """With a space at each end, a search for one text within another finds only whole words."""
+    return F.concat(F.lit(" "), cleaned, F.lit(" "))

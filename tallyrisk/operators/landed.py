@@ -44,7 +44,7 @@ def _expected_columns() -> Column:
 
 
 def split_records(inspected: DataFrame) -> DataFrame:
-    """One row per record after the header: `record_no` from 1, the quoted `cells` and `ragged`.
+    """One row per record after the header: `record_no` from 1, its `cells` and `ragged`.
 
     A file without such records gives one row in which these are null.
     """

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tallyrisk.functions.dates import elapsed_days
+from tallyrisk.functions.money import from_cents, to_cents
 from tallyrisk.functions.numbers import fill_default, guarded_ratio, sample_deviation, sum_where
 from tallyrisk.operators.frames import named, one_row, union_all
-from tallyrisk.operators.ranks import exact_quantiles
+from tallyrisk.operators.ranks import exact_quantiles, quantile, ranked_values
 from tallyrisk.schemas import CUSTOMER, LABEL
+from tallyrisk.session import run_together
 from tallyrisk.sources.tables import literal_table
 
 _PROFILE = (
@@ -81,44 +83,51 @@ def _text_profile(values: DataFrame) -> DataFrame:
 
 def ledger_summary(ledger: DataFrame) -> DataFrame:
     """Volumes and totals by declared type, the date range, amounts and rows per customer."""
-    amount, at = F.col("amount"), F.col("txn_timestamp")
+    amount, cents, at = F.col("amount").cast("double"), to_cents(), F.col("txn_timestamp")
     credit, debit = F.col("txn_type") == "credit", F.col("txn_type") == "debit"
     totals = ledger.agg(
         *named(
             total_transactions=F.count("*"),
             credit_transactions=F.count_if(credit),
             debit_transactions=F.count_if(debit),
-            total_credit_amount=sum_where(credit, amount).cast("double"),
-            total_debit_amount=sum_where(debit, amount).cast("double"),
-            net_amount=fill_default(F.sum(amount)).cast("double"),
+            total_credit_amount=from_cents(sum_where(credit, cents)),
+            total_debit_amount=from_cents(sum_where(debit, cents)),
+            net_amount=from_cents(fill_default(F.sum(cents))),
             earliest=F.min(at),
             latest=F.max(at),
             span_days=elapsed_days(F.min(at), F.max(at)),
-            min_amount=F.min(amount).cast("double"),
-            max_amount=F.max(amount).cast("double"),
-            mean_amount=guarded_ratio(F.sum(amount), F.count(amount)),
+            min_amount=F.min(amount),
+            max_amount=F.max(amount),
+            mean_amount=guarded_ratio(from_cents(F.sum(cents)), F.count(amount)),
             median_amount=F.lit(None).cast("double"),
-            std_amount=F.stddev_samp(amount),
+            std_amount=sample_deviation(amount),
         )
     )
-    sizes = ledger.where(F.col(CUSTOMER).isNotNull()).groupBy(CUSTOMER).count()
-    sizes = sizes.withColumnRenamed("count", "txn_rows")
-    parts = union_all(
+    ranked = run_together(
+        ledger.sparkSession,
         [
-            totals,
-            exact_quantiles(ledger, [], "amount", {"median_amount": 0.5}),
-            sizes.selectExpr(
-                "min(txn_rows) AS min_per_customer",
-                "max(txn_rows) AS max_per_customer",
-                "avg(txn_rows) AS mean_per_customer",
-            ),
-            exact_quantiles(sizes, [], "txn_rows", {"median_per_customer": 0.5}),
-        ]
+            lambda: exact_quantiles(ledger, [], "amount", {"median_amount": 0.5}),
+            lambda: rows_per_customer(ledger),
+        ],
     )
     # Each part is one row that fills its own columns; as a union they run side by side.
+    parts = union_all([totals, *ranked])
     return parts.selectExpr(*(f"max({name}) AS {name}" for name in parts.columns))
 
 
+def rows_per_customer(ledger: DataFrame) -> DataFrame:
+    """One row: the least, greatest, mean and median number of rows that a customer has."""
+    sizes = ledger.where(F.isnotnull(CUSTOMER)).groupBy(CUSTOMER).agg(F.count("*").alias("rows"))
+    return ranked_values(sizes, [], "rows").agg(
+        *named(
+            min_per_customer=F.min("rows"),
+            max_per_customer=F.max("rows"),
+            mean_per_customer=F.sum(F.col("rows") * F.col("count")) / F.sum("count"),
+            median_per_customer=quantile("rows", 0.5),
+        )
+    )
+
+
 def label_summary(labels: DataFrame) -> DataFrame:
     """Rows, defaults and default rate of the labels as delivered, faults and repeats included."""
     return labels.agg(

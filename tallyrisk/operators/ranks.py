@@ -1,8 +1,9 @@
 """Exact ranks and quantiles for groups of any size.
 
 Spark's `percentile` holds a whole group in one task's memory, and an ordered window sorts it in
-one task. Here equal values are first counted together and then cut into narrow, ordered buckets.
-One window adds up a group's bucket totals; a second orders the values inside each bucket.
+one task. Here the groups are measured first. If one is large, the rows are sorted across the
+cluster and cut into slices of bounded size, however the values are distributed. Each slice is then
+ranked on its own, and only its total is passed on to the following ones.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,85 +11,94 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyrisk.operators.joins import null_safe_join
+from tallyrisk.operators.frames import union_all
+from tallyrisk.sources.workspace import materialise
 
+# The most rows that a group may bring into one window.
+MAX_WINDOW_ROWS = 150_000
 
-def magnitude_bucket(value: str) -> Column:
-    """An order-preserving bucket number. Values in one bucket differ by under 0.1%."""
-    return F.expr(f"coalesce(floor(signum(`{value}`) * log1p(abs(`{value}`) * 1e9) * 1024), 0)")
+
+def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Store the rows with a `slice` number that cuts each large group into consecutive parts.
+
+    Rows that tie in keys and order go to one task, so count or otherwise merge those first.
+    """
+    rows = materialise(rows)
+    if _has_large_group(rows, keys):
+        return _sliced(rows, keys, order)
+    return rows.withColumn("slice", F.lit(0))
 
 
 def running_totals(
-    counts: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    weight: str,
-    bucket: Column | None = None,
-    only_buckets: Column | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str
 ) -> DataFrame:
-    """Add `before`, the group's weight at smaller values, and `n`, its whole weight.
+    """Add the group's weight `before` each row, `upto` and including it, and in all, `n`.
 
-    `counts` has one row per group and non-null value. `bucket` must never fall as the value
-    rises; pass one for values that crowd far from zero, such as times. `only_buckets` is a
-    condition on `bucket_start`, `bucket_end` and `n` that selects the buckets worth sorting.
+    As for `with_slices`, the rows of a group must not tie in their order.
     """
-    counts = counts.withColumn("bucket", magnitude_bucket(value) if bucket is None else bucket)
-    group = Window.partitionBy(*keys)
-    buckets = (
-        counts.groupBy(*keys, "bucket")
-        .agg(F.sum(weight).alias("size"))
-        .withColumns(
-            {
-                "bucket_end": F.sum("size").over(group.orderBy("bucket")),
-                "n": F.sum("size").over(group),
-            }
-        )
-        .withColumn("bucket_start", F.expr("bucket_end - size"))
+    rows = materialise(rows)
+    if not _has_large_group(rows, keys):
+        return rows.withColumns(_totals(keys, order, weight))
+    sliced = _sliced(rows, keys, order)
+    # Each slice is headed by an extra row that weighs as much as all earlier slices together.
+    across = _totals(keys, ["slice"], weight)
+    heads = (
+        sliced.groupBy(*keys, "slice")
+        .agg(F.sum(weight).alias(weight))
+        .withColumns({weight: across["before"], "group_weight": across["n"]})
     )
-    if only_buckets is not None:
-        buckets = buckets.where(only_buckets)
-    within = Window.partitionBy(*keys, "bucket").orderBy(value)
+    part, head_first = [*keys, "slice"], [F.asc_nulls_last("group_weight"), *order]
+    n = F.first("group_weight").over(Window.partitionBy(*part).orderBy(*head_first))
     return (
-        null_safe_join(counts, buckets.drop("size", "bucket_end"), [*keys, "bucket"], "inner")
-        .withColumn("before", F.col("bucket_start") + F.sum(weight).over(within) - F.col(weight))
-        .drop("bucket", "bucket_start")
+        union_all([sliced, heads])
+        .withColumns(_totals(part, head_first, weight) | {"n": n})
+        .where(F.isnull("group_weight"))
+        .drop("slice", "group_weight")
     )
 
 
-def values_at(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    positions: Mapping[str, str],
-    bucket: Column | None = None,
-) -> DataFrame:
-    """Per group, the count `n` of non-null values and those at the named places in their order.
+def value_at(value: str, position: str) -> Column:
+    """Aggregate over `running_totals`: the value at a place from 0, given in SQL like "n div 2"."""
+    return F.expr(f"max(if(before <= {position} AND {position} < upto, `{value}`, NULL))")
+
+
+def quantile(value: str, share: float) -> Column:
+    """Aggregate over `running_totals`: the quantile, interpolated linearly at share * (n - 1)."""
+    if not 0 <= share <= 1:
+        raise ValueError(f"a quantile lies from 0 to 1, unlike {share}")
+    place = f"{float(share)!r}D * (n - 1)"
+    low, high = (value_at(value, f"{side}({place})").cast("double") for side in ("floor", "ceil"))
+    return low + (high - low) * F.expr(f"max({place} - floor({place}))")
 
-    A position counts from 0 and is an SQL expression in `n`, such as "n div 2". A group without
-    values gives no row; without keys there is always one row.
-    """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
-    holds_a_position = " OR ".join(
-        f"({position}) BETWEEN bucket_start AND bucket_end - 1" for position in positions.values()
-    )
-    ranked = running_totals(counts, keys, value, "count", bucket, F.expr(holds_a_position))
-    picks = [
-        F.expr(f"max(if(({position}) - before BETWEEN 0 AND count - 1, `{value}`, NULL)) `{name}`")
-        for name, position in positions.items()
-    ]
-    return ranked.groupBy(*keys).agg(F.max("n").alias("n"), *picks)
+
+def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The `running_totals` of each group's distinct non-null values, weighted by their `count`."""
+    counts = rows.where(F.isnotnull(value)).groupBy(*keys, value).count()
+    return running_totals(counts, keys, [value], "count")
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
+    rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]
 ) -> DataFrame:
-    """Per group, the named quantiles of a number, interpolated linearly at q * (n - 1)."""
-    positions, results = {}, []
-    for name, quantile in quantiles.items():
-        if not 0 <= quantile <= 1:
-            raise ValueError(f"a quantile lies from 0 to 1, unlike {quantile}")
-        place = f"{float(quantile)!r}D * (n - 1)"
-        low, high = f"double({name}_low)", f"double({name}_high)"
-        positions |= {f"{name}_low": f"floor({place})", f"{name}_high": f"ceil({place})"}
-        results.append(f"{low} + ({high} - {low}) * ({place} - floor({place})) AS {name}")
-    return values_at(rows, keys, value, positions).selectExpr(*keys, *results)
+    """Per group with values, the named quantiles of a number. Without keys, always one row."""
+    quantiles = [quantile(value, share).alias(name) for name, share in shares.items()]
+    return ranked_values(rows, keys, value).groupBy(*keys).agg(*quantiles)
+
+
+def _has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("size"))
+    return not sizes.where(F.col("size") > MAX_WINDOW_ROWS).isEmpty()
+
+
+def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The ranges come from a sample, so the result is stored for all its readers to agree."""
+    ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    number = F.expr(f"monotonically_increasing_id() div {MAX_WINDOW_ROWS}")
+    return materialise(ordered.withColumn("slice", number))
+
+
+def _totals(keys: Sequence[str], order: Sequence[Column | str], weight: str) -> dict[str, Column]:
+    ordered, total = Window.partitionBy(*keys).orderBy(*order), F.sum(weight)
+    upto = total.over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    n = total.over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return {"before": upto - F.col(weight), "upto": upto, "n": n}

@@ -2,13 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyrisk.functions.cells import parse_number
-from tallyrisk.functions.json_text import decode_json, json_object
-from tallyrisk.functions.numbers import finite
-from tallyrisk.operators.frames import named, with_computed
+from tallyrisk.functions.json_text import json_members
+from tallyrisk.operators.frames import once_each, with_computed
 from tallyrisk.schemas import REQUEST_FIELDS, REQUEST_FLAGS
 
 
@@ -18,22 +16,20 @@ def validate_requests(requests: DataFrame, keep: Sequence[str] = ()) -> DataFram
     The four numbers are required; the five flags are whole numbers and 0 when absent. Numeric
     strings and booleans are accepted, an explicit null is not, and other members are ignored.
     The reason is "bad_json", or like "missing:txn_count" or "invalid:kw_rent" for the first field
-    that fails. Redeliveries are merged after decoding, so that no body is shuffled.
+    that fails. Redeliveries are merged first, which also spreads the decoding over all cores.
     """
-    body = F.col("body")
-    # A nested object with a repeated name decodes as if it were absent; the keys reveal it.
-    keys = F.when(body.like("%{%{%"), F.json_object_keys(body))
-    members = with_computed(requests, "decoded", decode_json(body, REQUEST_FIELDS)).select(
-        "request_id", *keep, *named(json=json_object(body, F.col("decoded")), keys=keys)
-    )
-    values = F.struct(*(_value(name).alias(name) for name in REQUEST_FIELDS))
+    needed = dict.fromkeys(["request_id", *keep, "body"])
+    values = ", ".join(f"{_usable_value(name)} AS {name}" for name in REQUEST_FIELDS)
     faults = " ".join(
-        f"WHEN fields.{name} IS NULL THEN if({_absent(name)}, 'missing:{name}', 'invalid:{name}')"
+        f"WHEN fields.{name} IS NULL THEN nvl2(json.{name}, 'invalid:{name}', 'missing:{name}')"
         for name in REQUEST_FIELDS
     )
+    reason = F.expr(f"CASE WHEN json IS NULL THEN 'bad_json' {faults} END")
     return (
-        with_computed(members, "fields", values)
-        .withColumn("reason", F.expr(f"CASE WHEN json IS NULL THEN 'bad_json' {faults} END"))
+        once_each(requests.select(*needed), "request_id")
+        .transform(with_computed, "json", json_members("body", REQUEST_FIELDS))
+        .transform(with_computed, "fields", F.expr(f"struct({values})"))
+        .transform(with_computed, "reason", reason)
         .selectExpr(
             "request_id",
             *keep,
@@ -41,7 +37,6 @@ def validate_requests(requests: DataFrame, keep: Sequence[str] = ()) -> DataFram
             "reason",
             *(f"if(reason IS NULL, fields.{name}, NULL) AS {name}" for name in REQUEST_FIELDS),
         )
-        .transform(_once_each)
     )
 
 
@@ -50,20 +45,10 @@ def valid_requests(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return validate_requests(requests, keep).where("valid").drop("valid", "reason")
 
 
-def _absent(name: str) -> str:
-    return f"json.{name} IS NULL AND array_contains(keys, '{name}') IS NOT TRUE"
-
-
-def _value(name: str) -> Column:
-    member = F.col(f"json.{name}")
-    number = F.when(
-        F.schema_of_variant(member) == "STRING", parse_number(member.try_cast("string"))
-    ).otherwise(finite(member.try_cast("double")))
-    if name not in REQUEST_FLAGS:
-        return number
-    return F.when(F.expr(_absent(name)), 0).when(number % 1 == 0, number.try_cast("int"))
-
-
-def _once_each(checked: DataFrame) -> DataFrame:
-    """Rows with one id are equal. A stream remembers only the id; a batch avoids a sort."""
-    return checked.dropDuplicates(["request_id"]) if checked.isStreaming else checked.distinct()
+def _usable_value(name: str) -> str:
+    """SQL for a field's value; null if it is required but absent, or cannot be used."""
+    value = f"json.{name}.value"
+    if name in REQUEST_FLAGS:
+        whole = f"if({value} = rint({value}), try_cast({value} AS int), NULL)"
+        return f"if(json.{name} IS NULL, 0, {whole})"
+    return value

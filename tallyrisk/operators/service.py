@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrisk.functions.dates import MICROS_PER_SECOND, epoch_micros, hour_start
-from tallyrisk.functions.json_text import decode_json, json_number, json_object
+from tallyrisk.functions.json_text import json_members
 from tallyrisk.functions.numbers import fill_default, guarded_ratio, sample_deviation
-from tallyrisk.operators.frames import named, one_row, with_computed
-from tallyrisk.operators.ranks import exact_quantiles
+from tallyrisk.operators.frames import named, once_each, one_row, with_computed
+from tallyrisk.operators.ranks import quantile, running_totals
 from tallyrisk.policy import ServiceLevels
 from tallyrisk.sources.workspace import materialise
 
-_FROM_BODY = {"outcome", "prediction", "probability"}
+_MEMBERS = ("prediction", "probability")
 
 # How each kind of unusable answer is worded in the error breakdown.
 _BODY_ERRORS = {
@@ -28,37 +28,35 @@ def with_outcome(log: DataFrame) -> DataFrame:
     A call succeeds with status 200 and a JSON object whose prediction is the number 0 or 1. A
     probability is taken only if it is a number from 0 to 1.
     """
-    status, body = F.col("status"), F.col("body")
-    prediction, probability = F.col("prediction"), F.col("probability")
-    absent = F.isnull("json.prediction") & ~F.array_contains(F.json_object_keys(body), "prediction")
+    status, member = F.col("status"), F.col("json.prediction")
+    prediction, probability = (
+        F.when(F.col(f"json.{name}.is_number"), F.col(f"json.{name}.value")) for name in _MEMBERS
+    )
+    ok = prediction.isin(0, 1)
     outcome = (
         F.when(status.isNull(), "no_response")
         .when(status != 200, "http_error")
         .when(F.isnull("json"), "invalid_json")
-        .when(absent, "missing_prediction")
-        .when(prediction.isNull(), "bad_type")
-        .when(~prediction.isin(0, 1), "bad_value")
-        .otherwise("ok")
-    )
-    ok = prediction.isin(0, 1)
-    answer = named(
-        outcome=outcome,
-        prediction=F.when(ok, prediction.try_cast("int")),
-        probability=F.when(ok & probability.between(0, 1), probability),
+        .when(member.isNull(), "missing_prediction")
+        .when(~member["is_number"], "bad_type")
+        .when(ok, "ok")
+        .otherwise("bad_value")
     )
-    members = ("prediction", "probability")
-    decoded = (
-        with_computed(log, "decoded", F.when(status == 200, decode_json(body, members)))
-        .withColumn("json", json_object(body, F.col("decoded")))
-        .withColumns({name: json_number(F.col(f"json.{name}")) for name in members})
+    return with_computed(log, "json", F.when(status == 200, json_members("body", _MEMBERS))).select(
+        *log.columns,
+        outcome.alias("outcome"),
+        F.when(ok, prediction.try_cast("int")).alias("prediction"),
+        F.when(ok & probability.between(0, 1), probability).alias("probability"),
     )
-    return with_computed(decoded, "answer", F.struct(*answer)).select(*log.columns, "answer.*")
 
 
 def distinct_calls(log: DataFrame, *columns: str) -> DataFrame:
     """Each call once, with these columns of `with_outcome`. Bodies are decoded only if needed."""
-    calls = with_outcome(log) if _FROM_BODY.intersection(columns) else log
-    return calls.select("call_id", *columns).distinct()
+    logged = [name for name in columns if name in log.columns]
+    if len(logged) == len(columns):
+        return once_each(log.select("call_id", *columns), "call_id")
+    needed = dict.fromkeys(["call_id", "status", "body", *logged])
+    return with_outcome(once_each(log.select(*needed), "call_id")).select("call_id", *columns)
 
 
 def error_breakdown(log: DataFrame) -> DataFrame:
@@ -81,19 +79,18 @@ def error_breakdown(log: DataFrame) -> DataFrame:
 
 def load_test_report(log: DataFrame) -> DataFrame:
     """Per caller: calls, success rate, throughput, and the latency of the successful calls."""
-    ok, latency = F.col("ok"), F.col("ok_ms")
-    calls = materialise(
-        distinct_calls(log, "caller", "started_at", "latency_ms", "outcome").select(
-            "caller",
-            "latency_ms",
-            *named(start=epoch_micros(F.col("started_at")), ok=F.col("outcome") == "ok"),
-        )
-    ).withColumn("ok_ms", F.when(ok, F.col("latency_ms")))
+    ok, latency = F.col("outcome") == "ok", F.col("ok_ms")
+    calls = (
+        distinct_calls(log, "caller", "started_at", "latency_ms", "outcome")
+        .withColumn("ok_ms", F.when(ok, F.col("latency_ms")))
+        .transform(_ranked_by, "caller", "ok_ms")
+        .withColumn("start", epoch_micros(F.col("started_at")))
+    )
     # A double cannot hold a fraction of a microsecond on top of a date, so the end is a decimal.
     end = F.expr("start + coalesce(try_cast(latency_ms * 1000 AS decimal(36, 6)), 0)")
     micros = F.greatest((F.max(end) - F.min("start")).cast("double"), F.max("latency_ms") * 1000)
     duration, total, successes = micros / MICROS_PER_SECOND, F.count("*"), F.count_if(ok)
-    figures = calls.groupBy("caller").agg(
+    return calls.groupBy("caller").agg(
         *named(
             total_requests=total,
             successful_requests=successes,
@@ -105,19 +102,19 @@ def load_test_report(log: DataFrame) -> DataFrame:
             avg_ms=fill_default(F.avg(latency)),
             min_ms=fill_default(F.min(latency)),
             max_ms=fill_default(F.max(latency)),
+            median_ms=fill_default(quantile("ok_ms", 0.5)),
             stddev_ms=sample_deviation(latency),
         )
     )
-    medians = exact_quantiles(calls, ["caller"], "ok_ms", {"median_ms": 0.5})
-    return figures.join(medians, "caller", "left").select(
-        *figures.columns[:-1], fill_default("median_ms").alias("median_ms"), "stddev_ms"
-    )
 
 
 def service_alerts(log: DataFrame, levels: ServiceLevels = ServiceLevels()) -> DataFrame:
     """Per clock hour: errors, availability and exact latency percentiles, against their limits."""
-    calls = distinct_calls(log, "started_at", "status", "latency_ms", "inference_ms")
-    calls = calls.withColumn("hour_start", hour_start(F.col("started_at")))
+    calls = (
+        distinct_calls(log, "started_at", "status", "latency_ms", "inference_ms")
+        .withColumn("hour_start", hour_start(F.col("started_at")))
+        .transform(_ranked_by, "hour_start", "latency_ms")
+    )
     status, total = F.col("status"), F.count("*")
     client_errors = F.count_if(status.between(400, 499))
     server_errors, unanswered = F.count_if(status >= 500), F.count_if(status.isNull())
@@ -129,23 +126,27 @@ def service_alerts(log: DataFrame, levels: ServiceLevels = ServiceLevels()) -> D
             unanswered=unanswered,
             error_rate=(client_errors + server_errors + unanswered) / total,
             availability=(total - server_errors - unanswered) / total,
+            p50_ms=quantile("latency_ms", 0.5),
+            p95_ms=quantile("latency_ms", 0.95),
+            p99_ms=quantile("latency_ms", 0.99),
             mean_inference_ms=F.avg("inference_ms"),
         )
     )
-    percentiles = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
-    latencies = exact_quantiles(calls, ["hour_start"], "latency_ms", percentiles)
-    return hours.join(latencies, "hour_start", "left").select(
-        *hours.columns[:-1],
-        *percentiles,
-        "mean_inference_ms",
-        *named(
-            latency_alert=fill_default(F.col("p95_ms") > levels.latency_ms, False),
-            error_alert=F.col("error_rate") > levels.error_rate,
-            availability_alert=F.col("availability") < levels.availability,
-        ),
+    return hours.withColumns(
+        {
+            "latency_alert": fill_default(F.col("p95_ms") > levels.latency_ms, False),
+            "error_alert": F.col("error_rate") > levels.error_rate,
+            "availability_alert": F.col("availability") < levels.availability,
+        }
     )
 
 
+def _ranked_by(calls: DataFrame, key: str, latency: str) -> DataFrame:
+    """Make distinct calls ready for `quantile`. Those without a latency stay but weigh nothing."""
+    weighted = calls.withColumn("timed", F.isnotnull(latency).cast("bigint"))
+    return running_totals(weighted, [key], [latency, "call_id"], "timed")
+
+
 def sliding_health(
     log: DataFrame,
     length: str = "1 hour",

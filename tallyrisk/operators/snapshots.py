@@ -70,7 +70,7 @@ def feature_snapshots(
     calendar = _calendar(rows, also)
     rows = rows.where(F.col(CUSTOMER).isNotNull())
     rows = union_all([rows, _recent_credits(rows, calendar, policy)])
-    steps = features.merge_activity(rows, "period", sums=["recent_credit"]).repartition(CUSTOMER)
+    steps = features.merge_activity(rows, "period", sums=["recent_cents"]).repartition(CUSTOMER)
     totals = features.total_over_blocks(_accumulate(steps, calendar), "span")
     return features.derive_measures(totals, policy).select("span.period", CUSTOMER, *FEATURES)
 
@@ -97,7 +97,7 @@ def _recent_credits(rows: DataFrame, calendar: Column, policy: FeaturePolicy) ->
         .select(
             CUSTOMER,
             "block",
-            F.col("credit_sum").alias("recent_credit"),
+            F.col("credit_cents").alias("recent_cents"),
             F.explode(spans["period"]).alias("period"),
         )
     )
@@ -118,5 +118,5 @@ def _accumulate(steps: DataFrame, calendar: Column) -> DataFrame:
     return (
         steps.withColumns(running | {"until": F.lead("period").over(history)})
         .withColumn("span", F.explode(covered))
-        .withColumn("recent_credit", F.when(F.col("span.period") == period, F.col("recent_credit")))
+        .withColumn("recent_cents", F.when(F.col("span.period") == period, F.col("recent_cents")))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyrisk.functions.dates import month_bit, month_block, month_index, month_start
+from tallyrisk.functions.money import from_cents, to_cents
 from tallyrisk.functions.numbers import (
     fill_default,
     guarded_ratio,
@@ -45,8 +46,8 @@ def amount_volatility(ledger: DataFrame) -> DataFrame:
 
 def commitment_burden(ledger: DataFrame, policy: FeaturePolicy = FeaturePolicy()) -> DataFrame:
     """What each customer pays for housing and subscriptions, and which share of income that is."""
-    amount, text = F.col("amount"), F.col("text")
-    payment = fill_default(amount < 0, False)
+    cents, text = to_cents(), F.col("text")
+    payment = fill_default(F.col("amount") < 0, False)
     services = {
         f"service_{place}": payment & has_keyword(text, [service])
         for place, service in enumerate(policy.subscription_words)
@@ -54,9 +55,9 @@ def commitment_burden(ledger: DataFrame, policy: FeaturePolicy = FeaturePolicy()
     housing = F.col("housing")
     subscription = reduce(or_, map(F.col, services), F.lit(False))
     services_used = reduce(add, (to_flag(F.bool_or(name)) for name in services), F.lit(0))
-    housing_spend = sum_where(housing, -amount).cast("double")
-    subscription_spend = sum_where(subscription, -amount).cast("double")
-    income = sum_where(amount > 0, amount)
+    housing_spend = from_cents(sum_where(housing, -cents))
+    subscription_spend = from_cents(sum_where(subscription, -cents))
+    income = from_cents(sum_where(cents > 0, cents))
     return (
         _customer_rows(ledger)
         .withColumns({"housing": payment & has_keyword(text, policy.housing_words), **services})

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrisk.operators import landed
-from tallyrisk.operators.frames import named
+from tallyrisk.operators.frames import named, spread
 from tallyrisk.operators.joins import lookup_join
 from tallyrisk.operators.quality import missing_cells
 from tallyrisk.schemas import TRANSACTION_COLUMNS
@@ -84,6 +84,7 @@ def _unseen(store: Store, files: str, dataset: str) -> DataFrame:
     if dataset not in landed.EXPECTED_COLUMNS:
         raise ValueError(f"choose a dataset from {list(landed.EXPECTED_COLUMNS)}")
     delivered = read_parquet(store.spark, files, "landed_files").where(F.col("dataset") == dataset)
+    delivered = spread(delivered, "file_id")
     if "files" not in store:
         return delivered
     return delivered.join(store.read("files"), "file_id", "left_anti")

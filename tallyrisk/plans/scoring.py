@@ -35,9 +35,14 @@ def catalogue_model(spark: SparkSession, models: str, version: str) -> LogisticM
 def score_requests(spark: SparkSession, requests: str, model: Scorer, output: str) -> Store:
     """Write a JSON line for each valid request, and the others to `rejected` with a reason."""
     store = Store(spark, output)
-    checked = materialise(validate_requests(tables.read_requests(spark, requests)))
-    scores = model.score(checked.where("valid")).select("request_id", "probability", "prediction")
-    rejected = checked.where("NOT valid").select("request_id", "reason")
+    checked = validate_requests(tables.read_requests(spark, requests), keep=["body"])
+    answers = materialise(
+        model.score(checked).selectExpr(
+            "request_id", "probability", "prediction", "reason", "if(valid, NULL, body) AS body"
+        )
+    )
+    scores = answers.where("reason IS NULL").select("request_id", "probability", "prediction")
+    rejected = answers.where("reason IS NOT NULL").select("request_id", "reason", "body")
     run_together(
         spark,
         [

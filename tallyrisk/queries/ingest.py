@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyrisk.operators.frames import spread
 from tallyrisk.operators.landed import schema_alerts
 from tallyrisk.plans.ingest import column_fill, evolve, ingest
 from tallyrisk.sources.tables import read_table, table_path
@@ -10,7 +11,7 @@ from tallyrisk.sources.workspace import run_folder
 
 def file_schema_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every file, how its columns and records depart from the declared layout."""
-    return schema_alerts(read_table(spark, data_dir, "landed_files"))
+    return schema_alerts(spread(read_table(spark, data_dir, "landed_files"), "file_id"))
 
 
 def ingest_transaction_files(

@@ -31,6 +31,8 @@ _WRITE_OPTIONS = {
 _READ_OPTIONS = {"csv": {**_CSV, "multiLine": "true", "nullValue": "\uffff"}}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Opening hundreds of files is worth several tasks even when there are few rows to put in them.
+_MANY_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
 
 
 class Store:
@@ -158,12 +160,13 @@ class Store:
         if partition_by:
             # Gives each partition few, large files, and splits one that is too big for a task.
             rows = rows.hint("rebalance", partition_by)
-        rows.write.save(
-            f"{self.root}/{name}/{folder}",
-            file_format,
-            partitionBy=partition_by,
-            **_WRITE_OPTIONS.get(file_format, {}),
-        )
+        with default_settings(self.spark, _MANY_FILES if partition_by else {}):
+            rows.write.save(
+                f"{self.root}/{name}/{folder}",
+                file_format,
+                partitionBy=partition_by,
+                **_WRITE_OPTIONS.get(file_format, {}),
+            )
         self._tables[name] = {
             "format": file_format,
             "partition_by": partition_by,

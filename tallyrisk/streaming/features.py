@@ -13,11 +13,9 @@ from tallyrisk.operators import features
 from tallyrisk.operators.frames import one_row
 from tallyrisk.policy import FeaturePolicy
 from tallyrisk.sources.store import Store
-from tallyrisk.sources.workspace import materialise
 from tallyrisk.streaming.runner import commit_batches
 
 ACTIVITY = "activity"
-_MONEY_TOTAL = "decimal(38,2)"
 
 
 def start_features(
@@ -30,7 +28,7 @@ def start_features(
     """Append each batch's activity, and merge the stored batches once there are enough."""
 
     def apply(batch: DataFrame, store: Store) -> None:
-        store.append(ACTIVITY, _fold(materialise(features.activity(batch, policy)), policy))
+        store.append(ACTIVITY, _fold(features.activity(batch, policy), policy))
         if len(store.folders(ACTIVITY)) > compact_every:
             store.replace(ACTIVITY, _fold(store.read(ACTIVITY), policy))
 
@@ -49,5 +47,4 @@ def _fold(rows: DataFrame, policy: FeaturePolicy) -> DataFrame:
     credited = F.col("last_credit_at")
     recent_from = one_row(features.time_span(rows, policy))["recent_from"]
     rows = rows.withColumn("recent_at", F.when(credited >= recent_from, credited))
-    money = {name: F.col(name).cast(_MONEY_TOTAL) for name in ("debit_sum", "credit_sum")}
-    return features.merge_activity(rows, "recent_at").withColumns(money).drop("recent_at")
+    return features.merge_activity(rows, "recent_at").drop("recent_at")

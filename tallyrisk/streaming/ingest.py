@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyrisk.operators import landed, quality
+from tallyrisk.operators.frames import spread
 from tallyrisk.plans import ingest
 from tallyrisk.plans.upserts import LedgerTable
 from tallyrisk.policy import AuditPolicy
@@ -19,7 +20,7 @@ def start_file_ingest(files: DataFrame, output: str, interval: str | None = None
     """Load every landed file into `transactions` or `labels`, and keep daily `counts`."""
 
     def apply(batch: DataFrame, store: Store) -> None:
-        inspected = landed.inspect_files(batch)
+        inspected = landed.inspect_files(spread(batch, "file_id"))
         records = ingest.staged(landed.typed_records(inspected))
         counts, datasets = landed.daily_load_counts(records), list(landed.EXPECTED_COLUMNS)
         run_together(

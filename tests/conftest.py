@@ -1,6 +1,6 @@
 import pytest
 
-from tallyrisk.operators import joins
+from tallyrisk.operators import joins, ranks
 from tallyrisk.session import create_session
 
 
@@ -11,6 +11,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
     }
     session = create_session("local[*]", settings)
@@ -26,3 +27,11 @@ def either_join(request, spark, monkeypatch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield request.param
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture(params=["whole", "sliced"])
+def either_ranking(request, monkeypatch):
+    """Run a test with each group ranked in one window, and again cut into tiny slices."""
+    if request.param == "sliced":
+        monkeypatch.setattr(ranks, "MAX_WINDOW_ROWS", 2)
+    return request.param

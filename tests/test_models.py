@@ -143,7 +143,7 @@ def test_shuffling_hurts_the_features_that_a_model_relies_on(spark, dataset):
     assert list(ranking.importance_rank) == list(range(1, 12))
 
 
-def test_random_ranks_are_a_permutation(spark):
+def test_random_ranks_are_a_permutation(spark, either_ranking):
     customers = spark.range(5000).select(F.col("id").cast("string").alias(CUSTOMER))
     ranks = [rank for (rank,) in tuples(selection._random_ranks(customers, 1).select("before"))]
     assert sorted(ranks) == list(range(5000))

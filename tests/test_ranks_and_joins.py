@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyrisk.operators import ranks
 from tallyrisk.operators.evaluation import roc_auc
 from tallyrisk.operators.joins import lookup_join, salt_hot_keys
 from tallyrisk.operators.ranks import exact_quantiles
@@ -16,7 +17,7 @@ from tests.support import assert_same_rows, pairwise_auc, tuples
 QUANTILES = {"least": 0.0, "low": 0.25, "middle": 0.5, "high": 0.99, "most": 1.0}
 
 
-def test_quantiles_equal_numpys_on_awkward_distributions(spark):
+def test_quantiles_equal_numpys_on_awkward_distributions(spark, either_ranking):
     random = np.random.default_rng(1)
     groups = {
         "wide": random.normal(size=2000) * 10.0 ** random.integers(-200, 200, 2000),
@@ -35,6 +36,21 @@ def test_quantiles_equal_numpys_on_awkward_distributions(spark):
     assert_same_rows(exact_quantiles(table, ["key"], "x", QUANTILES), expected, tolerance=1e-13)
 
 
+def test_slices_stay_small_and_ordered_when_values_crowd_together(spark, monkeypatch):
+    monkeypatch.setattr(ranks, "MAX_WINDOW_ROWS", 20_000)
+    crowded = spark.range(0, 600_000, 1, 8).selectExpr(
+        "if(id % 3 = 0, -1, id % 1000) AS key", "1e6 + (id * 7919 % 600011) * 1e-9 AS x"
+    )
+    slices = ranks.with_slices(crowded, ["key"], ["x"]).where("key = -1").groupBy("slice")
+    _, sizes, lows, highs = zip(*sorted(tuples(slices.agg(F.count("*"), F.min("x"), F.max("x")))))
+    assert sum(sizes) == 200_000 and max(sizes) <= 20_000
+    assert all(high < low for high, low in zip(highs, lows[1:]))
+
+    hot = crowded.where("key = -1").toArrow()["x"].to_numpy()
+    found = exact_quantiles(crowded, ["key"], "x", QUANTILES).where("key = -1").first()
+    assert found[1:] == pytest.approx(np.quantile(hot, list(QUANTILES.values())), abs=2e-10, rel=0)
+
+
 def test_quantiles_of_nothing_are_null(spark):
     nothing = literal_table(spark, [], "x double")
     assert tuples(exact_quantiles(nothing, [], "x", {"middle": 0.5})) == [(None,)]
@@ -42,7 +58,7 @@ def test_quantiles_of_nothing_are_null(spark):
         exact_quantiles(nothing, [], "x", {"beyond": 50})
 
 
-def test_roc_auc_equals_the_share_of_winning_pairs(spark):
+def test_roc_auc_equals_the_share_of_winning_pairs(spark, either_ranking):
     random = np.random.default_rng(2)
     scores = np.concatenate([random.random(300).round(2), [0.0, 0.0, 1.0, 1.0, 1e-200]])
     labels = (random.random(len(scores)) < 0.2 + 0.5 * scores).astype(int)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyrisk.operators import booking_times, repair
+from tallyrisk.operators import ranks, repair
 from tallyrisk.plans import audit
 from tallyrisk.queries import repair_sql
 from tallyrisk.schemas import TRANSACTION_COLUMNS
@@ -14,7 +14,7 @@ def estimates(spark, rows, strategy):
     return found.select("transaction_id", "imputed_timestamp", "method")
 
 
-def test_neighbours_in_id_order(spark):
+def test_neighbours_in_id_order(spark, either_ranking):
     rows = [
         txn("T9", when="2025-01-01T00:00:00"),
         txn("T0009", when="2025-01-01T00:00:20"),
@@ -37,15 +37,15 @@ def test_neighbours_in_id_order(spark):
 
 
 @pytest.mark.parametrize("bits", [0, 3, 16])
-def test_the_length_of_a_stretch_does_not_change_the_repair(spark, tmp_path, monkeypatch, bits):
-    monkeypatch.setattr(booking_times, "STRETCH_BITS", bits)
+def test_the_length_of_a_slice_does_not_change_the_repair(spark, tmp_path, monkeypatch, bits):
+    monkeypatch.setattr(ranks, "MAX_WINDOW_ROWS", 2**bits)
     rows = random_ledger(600, seed=bits)
     deliver(tmp_path, "ledger", rows)
     repaired = repair.repair_ledger(frame(spark, "ledger", rows))
     assert_same_rows(repaired, run_sql(tmp_path, repair_sql.REPAIR_LEDGER))
 
 
-def test_medians_fall_back_from_customer_to_ledger_to_nothing(spark, either_join):
+def test_medians_fall_back_from_customer_to_ledger_to_nothing(spark, either_join, either_ranking):
     undated = [txn("T1", "A", None), txn("T2", "B", None)]
     dated = [
         txn(when="1969-12-31T23:59:58"),

@@ -50,6 +50,7 @@ REASONS = {
     body() + "]": "bad_json",
     body() + "," + body(): "bad_json",
     body() + ',{"_end_of_text": 1}]': "bad_json",
+    body() + ',{"end":1}]': "bad_json",
     body()[:-1] + ",}": "bad_json",
     body().replace('"', "'"): "bad_json",
     body('"other": NaN'): "bad_json",
@@ -139,7 +140,7 @@ def test_json_lines_go_in_and_come_out(spark, tmp_path):
         return [json.loads(line) for file in files for line in file.read_text().splitlines()]
 
     assert written(SCORES) == [{"request_id": 0, "probability": 0.5, "prediction": 1}]
-    assert written(REJECTED) == [{"request_id": 1, "reason": "missing:txn_count"}]
+    assert written(REJECTED) == [{"request_id": 1, "reason": "missing:txn_count", "body": "{}"}]
 
 
 def pickled_classifier(path: Path, weights: list[float]) -> str:

@@ -46,7 +46,7 @@ def test_errors_are_grouped_by_their_kind(spark):
     )
 
 
-def test_throughput_counts_all_calls_and_latency_only_successes(spark):
+def test_throughput_counts_all_calls_and_latency_only_successes(spark, either_ranking):
     calls = [
         call(1, latency=10.0),
         call(2, latency=30.0, when="2025-03-03T10:00:01"),
@@ -64,7 +64,7 @@ def test_throughput_counts_all_calls_and_latency_only_successes(spark):
     )
 
 
-def test_service_limits_are_strict(spark):
+def test_service_limits_are_strict(spark, either_ranking):
     def hour(start, statuses, latency):
         when = f"2025-03-09T0{start}:30:00"
         return [call(1000 * start + n, when, latency, status) for n, status in enumerate(statuses)]
@@ -79,7 +79,7 @@ def test_service_limits_are_strict(spark):
     ]
 
 
-def test_a_model_is_rated_by_its_last_answer_per_customer(spark):
+def test_a_model_is_rated_by_its_last_answer_per_customer(spark, either_ranking):
     def answer(call_id, customer, probability):
         body = f'{{"probability": {probability}, "prediction": {int(probability >= 0.5)}}}'
         return call(call_id, customer=customer, body=body)
@@ -90,7 +90,7 @@ def test_a_model_is_rated_by_its_last_answer_per_customer(spark):
     assert_same_rows(rated, [("v1", 2, 0, 0, 1, 1, None, 0.0, 0.5, 0.26)])
 
 
-def test_the_stability_index_uses_the_bases_deciles_and_a_bin_for_nulls(spark):
+def test_the_stability_index_uses_the_bases_deciles_and_a_bin_for_nulls(spark, either_ranking):
     random = np.random.default_rng(3)
     base, current = random.poisson(4, 137).tolist(), [*random.poisson(6, 200).tolist(), None]
     rows = [(True, value) for value in base] + [(False, value) for value in current]
@@ -106,7 +106,7 @@ def test_the_stability_index_uses_the_bases_deciles_and_a_bin_for_nulls(spark):
     assert tuples(drift.feature_drift(table, F.lit(False), ["x"])) == [("x", 0, 338, None)]
 
 
-def test_the_distance_between_distributions_is_exact(spark):
+def test_the_distance_between_distributions_is_exact(spark, either_ranking):
     random = np.random.default_rng(4)
     baseline = random.normal(size=150).round(1)
     weeks = {"2025-03-03": random.normal(0.5, size=80).round(2), "2025-03-10": np.array([-9.0])}
