@@ -4,16 +4,19 @@ import argparse
 import inspect
 import json
 import logging
+import shlex
 import sys
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrisk.models.external import ExternalModel
+from tallyrisk.models.families import FAMILIES
 from tallyrisk.operators.features import customer_features
 from tallyrisk.operators.labels import labelled_customers
+from tallyrisk.operators.repair import DESCRIPTION_STRATEGIES, TIME_STRATEGIES
 from tallyrisk.plans import (
     audit,
     datasets,
@@ -40,7 +43,26 @@ _CONVERTERS = {
     int: int,
     int | None: int,
     float: float,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
     datetime | None: datetime.fromisoformat,
+    Sequence[str]: lambda text: text.split(","),
+}
+_OPTION_HELP = {
+    "ledger": "transactions, as Parquet or as a path ending in .csv",
+    "labels": "default labels, as Parquet or as a path ending in .csv",
+    "requests": "scoring requests, as Parquet or as a path ending in .jsonl",
+    "data": "a folder that holds the tables as <name>.parquet",
+    "output": "the job's own folder; it is created if need be",
+    "prepared": "the output folder of `prepare`",
+    "models": "a folder of model versions",
+    "now": "the time against which dates are audited, like 2025-06-01T00:00:00",
+    "times": f"one of {', '.join(TIME_STRATEGIES)}",
+    "descriptions": f"one of {', '.join(DESCRIPTION_STRATEGIES)}",
+    "family": f"one of {', '.join(FAMILIES)}",
+    "job": f"one of {', '.join(STREAMS)}",
+    "name": f"one of {', '.join(sorted(QUERIES))}",
+    "parameters": "the query's own parameters, like 'top=20' or 'output=/runs/7 seed=1'",
 }
 _ROWS_SHOWN = 30
 
@@ -131,9 +153,16 @@ def _stream(
     _choose("stream", job, STREAMS)(settings).awaitTermination()
 
 
-def _query(spark: SparkSession, name: str, data: str, save: str | None = None) -> DataFrame:
+def _query(
+    spark: SparkSession, name: str, data: str, save: str | None = None, parameters: str = ""
+) -> DataFrame:
     """Run a ready-made query over a data folder; SAVE is a new Parquet folder for all its rows."""
-    result = _choose("query", name, QUERIES)(spark, data)
+    query, arguments = _choose("query", name, QUERIES), {}
+    converters = {option.name: _CONVERTERS[option.annotation] for option in _options(query)[1:]}
+    for setting in shlex.split(parameters):
+        key, _, text = setting.partition("=")
+        arguments[key] = _choose("parameter", key, converters)(text)
+    result = query(spark, data, **arguments)
     if save:
         result.write.parquet(save)
     return spark.read.parquet(save) if save else result
@@ -182,19 +211,25 @@ def build_parser() -> argparse.ArgumentParser:
     for name, function in COMMANDS.items():
         text = inspect.getdoc(function)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
-        for parameter in inspect.signature(function).parameters.values():
-            if parameter.annotation in _CONVERTERS:
-                required = parameter.default is parameter.empty
-                command.add_argument(
-                    f"--{parameter.name.replace('_', '-')}",
-                    type=_CONVERTERS[parameter.annotation],
-                    required=required,
-                    default=parameter.default,
-                    help=None if required else "default: %(default)s",
-                )
+        for option in _options(function):
+            required = option.default is option.empty
+            default = "" if required or option.default in (None, "") else " (default: %(default)s)"
+            command.add_argument(
+                f"--{option.name.replace('_', '-')}",
+                type=_CONVERTERS[option.annotation],
+                required=required,
+                default=option.default,
+                help=_OPTION_HELP.get(option.name, "") + default,
+            )
     return parser
 
 
+def _options(function: Callable) -> list[inspect.Parameter]:
+    """The parameters of a function that can be given as text."""
+    parameters = inspect.signature(function).parameters.values()
+    return [parameter for parameter in parameters if parameter.annotation in _CONVERTERS]
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, print its result and return the exit status."""
     options = vars(build_parser().parse_args(arguments))

@@ -1,4 +1,9 @@
-"""Reading numbers from text that must be exactly one strict JSON object."""
+"""Reading numbers from text that must be exactly one strict JSON object.
+
+Left to itself, `from_json` overlooks whatever follows the first value, and tells neither an absent
+member from a null nor the number 1 from the string "1". None of that matters for a flat object of
+numbers, which nearly all traffic is. Every other text takes a slower path that closes these gaps.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -7,41 +12,39 @@ from pyspark.sql import functions as F
 
 from tallyrisk.functions.cells import parse_number
 
-_PLAIN_MEMBER = r'"\w++": ?-?(?:0|[1-9][0-9]{0,99}+)(?:\.[0-9]++)?+'
-_FLAT_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:, ?{_PLAIN_MEMBER})*+\}}\z"
+_SPACE = r"[ \t\r\n]*+"
+_FINITE_NUMBER = r"-?(?:0|[1-9][0-9]{0,99}+)(?:\.[0-9]{1,99}+)?+(?:[eE][+-]?[0-9]{1,2}+)?+"
+_MEMBER = rf'{_SPACE}"\w{{1,99}}+":{_SPACE}{_FINITE_NUMBER}{_SPACE}'
+_FLAT_OBJECT = rf"\A\{{{_MEMBER}(?:,{_MEMBER})*+\}}{_SPACE}\z"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def json_members(text: str, names: Sequence[str]) -> Column:
-    """The named top-level members of the column `text`; null unless it is one JSON object.
+def json_members(text: Column, names: Sequence[str]) -> Column:
+    """The named top-level members of the text; null unless it is exactly one JSON object.
 
     The result has a field for each name, which is null if the member is absent and otherwise a
     struct: `is_number`, and the finite `value` of a number, a boolean or a numeric string. Of a
-    repeated name the last one counts. Names consist of letters, digits and underscores.
-
-    Nearly all traffic is a flat object of numbers, whose values can be cut straight out of the
-    text. That is cheaper than Spark's JSON reader, which gets all other texts.
+    repeated name the last one counts.
     """
-    flat = F.struct(*(_cut_out(text, name).alias(name) for name in names))
-    parsed = _once(_entries(F.col(text)), lambda entries: _pick(entries, names))
-    return F.when(F.col(text).rlike(_FLAT_OBJECT), flat).otherwise(parsed)
+    return F.when(text.rlike(_FLAT_OBJECT), _from_flat_object(text, names)).otherwise(
+        _once(_entries(text), lambda entries: _from_entries(entries, names))
+    )
+
 
+def _from_flat_object(text: Column, names: Sequence[str]) -> Column:
+    def describe(number: Column) -> Column:
+        return F.when(number.isNotNull(), _member(F.lit(True), number))
 
-def _cut_out(text: str, name: str) -> Column:
-    key = f"""'"{name}":'"""
-    rest = f"substring_index({text}, {key}, -1)"
-    digits = f"substring_index(substring_index({rest}, ',', 1), '}}', 1)"
-    member = f"struct(true AS is_number, try_cast({digits} AS double) AS value)"
-    return F.expr(f"if(contains({text}, {key}), {member}, NULL)")
+    numbers = F.from_json(text, ", ".join(f"`{name}` double" for name in names))
+    return _once(numbers, lambda found: F.struct(*(describe(found[n]).alias(n) for n in names)))
 
 
 def _entries(text: Column) -> Column:
-    """An object's members in order, as texts `key` and `value`. Strings gain a leading space.
+    """An object's members in order, as the texts `key` and `value`; null for any other text.
 
-    The space makes up for `from_json` reading the number 1 and the string "1" alike. It also
-    stops after the first value and overlooks whatever follows. The text is therefore put in an
-    array ahead of an end marker that only a complete parse reaches. Having no leading space, the
-    marker's name cannot come from the text.
+    A space is put after every quote, so a string, and nothing else, starts with one. The text then
+    goes into an array ahead of an end marker, which only a complete parse reaches. Having no
+    leading space, the marker's name cannot come from the text.
     """
     spaced = F.replace(text, F.lit('"'), F.lit('" '))
     framed = F.concat(F.lit("["), spaced, F.lit(',{"end":1}]'))
@@ -52,23 +55,26 @@ def _entries(text: Column) -> Column:
     return _once(F.from_json(framed, "array<map<string, string>>", _STRICT), first_if_complete)
 
 
-def _pick(entries: Column, names: Sequence[str]) -> Column:
+def _from_entries(entries: Column, names: Sequence[str]) -> Column:
     def describe(entry: Column) -> Column:
         text = entry["value"]
         value = F.when(text == "true", 1.0).when(text == "false", 0.0).otherwise(parse_number(text))
         # A number beyond the range of a double arrives as "Infinity", with the quotes.
-        is_number = text.isNotNull() & text.rlike('^[-0-9"]')
-        return F.struct(is_number.alias("is_number"), value.alias("value"))
+        return _member(text.isNotNull() & text.rlike('^[-0-9"]'), value)
 
-    def last_named(name: Column) -> Column:
-        key = F.concat(F.lit(" "), name)
+    def last_with(key: Column) -> Column:
         found = F.filter(entries, lambda entry: entry["key"] == key)
         return F.try_element_at(F.transform(found, describe), F.lit(-1))
 
     def by_name(members: Column) -> Column:
         return F.struct(*(members[place].alias(name) for place, name in enumerate(names)))
 
-    return F.when(entries.isNotNull(), _once(F.transform(F.lit(list(names)), last_named), by_name))
+    members = F.transform(F.lit([f" {name}" for name in names]), last_with)
+    return F.when(entries.isNotNull(), _once(members, by_name))
+
+
+def _member(is_number: Column, value: Column) -> Column:
+    return F.struct(is_number.alias("is_number"), value.alias("value"))
 
 
 def _once(costly: Column, use: Callable[[Column], Column]) -> Column:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 _WORD = "[a-z]+"
 _GAP = "[^a-z]+"
+# A payment reference such as "REF 3142" or "reference: 77".
+_REFERENCE = "(?<![a-z])ref(?:erence)?[ .:#]*+[0-9]"
 
 
 def lower_text(text: Column | str) -> Column:
@@ -27,6 +29,12 @@ def clean_text(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(lower_text(text), _GAP, " "))
 
 
+def wording(text: Column | str) -> Column:
+    """`clean_text` without payment references, so that it is the same from payment to payment."""
+    unreferenced = F.regexp_replace(lower_text(text), _REFERENCE, " ")
+    return F.trim(F.regexp_replace(unreferenced, _GAP, " "))
+
+
 def words(text: Column | str) -> Column:
     """The words of a text as an array, in order and with repeats."""
     return F.regexp_extract_all(lower_text(text), F.lit(_WORD), 0)

@@ -3,7 +3,7 @@
 A statement text is usually a stock wording around a counterparty's name, as in "DIRECT DEBIT
 NORTHWIND ENERGY". The name tends to be the text's rarest word. Masking such words leaves a
 *template*, "direct debit * energy": what precedes the name is the payment type and what follows
-is the merchant category. Templates with similar words, direction and amounts form a *purpose*.
+is the merchant category. Templates with similar words, amounts and hours form a *purpose*.
 """
 
 from dataclasses import dataclass
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyrisk.functions.numbers import fill_default, guarded_ratio, sum_where
-from tallyrisk.functions.text import clean_text, words
+from tallyrisk.functions.text import wording, words
 from tallyrisk.models.families import repeatable_layout, without_summary
 from tallyrisk.operators.frames import named, with_computed
 from tallyrisk.operators.joins import lookup_join
@@ -25,6 +25,8 @@ from tallyrisk.sources.workspace import materialise
 
 _NAME = "*"
 _WORDS_PER_LABEL = 3
+# Standing orders and direct debits tend to be booked before this hour.
+_MORNING = 6
 # Templates with this share of the rows shape the purposes; rarer ones join the nearest.
 _FORMATIVE_SHARE = 0.001
 
@@ -39,7 +41,8 @@ class CategoryModel:
     def categorise(self, ledger: DataFrame) -> DataFrame:
         """Add `payment_type`, `merchant_category`, `purpose_id` and `purpose`; null if unknown."""
         purposes = self.templates.select("template", "purpose_id", "purpose")
-        rows = lookup_join(_with_template(ledger, self.stock_words), purposes, "template", "left")
+        rows = _with_template(ledger, wording("description"), self.stock_words)
+        rows = lookup_join(rows, purposes, "template", "left")
         return rows.withColumns(_facets()).select(
             *ledger.columns, "payment_type", "merchant_category", "purpose_id", "purpose"
         )
@@ -48,21 +51,26 @@ class CategoryModel:
 def learn_categories(
     ledger: DataFrame, purposes: int = 24, vocabulary_size: int = 2000, seed: int = 0
 ) -> CategoryModel:
-    """Learn the stock words in one pass over the ledger, and the templates' habits in another."""
-    stock_words = _stock_words(ledger, vocabulary_size)
+    """Reduce the ledger to its distinct texts in one pass, and learn everything from those."""
     amount = F.col("amount").cast("double")
-    # Direction, size, whole amounts and one-off amounts, weighted against a wording of length 1.
-    habits = F.array(
-        2 * F.avg(F.signum(amount)),
-        1.5 * F.avg(F.log10(1 + F.abs(amount))),
-        F.avg((amount % 1 == 0).cast("int")),
-        2 * F.approx_count_distinct(F.xxhash64(CUSTOMER, amount)) / F.count("*"),
+    # What a transaction is like apart from its text, weighted against a wording of length 1.
+    habits = {
+        "direction": 2 * F.signum(amount),
+        "size": 1.5 * F.log10(1 + F.abs(amount)),
+        "whole": (amount % 1 == 0).cast("double"),
+        "overnight": 1.5 * (F.hour("txn_timestamp") < _MORNING).cast("double"),
+    }
+    texts = materialise(
+        ledger.groupBy(wording("description").alias("text")).agg(
+            F.count("*").alias("txn_rows"), *(F.sum(habits[name]).alias(name) for name in habits)
+        )
     )
+    stock_words = _stock_words(texts, vocabulary_size)
+    means = (F.round(fill_default(F.sum(name) / F.sum("txn_rows")), 3) for name in habits)
     templates = materialise(
-        _with_template(ledger, stock_words)
+        _with_template(texts, F.col("text"), stock_words)
         .groupBy("template")
-        .agg(F.count("*").alias("txn_rows"), habits.alias("habits"))
-        .withColumn("habits", F.transform("habits", lambda habit: F.round(fill_default(habit), 3)))
+        .agg(*named(txn_rows=F.sum("txn_rows"), habits=F.array(*means)))
         .withColumn("words", words(_facets()["merchant_category"]))
         .where(F.size("words") > 0)
     )
@@ -88,11 +96,9 @@ def purpose_signals(categorised: DataFrame) -> DataFrame:
     )
 
 
-def _stock_words(ledger: DataFrame, vocabulary_size: int) -> tuple[str, ...]:
+def _stock_words(texts: DataFrame, vocabulary_size: int) -> tuple[str, ...]:
     """Of the commonest words, those that are not their text's rarest in most of their rows."""
-    text = F.trim(F.regexp_replace(clean_text("description"), r"\b[a-z]\b", ""))
-    texts = materialise(ledger.groupBy(text.alias("text")).agg(F.count("*").alias("txn_rows")))
-    occurrences = texts.withColumn("word", F.explode(F.array_distinct(words("text"))))
+    occurrences = texts.withColumn("word", F.explode(F.array_distinct(_tokens(F.col("text")))))
     commonest = (
         occurrences.groupBy("word")
         .agg(F.sum("txn_rows").alias("txn_rows"))
@@ -112,15 +118,23 @@ def _stock_words(ledger: DataFrame, vocabulary_size: int) -> tuple[str, ...]:
         .collect()
     )
     return tuple(
-        word for rank, (word, rows) in enumerate(commonest) if 2 * rows_as_rarest.get(rank, 0) < rows
+        word
+        for rank, (word, rows) in enumerate(commonest)
+        if 2 * rows_as_rarest.get(rank, 0) < rows
     )
 
 
-def _with_template(ledger: DataFrame, stock_words: tuple[str, ...]) -> DataFrame:
-    masked = F.transform(
-        words("description"), lambda word: F.when(word.isin(*stock_words), word).otherwise(_NAME)
-    )
-    return with_computed(ledger, "template", F.array_join(F.array_distinct(masked), " "))
+def _tokens(text: Column) -> Column:
+    """The words of a `wording`, less single letters, which are mostly remains of codes."""
+    return F.regexp_extract_all(text, F.lit("[a-z]{2,}"), 0)
+
+
+def _with_template(rows: DataFrame, text: Column, stock_words: tuple[str, ...]) -> DataFrame:
+    def mask(word: Column) -> Column:
+        return F.when(word.isin(*stock_words), word).otherwise(_NAME)
+
+    template = F.array_join(F.array_distinct(F.transform(_tokens(text), mask)), " ")
+    return with_computed(rows, "template", template)
 
 
 def _facets() -> dict[str, Column]:

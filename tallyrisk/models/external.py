@@ -65,7 +65,8 @@ class ExternalModel:
                 scores = predict(complete.to_numpy(np.float64)) if len(complete) else []
                 yield pd.Series(scores, complete.index, np.float64).reindex(batch.index)
 
-        return with_prediction(rows.withColumn("probability", probability(F.struct(*REQUEST_FIELDS))))
+        inputs = F.struct(*REQUEST_FIELDS)
+        return with_prediction(rows.withColumn("probability", probability(inputs)))
 
 
 def _open(file_name: str) -> Callable[[np.ndarray], np.ndarray]:
@@ -85,7 +86,8 @@ def _load_onnx(path: str) -> Callable:
 
     def predict(inputs: np.ndarray):
         largest = np.finfo(precision).max
-        scores = session.run(None, {feed.name: inputs.clip(-largest, largest).astype(precision)})[-1]
+        matrix = inputs.clip(-largest, largest).astype(precision)
+        scores = session.run(None, {feed.name: matrix})[-1]
         # Converted classifiers often give a dictionary per row, keyed by class.
         return [row[1] for row in scores] if isinstance(scores, list) else scores
 

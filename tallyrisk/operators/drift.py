@@ -75,15 +75,16 @@ def request_drift(
     )
     in_baseline = F.expr("sum(if(week_start IS NULL, count, 0)) AS count")
     every_value = counts.groupBy("feature", "value").agg(in_baseline)
-    weeks, expected = run_together(
+    weeks, overall = run_together(
         counts.sparkSession,
         [
             lambda: running_totals(counts.dropna(), ["week_start", "feature"], ["value"], "count"),
-            lambda: running_totals(every_value, ["feature"], ["value"], "count").selectExpr(
-                "feature", "value", "try_divide(before, n) AS below", "try_divide(upto, n) AS at_most"
-            ),
+            lambda: running_totals(every_value, ["feature"], ["value"], "count"),
         ],
     )
+    expected = overall.selectExpr(
+        "feature", "value", "try_divide(before, n) AS below", "try_divide(upto, n) AS at_most"
+    )
     gap = F.expr("greatest(abs(before / n - below), abs(upto / n - at_most))")
     return (
         weeks.join(expected, ["feature", "value"])
@@ -93,7 +94,7 @@ def request_drift(
 
 
 def prediction_drift(log: DataFrame, baseline_days: int = 7) -> DataFrame:
-    """Per model version and day, the stability index of its probabilities against its first days."""
+    """Per model version and day, the probabilities' stability index against its first days."""
     histogram = {f"bin_{number}": F.count_if(F.col("bin") == number) for number in range(BINS)}
     days = (
         _scored_calls(log, "model_version")
@@ -148,4 +149,4 @@ def _scored_calls(log: DataFrame, key: str) -> DataFrame:
     """The calls that have the key and a usable probability, each once, with its `bin`."""
     score_bin = F.expr(f"int(least({BINS - 1}, floor({BINS} * probability)))")
     calls = distinct_calls(log, key, "started_at", "probability")
-    return calls.where(f"{key} IS NOT NULL AND probability IS NOT NULL").withColumn("bin", score_bin)
+    return calls.where(F.isnotnull(key) & F.isnotnull("probability")).withColumn("bin", score_bin)

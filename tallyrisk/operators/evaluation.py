@@ -54,10 +54,39 @@ def _defaulted() -> Column:
     return F.col(LABEL) == 1
 
 
+def decision_thresholds(scored: DataFrame, keys: Sequence[str] = (), steps: int = 20) -> DataFrame:
+    """Per group and cut-off between 0 and 1, what flagging customers from there upwards would do.
+
+    The table shows the trade behind a threshold: the share of customers still approved, the
+    default rate among those, and the share of defaulters caught.
+    """
+    flagged, defaulted = F.col("probability") >= F.col("threshold"), _defaulted()
+    approved, caught = F.count_if(~flagged), F.count_if(flagged & defaulted)
+    thresholds = F.lit([step / steps for step in range(1, steps)])
+    return (
+        scored.withColumn("threshold", F.explode(thresholds))
+        .groupBy(*keys, "threshold")
+        .agg(
+            *named(
+                customers=F.count("*"),
+                approval_rate=approved / F.count("*"),
+                approved_default_rate=F.try_divide(F.count_if(defaulted) - caught, approved),
+                precision_rate=F.try_divide(caught, F.count_if(flagged)),
+                recall_rate=F.try_divide(caught, F.count_if(defaulted)),
+            )
+        )
+    )
+
+
 def evaluate_logged_models(log: DataFrame, labels: DataFrame) -> DataFrame:
-    """Rate each model version by the last answer that it gave for each labelled customer."""
+    """Rate each model version by its `last_answers`."""
+    return classification_metrics(last_answers(log, labels), ["model_version"])
+
+
+def last_answers(log: DataFrame, labels: DataFrame) -> DataFrame:
+    """The last answer that each model version gave for each labelled customer, with the label."""
     latest = F.max(F.struct("started_at", "call_id", "probability", "prediction"))
-    answers = (
+    return (
         with_outcome(log)
         .where("model_version IS NOT NULL AND probability IS NOT NULL")
         .groupBy("model_version", CUSTOMER)
@@ -65,4 +94,3 @@ def evaluate_logged_models(log: DataFrame, labels: DataFrame) -> DataFrame:
         .join(agreed_labels(labels), CUSTOMER)
         .select("model_version", "latest.probability", "latest.prediction", LABEL)
     )
-    return classification_metrics(answers, ["model_version"])

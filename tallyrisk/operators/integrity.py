@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyrisk.functions.cells import parse_number
 from tallyrisk.functions.numbers import fill_default
+from tallyrisk.functions.text import lower_text
 from tallyrisk.operators.frames import named
 from tallyrisk.operators.joins import lookup_join
 from tallyrisk.schemas import CUSTOMER, LABEL, TRANSACTION_COLUMNS
@@ -80,11 +81,31 @@ def label_violations(labels: DataFrame) -> DataFrame:
     )
 
 
+def customer_id_variants(ledger: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ids that differ from another only in case or surrounding spaces.
+
+    All jobs compare ids exactly, so such a variant splits a customer's history and loses their
+    label. `likely_id` is the spelling with a label, then with the most transactions.
+    """
+    sightings = _sightings(ledger, labels)
+    spellings = materialise(
+        sightings.where(F.isnotnull(CUSTOMER))
+        .groupBy(CUSTOMER)
+        .agg(*named(txn_rows=F.count_if("booked"), label_rows=F.count_if(~F.col("booked"))))
+        .withColumn("plain_id", F.trim(lower_text(CUSTOMER)))
+    )
+    likeliest = F.min(F.struct(F.col("label_rows") == 0, -F.col("txn_rows"), CUSTOMER))
+    ambiguous = (
+        spellings.groupBy("plain_id")
+        .agg(*named(likely_id=likeliest[CUSTOMER], spellings=F.count("*")))
+        .where("spellings > 1")
+    )
+    return lookup_join(spellings, ambiguous, "plain_id").drop("plain_id")
+
+
 def unmatched_customers(ledger: DataFrame, labels: DataFrame) -> DataFrame:
     """The ids that only one table has; `file` says which, "transactions" or "labels"."""
-    sightings = ledger.select(CUSTOMER, F.lit(True).alias("booked")).union(
-        labels.select(CUSTOMER, F.lit(False))
-    )
+    sightings = _sightings(ledger, labels)
     only_in = F.when(F.bool_and("booked"), "transactions").when(~F.bool_or("booked"), "labels")
     return sightings.groupBy(CUSTOMER).agg(only_in.alias("file")).where("file IS NOT NULL")
 
@@ -97,3 +118,9 @@ def customers_missing_labels(ledger: DataFrame, labels: DataFrame) -> DataFrame:
 def customers_without_transactions(ledger: DataFrame, labels: DataFrame) -> DataFrame:
     """The customers with a label row but no transaction."""
     return unmatched_customers(ledger, labels).where("file = 'labels'").select(CUSTOMER)
+
+
+def _sightings(ledger: DataFrame, labels: DataFrame) -> DataFrame:
+    """The customer of every row of both tables; `booked` is true for those of the ledger."""
+    booked = ledger.select(CUSTOMER, F.lit(True).alias("booked"))
+    return booked.union(labels.select(CUSTOMER, F.lit(False)))

@@ -104,9 +104,10 @@ def word_default_rates(ledger: DataFrame, labels: DataFrame, min_customers: int
     labelled = materialise(agreed_labels(labels).join(customers, CUSTOMER))
     tallies = named(customers=F.count("*"), defaults=F.sum(LABEL))
     others = {name: F.col(f"everyone.{name}") - F.col(name) for name in ("customers", "defaults")}
-    vocabulary = ledger.select(CUSTOMER, F.explode(words("description")).alias("word")).distinct()
     return (
-        lookup_join(vocabulary, labelled, CUSTOMER)
+        lookup_join(ledger, labelled, CUSTOMER)
+        .select(CUSTOMER, LABEL, F.explode(words("description")).alias("word"))
+        .distinct()
         .groupBy("word")
         .agg(*tallies, F.avg(LABEL).alias("default_rate"))
         .where(F.col("customers") >= min_customers)

@@ -72,7 +72,7 @@ def typed_records(inspected: DataFrame) -> DataFrame:
     """
     names = (*TRANSACTION_COLUMNS, LABEL)
     texts = F.struct(*(F.when(_expects(name), cell(name)).alias(name) for name in names))
-    values = F.struct(*(parse(F.col(f"raw.{name}")).alias(name) for name, parse in _PARSERS.items()))
+    values = [parse(F.col(f"raw.{name}")).alias(name) for name, parse in _PARSERS.items()]
     unparsable = [is_unparsable(F.col(f"raw.{name}"), F.col(f"typed.{name}")) for name in _PARSERS]
     mistyped = F.col("loadable") & F.greatest(*unparsable)
     columns = {
@@ -82,7 +82,7 @@ def typed_records(inspected: DataFrame) -> DataFrame:
     return (
         split_records(inspected)
         .transform(with_computed, "raw", texts)
-        .transform(with_computed, "typed", values)
+        .transform(with_computed, "typed", F.struct(*values))
         .withColumn("record_fault", F.when(F.col("ragged"), "ragged").when(mistyped, "mistyped"))
         .withColumns(columns)
         .drop("raw", "typed")
@@ -90,7 +90,8 @@ def typed_records(inspected: DataFrame) -> DataFrame:
 
 
 def _expects(name: str) -> Column:
-    return F.col("dataset").isin([kind for kind, names in EXPECTED_COLUMNS.items() if name in names])
+    datasets = [dataset for dataset, names in EXPECTED_COLUMNS.items() if name in names]
+    return F.col("dataset").isin(datasets)
 
 
 def with_label_faults(records: DataFrame) -> DataFrame:
@@ -140,3 +141,9 @@ def latest_files(files: DataFrame) -> DataFrame:
     """The `file_id` of the last loadable file of each name; a file sent again replaces the old."""
     newest = F.max(F.struct("landed_at", "file_id"))["file_id"].alias("file_id")
     return files.where("loadable").groupBy("file_name").agg(newest).select("file_id")
+
+
+def superseded_files(files: DataFrame) -> DataFrame:
+    """The `file_id` of each loadable file that is not among the `latest_files`."""
+    loadable = files.where("loadable").select("file_id")
+    return loadable.join(latest_files(files), "file_id", "left_anti")

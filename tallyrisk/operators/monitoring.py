@@ -1,10 +1,10 @@
-"""Alerts on incoming data: missing values, repair workload and volume."""
+"""Alerts on incoming data: missing values, date ranges, repair workload and volume."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrisk.functions.dates import day_of
-from tallyrisk.functions.numbers import sum_where
+from tallyrisk.functions.numbers import fill_default, sum_where
 from tallyrisk.operators.frames import named, union_all
 from tallyrisk.operators.quality import CRITICAL_COLUMNS, missing_cells
 from tallyrisk.operators.repair import is_usable
@@ -18,6 +18,29 @@ def missing_value_alerts(raw: DataFrame, max_rate: float = 0.2) -> DataFrame:
     return rates.withColumn("alert", critical & (F.col("missing_rate") > max_rate))
 
 
+def delivery_date_ranges(
+    ledger: DataFrame, late_days: int = 7, max_rate: float = 0.05
+) -> DataFrame:
+    """Per delivery, the range of its booking times and the rows that do not fit its day.
+
+    A row is `postdated` if it was booked after the day it landed, and `late` if more than
+    `late_days` before. There is an alert if together they exceed a share of the dated rows.
+    """
+    at = F.col("txn_timestamp")
+    waited = F.date_diff("landed_on", day_of(at))
+    postdated, late = F.count_if(waited < 0), F.count_if(waited > late_days)
+    return ledger.groupBy("landed_on").agg(
+        *named(
+            dated_rows=F.count(at),
+            earliest=F.min(at),
+            latest=F.max(at),
+            postdated=postdated,
+            late=late,
+            alert=fill_default(F.try_divide(postdated + late, F.count(at)) > max_rate, False),
+        )
+    )
+
+
 def repair_workload(ledger: DataFrame) -> DataFrame:
     """Per delivery, the rows that are intact, that need imputation and that must be dropped."""
     usable = is_usable()
@@ -69,6 +92,6 @@ def volume_anomalies(ledger: DataFrame, days: int = 7, tolerance: float = 0.5) -
         .select(
             "txn_date",
             "txn_rows",
-            *named(baseline=past / days, alert=F.coalesce(deviates, F.lit(False))),
+            *named(baseline=past / days, alert=fill_default(deviates, False)),
         )
     )

@@ -1,4 +1,4 @@
-"""Row-level checks of raw transactions: parsing, missing cells, and format, range and sign rules."""
+"""Row checks of raw transactions: parsing, missing cells, and format, range and sign rules."""
 
 from collections.abc import Callable, Sequence
 
@@ -32,7 +32,7 @@ def with_parsed(raw: DataFrame) -> DataFrame:
 def typed_columns() -> dict[str, Column]:
     """The six transaction columns of `with_parsed` rows; missing and unparsable cells are null."""
     parsed = {name: F.col(f"parsed.{name}") for name in ("txn_timestamp", "amount")}
-    return {name: present(F.col(name)) for name in TRANSACTION_COLUMNS if name not in parsed} | parsed
+    return {name: present(F.col(name)) for name in TRANSACTION_COLUMNS} | parsed
 
 
 def unparsable(name: str) -> Column:

@@ -27,7 +27,7 @@ def validate_requests(requests: DataFrame, keep: Sequence[str] = ()) -> DataFram
     reason = F.expr(f"CASE WHEN json IS NULL THEN 'bad_json' {faults} END")
     return (
         once_each(requests.select(*needed), "request_id")
-        .transform(with_computed, "json", json_members("body", REQUEST_FIELDS))
+        .transform(with_computed, "json", json_members(F.col("body"), REQUEST_FIELDS))
         .transform(with_computed, "fields", F.expr(f"struct({values})"))
         .transform(with_computed, "reason", reason)
         .selectExpr(

@@ -8,9 +8,14 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyrisk.operators.frames import union_all
+from tallyrisk.operators.joins import lookup_join
+from tallyrisk.operators.preprocessing import column_quantiles
 from tallyrisk.policy import DECISION_THRESHOLD
-from tallyrisk.schemas import REQUEST_FIELDS
+from tallyrisk.schemas import CUSTOMER, REQUEST_FIELDS
 from tallyrisk.sources.tables import literal_table
+from tallyrisk.sources.workspace import materialise
+
+MAX_MODELS = 1000
 
 _PAIRS_PER_PASS = 45
 _COMPARISON = (
@@ -42,7 +47,8 @@ def _logistic(intercept: str, weights: Sequence[str], inputs: Sequence[str]) ->
     """
 
     def total(scale: str = "") -> str:
-        terms = (f"{weight}{scale} * `{name}`" for weight, name in zip(weights, inputs, strict=True))
+        pairs = zip(weights, inputs, strict=True)
+        terms = (f"{weight}{scale} * `{name}`" for weight, name in pairs)
         return " + ".join([f"{intercept}{scale}", *terms])
 
     return F.expr(f"1 / (1 + exp(-nanvl({total()}, ({total(' * 1e-300')}) * 1e300)))")
@@ -72,6 +78,33 @@ class LogisticModel:
         return with_prediction(rows.withColumn("probability", self.probability()))
 
 
+def score_reasons(inputs: DataFrame, model: LogisticModel, top: int = 3) -> DataFrame:
+    """For each customer who is predicted to default, the inputs that count most against them.
+
+    An input's `effect` is how much it adds to the log-odds compared with the median customer's
+    value. Only positive effects are listed, from `reason_rank` 1 for the greatest.
+    """
+    inputs = materialise(inputs)
+    medians = column_quantiles(inputs, model.feature_names, 0.5)
+    effects = (
+        F.struct(
+            ((F.col(name) - medians.get(name, 0.0)) * weight).alias("effect"),
+            F.lit(name).alias("feature"),
+            F.col(name).cast("double").alias("value"),
+        )
+        for name, weight in zip(model.feature_names, model.weights, strict=True)
+    )
+    greatest = F.slice(F.sort_array(F.array(*effects), asc=False), 1, top)
+    return (
+        model.score(inputs)
+        .where("prediction = 1")
+        .select(CUSTOMER, "probability", F.posexplode(greatest).alias("place", "reason"))
+        .where("reason.effect > 0")
+        .selectExpr(CUSTOMER, "probability", "place + 1 AS reason_rank", "reason.*")
+        .select(CUSTOMER, "probability", "reason_rank", "feature", "value", "effect")
+    )
+
+
 def load_serving_model(catalogue: DataFrame, version: str) -> LogisticModel:
     """The named model. Fails at once if it is absent or does not take the request fields."""
     row = catalogue.where(F.col("model_version") == version).first()
@@ -83,8 +116,10 @@ def load_serving_model(catalogue: DataFrame, version: str) -> LogisticModel:
 
 def servable_models(catalogue: DataFrame) -> list[LogisticModel]:
     """The released models that take the request fields, by version: ten numbers for each."""
-    models = map(LogisticModel.from_row, catalogue.where(_is_servable()).collect())
-    return sorted(models, key=lambda model: model.version)
+    rows = catalogue.where(_is_servable()).take(MAX_MODELS + 1)
+    if len(rows) > MAX_MODELS:
+        raise ModelError(f"there are over {MAX_MODELS} servable models; select some of them first")
+    return sorted(map(LogisticModel.from_row, rows), key=lambda model: model.version)
 
 
 def _is_servable() -> Column:
@@ -101,8 +136,9 @@ def routed_scores(checked: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
     weights = [f"weights[{place}]" for place in range(len(REQUEST_FIELDS))]
     probability = F.when(outcome == "scored", _logistic("intercept", weights, REQUEST_FIELDS))
+    models = catalogue.withColumn("servable", _is_servable())
     return with_prediction(
-        checked.join(catalogue.withColumn("servable", _is_servable()), "model_version", "left")
+        lookup_join(checked, models, "model_version", "left")
         .withColumns({"outcome": outcome, "probability": probability})
         .select("request_id", "model_version", "outcome", "probability")
     )

@@ -42,7 +42,8 @@ def with_outcome(log: DataFrame) -> DataFrame:
         .when(ok, "ok")
         .otherwise("bad_value")
     )
-    return with_computed(log, "json", F.when(status == 200, json_members("body", _MEMBERS))).select(
+    decoded = F.when(status == 200, json_members(F.col("body"), _MEMBERS))
+    return with_computed(log, "json", decoded).select(
         *log.columns,
         outcome.alias("outcome"),
         F.when(ok, prediction.try_cast("int")).alias("prediction"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyrisk.operators.frames import named, union_all
+from tallyrisk.operators.frames import named
 from tallyrisk.operators.joins import lookup_join
 from tallyrisk.operators.labels import is_usable_label
 from tallyrisk.schemas import CUSTOMER, LABEL
@@ -43,7 +43,8 @@ def merge_labels(current: DataFrame, updates: DataFrame) -> DataFrame:
     )
     newest_offer, held_label = F.max(F.when(~held, F.col("update_id"))), F.max(F.when(held, label))
     return (
-        union_all([current.withColumn("held", F.lit(True)), offered.withColumn("held", F.lit(False))])
+        current.withColumn("held", F.lit(True))
+        .unionByName(offered.withColumn("held", F.lit(False)))
         .groupBy(CUSTOMER)
         .agg(
             F.coalesce(F.max_by(label, "update_id"), held_label).alias(LABEL),

@@ -6,6 +6,7 @@ from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrisk.operators.audit import Findings, find_issues, quality_report
+from tallyrisk.operators.frames import named
 from tallyrisk.operators.repair import repair_ledger
 from tallyrisk.policy import AuditPolicy
 from tallyrisk.sources import tables
@@ -38,9 +39,14 @@ def repair(
 ) -> Store:
     """Write the repaired ledger; the notes say how many rows were dropped and values filled."""
     store, source, written = Store(spark, output), tables.read_ledger(spark, ledger), Observation()
-    fills = [F.count_if(f"{x}_filled").alias(f"{x}s_filled") for x in ("time", "type", "description")]
+    tallies = named(
+        kept_rows=F.count("*"),
+        times_filled=F.count_if("time_filled"),
+        types_filled=F.count_if("type_filled"),
+        descriptions_filled=F.count_if("description_filled"),
+    )
     repaired = repair_ledger(source, times, descriptions)
-    store.replace(REPAIRED, repaired.observe(written, F.count("*").alias("kept_rows"), *fills))
+    store.replace(REPAIRED, repaired.observe(written, *tallies))
     store.commit(dropped_rows=source.count() - written.get["kept_rows"], **written.get)
     _log.info("repaired the ledger: %s", store.notes)
     return store

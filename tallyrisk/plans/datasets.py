@@ -1,5 +1,6 @@
 """Publishing training sets as versions, and the history of the features."""
 
+from collections.abc import Mapping
 from datetime import date, datetime, timedelta
 from functools import partial
 
@@ -11,7 +12,7 @@ from tallyrisk.operators.labels import attach_labels
 from tallyrisk.operators.preprocessing import apply_scaling, fit_standard_scaling
 from tallyrisk.operators.snapshots import feature_snapshots, monthly_snapshots
 from tallyrisk.policy import FeaturePolicy
-from tallyrisk.schemas import CUSTOMER, FEATURES, LABEL
+from tallyrisk.schemas import CUSTOMER, LABEL
 from tallyrisk.session import run_together
 from tallyrisk.sources import tables
 from tallyrisk.sources.store import Store
@@ -40,6 +41,24 @@ def publish(training_set: DataFrame, root: str, version: str | None = None, **no
     return versions.publish(draft, **_write_draft(draft, training_set), **notes)
 
 
+def publish_snapshots(
+    snapshots: DataFrame, labels: DataFrame, root: str, notes: Mapping[int, dict]
+) -> list[str]:
+    """Publish a version for each period of `feature_snapshots` that has notes, in their order."""
+    spark = snapshots.sparkSession
+    versions, period = Versions(spark, root), F.col("period")
+    rows = materialise(attach_labels(snapshots.where(period.isin(*notes)), labels))
+    drafts = dict(zip(notes, map(versions.draft, versions.free_names())))
+    writes = (
+        partial(_write_draft, draft, rows.where(period == number).drop("period"))
+        for number, draft in drafts.items()
+    )
+    return [
+        versions.publish(drafts[number], **notes[number], **description)
+        for number, description in zip(drafts, run_together(spark, writes))
+    ]
+
+
 def read_version(spark: SparkSession, root: str, version: str | None = None) -> DataFrame:
     """The rows of the named version, or else of the current one."""
     return Versions(spark, root).open(version).read(ROWS)
@@ -83,7 +102,8 @@ def publish_quarters(
 
     The ledger is summarised once for all quarters. Those that have a version already keep it.
     """
-    versions = Versions(spark, f"{output}/{TRAINING_SET}")
+    root = f"{output}/{TRAINING_SET}"
+    versions = Versions(spark, root)
     published = {versions.open(name).notes.get("cutoff") for name in versions.names}
     transactions = tables.read_parquet(spark, ledger, "ledger")
     quarter = F.year("landed_on") * 4 + F.quarter("landed_on") - 1
@@ -94,16 +114,8 @@ def publish_quarters(
     }
     if sources:
         snapshots = feature_snapshots(transactions, quarter, policy)
-        snapshots = snapshots.where(F.col("period").isin(*sources))
-        rows = materialise(attach_labels(snapshots, tables.read_labels(spark, labels)))
-        drafts = dict(zip(sources, map(versions.draft, versions.free_names())))
-        writes = (
-            partial(_write_draft, draft, rows.where(F.col("period") == period).drop("period"))
-            for period, draft in drafts.items()
-        )
-        for period, description in zip(drafts, run_together(spark, writes)):
-            versions.publish(drafts[period], **sources[period], **description)
-    return catalogue(spark, f"{output}/{TRAINING_SET}")
+        publish_snapshots(snapshots, tables.read_labels(spark, labels), root, sources)
+    return catalogue(spark, root)
 
 
 def _sources_to_date(ledger: DataFrame, quarter: Column) -> dict[int, dict]:

@@ -1,8 +1,10 @@
 """Audit, preparation, exploration and scoring as one run that can be resumed."""
 
 import logging
+import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,43 +40,72 @@ class Inputs:
         return cls(*(table_path(data_dir, name) for name in cls.__dataclass_fields__))
 
 
+class Stage(NamedTuple):
+    """A step of the run: its name, the table it delivers, and the job that fills a folder."""
+
+    name: str
+    table: str
+    job: Callable[[str], Store]
+
+
 def run_all(
     spark: SparkSession, inputs: Inputs, output: str, policy: AuditPolicy, model_version: str
 ) -> DataFrame:
     """Run the stages in order, each into its own subfolder, and list what they wrote.
 
-    A stage is finished once it has committed, and a later run into the same folder keeps it. Use
-    a new folder for new inputs. Audit findings never stop the later stages.
+    A stage is finished once it has committed, and a later run into the same folder keeps it. New
+    inputs need a new folder. Audit findings never stop the later stages. For monitoring, the
+    folder's note `attempts` tells how long each attempt at a stage took and whether it succeeded.
     """
-
-    def score(folder: str) -> Store:
-        model = scoring.catalogue_model(spark, inputs.model_versions, model_version)
-        return scoring.score_requests(spark, inputs.score_requests, model, folder)
-
-    labels = inputs.customer_labels
-    stages: dict[str, tuple[str, Callable[[str], Store]]] = {
-        "audit": (
-            audit.REPORT,
-            lambda folder: audit.audit(spark, inputs.ledger_raw, labels, folder, policy),
-        ),
-        "prepare": (
-            training_set.TRAINING_SET,
-            lambda folder: training_set.prepare(spark, inputs.ledger, labels, folder),
-        ),
-        "explore": (
-            training_set.EXPLORATION,
-            lambda folder: training_set.explore(spark, f"{output}/prepare", folder),
-        ),
-        "score": (scoring.SCORES, score),
-    }
+    run = Store(spark, output)
+    run.pin(inputs=asdict(inputs))
     results = []
-    for number, (stage, (table, job)) in enumerate(stages.items(), start=1):
+    for number, stage in enumerate(_stages(spark, inputs, output, policy, model_version), start=1):
         try:
-            store = Store(spark, f"{output}/{stage}")
-            _log.info("stage %s: %s", stage, "already finished" if store.commits else "starting")
-            store = store if store.commits else job(store.root)
-            results.append((number, stage, store.read(table).count(), store.folders(table)[0]))
+            store = _finished(stage, run)
+            rows = store.read(stage.table).count()
         except Exception as cause:
-            raise StageFailed(stage, cause) from cause
+            raise StageFailed(stage.name, cause) from cause
+        results.append((number, stage.name, rows, store.folders(stage.table)[0]))
     schema = "stage_no int, stage string, output_rows bigint, output_path string"
     return literal_table(spark, results, schema)
+
+
+def _stages(
+    spark: SparkSession, inputs: Inputs, output: str, policy: AuditPolicy, model_version: str
+) -> list[Stage]:
+    def check(folder: str) -> Store:
+        return audit.audit(spark, inputs.ledger_raw, inputs.customer_labels, folder, policy)
+
+    def prepare(folder: str) -> Store:
+        return training_set.prepare(spark, inputs.ledger, inputs.customer_labels, folder)
+
+    def explore(folder: str) -> Store:
+        return training_set.explore(spark, f"{output}/prepare", folder)
+
+    def score(folder: str) -> Store:
+        model = scoring.catalogue_model(spark, inputs.model_versions, model_version)
+        return scoring.score_requests(spark, inputs.score_requests, model, folder)
+
+    return [
+        Stage("audit", audit.REPORT, check),
+        Stage("prepare", training_set.TRAINING_SET, prepare),
+        Stage("explore", training_set.EXPLORATION, explore),
+        Stage("score", scoring.SCORES, score),
+    ]
+
+
+def _finished(stage: Stage, run: Store) -> Store:
+    """The stage's output, from an earlier run or else from running it now."""
+    store = Store(run.spark, f"{run.root}/{stage.name}")
+    _log.info("stage %s: %s", stage.name, "already finished" if store.commits else "starting")
+    if store.commits:
+        return store
+    started = time.monotonic()
+    try:
+        store = stage.job(store.root)
+    finally:
+        seconds = round(time.monotonic() - started, 1)
+        attempt = {"stage": stage.name, "seconds": seconds, "succeeded": store.commits > 0}
+        run.commit(attempts=[*run.notes.get("attempts", []), attempt])
+    return store

@@ -1,10 +1,13 @@
 """Loading landed CSV files into tables. A run takes in only the files that it has not seen."""
 
 import re
+from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyrisk.functions.dates import day_of
 from tallyrisk.operators import landed
 from tallyrisk.operators.frames import named, spread
 from tallyrisk.operators.joins import lookup_join
@@ -15,6 +18,7 @@ from tallyrisk.sources.store import Store
 from tallyrisk.sources.tables import literal_table, read_parquet
 from tallyrisk.sources.workspace import materialise
 
+FILES = "files"
 MAX_COLUMNS = 2000
 
 _FILE_FACTS = ("file_id", "file_name", "dataset", "landed_at")
@@ -27,36 +31,44 @@ def ingest(spark: SparkSession, files: str, dataset: str, output: str) -> Store:
     A file sent again replaces the rows of the earlier one, even if another run loaded those.
     """
     store = Store(spark, output)
-    inspected = landed.inspect_files(_unseen(store, files, dataset))
-    loaded_before = landed.latest_files(store.read("files")) if "files" in store else None
-    store.append("files", inspected.select(*_FILE_FACTS, "loadable"))
-    current = landed.latest_files(store.read("files"))
+    unseen = _unseen(store, files, dataset)
+    loaded_before = landed.latest_files(store.read(FILES)) if FILES in store else None
+    store.append(FILES, landed.inspect_files(unseen).select(*_FILE_FACTS, "loadable"))
+    superseded = landed.superseded_files(store.read(FILES))
     if loaded_before is not None:
-        _withdraw(store, dataset, loaded_before.join(current, "file_id", "left_anti"))
+        _withdraw(store, dataset, loaded_before.join(superseded, "file_id", "left_semi"))
 
-    records = landed.typed_records(inspected.join(current, "file_id", "left_semi"))
+    records = loadable_records(lookup_join(unseen, superseded, "file_id", "left_anti"))
     if dataset == "labels":
         records = landed.with_label_faults(records)
-    append_records(store, inspected, staged(records), [dataset])
+    append_records(store, staged(records), [dataset])
     store.commit()
     return store
 
 
+def loadable_records(files: DataFrame) -> DataFrame:
+    """The `typed_records` of loadable files, and one row with the `rejected_text` of any other."""
+    loadable = F.col("loadable")
+    texts = {
+        "text": F.when(loadable, F.col("text")),
+        "rejected_text": F.when(~loadable, F.col("content")),
+    }
+    return landed.typed_records(landed.inspect_files(files).withColumns(texts))
+
+
 def staged(records: DataFrame) -> DataFrame:
-    """Parse `typed_records` once for several outputs, keeping the raw text only of faulty ones."""
+    """Parse `loadable_records` once for several outputs, keeping only faulty records' raw text."""
     faulty_text = F.when(F.isnotnull("record_fault"), F.col("record"))
-    unneeded = ("file_name", "header", "cells", "missing_columns", "extra_columns")
+    unneeded = ("header", "cells", "missing_columns", "extra_columns")
     return materialise(records.withColumn("record", faulty_text).drop(*unneeded))
 
 
-def append_records(
-    store: Store, inspected: DataFrame, records: DataFrame, datasets: list[str]
-) -> None:
+def append_records(store: Store, records: DataFrame, datasets: Iterable[str]) -> None:
     """Append sound records to their datasets' tables, and quarantine bad files and records."""
-    records = records.where("loadable AND record_no IS NOT NULL")
-    bad_files = inspected.where("NOT loadable").selectExpr(
-        *_FILE_FACTS, "file_fault AS reason", "content"
+    bad_files = records.where("NOT loadable").selectExpr(
+        *_FILE_FACTS, "file_fault AS reason", "rejected_text AS content"
     )
+    records = records.where("record_no IS NOT NULL")
     bad_records = records.where("record_fault IS NOT NULL").selectExpr(
         "file_id", "record_no", "record_fault AS reason", "record"
     )
@@ -65,7 +77,7 @@ def append_records(
         sound = records.where((F.col("dataset") == dataset) & F.isnull("record_fault"))
         rows = sound.select("file_id", "record_no", *landed.EXPECTED_COLUMNS[dataset])
         if dataset == "transactions":
-            dated = rows.withColumn("txn_date", F.col("txn_timestamp").cast("date"))
+            dated = rows.withColumn("txn_date", day_of(F.col("txn_timestamp")))
             store.append(dataset, dated, partition_by="txn_date")
         else:
             store.append(dataset, rows)
@@ -73,9 +85,9 @@ def append_records(
     run_together(
         store.spark,
         [
-            lambda: store.append("rejected_files", bad_files),
-            lambda: store.append("rejected_records", bad_records),
-            *(lambda dataset=dataset: load(dataset) for dataset in datasets),
+            partial(store.append, "rejected_files", bad_files),
+            partial(store.append, "rejected_records", bad_records),
+            *(partial(load, dataset) for dataset in datasets),
         ],
     )
 
@@ -85,9 +97,9 @@ def _unseen(store: Store, files: str, dataset: str) -> DataFrame:
         raise ValueError(f"choose a dataset from {list(landed.EXPECTED_COLUMNS)}")
     delivered = read_parquet(store.spark, files, "landed_files").where(F.col("dataset") == dataset)
     delivered = spread(delivered, "file_id")
-    if "files" not in store:
+    if FILES not in store:
         return delivered
-    return delivered.join(store.read("files"), "file_id", "left_anti")
+    return delivered.join(store.read(FILES), "file_id", "left_anti")
 
 
 def _withdraw(store: Store, dataset: str, superseded: DataFrame) -> None:
@@ -111,7 +123,7 @@ def evolve(spark: SparkSession, files: str, output: str) -> Store:
     """
     store = Store(spark, output)
     inspected = landed.inspect_files(_unseen(store, files, "transactions"))
-    store.append("files", inspected.select(*_FILE_FACTS, "loadable", "header"))
+    store.append(FILES, inspected.select(*_FILE_FACTS, "loadable", "header"))
     seen = _header_names(store).select("column_name").distinct().take(MAX_COLUMNS + 1)
     if len(seen) > MAX_COLUMNS:
         raise ValueError(f"the files have over {MAX_COLUMNS} header names, too many for one table")
@@ -152,5 +164,5 @@ def column_fill(store: Store) -> DataFrame:
 
 
 def _header_names(store: Store) -> DataFrame:
-    taken = store.read("files").where("loadable")
+    taken = store.read(FILES).where("loadable")
     return taken.select("landed_at", F.explode("header").alias("column_name"))

@@ -5,6 +5,8 @@ correction cannot be subtracted from a maximum or a flag, so the customer-months
 or enters are summarised again from their transactions. All others are carried over unread.
 """
 
+from dataclasses import asdict
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,7 @@ def initialise(
 ) -> Store:
     """Build the training set and the state that `refresh` needs, unless they already exist."""
     store = Store(spark, output)
+    store.pin(policy=asdict(policy))
     if store.commits:
         return store
     transactions = tables.read_ledger(spark, ledger)
@@ -65,6 +68,7 @@ def refresh(
     store = Store(spark, output)
     if not store.commits:
         raise LookupError(f"{output} holds no training set to refresh")
+    store.pin(policy=asdict(policy))
 
     def take_in(path: str, layout: str) -> DataFrame:
         applied = f"applied_{layout}"

@@ -57,7 +57,7 @@ def score_requests(spark: SparkSession, requests: str, model: Scorer, output: st
 def score_customers(spark: SparkSession, ledger: str, model: Scorer, output: str) -> Store:
     """Write every customer's score with the model version; it is null if they have no amount."""
     store = Store(spark, output)
-    scored = model.score(scoring_features(tables.read_ledger(spark, ledger)))
+    scored = model.score(scoring_features(tables.read_ledger(spark, ledger, amount_type="double")))
     version = F.lit(model.version).alias("model_version")
     store.replace(SCORES, scored.select(CUSTOMER, "probability", "prediction", version))
     store.commit(model_version=model.version)

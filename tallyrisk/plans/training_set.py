@@ -28,7 +28,7 @@ def prepare(
     policy: FeaturePolicy = FeaturePolicy(),
 ) -> Store:
     """Build each customer's features, attach the labels and replace the CSV export."""
-    features = customer_features(tables.read_ledger(spark, ledger), policy)
+    features = customer_features(tables.read_ledger(spark, ledger, amount_type="double"), policy)
     store = Store(spark, output)
     store.commit(**export(store, attach_labels(features, tables.read_labels(spark, labels))))
     _log.info("exported the training set: %s", store.notes)

@@ -94,8 +94,9 @@ class LedgerTable:
 
 def unrecorded(store: Store, table: str, updates: DataFrame) -> DataFrame:
     """The updates, once each, whose `update_id` the table does not hold yet."""
-    distinct = updates.distinct()
-    return distinct.join(store.read(table), "update_id", "left_anti") if table in store else distinct
+    if table not in store:
+        return updates.distinct()
+    return updates.distinct().join(store.read(table), "update_id", "left_anti")
 
 
 def merge_ledger(spark: SparkSession, ledger: str, updates: str, output: str) -> DataFrame:

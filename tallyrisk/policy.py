@@ -29,6 +29,23 @@ class FeaturePolicy:
     consistent_share: float = 0.9
 
 
+@dataclass(frozen=True)
+class RecurrencePolicy:
+    """When payments to one payee count as a monthly commitment, and when that has lapsed."""
+
+    min_months: int = 3
+    min_regularity: float = 0.75
+    lapse_days: int = 45
+
+
+@dataclass(frozen=True)
+class StrainPolicy:
+    """The shares of income above which a commitment is a warning sign."""
+
+    housing_share: float = 0.4
+    subscription_share: float = 0.05
+
+
 @dataclass(frozen=True)
 class AuditPolicy:
     """The range of plausible amounts and booking times."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyrisk.operators import exploration, features, preprocessing, spending
+from tallyrisk.operators import commitments, exploration, features, preprocessing, spending
 from tallyrisk.plans import datasets
 from tallyrisk.plans.training_set import TRAINING_SET, prepare, prepare_audited
 from tallyrisk.policy import AuditPolicy
@@ -59,6 +59,16 @@ def commitment_burden(spark: SparkSession, data_dir: str) -> DataFrame:
     return spending.commitment_burden(read_table(spark, data_dir, "ledger"))
 
 
+def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payees that each customer pays month after month, and whether that has stopped."""
+    return commitments.recurring_payments(read_table(spark, data_dir, "ledger"))
+
+
+def risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's warning signs, such as housing costs on a falling income."""
+    return commitments.risk_factors(_features(spark, data_dir), commitment_burden(spark, data_dir))
+
+
 def risky_spend_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """In how many of their spending months each customer gambles or buys crypto."""
     return spending.risky_spend_consistency(read_table(spark, data_dir, "ledger"))

@@ -95,6 +95,32 @@ RISK_BANDS = f"""
               round(income_stability_ratio, 9) AS stability
           FROM {features()})"""
 
+_UNREFERENCED = """regexp_replace(
+    lower(description), '(^|[^a-z])ref(erence)?[ .:#]*[0-9]', ' ', 'g')"""
+RECURRING_PAYMENTS = f"""
+    SELECT customer_id, payee, count(*) AS payments,
+        count(DISTINCT date_trunc('month', txn_timestamp)) AS months_paid,
+        months_paid / (date_diff('month', min(txn_timestamp), max(txn_timestamp)) + 1)
+            AS regularity,
+        -sum(amount)::DOUBLE / months_paid AS monthly_amount,
+        min(txn_timestamp) AS first_paid, max(txn_timestamp) AS last_paid,
+        date_sub('day', last_paid, (SELECT max(txn_timestamp) FROM ledger)) > 45 AS lapsed
+    FROM (SELECT *, array_to_string({shared.words(_UNREFERENCED)}, ' ') AS payee FROM ledger)
+    WHERE customer_id IS NOT NULL AND txn_timestamp IS NOT NULL AND amount < 0 AND payee <> ''
+    GROUP BY customer_id, payee HAVING months_paid >= 3 AND regularity >= 0.75"""
+
+RISK_FACTORS = f"""
+    SELECT customer_id, len(factors)::INT AS factor_count, factors
+    FROM (SELECT *, stability_band IN ('declining', 'none') AS falling, list_concat(
+              if(spend_band = 'high', ['overspending'], []),
+              if(stability_band IN ('none', 'unknown'), ['no_recent_income'], []),
+              if(housing_share > 0.4, ['high_housing_cost'], []),
+              if(subscription_share > 0.05, ['high_subscription_cost'], []),
+              if(falling AND housing_payments > 0, ['housing_on_falling_income'], []),
+              if(falling AND subscription_services > 1, ['subscriptions_on_falling_income'], [])
+          ) AS factors
+          FROM ({RISK_BANDS}) JOIN ({COMMITMENT_BURDEN}) USING (customer_id))"""
+
 _NULLABLE = ("avg_amount", "debit_to_credit_ratio", "income_stability_ratio")
 _FILLED = ", ".join(f"coalesce({name}, median({name}) OVER (), 0) AS {name}" for name in _NULLABLE)
 _INDICATORS = ", ".join(f"({name} IS NULL)::INT AS {name}_missing" for name in _NULLABLE)
@@ -102,12 +128,12 @@ IMPUTE_FEATURES = f"SELECT * REPLACE ({_FILLED}), {_INDICATORS} FROM {features()
 
 CAP_OUTLIERS = f"""
     SELECT customer_id,
-        if(waited > quantile_cont(waited, 0.99) OVER (), quantile_cont(waited, 0.99) OVER (), waited)
-            AS days_capped,
-        if(ratio > quantile_cont(ratio, 0.99) OVER (), quantile_cont(ratio, 0.99) OVER (), ratio)
-            AS stability_capped,
+        if(waited > longest, longest, waited) AS days_capped,
+        if(ratio > highest, highest, ratio) AS stability_capped,
         ln(1 + waited) AS days_log, ln(1 + ratio) AS stability_log
-    FROM (SELECT *, days_since_last_credit::DOUBLE AS waited, income_stability_ratio AS ratio
+    FROM (SELECT *, days_since_last_credit::DOUBLE AS waited, income_stability_ratio AS ratio,
+              quantile_cont(waited, 0.99) OVER () AS longest,
+              quantile_cont(ratio, 0.99) OVER () AS highest
           FROM {features()})"""
 
 _RESCALED = ", ".join(

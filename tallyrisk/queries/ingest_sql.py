@@ -12,7 +12,8 @@ FILE_SCHEMA_ALERTS = f"""
         list_sort(list_distinct([x FOR x IN header IF NOT list_contains(expected, x)]))
             AS extra_columns,
         loadable, records, ragged_records, mistyped_records,
-        NOT loadable OR len(header) > len(expected) OR ragged_records + mistyped_records > 0 AS alert
+        NOT loadable OR len(header) > len(expected)
+            OR ragged_records + mistyped_records > 0 AS alert
     FROM {FILE_TALLIES}"""
 
 INGEST_TRANSACTION_FILES = f"""
@@ -35,7 +36,8 @@ EVOLVE_LEDGER_SCHEMA = f"""
         SELECT column_name, count({present("cell")}) AS filled
         FROM (SELECT unnest(header) AS column_name, unnest(cells) AS cell FROM taken)
         GROUP BY column_name)
-    SELECT column_name, NOT list_contains(string_split('{TRANSACTION}', ', '), column_name) AS is_new,
+    SELECT column_name,
+        NOT list_contains(string_split('{TRANSACTION}', ', '), column_name) AS is_new,
         first_landed_at, files, coalesce(filled, 0) AS filled_rows,
         (SELECT count(*) FROM taken) - filled_rows AS empty_rows
     FROM headers LEFT JOIN fills USING (column_name)"""

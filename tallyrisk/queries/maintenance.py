@@ -3,10 +3,8 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyrisk.operators import snapshots
-from tallyrisk.operators.labels import attach_labels
 from tallyrisk.plans import datasets, refresh, upserts
 from tallyrisk.plans.full_run import Inputs, run_all
 from tallyrisk.plans.training_set import TRAINING_SET
@@ -14,7 +12,7 @@ from tallyrisk.policy import AuditPolicy
 from tallyrisk.queries import AUDIT_TIME, EARLIER_VERSION_CUTOFF, SERVING_VERSION
 from tallyrisk.sources.tables import read_table, read_tables, table_paths
 from tallyrisk.sources.versions import Versions
-from tallyrisk.sources.workspace import materialise, run_folder
+from tallyrisk.sources.workspace import run_folder
 
 
 def full_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -64,9 +62,9 @@ def rollback_training_set(
     """Publish an earlier and a current training set, roll back, and read the current version."""
     root = f"{output or run_folder(spark, 'rollback')}/{datasets.TRAINING_SET}"
     ledger, labels = read_tables(spark, data_dir, "ledger", "customer_labels")
-    both = materialise(attach_labels(snapshots.before_and_after(ledger, landed_before), labels))
-    earlier = datasets.publish(both.where(F.col("period") == snapshots.OLD).drop("period"), root)
-    datasets.publish(both.where(F.col("period") == snapshots.NEW).drop("period"), root)
+    both = snapshots.before_and_after(ledger, landed_before)
+    notes = {snapshots.OLD: {"landed_before": landed_before.isoformat()}, snapshots.NEW: {}}
+    earlier, _ = datasets.publish_snapshots(both, labels, root, notes)
     Versions(spark, root).roll_back(earlier)
     return datasets.read_version(spark, root)
 

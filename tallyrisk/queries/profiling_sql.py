@@ -10,7 +10,8 @@ def _profile(table: str, number: int, column: str, data_type: str) -> str:
     commonest = f"""FROM {table} WHERE {column} IS NOT NULL
         GROUP BY {column} ORDER BY count(*) DESC, {column} LIMIT 1"""
     text = f"""count(DISTINCT {column}) AS distinct_count,
-        (SELECT {column}::TEXT {commonest}) AS top_value, (SELECT count(*) {commonest}) AS top_count"""
+        (SELECT {column}::TEXT {commonest}) AS top_value,
+        (SELECT count(*) {commonest}) AS top_count"""
     value = f"{column}::DOUBLE"
     numeric = f"""avg({column}) AS mean_value, stddev_samp({value}) AS std_value,
         min({value}) AS min_value, quantile_cont({value}, 0.25) AS q25, median({value}) AS q50,

@@ -60,6 +60,17 @@ def customers_without_transactions(spark: SparkSession, data_dir: str) -> DataFr
     return integrity.customers_without_transactions(*inputs)
 
 
+def customer_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer ids that differ only in case or spaces, with the likely true spelling."""
+    inputs = read_tables(spark, data_dir, "ledger", "customer_labels")
+    return integrity.customer_id_variants(*inputs)
+
+
+def delivery_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery's range of booking times, with alerts for postdated and late rows."""
+    return monitoring.delivery_date_ranges(parse_raw_ledger(spark, data_dir))
+
+
 def missing_value_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing-value rates per delivery, with alerts for critical columns."""
     return monitoring.missing_value_alerts(read_table(spark, data_dir, "ledger_raw"))

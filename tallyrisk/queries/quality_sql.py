@@ -9,7 +9,8 @@ _EACH_CELL = f"(FROM {_CELLS} UNPIVOT INCLUDE NULLS (cell FOR column_name IN ({T
 
 
 def _beyond_first(rows: str, columns: str) -> str:
-    return f"(SELECT count(*) - (SELECT count(*) FROM (SELECT DISTINCT {columns} FROM {rows})) FROM {rows})"
+    kinds = f"(SELECT count(*) FROM (SELECT DISTINCT {columns} FROM {rows}))"
+    return f"(SELECT count(*) - {kinds} FROM {rows})"
 
 
 def _only_in(rows: str, others: str) -> str:
@@ -32,16 +33,19 @@ NULL_COUNTS = f"""
 QUALITY_REPORT = f"""
     WITH cells AS {_CELLS}, checks AS {shared.RULE_CHECKS}, gaps AS ({NULL_COUNTS})
     SELECT rule_no, file, issue, issue_count::BIGINT AS issue_count FROM (VALUES
-        (1, 'labels', 'Missing values', (SELECT sum(missing_count) FROM gaps WHERE file = 'labels')),
+        (1, 'labels', 'Missing values',
+            (SELECT sum(missing_count) FROM gaps WHERE file = 'labels')),
         (2, 'transactions', 'Missing values',
             (SELECT sum(missing_count) FROM gaps WHERE file = 'transactions')),
         (3, 'labels', 'Duplicate rows', {_beyond_first("customer_labels", "*")}),
         (4, 'labels', 'Duplicate customer_ids', {_beyond_first("customer_labels", "customer_id")}),
         (5, 'transactions', 'Duplicate rows', {_beyond_first("cells", TRANSACTION)}),
-        (6, 'transactions', 'Duplicate transaction_ids', {_beyond_first("cells", "transaction_id")}),
+        (6, 'transactions', 'Duplicate transaction_ids',
+            {_beyond_first("cells", "transaction_id")}),
         (7, 'transactions', 'Invalid timestamp format', {_breaking("invalid_timestamp")}),
         (8, 'labels', 'Invalid defaulted_within_90d values',
-            (SELECT count(*) FROM customer_labels WHERE (defaulted_within_90d IN (0, 1)) IS NOT TRUE)),
+            (SELECT count(*) FROM customer_labels
+             WHERE (defaulted_within_90d IN (0, 1)) IS NOT TRUE)),
         (9, 'transactions', 'Invalid transaction types', {_breaking("invalid_type")}),
         (10, 'transactions', 'Amount column not numeric', {_breaking("non_numeric_amount")}),
         (11, 'transactions', 'Extremely large amounts', {_breaking("extreme_amount")}),
@@ -116,3 +120,22 @@ VOLUME_ANOMALIES = """
     SELECT txn_date, txn_rows, past_rows / 7 AS baseline,
         (2 * abs(7 * txn_rows - past_rows) > past_rows) IS TRUE AS alert
     FROM weeks"""
+
+CUSTOMER_ID_VARIANTS = """
+    SELECT customer_id, coalesce(booked, 0) AS txn_rows, coalesce(labelled, 0) AS label_rows,
+        first(customer_id) OVER (alike ORDER BY label_rows = 0, txn_rows DESC, customer_id)
+            AS likely_id,
+        count(*) OVER alike AS spellings
+    FROM (SELECT customer_id, count(*) AS booked FROM ledger GROUP BY ALL)
+    FULL JOIN (SELECT customer_id, count(*) AS labelled FROM customer_labels GROUP BY ALL)
+        USING (customer_id)
+    WHERE customer_id IS NOT NULL
+    WINDOW alike AS (PARTITION BY lower(trim(customer_id, ' '))) QUALIFY spellings > 1"""
+
+DELIVERY_DATE_RANGES = f"""
+    SELECT landed_on, count(booked_at) AS dated_rows,
+        min(booked_at) AS earliest, max(booked_at) AS latest,
+        count(*) FILTER (booked_at::DATE > landed_on) AS postdated,
+        count(*) FILTER (booked_at::DATE < landed_on - 7) AS late,
+        20 * (postdated + late) > dated_rows AS alert
+    FROM {shared.PARSED_CELLS} GROUP BY landed_on"""

@@ -29,7 +29,8 @@ _NEIGHBOUR_ESTIMATES = f"""(
 _BY_SIGN = "CASE WHEN amount > 0 THEN 'credit' WHEN amount < 0 THEN 'debit' END"
 _CREDIT = mentions("payroll|payment|deposit|credit|bonus")
 _DEBIT = mentions("rent|purchase|debit|fee|withdrawal")
-_BY_TEXT = f"CASE WHEN {_CREDIT} > {_DEBIT} THEN 'credit' WHEN {_DEBIT} > {_CREDIT} THEN 'debit' END"
+_BY_TEXT = f"""CASE WHEN {_CREDIT} > {_DEBIT} THEN 'credit'
+    WHEN {_DEBIT} > {_CREDIT} THEN 'debit' END"""
 
 REPAIR_LEDGER = f"""
     SELECT transaction_id, customer_id, booked_at AS txn_timestamp, amount, kind AS txn_type,

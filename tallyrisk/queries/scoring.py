@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrisk.operators import requests, scoring
+from tallyrisk.operators.features import scoring_features
 from tallyrisk.plans import scoring as jobs
 from tallyrisk.queries import SERVING_VERSION
-from tallyrisk.sources.tables import read_table, read_tables, table_paths
+from tallyrisk.sources.tables import read_table, read_tables, table_path
 from tallyrisk.sources.workspace import run_folder
 
 
@@ -18,18 +19,24 @@ def batch_scores(
     spark: SparkSession, data_dir: str, output: str | None = None, version: str = SERVING_VERSION
 ) -> DataFrame:
     """Score the valid requests with one model, as JSON lines."""
-    queued, models = table_paths(data_dir, "score_requests", "model_versions")
-    model, output = jobs.catalogue_model(spark, models, version), output or run_folder(spark, "score")
-    return jobs.score_requests(spark, queued, model, output).read(jobs.SCORES)
+    queued, model = table_path(data_dir, "score_requests"), _model(spark, data_dir, version)
+    store = jobs.score_requests(spark, queued, model, output or run_folder(spark, "score"))
+    return store.read(jobs.SCORES)
 
 
 def score_customers(
     spark: SparkSession, data_dir: str, output: str | None = None, version: str = SERVING_VERSION
 ) -> DataFrame:
     """Score every customer straight from the ledger."""
-    ledger, models = table_paths(data_dir, "ledger", "model_versions")
-    model, output = jobs.catalogue_model(spark, models, version), output or run_folder(spark, "score")
-    return jobs.score_customers(spark, ledger, model, output).read(jobs.SCORES).drop("model_version")
+    ledger, model = table_path(data_dir, "ledger"), _model(spark, data_dir, version)
+    store = jobs.score_customers(spark, ledger, model, output or run_folder(spark, "score"))
+    return store.read(jobs.SCORES).drop("model_version")
+
+
+def score_reasons(spark: SparkSession, data_dir: str, version: str = SERVING_VERSION) -> DataFrame:
+    """The three inputs that count most against each customer who is predicted to default."""
+    model = _model(spark, data_dir, version)
+    return scoring.score_reasons(scoring_features(read_table(spark, data_dir, "ledger")), model)
 
 
 def routed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +51,7 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.compare_models(
         requests.valid_requests(queued), scoring.servable_models(catalogue)
     )
+
+
+def _model(spark: SparkSession, data_dir: str, version: str) -> scoring.LogisticModel:
+    return jobs.catalogue_model(spark, table_path(data_dir, "model_versions"), version)

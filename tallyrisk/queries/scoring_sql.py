@@ -13,10 +13,21 @@ BATCH_SCORES = f"SELECT request_id, probability, prediction FROM {scored(VALID_R
 SCORE_CUSTOMERS = f"""
     SELECT customer_id, probability, prediction FROM {scored(f"({SCORING_FEATURES})")}"""
 
+SCORE_REASONS = f"""
+    SELECT customer_id, probability,
+        (row_number() OVER (PARTITION BY customer_id ORDER BY effect DESC, feature DESC))::INT
+            AS reason_rank,
+        feature, value, effect
+    FROM (SELECT *, (value - median(value) OVER (PARTITION BY feature))
+              * weights[list_position({REQUEST_NAMES}, feature)] AS effect
+          FROM {scored(f"({SCORING_FEATURES})")} UNPIVOT (value FOR feature IN ({shared.REQUEST})))
+    WHERE prediction = 1 AND effect > 0 QUALIFY reason_rank <= 3"""
+
 ROUTED_SCORES = f"""
     SELECT request_id, model_version,
         CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN weights IS NULL THEN 'unknown_model'
-            WHEN feature_names <> {REQUEST_NAMES} THEN 'schema_mismatch' ELSE 'scored' END AS outcome,
+            WHEN feature_names <> {REQUEST_NAMES} THEN 'schema_mismatch'
+            ELSE 'scored' END AS outcome,
         CASE WHEN outcome = 'scored' THEN {PROBABILITY} END AS probability,
         (probability >= 0.5)::INT AS prediction
     FROM {shared.CHECKED_REQUESTS} LEFT JOIN model_versions USING (model_version)"""

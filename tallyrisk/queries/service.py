@@ -44,6 +44,12 @@ def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.evaluate_logged_models(*inputs)
 
 
+def decision_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each model version, the approvals and defaults that other cut-offs would have given."""
+    inputs = read_tables(spark, data_dir, "request_log", "customer_labels")
+    return evaluation.decision_thresholds(evaluation.last_answers(*inputs), ["model_version"])
+
+
 def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model version's daily probabilities against its first week."""
     return drift.prediction_drift(read_table(spark, data_dir, "request_log"))

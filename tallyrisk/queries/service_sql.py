@@ -4,7 +4,8 @@ from tallyrisk.queries import shared_sql as shared
 from tallyrisk.queries.features_sql import SCORING_FEATURES
 from tallyrisk.queries.shared_sql import AGREED_LABELS, CALLS, features, long_form
 
-_PSI = "sum((greatest(c, 0.0001) - greatest(b, 0.0001)) * ln(greatest(c, 0.0001) / greatest(b, 0.0001)))"
+_PSI = """sum((greatest(c, 0.0001) - greatest(b, 0.0001))
+    * ln(greatest(c, 0.0001) / greatest(b, 0.0001)))"""
 _SCORE_BIN = "least(9, floor(10 * probability))::INT"
 
 VALIDATE_RESPONSES = f"SELECT call_id, outcome, prediction, probability FROM {CALLS}"
@@ -50,13 +51,23 @@ SERVICE_ALERTS = """
         availability < 0.995 AS availability_alert
     FROM (SELECT DISTINCT * FROM request_log) GROUP BY hour_start"""
 
+_LAST_ANSWERS = f"""(
+    SELECT model_version, probability, prediction, defaulted_within_90d AS actual
+    FROM {CALLS} JOIN {AGREED_LABELS} USING (customer_id)
+    WHERE model_version IS NOT NULL AND probability IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY model_version, customer_id
+        ORDER BY started_at DESC, call_id DESC) = 1)"""
+
+DECISION_THRESHOLDS = f"""
+    SELECT model_version, threshold, count(*) AS customers,
+        avg((probability < threshold)::INT) AS approval_rate,
+        avg(actual) FILTER (probability < threshold) AS approved_default_rate,
+        avg(actual) FILTER (probability >= threshold) AS precision_rate,
+        avg((probability >= threshold)::INT) FILTER (actual = 1) AS recall_rate
+    FROM (SELECT *, unnest(range(1, 20)) / 20 AS threshold FROM {_LAST_ANSWERS}) GROUP BY ALL"""
+
 EVALUATE_MODELS = f"""
-    WITH kept AS (
-        SELECT model_version, probability, prediction, defaulted_within_90d AS actual
-        FROM {CALLS} JOIN {AGREED_LABELS} USING (customer_id)
-        WHERE model_version IS NOT NULL AND probability IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY model_version, customer_id
-            ORDER BY started_at DESC, call_id DESC) = 1),
+    WITH kept AS {_LAST_ANSWERS},
     duels AS (
         SELECT model_version, avg((sign(bad.probability - good.probability) + 1) / 2) AS won
         FROM kept bad JOIN kept good USING (model_version)

@@ -17,13 +17,10 @@ class Location:
         """Whether a plain file lies here."""
         return self._system.isFile(self._path)
 
-    def count(self, pattern: str) -> int:
-        """How many entries of this folder match the glob pattern."""
-        return len(self._matches(pattern))
-
     def names(self, pattern: str) -> list[str]:
         """The names of the entries of this folder that match the glob pattern."""
-        return sorted(status.getPath().getName() for status in self._matches(pattern))
+        found = self._system.globStatus(self._hadoop.Path(self._path, pattern)) or []
+        return sorted(status.getPath().getName() for status in found)
 
     def read(self) -> bytes:
         """The file's whole content."""
@@ -50,6 +47,3 @@ class Location:
         self._hadoop.FileUtil.copy(
             self._system, self._path, target._system, target._path, move, overwrite, settings
         )
-
-    def _matches(self, pattern: str):
-        return self._system.globStatus(self._hadoop.Path(self._path, pattern)) or []

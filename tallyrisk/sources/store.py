@@ -10,6 +10,7 @@ names the folders that make up each table:
 Nothing is ever deleted. `unused_folders` tells a retention policy what may go.
 """
 
+import bisect
 import json
 import uuid
 from collections.abc import Callable, Mapping
@@ -45,7 +46,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self.commits = Location(spark, f"{self.root}/_commits").count("*.json")
+        self.commits = self._count_commits()
         state = json.loads(self._commit_file(self.commits).read()) if self.commits else {}
         self._tables: dict[str, dict] = state.get("tables", {})
         self.notes: dict = state.get("notes", {})
@@ -113,6 +114,12 @@ class Store:
         self._commit_file(self.commits + 1).create(state.encode())
         self.commits += 1
 
+    def pin(self, **settings) -> None:
+        """Note settings that stored results depend on, and refuse other values from then on."""
+        for name, value in json.loads(json.dumps(settings)).items():
+            if self.notes.setdefault(name, value) != value:
+                raise ValueError(f"{self.root} was started with {name} = {self.notes[name]}")
+
     def describe(self) -> dict:
         """The notes, each table's folders and the folders that are no longer needed."""
         tables = {name: self.folders(name) for name in self._tables}
@@ -184,5 +191,16 @@ class Store:
                 found += [f"{folder}/{partition}" for partition in partitions]
         return found
 
+    def _count_commits(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last of however many."""
+
+        def is_absent(number: int) -> bool:
+            return not self._commit_file(number).is_file()
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect.bisect_left(range(1, beyond), True, key=is_absent)
+
     def _commit_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.root}/_commits/{number:08d}.json")

@@ -75,14 +75,18 @@ def read_cells(
 def read_ledger(
     spark: SparkSession, path: str, multiline: bool = True, amount_type: str = MONEY
 ) -> DataFrame:
-    """Typed transactions. In CSV files, missing and unparsable cells become null."""
+    """Typed transactions. In CSV files, missing and unparsable cells become null.
+
+    Amounts in CSV files are rounded to the cent unless `amount_type` is, say, "double".
+    """
     if not _has_format(path, "csv"):
         return read_parquet(spark, path, "ledger")
     cells = _without_markers(read_cells(spark, path, TRANSACTION_COLUMNS, multiline))
+    amount = F.col("amount")
     return cells.withColumns(
         {
             "txn_timestamp": F.col("txn_timestamp").try_cast("timestamp_ntz"),
-            "amount": F.col("amount").try_cast(amount_type),
+            "amount": F.when(parse_number(amount).isNotNull(), amount.try_cast(amount_type)),
         }
     )
 

@@ -5,6 +5,8 @@ therefore mergeable activity, and the features are finished when they are read.
 still be recent keep their own time; older ones are folded into their customer's totals.
 """
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +30,7 @@ def start_features(
     """Append each batch's activity, and merge the stored batches once there are enough."""
 
     def apply(batch: DataFrame, store: Store) -> None:
+        store.pin(policy=asdict(policy))
         store.append(ACTIVITY, _fold(features.activity(batch, policy), policy))
         if len(store.folders(ACTIVITY)) > compact_every:
             store.replace(ACTIVITY, _fold(store.read(ACTIVITY), policy))
@@ -38,8 +41,10 @@ def start_features(
 def read_features(
     spark: SparkSession, output: str, policy: FeaturePolicy = FeaturePolicy()
 ) -> DataFrame:
-    """The features over all transactions seen so far. Use the policy that the stream uses."""
-    return features.features_from_activity(Store(spark, output).read(ACTIVITY), policy)
+    """The features over all transactions seen so far. The policy must be the stream's."""
+    store = Store(spark, output)
+    store.pin(policy=asdict(policy))
+    return features.features_from_activity(store.read(ACTIVITY), policy)
 
 
 def _fold(rows: DataFrame, policy: FeaturePolicy) -> DataFrame:

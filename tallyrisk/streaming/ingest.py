@@ -20,13 +20,12 @@ def start_file_ingest(files: DataFrame, output: str, interval: str | None = None
     """Load every landed file into `transactions` or `labels`, and keep daily `counts`."""
 
     def apply(batch: DataFrame, store: Store) -> None:
-        inspected = landed.inspect_files(spread(batch, "file_id"))
-        records = ingest.staged(landed.typed_records(inspected))
-        counts, datasets = landed.daily_load_counts(records), list(landed.EXPECTED_COLUMNS)
+        records = ingest.staged(ingest.loadable_records(spread(batch, "file_id")))
+        counts = landed.daily_load_counts(records)
         run_together(
             store.spark,
             [
-                lambda: ingest.append_records(store, inspected, records, datasets),
+                lambda: ingest.append_records(store, records, landed.EXPECTED_COLUMNS),
                 lambda: add_to_totals(store, COUNTS, counts, ["dataset", "landed_on"]),
             ],
         )

@@ -58,8 +58,11 @@ def start_outcome_matching(
     """Pair each successful call with the customer's labels that are issued within the horizon.
 
     Either side may come first. A customer's calls are spread over `salts` join keys and the far
-    fewer labels go to all of them; raise it with the cluster, but only for a new output folder.
+    fewer labels go to all of them. Choose it to suit the cluster; the first start fixes it.
     """
+    store = Store(log.sparkSession, output)
+    store.pin(salts=salts, horizon_days=horizon_days)
+    store.commit()
     calls = (
         with_outcome(log)
         .where((F.col("outcome") == "ok") & F.col(CUSTOMER).isNotNull())

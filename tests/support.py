@@ -75,7 +75,7 @@ def call(
 def random_ledger(size: int, seed: int = 0) -> list[tuple]:
     """Made-up rows with nulls everywhere, reused ids, a hot customer and years without bookings."""
     draw = random.Random(seed)
-    texts = ["PAYROLL", "salary/7", "Bonus", "BET9", "sherbet", "RENT", "amazon  prime", "TESCO", ""]
+    texts = "PAYROLL,salary/7,Bonus,BET9,sherbet,RENT,amazon  prime,TESCO,".split(",")
 
     def sometimes(value):
         return None if draw.random() < 0.12 else value
@@ -170,7 +170,8 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     found, wanted = (sorted(tuples(side), key=_order) for side in (actual, expected))
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
     for row, other in zip(found, wanted):
-        same = row == other or all(_equal(*pair, tolerance) for pair in zip(row, other, strict=True))
+        pairs = zip(row, other, strict=True)
+        same = row == other or all(_equal(*pair, tolerance) for pair in pairs)
         assert same, f"{row} instead of {other}"
 
 

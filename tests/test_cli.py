@@ -53,6 +53,13 @@ def test_a_query_can_be_saved_and_a_stream_run(spark, tmp_path):
     assert run("show", output=tmp_path / "s", table="counts") == 0
 
 
+def test_a_query_takes_its_own_parameters(spark, tmp_path):
+    query = {"name": "preview_ledger", "data": data_dir("sf0.001")}
+    assert run("query", **query, parameters="rows=5", save=tmp_path / "five") == 0
+    assert spark.read.parquet(str(tmp_path / "five")).count() == 5
+    assert run("query", **query, parameters="colour=red") == 1
+
+
 def test_a_failure_gives_a_status_and_names_the_stage(spark, tmp_path, capsys):
     assert run("run", data=tmp_path / "nowhere", output=tmp_path / "out") == 1
     assert "stage audit failed" in capsys.readouterr().err

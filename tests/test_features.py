@@ -94,6 +94,7 @@ def test_csv_files_give_the_expected_export(spark, tmp_path):
 
 def test_a_second_export_replaces_the_first_and_keeps_odd_ids(spark, tmp_path):
     customers = ["", " ", "A ", 'say "hi", twice', "two\nlines", "cr\r\nlf", "back\\", "NULL", "#1"]
+    customers += ["\x00x", "\r", "\tx\t", '"', '""', "\ufeffx", "\U0001f4b3"]
     labels, output = deliver(tmp_path, "customer_labels", []), str(tmp_path / "out")
     prepare(spark, deliver(tmp_path / "first", "ledger", EDGE_LEDGER), labels, output)
     ledger = deliver(tmp_path, "ledger", [txn(customer=customer) for customer in customers])
@@ -101,6 +102,21 @@ def test_a_second_export_replaces_the_first_and_keeps_odd_ids(spark, tmp_path):
     assert_same_rows(store.read(TRAINING_SET).select(CUSTOMER), zip(customers))
 
 
+def test_sums_are_exact_to_the_cent_and_cannot_overflow(spark):
+    largest = "9" * 16 + ".99"
+    rows = [txn(amount="0.10")] * 30 + [txn(amount=-3)] + [txn(customer="B", amount=largest)] * 100
+    totals = customer_features(frame(spark, "ledger", rows)).select("total_credit", "avg_amount")
+    assert sorted(tuples(totals)) == [(3.0, 0.0), (1e18, 1e16)]
+
+
+def test_fractions_of_a_cent_in_csv_files_still_count(spark, tmp_path):
+    header = SAMPLE_TRANSACTIONS.splitlines()[0]
+    (tmp_path / "ledger.csv").write_text(f"{header}\nT1,A,,0.004,credit,x\nT2,A,,7D,credit,x\n")
+    labels = deliver(tmp_path, "customer_labels", [])
+    store = prepare(spark, str(tmp_path / "ledger.csv"), labels, str(tmp_path / "out"))
+    assert store.read(TRAINING_SET).first().total_credit == pytest.approx(0.004)
+
+
 def test_edge_cases_of_every_feature(spark):
     assert_same_rows(customer_features(frame(spark, "ledger", EDGE_LEDGER)), EDGE_FEATURES)
 
@@ -194,7 +210,9 @@ def test_equal_amounts_have_no_volatility_at_all(spark):
 
 def test_band_bounds_absorb_floating_point_noise(spark):
     rows = [(0.5 - 1e-12, 1 + 1e-12, 29), (1.0, 0.0, 30), (1.01, 0.99, None), (None, None, 0)]
-    schema = "debit_to_credit_ratio double, income_stability_ratio double, days_since_last_credit int"
+    schema = (
+        "debit_to_credit_ratio double, income_stability_ratio double, days_since_last_credit int"
+    )
     assert_same_rows(
         exploration.with_risk_bands(literal_table(spark, rows, schema)).select(*exploration.BANDS),
         [
@@ -211,7 +229,9 @@ def test_scaling_handles_constant_and_empty_columns(spark):
     rows = literal_table(spark, values, "varied double, constant double, void double")
     standard = preprocessing.fit_standard_scaling(rows, rows.columns)
     ranged = preprocessing.fit_range_scaling(rows, rows.columns)
-    assert_same_rows(preprocessing.apply_scaling(rows, standard), [(-1, 0, 0), (0, 0, 0), (1, 0, 0)])
+    assert_same_rows(
+        preprocessing.apply_scaling(rows, standard), [(-1, 0, 0), (0, 0, 0), (1, 0, 0)]
+    )
     assert_same_rows(
         preprocessing.apply_scaling(rows, ranged), [(0, 0, None), (None, 0, None), (1, None, None)]
     )

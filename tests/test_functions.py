@@ -61,8 +61,10 @@ def test_keywords_match_whole_adjacent_words(spark, pieces):
 
 def test_numbers_need_a_plain_finite_spelling(spark):
     good = {"+12.5": 12.5, "125e-2": 1.25, " 0.004 ": 0.004, ".5": 0.5, "5.": 5.0, "1.E+2": 100.0}
-    bad = ["1,204.50", "45.10D", "Infinity", "1e999", "0x1p3", ".", "-", "1e", "\t1", "1\n", "\u0661"]
-    assert evaluate(spark, cells.parse_number, [*good, *bad]) == [*good.values(), *[None] * len(bad)]
+    bad = ["1,204.50", "45.10D", "Infinity", "1e999", "0x1p3", ".", "-", "1e"]
+    bad += ["\t1", "1\n", "\u0661"]
+    expected = [*good.values(), *[None] * len(bad)]
+    assert evaluate(spark, cells.parse_number, [*good, *bad]) == expected
 
 
 def test_timestamps_need_the_exact_form_and_a_real_time(spark):
@@ -130,7 +132,7 @@ def test_arithmetic_keeps_nulls_and_never_divides_by_zero(spark):
 
 def split_csv(content):
     records = csv_text.csv_records(csv_text.readable_csv(content))
-    return F.transform(records, lambda line: F.transform(csv_text.csv_cells(line), csv_text.unquote))
+    return F.transform(records, lambda row: F.transform(csv_text.csv_cells(row), csv_text.unquote))
 
 
 @few_batches

@@ -41,7 +41,9 @@ def test_reruns_add_nothing_and_a_file_sent_again_replaces_its_rows(spark, tmp_p
     output = str(tmp_path / "out")
     first = [
         landed(1, f'{HEADER}\nT1,A,{DAY},1,credit," a ""b"" \\"\nshort\nT2,A,,2,,NULL', "a.csv"),
-        landed(2, f"{HEADER}\nT3,A,{DAY},lots,credit,x\nT4,A,2025-04-01T00:00:00,4,credit,x", "b.csv"),
+        landed(
+            2, f"{HEADER}\nT3,A,{DAY},lots,credit,x\nT4,A,2025-04-01T00:00:00,4,credit,x", "b.csv"
+        ),
     ]
     files = deliver(tmp_path, "landed_files", first)
     ingest.ingest(spark, files, "transactions", output)
@@ -61,7 +63,8 @@ def test_reruns_add_nothing_and_a_file_sent_again_replaces_its_rows(spark, tmp_p
     ]
     store = ingest.ingest(spark, deliver(tmp_path, "landed_files", second), "transactions", output)
     assert_same_rows(store.read("transactions").select("transaction_id"), [("T4",), ("T5",)])
-    assert tuples(store.read("rejected_files").select("file_id", "reason")) == [(5, "missing_columns")]
+    rejected = store.read("rejected_files").select("file_id", "reason", "content")
+    assert tuples(rejected) == [(5, "missing_columns", "nonsense")]
 
 
 def test_only_usable_labels_are_loaded(spark, tmp_path):

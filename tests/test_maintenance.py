@@ -143,3 +143,8 @@ def test_a_failed_run_names_its_stage_and_resumes_there(spark, tmp_path, monkeyp
     assert [row.output_rows for row in stages] == [len(run_sql(folder, sql)) for sql in statements]
     assert all(Path(row.output_path).is_dir() for row in stages)
     assert full_run.run_all(*arguments, "v1.0").collect() == stages
+
+    attempts = Store(spark, str(tmp_path)).notes["attempts"]
+    assert [attempt["succeeded"] for attempt in attempts] == [True, True, True, False, True]
+    with pytest.raises(ValueError, match="was started with inputs"):
+        full_run.run_all(spark, full_run.Inputs.in_folder("elsewhere"), *arguments[2:], "v1.0")

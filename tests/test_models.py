@@ -110,7 +110,8 @@ def test_tuning_publishes_the_best_candidate(spark, dataset, tmp_path):
     families = modelling.best_per_family(trials).orderBy(F.desc("mean_auc")).collect()
     assert trials.count() == len(selection.CANDIDATES)
     assert [(row.candidates, row.selected) for row in families] == [(2, True), (2, False)]
-    assert families[0].mean_auc > best_single_feature(datasets.read_version(spark, dataset).toPandas())
+    customers = datasets.read_version(spark, dataset).toPandas()
+    assert families[0].mean_auc > best_single_feature(customers)
     assert load_model(spark, str(tmp_path)).family == families[0].family
 
 
@@ -118,7 +119,8 @@ def test_retraining_adds_a_serving_version_and_keeps_the_old_one(spark, tmp_path
     folder, models = data_dir("sf0.1"), str(tmp_path / "models")
     queries.retrain_serving_model(spark, data_dir("sf0.001"), str(tmp_path))
     scored = queries.retrain_serving_model(spark, folder, str(tmp_path)).toPandas()
-    held_out = scored[scored.held_out].merge(run_sql(folder, features_sql.SCORING_FEATURES).to_pandas())
+    fields = run_sql(folder, features_sql.SCORING_FEATURES).to_pandas()
+    held_out = scored[scored.held_out].merge(fields)
     auc = pairwise_auc(held_out.probability, held_out[LABEL])
     assert auc >= best_single_feature(held_out, REQUEST_FIELDS) - 0.03
 

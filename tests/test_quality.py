@@ -81,7 +81,8 @@ def test_the_audited_build_accounts_for_every_row(spark, tmp_path):
     ]
     inputs = deliver(tmp_path, "ledger_raw", rows), deliver(tmp_path, "customer_labels", [("A", 1)])
     store = prepare_audited(spark, *inputs, str(tmp_path / "out"), POLICY)
-    assert store.notes == {"input_rows": 6, "quarantined_rows": 2, "repeated_rows": 1, "kept_rows": 3}
+    counts = {"input_rows": 6, "quarantined_rows": 2, "repeated_rows": 1, "kept_rows": 3}
+    assert store.notes == counts
     assert_same_rows(
         store.read("quarantine").select("reason"),
         [("zero_amount,future_date",), ("missing_transaction_id",)],
@@ -126,3 +127,26 @@ def test_volume_alerts_cover_silent_days_and_a_baseline_of_zero(spark):
         (0, 3.0, True),
         (1, 0.0, True),
     ]
+
+
+def test_id_variants_point_to_the_labelled_or_else_the_busiest_spelling(spark, either_join):
+    booked = ["A", "a ", "a ", "b", "b", "B", "alone", None]
+    ledger = frame(spark, "ledger", [txn(customer=customer) for customer in booked])
+    labels = frame(spark, "customer_labels", [("A", 1), ("alone", 0), (None, 0)])
+    assert_same_rows(
+        integrity.customer_id_variants(ledger, labels),
+        [("A", 1, 1, "A", 2), ("a ", 2, 0, "A", 2), ("b", 2, 0, "b", 2), ("B", 1, 0, "b", 2)],
+    )
+
+
+def test_a_delivery_may_hold_its_own_day_and_the_week_before(spark):
+    rows = [
+        txn(when="2025-01-10T23:59:59", landed="2025-01-10"),
+        txn(when="2025-01-03T00:00:00", landed="2025-01-10"),
+        txn(when="2025-01-12T00:00:00", landed="2025-01-11"),
+        txn(when="2025-01-03T23:59:59", landed="2025-01-11"),
+        txn(when=None, landed="2025-01-12"),
+    ]
+    ranges = monitoring.delivery_date_ranges(frame(spark, "ledger", rows))
+    found = [row[1:] for row in sorted(tuples(ranges.drop("earliest", "latest")))]
+    assert found == [(2, 0, 0, False), (2, 1, 1, True), (0, 0, 0, False)]

@@ -19,7 +19,8 @@ def test_neighbours_in_id_order(spark, either_ranking):
         txn("T9", when="2025-01-01T00:00:00"),
         txn("T0009", when="2025-01-01T00:00:20"),
         txn("T900000000000", when="2025-01-01T00:00:05"),
-        *(txn(name, when=None) for name in ("T1", "T9", "T10", "T" + "9" * 18, "T" + "1" * 19, "M7")),
+        *(txn(name, when=None) for name in ("T1", "T9", "T10", "M7")),
+        *(txn(name, when=None) for name in ("T" + "9" * 18, "T" + "1" * 19)),
         txn("T5", "alone", None),
     ]
     assert_same_rows(
@@ -55,7 +56,10 @@ def test_medians_fall_back_from_customer_to_ledger_to_nothing(spark, either_join
     ]
     assert_same_rows(
         estimates(spark, undated + dated, "median"),
-        [("T1", at("1969-12-31T23:59:58"), "customer"), ("T2", at("1969-12-31T23:59:59"), "ledger")],
+        [
+            ("T1", at("1969-12-31T23:59:58"), "customer"),
+            ("T2", at("1969-12-31T23:59:59"), "ledger"),
+        ],
     )
     assert_same_rows(
         estimates(spark, undated, "median"), [("T1", None, "dropped"), ("T2", None, "dropped")]

@@ -14,6 +14,7 @@ from tallyrisk.operators import scoring
 from tallyrisk.operators.requests import valid_requests, validate_requests
 from tallyrisk.plans.scoring import REJECTED, SCORES, score_requests
 from tallyrisk.schemas import REQUEST_FIELDS
+from tallyrisk.sources.tables import literal_table
 from tests.support import assert_same_rows, at, frame, tuples
 
 REQUIRED = '"txn_count": 1, "total_debit": 2, "total_credit": 3, "avg_amount": 4'
@@ -99,6 +100,17 @@ def test_huge_inputs_saturate_and_one_half_is_a_default(spark):
     )
 
 
+def test_reasons_are_the_greatest_adverse_effects_of_flagged_customers(spark):
+    usual = [(name, 10.0, 5.0, 1.0) for name in "ABC"]
+    rows = [*usual, ("risky", 12.0, 1.0, 0.0), ("unscored", 99.0, None, 1.0)]
+    inputs = literal_table(spark, rows, "customer_id string, x double, y double, z double")
+    judge = model(intercept=-7.0, weights=(1.0, -1.0, 1.0), names="xyz")
+    assert_same_rows(
+        scoring.score_reasons(inputs, judge).drop("probability"),
+        [("risky", 1, "y", 1.0, 4.0), ("risky", 2, "x", 12.0, 2.0)],
+    )
+
+
 def test_a_model_must_exist_and_take_the_fields_in_order(spark):
     models = catalogue(spark, model(), model("swapped", names=reversed(REQUEST_FIELDS)))
     assert scoring.load_serving_model(models, "v1") == model()

@@ -90,6 +90,15 @@ def test_a_model_is_rated_by_its_last_answer_per_customer(spark, either_ranking)
     assert_same_rows(rated, [("v1", 2, 0, 0, 1, 1, None, 0.0, 0.5, 0.26)])
 
 
+def test_a_probability_on_the_threshold_is_flagged(spark):
+    scores = [(0.25, 0), (0.5, 1), (0.5, 0), (0.7, 1)]
+    scored = literal_table(spark, scores, "probability double, defaulted_within_90d int")
+    assert_same_rows(
+        evaluation.decision_thresholds(scored, steps=4),
+        [(0.25, 4, 0, None, 0.5, 1), (0.5, 4, 0.25, 0, 2 / 3, 1), (0.75, 4, 1, 0.5, None, 0)],
+    )
+
+
 def test_the_stability_index_uses_the_bases_deciles_and_a_bin_for_nulls(spark, either_ranking):
     random = np.random.default_rng(3)
     base, current = random.poisson(4, 137).tolist(), [*random.poisson(6, 200).tolist(), None]

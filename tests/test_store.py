@@ -35,6 +35,22 @@ def test_the_second_of_two_concurrent_writers_fails(spark, tmp_path):
     assert Store(spark, str(tmp_path)).notes == {"by": "first"}
 
 
+def test_the_latest_of_any_number_of_commits_is_found(spark, tmp_path):
+    for number in range(1, 20):
+        Store(spark, str(tmp_path)).commit(number=number)
+        latest = Store(spark, str(tmp_path))
+        assert (latest.commits, latest.notes) == (number, {"number": number})
+
+
+def test_pinned_settings_cannot_change(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.pin(words=("a", "b"))
+    store.commit()
+    Store(spark, str(tmp_path)).pin(words=("a", "b"))
+    with pytest.raises(ValueError, match="words"):
+        Store(spark, str(tmp_path)).pin(words=("a",))
+
+
 def test_foreign_files_in_the_output_folder_are_left_alone(spark, tmp_path):
     foreign = tmp_path / "a" / "keep.txt"
     foreign.parent.mkdir()
