@@ -61,6 +61,8 @@ _OPTION_HELP = {
     "descriptions": f"one of {', '.join(DESCRIPTION_STRATEGIES)}",
     "family": f"one of {', '.join(FAMILIES)}",
     "job": f"one of {', '.join(STREAMS)}",
+    "max_lateness": "like '30 days', to bound the state by ignoring rows that come later",
+    "salts": "over how many tasks the job `outcomes` spreads one customer's calls",
     "name": f"one of {', '.join(sorted(QUERIES))}",
     "parameters": "the query's own parameters, like 'top=20' or 'output=/runs/7 seed=1'",
 }
@@ -145,11 +147,15 @@ def _stream(
     output: str,
     interval: str | None = None,
     files_per_batch: int | None = None,
+    max_lateness: str | None = None,
+    salts: int = StreamSettings.salts,
     version: str = SERVING_VERSION,
     now: datetime | None = None,
 ) -> None:
     """Run a stream until its input is done, or for good with an INTERVAL such as "1 minute"."""
-    settings = StreamSettings(spark, data, output, version, _policy(now), interval, files_per_batch)
+    settings = StreamSettings(
+        spark, data, output, version, _policy(now), interval, files_per_batch, max_lateness, salts
+    )
     _choose("stream", job, STREAMS)(settings).awaitTermination()
 
 

@@ -38,14 +38,6 @@ def long_form(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ())
     return numbers.unpivot(list(keep), list(columns), "feature", "value")
 
 
-def once_each(rows: DataFrame, key: str) -> DataFrame:
-    """Drop redeliveries, given that rows with the same key are equal.
-
-    A stream remembers only the key. A batch compares whole rows, which needs no sort.
-    """
-    return rows.dropDuplicates([key]) if rows.isStreaming else rows.distinct()
-
-
 def spread(scanned: DataFrame, key: str) -> DataFrame:
     """Ahead of costly work per row, give all cores a share of a scan that has too few files."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism

@@ -6,6 +6,7 @@ cluster and cut into slices of bounded size, however the values are distributed.
 ranked on its own, and only its total is passed on to the following ones.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,8 @@ from tallyrisk.sources.workspace import materialise
 
 # The most rows that a group may bring into one window.
 MAX_WINDOW_ROWS = 150_000
+# A larger group is cut this much finer, so that hashing spreads its slices evenly over the tasks.
+_SLICES_PER_WINDOW = 5
 
 
 def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -93,7 +96,8 @@ def _has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The ranges come from a sample, so the result is stored for all its readers to agree."""
     ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    number = F.expr(f"monotonically_increasing_id() div {MAX_WINDOW_ROWS}")
+    length = math.ceil(MAX_WINDOW_ROWS / _SLICES_PER_WINDOW)
+    number = F.expr(f"monotonically_increasing_id() div {length}")
     return materialise(ordered.withColumn("slice", number))
 
 

@@ -6,19 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrisk.functions.json_text import json_members
-from tallyrisk.operators.frames import once_each, with_computed
+from tallyrisk.operators.frames import with_computed
 from tallyrisk.schemas import REQUEST_FIELDS, REQUEST_FLAGS
 
 
 def validate_requests(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per request, in a batch or a stream: `valid`, `reason` and the nine fields.
+    """`decode_requests` for a table with redeliveries: one row per request.
+
+    Merging them first also spreads the decoding over all cores.
+    """
+    needed = dict.fromkeys(["request_id", *keep, "body"])
+    return decode_requests(requests.select(*needed).distinct(), keep)
+
+
+def decode_requests(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """For each row of a batch or a stream: the kept columns, `valid`, `reason` and the nine fields.
 
     The four numbers are required; the five flags are whole numbers and 0 when absent. Numeric
     strings and booleans are accepted, an explicit null is not, and other members are ignored.
     The reason is "bad_json", or like "missing:txn_count" or "invalid:kw_rent" for the first field
-    that fails. Redeliveries are merged first, which also spreads the decoding over all cores.
+    that fails.
     """
-    needed = dict.fromkeys(["request_id", *keep, "body"])
     values = ", ".join(f"{_usable_value(name)} AS {name}" for name in REQUEST_FIELDS)
     faults = " ".join(
         f"WHEN fields.{name} IS NULL THEN nvl2(json.{name}, 'invalid:{name}', 'missing:{name}')"
@@ -26,8 +34,7 @@ def validate_requests(requests: DataFrame, keep: Sequence[str] = ()) -> DataFram
     )
     reason = F.expr(f"CASE WHEN json IS NULL THEN 'bad_json' {faults} END")
     return (
-        once_each(requests.select(*needed), "request_id")
-        .transform(with_computed, "json", json_members(F.col("body"), REQUEST_FIELDS))
+        requests.transform(with_computed, "json", json_members(F.col("body"), REQUEST_FIELDS))
         .transform(with_computed, "fields", F.expr(f"struct({values})"))
         .transform(with_computed, "reason", reason)
         .selectExpr(

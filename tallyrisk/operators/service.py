@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyrisk.functions.dates import MICROS_PER_SECOND, epoch_micros, hour_start
 from tallyrisk.functions.json_text import json_members
 from tallyrisk.functions.numbers import fill_default, guarded_ratio, sample_deviation
-from tallyrisk.operators.frames import named, once_each, one_row, with_computed
+from tallyrisk.operators.frames import named, one_row, with_computed
 from tallyrisk.operators.ranks import quantile, running_totals
 from tallyrisk.policy import ServiceLevels
 from tallyrisk.sources.workspace import materialise
@@ -55,9 +55,9 @@ def distinct_calls(log: DataFrame, *columns: str) -> DataFrame:
     """Each call once, with these columns of `with_outcome`. Bodies are decoded only if needed."""
     logged = [name for name in columns if name in log.columns]
     if len(logged) == len(columns):
-        return once_each(log.select("call_id", *columns), "call_id")
+        return log.select("call_id", *columns).distinct()
     needed = dict.fromkeys(["call_id", "status", "body", *logged])
-    return with_outcome(once_each(log.select(*needed), "call_id")).select("call_id", *columns)
+    return with_outcome(log.select(*needed).distinct()).select("call_id", *columns)
 
 
 def error_breakdown(log: DataFrame) -> DataFrame:
@@ -149,17 +149,15 @@ def _ranked_by(calls: DataFrame, key: str, latency: str) -> DataFrame:
 
 
 def sliding_health(
-    log: DataFrame,
+    distinct: DataFrame,
     length: str = "1 hour",
     step: str = "15 minutes",
     levels: ServiceLevels = ServiceLevels(),
 ) -> DataFrame:
-    """Calls, errors and slow calls per sliding window, for a batch or a stream."""
+    """Calls, errors and slow calls per sliding window, from a batch or stream without repeats."""
     status, calls = F.col("status"), F.col("calls")
     return (
-        log.select("call_id", "started_at", "status", "latency_ms")
-        .dropDuplicates(["call_id"])
-        .groupBy(F.window("started_at", length, step)["start"].alias("window_start"))
+        distinct.groupBy(F.window("started_at", length, step)["start"].alias("window_start"))
         .agg(
             *named(
                 calls=F.count("*"),

@@ -107,7 +107,8 @@ def frequent_words(ledger: DataFrame, share: float = 0.005) -> DataFrame:
         (F.spark_partition_id() % _SKETCH_MERGERS).alias("merger"),
         F.explode(words("description")).alias("word"),
     )
-    # Spark cannot merge zero sketches, so there is always one, of a non-word that is not counted.
+    # Spark fails in a task that has no sketch to merge. So the few sketches of the second step go
+    # to a single task, and there is always one, of a non-word that is not counted.
     placeholder = literal_table(ledger.sparkSession, [(0, "")], occurrences.schema)
     return (
         occurrences.union(placeholder)
@@ -116,6 +117,7 @@ def frequent_words(ledger: DataFrame, share: float = 0.005) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(word, {tracked}) AS sketch"),
             F.expr("count_if(word <> '') AS n"),
         )
+        .repartition(1)
         .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS total_words")
         .selectExpr(
             f"inline(approx_top_k_estimate(sketch, {reported})) AS (word, count_estimate)",

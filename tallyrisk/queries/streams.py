@@ -14,7 +14,7 @@ from tallyrisk.streaming.features import read_features
 from tallyrisk.streaming.ingest import COUNTS
 from tallyrisk.streaming.jobs import STREAMS, StreamSettings
 from tallyrisk.streaming.scoring import read_scores
-from tallyrisk.streaming.service import WINDOWS, read_outcomes
+from tallyrisk.streaming.service import read_health, read_outcomes
 
 
 def stream_scores(
@@ -55,7 +55,7 @@ def stream_service_health(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Watch errors and slow calls over sliding one-hour windows."""
-    return Store(spark, _catch_up("health", spark, data_dir, output)).read(WINDOWS)
+    return read_health(spark, _catch_up("health", spark, data_dir, output))
 
 
 def stream_prediction_outcomes(

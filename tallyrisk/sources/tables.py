@@ -38,8 +38,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), name)
 
 
-def read_parquet(spark: SparkSession, path: str, layout: str) -> DataFrame:
-    """A Parquet file or folder that is laid out like the named one of `schemas.TABLES`."""
+def read_parquet(
+    spark: SparkSession, path: str, layout: str, required: Sequence[str] = ()
+) -> DataFrame:
+    """A Parquet file or folder that is laid out like the named one of `schemas.TABLES`.
+
+    Spark reads a column that the files lack as null. For the `required` ones that is an error.
+    """
+    if required:
+        _require_columns(spark.read.parquet(path), required, path)
     return spark.read.schema(TABLES[layout]).parquet(path)
 
 
@@ -66,9 +73,7 @@ def read_cells(
     `multiline=False` if no cell holds a line break: Spark can then split a large file.
     """
     cells = spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
-    absent = [name for name in columns if name not in cells.columns]
-    if absent:
-        raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
+    _require_columns(cells, columns, path)
     return cells.select(*columns)
 
 
@@ -80,7 +85,7 @@ def read_ledger(
     Amounts in CSV files are rounded to the cent unless `amount_type` is, say, "double".
     """
     if not _has_format(path, "csv"):
-        return read_parquet(spark, path, "ledger")
+        return read_parquet(spark, path, "ledger", TRANSACTION_COLUMNS)
     cells = _without_markers(read_cells(spark, path, TRANSACTION_COLUMNS, multiline))
     amount = F.col("amount")
     return cells.withColumns(
@@ -96,6 +101,7 @@ def read_raw_ledger(spark: SparkSession, path: str, multiline: bool = True) -> D
     if _has_format(path, "csv"):
         return read_cells(spark, path, TRANSACTION_COLUMNS, multiline)
     table = spark.read.parquet(path)
+    _require_columns(table, TRANSACTION_COLUMNS, path)
     cells = {name: F.col(name).cast("string") for name in TRANSACTION_COLUMNS}
     if dict(table.dtypes)["txn_timestamp"] != "string":
         to_the_second = F.substring_index(cells["txn_timestamp"], ".", 1)
@@ -116,13 +122,13 @@ def read_raw_labels(spark: SparkSession, path: str) -> DataFrame:
     """Labels for an audit: those from CSV files stay text, so that a "yes" can be reported."""
     if _has_format(path, "csv"):
         return _without_markers(read_cells(spark, path, LABEL_COLUMNS))
-    return read_parquet(spark, path, "customer_labels")
+    return read_parquet(spark, path, "customer_labels", LABEL_COLUMNS)
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
     """Scoring requests. JSON lines hold one body each and are numbered in file order."""
     if not _has_format(path, "jsonl"):
-        return read_parquet(spark, path, "score_requests")
+        return read_parquet(spark, path, "score_requests", ("request_id", "body"))
     return spark.read.text(path).select(
         F.monotonically_increasing_id().alias("request_id"), F.col("value").alias("body")
     )
@@ -137,6 +143,12 @@ def literal_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout)), layout)
 
 
+def _require_columns(table: DataFrame, columns: Sequence[str], path: str) -> None:
+    absent = [name for name in columns if name not in table.columns]
+    if absent:
+        raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
+
+
 def _has_format(path: str, suffix: str) -> bool:
     return re.search(rf"\.{suffix}(\.(gz|bz2|zst))?/?$", path, re.IGNORECASE) is not None
 

@@ -14,7 +14,7 @@ from tallyrisk.streaming import features, ingest, scoring, service
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """Where a stream reads and writes, and how it is triggered."""
+    """Where a stream reads and writes, how it is triggered and how it keeps state."""
 
     spark: SparkSession
     data_dir: str
@@ -23,6 +23,8 @@ class StreamSettings:
     audit: AuditPolicy
     interval: str | None = None
     files_per_batch: int | None = None
+    max_lateness: str | None = None
+    salts: int = service.SALTS
 
     def arrivals(self, table: str) -> DataFrame:
         """The files that arrive in one of the data folder's tables, as a stream."""
@@ -33,7 +35,8 @@ class StreamSettings:
 def _scores(job: StreamSettings) -> StreamingQuery:
     catalogue = table_path(job.data_dir, "model_versions")
     model = catalogue_model(job.spark, catalogue, job.model_version)
-    return scoring.start_scoring(job.arrivals("score_requests"), model, job.output, job.interval)
+    requests = job.arrivals("score_requests")
+    return scoring.start_scoring(requests, model, job.output, job.interval, job.max_lateness)
 
 
 def _features(job: StreamSettings) -> StreamingQuery:
@@ -55,12 +58,15 @@ def _quality(job: StreamSettings) -> StreamingQuery:
 
 
 def _health(job: StreamSettings) -> StreamingQuery:
-    return service.start_health(job.arrivals("request_log"), job.output, job.interval)
+    log = job.arrivals("request_log")
+    return service.start_health(log, job.output, job.interval, job.max_lateness)
 
 
 def _outcomes(job: StreamSettings) -> StreamingQuery:
     log, labels = job.arrivals("request_log"), job.arrivals("label_updates")
-    return service.start_outcome_matching(log, labels, job.output, job.interval)
+    return service.start_outcome_matching(
+        log, labels, job.output, job.interval, job.max_lateness, salts=job.salts
+    )
 
 
 STREAMS: dict[str, Callable[[StreamSettings], StreamingQuery]] = {

@@ -3,8 +3,9 @@
 Every job takes an `interval`. Without one it works through the input that is there and stops,
 which suits a schedule. With one, such as "1 minute", it keeps running and picks up new files.
 
-No job sets a watermark, because a row must count however late it comes. State therefore grows
-with the input and is kept in RocksDB rather than on the heap.
+By default a row counts however late it comes. The state of the stateful jobs then grows with the
+input, and so is kept in RocksDB rather than on the heap. Given a `max_lateness` such as "30 days",
+they forget what is older and ignore rows that come later than that.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyrisk.functions.dates import epoch_micros
 from tallyrisk.session import default_settings
 from tallyrisk.sources.store import Store
 
@@ -25,6 +27,18 @@ _STATE_SETTINGS = {
 }
 
 
+def once_each(rows: DataFrame, key: str, time: str, max_lateness: str | None) -> DataFrame:
+    """Drop redeliveries, given that rows with the same key are equal.
+
+    Spark cannot watermark a zoneless time, so this adds `<time>_utc`.
+    """
+    instant = f"{time}_utc"
+    rows = rows.withColumn(instant, F.timestamp_micros(epoch_micros(F.col(time))))
+    if max_lateness:
+        rows = rows.withWatermark(instant, max_lateness)
+    return rows.dropDuplicates([key, instant])
+
+
 def append_to_files(
     rows: DataFrame,
     output: str,

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyrisk.operators.requests import validate_requests
+from tallyrisk.operators.requests import decode_requests
 from tallyrisk.plans.scoring import Scorer
-from tallyrisk.streaming.runner import append_to_files
+from tallyrisk.streaming.runner import append_to_files, once_each
 
 _ANSWERS = "answers"
 _SCHEMA = (
@@ -16,10 +16,15 @@ _SCHEMA = (
 
 
 def start_scoring(
-    requests: DataFrame, model: Scorer, output: str, interval: str | None = None
+    requests: DataFrame,
+    model: Scorer,
+    output: str,
+    interval: str | None = None,
+    max_lateness: str | None = None,
 ) -> StreamingQuery:
     """Answer each request once, into the folder `outcome=scored` or `outcome=rejected`."""
-    answers = model.score(validate_requests(requests, keep=["received_at"])).select(
+    fresh = once_each(requests, "request_id", "received_at", max_lateness)
+    answers = model.score(decode_requests(fresh, keep=["received_at"])).select(
         "request_id",
         "received_at",
         "probability",

@@ -10,9 +10,11 @@ from tallyrisk.operators.service import sliding_health, with_outcome
 from tallyrisk.policy import ServiceLevels
 from tallyrisk.schemas import CUSTOMER, LABEL
 from tallyrisk.sources.store import Store
-from tallyrisk.streaming.runner import append_to_files, commit_batches
+from tallyrisk.streaming.runner import append_to_files, commit_batches, once_each
 
 WINDOWS = "windows"
+SALTS = 8
+
 _OUTCOMES = "outcomes"
 _OUTCOME_COLUMNS = {
     "call_id": "bigint",
@@ -29,6 +31,7 @@ def start_health(
     log: DataFrame,
     output: str,
     interval: str | None = None,
+    max_lateness: str | None = None,
     length: str = "1 hour",
     step: str = "15 minutes",
     levels: ServiceLevels = ServiceLevels(),
@@ -43,17 +46,25 @@ def start_health(
             changed = both.groupBy("window_start").agg(newest).select("newest.*")
         store.replace(WINDOWS, changed)
 
-    windows = sliding_health(log, length, step, levels)
+    calls = log.select("call_id", "started_at", "status", "latency_ms")
+    calls = once_each(calls, "call_id", "started_at", max_lateness).select(*calls.columns)
+    windows = sliding_health(calls, length, step, levels)
     return commit_batches(windows, output, apply, interval, mode="update")
 
 
+def read_health(spark: SparkSession, output: str) -> DataFrame:
+    """The windows that have had calls so far."""
+    return Store(spark, output).read(WINDOWS)
+
+
 def start_outcome_matching(
     log: DataFrame,
     label_updates: DataFrame,
     output: str,
     interval: str | None = None,
+    max_lateness: str | None = None,
     horizon_days: int = 90,
-    salts: int = 8,
+    salts: int = SALTS,
 ) -> StreamingQuery:
     """Pair each successful call with the customer's labels that are issued within the horizon.
 
@@ -67,17 +78,20 @@ def start_outcome_matching(
         with_outcome(log)
         .where((F.col("outcome") == "ok") & F.col(CUSTOMER).isNotNull())
         .select("call_id", CUSTOMER, "started_at", "model_version", "prediction")
-        .dropDuplicates(["call_id"])
+        .transform(once_each, "call_id", "started_at", max_lateness)
         .withColumn("salt", F.pmod(F.hash("call_id"), salts))
     )
     labels = (
         label_updates.where(is_usable_label())
-        .dropDuplicates(["update_id"])
+        .transform(once_each, "update_id", "issued_at", max_lateness)
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
-    started = F.col("started_at")
+    started, instant = F.col("started_at"), F.col("started_at_utc")
+    # Tells Spark when a call can be forgotten. The extra day covers a change of the clocks.
+    awaited = F.col("issued_at_utc").between(instant, shift_days(instant, horizon_days + 1))
     pairs = (
         calls.join(labels, [CUSTOMER, "salt"])
+        .where(awaited)
         .where(F.col("issued_at").between(started, shift_days(started, horizon_days)))
         .withColumn("correct", F.col("prediction") == F.col(LABEL))
         .select(*_OUTCOME_COLUMNS)

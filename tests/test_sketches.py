@@ -6,6 +6,7 @@ from collections import defaultdict
 from tallyrisk.operators import sketches
 from tallyrisk.queries import keywords, profiling, service
 from tallyrisk.queries.shared_sql import words
+from tallyrisk.session import default_settings
 from tests.support import data_dir, frame, run_sql, tuples, txn
 
 
@@ -88,3 +89,9 @@ def test_frequent_words_among_far_more_words_than_the_sketch_holds(spark):
     ledger = spark.range(0, 400_000, 1, 8).selectExpr(f"{text} AS description")
     counts = dict(tuples(ledger.groupBy("description").count()))
     assert_dominant_words_are_found(sketches.frequent_words(ledger), counts)
+
+
+def test_frequent_words_when_most_shuffle_partitions_stay_empty(spark):
+    ledger = frame(spark, "ledger", [txn(text="one two two")])
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert sorted(tuples(sketches.frequent_words(ledger))) == [("one", 1, 3), ("two", 2, 3)]

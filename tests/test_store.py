@@ -8,7 +8,7 @@ import pytest
 from tallyrisk.sources import tables, workspace
 from tallyrisk.sources.store import Store
 from tallyrisk.sources.versions import Versions
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, deliver, tuples
 
 
 def test_writes_are_invisible_until_committed_together(spark, tmp_path):
@@ -126,3 +126,10 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
     assert tuples(tables.read_labels(spark, str(labels))) == [("A ", 1), ("B", None), (None, None)]
     with pytest.raises(ValueError, match="transaction_id"):
         tables.read_ledger(spark, str(labels))
+
+
+def test_a_parquet_input_without_a_column_is_refused(spark, tmp_path):
+    labels = deliver(tmp_path, "customer_labels", [("A", 1)])
+    for read in (tables.read_ledger, tables.read_raw_ledger, tables.read_requests):
+        with pytest.raises(ValueError, match="lacks the columns"):
+            read(spark, labels)

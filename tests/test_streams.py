@@ -8,14 +8,17 @@ from pyspark.errors import StreamingQueryException
 
 from tallyrisk.operators.scoring import ModelError
 from tallyrisk.plans.upserts import LedgerTable
+from tallyrisk.policy import AuditPolicy
 from tallyrisk.queries import streams, streams_sql
 from tallyrisk.queries.quality_sql import ROW_RULE_VIOLATIONS
 from tallyrisk.queries.scoring_sql import VALIDATE_REQUESTS
 from tallyrisk.sources.store import Store
 from tallyrisk.sources.tables import stream_parquet
-from tallyrisk.streaming import features, ingest, scoring
+from tallyrisk.streaming import features, ingest, scoring, service
+from tallyrisk.streaming.jobs import STREAMS, StreamSettings
 from tests.support import (
     assert_same_rows,
+    at,
     call,
     data_dir,
     deliver,
@@ -122,6 +125,33 @@ def test_the_outcome_horizon_includes_both_ends(spark, tmp_path):
     assert_same_rows(pairs, [(1, 1, "A", "v1", 1, 1, True), (1, 2, "A", "v1", 1, 0, False)])
 
 
+@pytest.mark.parametrize("job", ["scores", "health", "outcomes"])
+def test_a_limit_on_lateness_bounds_the_state_and_loses_no_timely_row(spark, tmp_path, job):
+    body = '{"txn_count": 1, "total_debit": 2, "total_credit": 3, "avg_amount": 4}'
+    deliver(tmp_path, "model_versions", generated("model_versions"))
+    years = [2021, 2022, 2022, 2023, 2024]
+    for year in years:
+        deliver(tmp_path, "score_requests", [(year, at(f"{year}-03-01"), "v1.0", body)])
+        deliver(tmp_path, "request_log", [call(year, f"{year}-03-01")])
+        deliver(tmp_path, "label_updates", [label_update(year, "A", 1, f"{year}-05-30")])
+    output = str(tmp_path / "out")
+    settings = StreamSettings(
+        spark, str(tmp_path), output, "v1.0", AuditPolicy(), None, 1, "7 days", salts=1
+    )
+    stream = STREAMS[job](settings)
+    stream.awaitTermination()
+
+    operators = stream.lastProgress.stateOperators
+    assert {state.numRowsRemoved for state in operators if "dedupe" in state.operatorName} == {1}
+    assert all(state.numRowsRemoved for state in operators if "Join" in state.operatorName)
+    read, statement = {
+        "scores": (scoring.read_scores, streams_sql.STREAM_SCORES),
+        "health": (service.read_health, streams_sql.STREAM_SERVICE_HEALTH),
+        "outcomes": (service.read_outcomes, streams_sql.STREAM_PREDICTION_OUTCOMES),
+    }[job]
+    assert_same_rows(read(spark, output), run_sql(tmp_path, statement))
+
+
 def test_rejected_requests_are_kept_apart_and_a_wrong_model_stops_the_start(spark, tmp_path):
     folder = data_dir("sf0.001")
     with pytest.raises(ModelError):
