@@ -1,14 +1,13 @@
 """The quality audit: the evidence for 18 kinds of issue, and a report that counts it."""
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrisk.functions.cells import present
 from tallyrisk.operators import integrity, quality
-from tallyrisk.operators.frames import named, union_all
+from tallyrisk.operators.frames import union_all
 from tallyrisk.policy import AuditPolicy
 from tallyrisk.schemas import CUSTOMER, LABEL, TRANSACTION_COLUMNS
 from tallyrisk.session import run_together
@@ -18,10 +17,10 @@ from tallyrisk.sources.tables import literal_table
 ISSUES = (
     ("labels", "missing", "Missing values"),
     ("transactions", "missing", "Missing values"),
-    ("labels", "repeated_row", "Duplicate rows"),
-    ("labels", "repeated_id", "Duplicate customer_ids"),
-    ("transactions", "repeated_row", "Duplicate rows"),
-    ("transactions", "repeated_id", "Duplicate transaction_ids"),
+    ("labels", "repeated_rows", "Duplicate rows"),
+    ("labels", "repeated_ids", "Duplicate customer_ids"),
+    ("transactions", "repeated_rows", "Duplicate rows"),
+    ("transactions", "repeated_ids", "Duplicate transaction_ids"),
     ("transactions", "invalid_timestamp", "Invalid timestamp format"),
     ("labels", "invalid_label", "Invalid defaulted_within_90d values"),
     ("transactions", "invalid_type", "Invalid transaction types"),
@@ -64,19 +63,15 @@ def quality_report(findings: Findings, policy: AuditPolicy) -> DataFrame:
     """One row per kind of issue that occurs, in rule order, with the amount rule's `threshold`."""
     labels = findings.label_violations
     label = F.coalesce(integrity.label_number(labels).cast("string"), F.col(LABEL).cast("string"))
+    repeated = findings.repeated_transactions.select(*TRANSACTION_COLUMNS)
     counts = union_all(
         [
             findings.missing_cells.selectExpr("file", "'missing' AS rule", "missing_count AS n"),
             findings.row_violations.selectExpr("'transactions' file", "rule_name rule", "1 n"),
             findings.unmatched_customers.selectExpr("file", "'unmatched' AS rule", "1 AS n"),
             labels.selectExpr("'labels' file", "'invalid_label' rule", "int(invalid_label) n"),
-            _repeats("labels", labels, CUSTOMER, [label]),
-            _repeats(
-                "transactions",
-                findings.repeated_transactions,
-                "transaction_id",
-                TRANSACTION_COLUMNS[1:],
-            ),
+            _repeats("labels", labels.select(CUSTOMER, label.alias(LABEL)), CUSTOMER),
+            _repeats("transactions", repeated, "transaction_id"),
         ]
     )
     kinds = literal_table(
@@ -96,13 +91,6 @@ def quality_report(findings: Findings, policy: AuditPolicy) -> DataFrame:
     )
 
 
-def _repeats(file: str, rows: DataFrame, key: str, others: Sequence[Column | str]) -> DataFrame:
-    """How many rows come after the first of their kind, by whole row and by key."""
-    per_key = (
-        rows.groupBy(key, *others)
-        .count()
-        .groupBy(key)
-        .agg(*named(repeated_row=F.sum("count") - F.count("*"), repeated_id=F.sum("count") - 1))
-    )
-    counts = per_key.unpivot([], ["repeated_row", "repeated_id"], "rule", "n")
-    return counts.withColumn("file", F.lit(file))
+def _repeats(file: str, rows: DataFrame, key: str) -> DataFrame:
+    counts = integrity.duplicate_counts(rows, key)
+    return counts.unpivot([], counts.columns, "rule", "n").withColumn("file", F.lit(file))

@@ -18,6 +18,21 @@ from tallyrisk.sources.workspace import materialise
 _KEEP_ORDER = ("landed_on", "txn_timestamp", "customer_id", "amount", "txn_type", "description")
 
 
+def duplicate_counts(rows: DataFrame, key: str) -> DataFrame:
+    """One row: how many rows come after the first of their kind, by whole row and by key."""
+    copies = F.sum("copies")
+    return (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("copies"))
+        .groupBy(key)
+        .agg(*named(copies=copies, variants=F.count("*")))
+        .agg(
+            fill_default(copies - F.sum("variants")).alias("repeated_rows"),
+            fill_default(copies - F.count("*")).alias("repeated_ids"),
+        )
+    )
+
+
 def repeated_key_rows(rows: DataFrame, key: str) -> DataFrame:
     """Every row whose key occurs more than once, the first included, with that count `id_rows`."""
     repeated = rows.groupBy(key).agg(F.count("*").alias("id_rows")).where("id_rows > 1")

@@ -9,7 +9,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyrisk.functions.numbers import fill_default, guarded_ratio
+from tallyrisk.functions.money import from_cents, to_cents
+from tallyrisk.functions.numbers import fill_default, guarded_ratio, sum_where
 from tallyrisk.functions.text import clean_text, has_keyword, lower_text, words
 from tallyrisk.operators.frames import named, one_row, union_all, with_computed
 from tallyrisk.operators.joins import lookup_join
@@ -58,6 +59,25 @@ def tag_transactions(ledger: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def category_totals(tagged: DataFrame) -> DataFrame:
+    """From `tag_transactions`, each customer's rows and money per category.
+
+    This turns a new keyword rule into a candidate feature without any change to the code.
+    """
+    cents = to_cents()
+    return (
+        tagged.where(F.isnotnull(CUSTOMER))
+        .groupBy(CUSTOMER, "category")
+        .agg(
+            *named(
+                txn_rows=F.count("*"),
+                money_in=from_cents(sum_where(cents > 0, cents)),
+                money_out=from_cents(sum_where(cents < 0, -cents)),
+            )
+        )
+    )
+
+
 def keyword_hits(ledger: DataFrame, rules: DataFrame) -> DataFrame:
     """How often, for how many customers and when each keyword fires, silent keywords included."""
     rules = normalise_rules(rules)

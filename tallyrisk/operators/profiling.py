@@ -1,6 +1,7 @@
 """First looks at the inputs: previews, column profiles and summaries. Every figure is exact."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tallyrisk.operators.ranks import exact_quantiles, quantile, ranked_values
 from tallyrisk.schemas import CUSTOMER, LABEL
 from tallyrisk.session import run_together
 from tallyrisk.sources.tables import literal_table
+from tallyrisk.sources.workspace import materialise
 
 _PROFILE = (
     "table_name string, column_name string, column_no int, data_type string, row_count bigint, "
@@ -31,19 +33,25 @@ def preview(rows: DataFrame, order: Sequence[str], count: int = 3) -> DataFrame:
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column: moments and quartiles of a number, the commonest value of the rest."""
     spark = next(iter(tables.values())).sparkSession
-    profiles = [literal_table(spark, [], _PROFILE)]
-    for table_name, table in tables.items():
-        for number, field in enumerate(table.schema, start=1):
-            describe = _number_profile if isinstance(field.dataType, NumericType) else _text_profile
-            identity = {
-                "table_name": F.lit(table_name),
-                "column_name": F.lit(field.name),
-                "column_no": F.lit(number),
-                "data_type": F.lit(field.dataType.simpleString()),
-            }
-            values = table.select(table[field.name].alias("value"))
-            profiles.append(describe(values).withColumns(identity))
-    return union_all(profiles)
+    columns = (
+        partial(_column_profile, table_name, table, number)
+        for table_name, table in tables.items()
+        for number in range(1, len(table.columns) + 1)
+    )
+    return union_all([literal_table(spark, [], _PROFILE), *run_together(spark, columns)])
+
+
+def _column_profile(table_name: str, table: DataFrame, number: int) -> DataFrame:
+    field = table.schema[number - 1]
+    describe = _number_profile if isinstance(field.dataType, NumericType) else _text_profile
+    identity = {
+        "table_name": F.lit(table_name),
+        "column_name": F.lit(field.name),
+        "column_no": F.lit(number),
+        "data_type": F.lit(field.dataType.simpleString()),
+    }
+    values = table.select(table[number - 1].alias("value"))
+    return materialise(describe(values).withColumns(identity))
 
 
 def _number_profile(values: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Beside the ledger and the labels, the folder holds one activity row per customer and month. A
 correction cannot be subtracted from a maximum or a flag, so the customer-months that it leaves
-or enters are summarised again from their transactions. All others are carried over unread.
+or enters are summarised again from their transactions. Untouched months are not read again.
 """
 
 from dataclasses import asdict
@@ -10,7 +10,7 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrisk.functions.dates import month_from_index, month_index, month_start
+from tallyrisk.functions.dates import month_index, month_start
 from tallyrisk.operators import features
 from tallyrisk.operators.frames import union_all
 from tallyrisk.operators.joins import lookup_join
@@ -99,19 +99,25 @@ def _monthly(transactions: DataFrame, policy: FeaturePolicy) -> DataFrame:
 
 
 def _correct_activity(store: Store, updates: DataFrame, policy: FeaturePolicy) -> None:
-    def cell(month: Column) -> Column:
-        """A customer-month as one key. A collision only summarises another one again."""
-        return F.xxhash64(CUSTOMER, month).alias("cell")
+    ledger, key = _ledger(store), [CUSTOMER, "month"]
+    month = month_index(F.col("txn_timestamp")).alias("month")
+    old_and_new = union_all([ledger.versions_of(updates), updates])
+    stale = materialise(old_and_new.select(CUSTOMER, month).distinct())
+    touched = _in_months([row.month for row in stale.select("month").distinct().collect()])
+
+    def in_stale_months(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows.where(touched).select("*", month), stale, key, "left_semi")
 
-    ledger, booked = _ledger(store), cell(month_index(F.col("txn_timestamp")))
-    stale = materialise(
-        ledger.versions_of(updates).select(booked).union(updates.select(booked)).distinct()
-    )
     ledger.upsert(updates)
-    rows = ledger.read(lambda all_rows: lookup_join(all_rows.select("*", booked), stale, "cell"))
-    summaries = store.read(ACTIVITY).select("*", cell(F.col("month")))
-    carried_over = lookup_join(summaries, stale, "cell", "left_anti").drop("cell")
-    store.replace(ACTIVITY, carried_over.unionByName(_monthly(rows, policy)))
+    current = ledger.read(in_stale_months)
+    carried_over = lookup_join(store.read(ACTIVITY), stale, key, "left_anti")
+    store.replace(ACTIVITY, carried_over.unionByName(_monthly(current, policy)))
+
+
+def _in_months(months: list[int | None]) -> Column:
+    """Selects the stored ledger's partitions by `month_index`; None is that of the undated rows."""
+    partition = month_index(F.col("txn_date"))
+    return partition.isin(months) | (partition.isNull() & F.lit(None in months))
 
 
 def _write_training_set(store: Store, policy: FeaturePolicy) -> None:
@@ -120,7 +126,7 @@ def _write_training_set(store: Store, policy: FeaturePolicy) -> None:
     span = features.time_span(summaries, policy)
     split_month = span.select(month_index(F.col("recent_from"))).first()[0]
     if split_month is not None:
-        in_month = F.col("txn_date") == month_from_index(F.lit(split_month))
+        in_month = _in_months([split_month])
         detail = features.activity(_ledger(store).read(lambda rows: rows.where(in_month)), policy)
         summaries = union_all([summaries.where(~F.col("month").eqNullSafe(split_month)), detail])
     customers = features.features_from_activity(summaries, policy, span)

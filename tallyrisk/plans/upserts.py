@@ -69,12 +69,17 @@ class LedgerTable:
         return originals.unionByName(narrow(upserts.current_corrections(stored, pending)))
 
     def versions_of(self, updates: DataFrame) -> DataFrame:
-        """The stored and pending rows, current or not, that share an id with one of the updates."""
+        """The stored and pending rows, current or not, that share an id with one of the updates.
+
+        Ids mostly rise with time, so the updates' range of ids lets the scan skip older files.
+        """
         rows = self.store.read(self.ROWS)
         if self.pending_batches:
             rows = rows.unionByName(self.store.read(self.PENDING))
         ids = updates.select("transaction_id").dropna().distinct()
-        return lookup_join(rows, ids, "transaction_id", "left_semi")
+        lowest, highest = updates.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+        in_range = rows.where(F.col("transaction_id").between(lowest, highest))
+        return lookup_join(in_range, ids, "transaction_id", "left_semi")
 
     def compact(self, affected: DataFrame | None = None) -> None:
         """Fold pending updates into the ledger. `affected` is their `versions_of`, if at hand."""

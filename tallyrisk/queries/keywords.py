@@ -16,6 +16,11 @@ def keyword_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return keywords.tag_transactions(*read_tables(spark, data_dir, "ledger", "keyword_rules"))
 
 
+def keyword_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's transactions and money per keyword category, as candidate features."""
+    return keywords.category_totals(keyword_transactions(spark, data_dir))
+
+
 def keyword_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each keyword rule fires, including those that never do."""
     return keywords.keyword_hits(*read_tables(spark, data_dir, "ledger", "keyword_rules"))

@@ -40,3 +40,9 @@ WORD_DEFAULT_RATES = f"""
             / nullif((SELECT count(*) FROM labelled) - customers, 0) AS other_default_rate
     FROM (SELECT DISTINCT word, customer_id FROM {_ROW_WORDS}) JOIN labelled USING (customer_id)
     GROUP BY word HAVING customers >= 20"""
+
+KEYWORD_CATEGORY_TOTALS = f"""
+    SELECT customer_id, category, count(*) AS txn_rows,
+        coalesce(sum(amount) FILTER (amount > 0), 0)::DOUBLE AS money_in,
+        coalesce(sum(-amount) FILTER (amount < 0), 0)::DOUBLE AS money_out
+    FROM ({KEYWORD_TRANSACTIONS}) WHERE customer_id IS NOT NULL GROUP BY ALL"""

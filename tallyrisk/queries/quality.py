@@ -43,6 +43,13 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.null_counts(*read_tables(spark, data_dir, "ledger_raw", "customer_labels"))
 
 
+def duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many ledger rows repeat an earlier transaction, and how many an earlier id."""
+    ledger = read_table(spark, data_dir, "ledger").drop("landed_on")
+    repeated = integrity.repeated_key_rows(ledger, "transaction_id")
+    return integrity.duplicate_counts(repeated, "transaction_id")
+
+
 def duplicate_transaction_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows of repeated transaction ids, telling plain repeats from reused ids."""
     return integrity.duplicate_transaction_rows(read_table(spark, data_dir, "ledger"))

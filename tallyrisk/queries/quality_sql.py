@@ -139,3 +139,7 @@ DELIVERY_DATE_RANGES = f"""
         count(*) FILTER (booked_at::DATE < landed_on - 7) AS late,
         20 * (postdated + late) > dated_rows AS alert
     FROM {shared.PARSED_CELLS} GROUP BY landed_on"""
+
+DUPLICATE_COUNTS = f"""
+    SELECT {_beyond_first("ledger", TRANSACTION)} AS repeated_rows,
+        {_beyond_first("ledger", "transaction_id")} AS repeated_ids"""

@@ -29,7 +29,7 @@ _WRITE_OPTIONS = {
     "csv": {**_CSV, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 }
 # With a null marker that never occurs, an empty cell is null and a quoted one the empty string.
-_READ_OPTIONS = {"csv": {**_CSV, "multiLine": "true", "nullValue": "\uffff"}}
+_READ_OPTIONS = {"csv": {**_CSV, "multiLine": "true", "nullValue": uuid.uuid4().hex}}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # Opening hundreds of files is worth several tasks even when there are few rows to put in them.

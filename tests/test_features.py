@@ -94,7 +94,7 @@ def test_csv_files_give_the_expected_export(spark, tmp_path):
 
 def test_a_second_export_replaces_the_first_and_keeps_odd_ids(spark, tmp_path):
     customers = ["", " ", "A ", 'say "hi", twice', "two\nlines", "cr\r\nlf", "back\\", "NULL", "#1"]
-    customers += ["\x00x", "\r", "\tx\t", '"', '""', "\ufeffx", "\U0001f4b3"]
+    customers += ["\x00x", "\r", "\tx\t", '"', '""', "\ufeffx", "\uffff", "\U0001f4b3"]
     labels, output = deliver(tmp_path, "customer_labels", []), str(tmp_path / "out")
     prepare(spark, deliver(tmp_path / "first", "ledger", EDGE_LEDGER), labels, output)
     ledger = deliver(tmp_path, "ledger", [txn(customer=customer) for customer in customers])

@@ -19,6 +19,7 @@ ROWS_WITHOUT_INPUT = {
     "ledger_summary": 1,
     "label_summary": 1,
     "ledger_bounds": 1,
+    "duplicate_counts": 1,
     "target_correlation": 11,
     "feature_drift": 11,
     "compare_model_versions": 3,
