@@ -14,6 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyrisk.functions.money import from_cents, to_cents
 from tallyrisk.functions.numbers import fill_default, guarded_ratio, sum_where
 from tallyrisk.functions.text import wording, words
 from tallyrisk.models.families import repeatable_layout, without_summary
@@ -25,6 +26,8 @@ from tallyrisk.sources.workspace import materialise
 
 _NAME = "*"
 _WORDS_PER_LABEL = 3
+# A word names a purpose only if it has this share of the rows of the purpose's commonest word.
+_LABEL_WORD_SHARE = 0.1
 # Standing orders and direct debits tend to be booked before this hour.
 _MORNING = 6
 # Templates with this share of the rows shape the purposes; rarer ones join the nearest.
@@ -80,7 +83,7 @@ def learn_categories(
 
 def purpose_signals(categorised: DataFrame) -> DataFrame:
     """Per customer and purpose: rows, money in and out, and the share of their spending."""
-    amount = F.col("amount")
+    cents = to_cents()
     all_spending = F.sum("money_out").over(Window.partitionBy(CUSTOMER))
     return (
         categorised.where(F.col(CUSTOMER).isNotNull())
@@ -88,8 +91,8 @@ def purpose_signals(categorised: DataFrame) -> DataFrame:
         .agg(
             *named(
                 txn_rows=F.count("*"),
-                money_in=sum_where(amount > 0, amount),
-                money_out=sum_where(amount < 0, -amount),
+                money_in=from_cents(sum_where(cents > 0, cents)),
+                money_out=from_cents(sum_where(cents < 0, -cents)),
             )
         )
         .withColumn("spend_share", guarded_ratio(F.col("money_out"), all_spending))
@@ -175,6 +178,8 @@ def _with_labels(clustered: DataFrame) -> DataFrame:
         clustered.withColumn("word", F.explode(F.array_distinct("words")))
         .groupBy("purpose_id", "word")
         .agg(F.sum("txn_rows").alias("txn_rows"))
+        .withColumn("most_rows", F.max("txn_rows").over(Window.partitionBy("purpose_id")))
+        .where(F.col("txn_rows") >= _LABEL_WORD_SHARE * F.col("most_rows"))
         .groupBy("purpose_id")
         .agg(F.array_join(F.slice(by_rows["word"], 1, _WORDS_PER_LABEL), ", ").alias("purpose"))
     )

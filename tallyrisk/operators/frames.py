@@ -39,6 +39,11 @@ def long_form(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ())
 
 
 def spread(scanned: DataFrame, key: str) -> DataFrame:
-    """Ahead of costly work per row, give all cores a share of a scan that has too few files."""
+    """Ahead of costly work per row, give all cores a share of a small scan.
+
+    Spark cuts a small input into a split per core, but most of them hold no Parquet row group. A
+    large input has splits enough and is not shuffled.
+    """
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores, key) if scanned.rdd.getNumPartitions() < cores else scanned
+    is_small = scanned.rdd.getNumPartitions() < 2 * cores
+    return scanned.repartition(cores, key) if is_small else scanned

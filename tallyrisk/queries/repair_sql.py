@@ -9,16 +9,17 @@ _USABLE = """(
 _NEIGHBOUR_ESTIMATES = f"""(
     WITH usable AS {_USABLE},
     anchors AS (FROM usable WHERE txn_timestamp IS NOT NULL AND id_no IS NOT NULL),
+    numbered AS (SELECT customer_id, id_no, min(txn_timestamp) AS booked FROM anchors GROUP BY ALL),
+    gaps AS (
+        SELECT customer_id, to_seconds(date_sub('second', min(txn_timestamp), max(txn_timestamp))
+            // greatest(count(*) - 1, 1)) AS gap
+        FROM anchors GROUP BY customer_id),
     undated AS (
-        SELECT *,
-            (SELECT a.txn_timestamp FROM anchors a WHERE a.customer_id = u.customer_id
-                AND a.id_no < u.id_no ORDER BY a.id_no DESC, a.txn_timestamp LIMIT 1) AS earlier,
-            (SELECT a.txn_timestamp FROM anchors a WHERE a.customer_id = u.customer_id
-                AND a.id_no > u.id_no ORDER BY a.id_no, a.txn_timestamp LIMIT 1) AS later,
-            (SELECT to_seconds(date_sub('second', min(a.txn_timestamp), max(a.txn_timestamp))
-                // greatest(count(*) - 1, 1))
-             FROM anchors a WHERE a.customer_id = u.customer_id) AS gap
-        FROM usable u WHERE txn_timestamp IS NULL)
+        SELECT u.*, a.booked AS earlier, b.booked AS later, gap
+        FROM (FROM usable WHERE txn_timestamp IS NULL) u
+        ASOF LEFT JOIN numbered a ON a.customer_id = u.customer_id AND a.id_no < u.id_no
+        ASOF LEFT JOIN numbered b ON b.customer_id = u.customer_id AND b.id_no > u.id_no
+        LEFT JOIN gaps g ON g.customer_id = u.customer_id)
     SELECT *,
         coalesce(date_trunc('second', make_timestamp((epoch_us(earlier) + epoch_us(later)) // 2)),
             earlier + gap, later - gap) AS imputed_timestamp,

@@ -1,5 +1,7 @@
 """Creating a Spark session, and small helpers for working with one."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -22,6 +24,9 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_defaults_lock = threading.Lock()
+_defaults_held: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -35,15 +40,24 @@ def create_session(
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of the settings that the user has not chosen."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Within the block, apply those of the settings that the user has not chosen.
+
+    Blocks may overlap in several threads; a setting lasts until the last of them ends.
+    """
+    with _defaults_lock:
+        ours = [k for k in settings if _defaults_held[spark, k] or spark.conf.get(k, None) is None]
+        for key in ours:
+            _defaults_held[spark, key] += 1
+            spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _defaults_lock:
+            for key in ours:
+                _defaults_held[spark, key] -= 1
+                if not _defaults_held[spark, key]:
+                    del _defaults_held[spark, key]
+                    spark.conf.unset(key)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -8,8 +8,10 @@ input, and so is kept in RocksDB rather than on the heap. Given a `max_lateness`
 they forget what is older and ignore rows that come later than that.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -30,9 +32,17 @@ _STATE_SETTINGS = {
 def once_each(rows: DataFrame, key: str, time: str, max_lateness: str | None) -> DataFrame:
     """Drop redeliveries, given that rows with the same key are equal.
 
+    Unlike an aggregation, Spark's deduplication merges nothing ahead of its shuffle. Each task
+    therefore thins out its own copies first, so that a flood of them cannot swamp one partition.
     Spark cannot watermark a zoneless time, so this adds `<time>_utc`.
     """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
+
     instant = f"{time}_utc"
+    rows = rows.mapInArrow(thin_out, rows.schema)
     rows = rows.withColumn(instant, F.timestamp_micros(epoch_micros(F.col(time))))
     if max_lateness:
         rows = rows.withWatermark(instant, max_lateness)
@@ -88,5 +98,9 @@ def _start(
     spark: SparkSession, writer: DataStreamWriter, output: str, interval: str | None
 ) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with default_settings(spark, _STATE_SETTINGS):
+    settings, context = dict(_STATE_SETTINGS), spark.sparkContext
+    if context.master.startswith("local"):
+        # Each partition opens its own state stores, and Spark's 200 are too many for one machine.
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    with default_settings(spark, settings):
         return writer.trigger(**trigger).start(checkpointLocation=f"{output}/_progress")

@@ -26,7 +26,7 @@ from tests.support import (
     txn,
 )
 
-# Made-up statements of five customers, with the training set that they must give.
+# Statements of five fictitious customers, with the training set that they must give.
 SAMPLE_TRANSACTIONS = """transaction_id,customer_id,txn_timestamp,amount,txn_type,description
 T00001,CUST_0001,2025-02-01T10:05:00,2500.00,credit,"ACME LTD PAYROLL FEB"
 T00002,CUST_0001,2025-02-02T12:15:00,-45.99,debit,"TESCO 1234 LONDON"

@@ -1,10 +1,12 @@
 """Every query with a DuckDB statement returns what that statement returns."""
 
 import importlib
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from tallyrisk.queries.catalogue import QUERIES
+from tests.odd_tables import deliver_odd_tables
 from tests.support import assert_same_rows, data_dir, deliver_all, run_sql
 
 STATEMENTS = {
@@ -35,23 +37,56 @@ NEED_CUSTOMERS = {
 }
 
 
+def run_selected(spark, request, test, folder: str) -> dict[str, Future]:
+    """Run the queries of a test's selected cases, side by side as small ones leave cores idle."""
+
+    def run(name: str):
+        return QUERIES[name](spark, folder).toArrow()
+
+    cases = [item for item in request.session.items if item.function is test]
+    names = [case.callspec.params["name"] for case in cases]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def from_generated_tables(spark, request):
+    return run_selected(spark, request, test_query_equals_its_statement, data_dir("sf0.01"))
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_equals_its_statement(from_generated_tables, name):
+    expected = run_sql(data_dir("sf0.01"), STATEMENTS[name])
+    assert_same_rows(from_generated_tables[name].result(), expected)
+
+
+@pytest.fixture(scope="module")
+def odd_tables(spark, tmp_path_factory):
+    return deliver_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="module")
+def from_odd_tables(spark, request, odd_tables):
+    return run_selected(spark, request, test_query_equals_its_statement_on_odd_tables, odd_tables)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_statement(spark, name):
-    folder = data_dir("sf0.01")
-    assert_same_rows(QUERIES[name](spark, folder), run_sql(folder, STATEMENTS[name]))
+def test_query_equals_its_statement_on_odd_tables(odd_tables, from_odd_tables, name):
+    assert_same_rows(from_odd_tables[name].result(), run_sql(odd_tables, STATEMENTS[name]))
 
 
 @pytest.fixture(scope="module")
-def empty_tables(spark, tmp_path_factory):
+def from_empty_tables(spark, request, tmp_path_factory):
     models = run_sql(data_dir("sf0.001"), "FROM model_versions").to_pylist()
     tables = {"model_versions": [tuple(model.values()) for model in models]}
-    return deliver_all(tmp_path_factory.mktemp("empty"), tables)
+    folder = deliver_all(tmp_path_factory.mktemp("empty"), tables)
+    return run_selected(spark, request, test_query_copes_with_empty_tables, folder)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_tables, name):
+def test_query_copes_with_empty_tables(from_empty_tables, name):
     if name in NEED_CUSTOMERS:
         with pytest.raises(ValueError, match="no labelled customers"):
-            QUERIES[name](spark, empty_tables)
+            from_empty_tables[name].result()
     else:
-        assert len(QUERIES[name](spark, empty_tables).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+        assert len(from_empty_tables[name].result()) == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -1,10 +1,12 @@
 """Output folders, versions and the shared workspace."""
 
+from contextlib import ExitStack
 from datetime import date
 from pathlib import Path
 
 import pytest
 
+from tallyrisk.session import default_settings
 from tallyrisk.sources import tables, workspace
 from tallyrisk.sources.store import Store
 from tallyrisk.sources.versions import Versions
@@ -115,6 +117,17 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert any(configured.glob("*/rdd-*")) and rows.count() == 3
 
 
+def test_default_settings_yield_to_the_users_and_outlast_an_overlap(spark):
+    ours, theirs = "tallyrisk.test.setting", "spark.sql.shuffle.partitions"
+    first, second = (default_settings(spark, {ours: "on", theirs: "99"}) for _ in range(2))
+    with ExitStack() as earlier:
+        earlier.enter_context(first)
+        with second:
+            earlier.close()
+            assert (spark.conf.get(ours), spark.conf.get(theirs)) == ("on", "8")
+    assert (spark.conf.get(ours, None), spark.conf.get(theirs)) == (None, "8")
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         workspace._temporary_folder("yarn")
