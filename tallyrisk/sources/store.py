@@ -24,6 +24,8 @@ from tallyrisk.session import default_settings, run_together
 from tallyrisk.sources.files import Location
 from tallyrisk.sources.tables import literal_table
 
+MERGE_FOLDERS = 64
+
 _CSV = {"header": "true", "escape": '"', "lineSep": "\n"}
 _WRITE_OPTIONS = {
     "csv": {**_CSV, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -77,12 +79,23 @@ class Store:
         run_together(self.spark, (partial(self.replace, *table) for table in tables.items()))
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Add rows to a Parquet table. They may bring new columns but must have the old ones."""
+        """Add rows to a Parquet table. They may bring new columns but must have the old ones.
+
+        Every `MERGE_FOLDERS` appends are merged into one folder, and likewise the results, so a
+        stream's table has few folders however long it runs.
+        """
         table = self._tables.get(name, {"folders": [], "schema": {"fields": []}})
         lost = {field["name"] for field in table["schema"]["fields"]} - set(rows.columns)
         if lost:
             raise ValueError(f"rows for {name!r} lack the columns {', '.join(sorted(lost))}")
         self._write(name, rows, partition_by, "parquet", kept=table["folders"])
+        appends = carry = table.get("appends", 0) + 1
+        while carry % MERGE_FOLDERS == 0:
+            folders = self._tables[name]["folders"]
+            newest = self._read(name, folders[-MERGE_FOLDERS:])
+            self._write(name, newest, partition_by, "parquet", kept=folders[:-MERGE_FOLDERS])
+            carry //= MERGE_FOLDERS
+        self._tables[name]["appends"] = appends
 
     def append_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Append to several unpartitioned tables side by side."""

@@ -70,11 +70,13 @@ def commit_batches(
 ) -> StreamingQuery:
     """Let `apply` write each batch to any tables of the store at `output`, exactly once.
 
-    The batch's number is committed together with its effects, so a replay is recognised.
+    The batch's number is committed together with its effects, so a replay is recognised. A stream
+    that has lost its progress would number its batches anew, and is therefore refused.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
         store = Store(batch.sparkSession, output)
+        store.pin(stream=batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"))
         if number <= store.notes.get("batch", -1):
             # Stateful operators upstream only advance if the batch is consumed.
             batch.write.format("noop").mode("append").save()

@@ -39,6 +39,7 @@ def start_health(
     """Keep the table `windows` of sliding error and slow-call counts current."""
 
     def apply(changed: DataFrame, store: Store) -> None:
+        store.pin(length=length, step=step)
         if WINDOWS in store:
             # A window only ever gains calls, so its row with the most calls is the newest.
             newest = F.max_by(F.struct(*changed.columns), "calls").alias("newest")

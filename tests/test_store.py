@@ -73,6 +73,16 @@ def test_appended_rows_may_add_columns_but_not_lose_them(spark, tmp_path):
         store.read("other")
 
 
+def test_many_appends_leave_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyrisk.sources.store.MERGE_FOLDERS", 3)
+    for number in range(10):
+        store = Store(spark, str(tmp_path))
+        store.append("t", spark.range(number, number + 1).selectExpr("id", "id % 2 AS odd"), "odd")
+        store.commit()
+    assert len(store.folders("t")) == 2
+    assert_same_rows(store.read("t"), [(number, number % 2) for number in range(10)])
+
+
 def test_rewriting_some_dates_leaves_the_files_of_the_others(spark, tmp_path):
     days = [date(2025, 1, 1), date(25, 1, 2), date(2025, 1, 3), None]
     rows = tables.literal_table(spark, enumerate(days), "n int, day date")

@@ -99,6 +99,15 @@ def test_a_running_stream_keeps_features_current_through_compactions(spark, tmp_
     assert len(Store(spark, output).folders(features.ACTIVITY)) == 1
 
 
+def test_a_stream_that_lost_its_progress_fails_rather_than_skip_input(spark, tmp_path):
+    folder, output = deliver_all(tmp_path, {"request_log": [call(1)]}), tmp_path / "out"
+    streams.stream_service_health(spark, folder, str(output))
+    (output / "_progress").rename(tmp_path / "mislaid")
+    deliver(tmp_path, "request_log", [call(2)])
+    with pytest.raises(StreamingQueryException, match="was started with stream"):
+        streams.stream_service_health(spark, folder, str(output))
+
+
 def test_late_updates_lose_against_those_already_compacted(spark, tmp_path):
     ledger, output = random_ledger(100), str(tmp_path / "out")
     updates = [update(n, row) for n, row in enumerate(random_ledger(100, seed=1))]
