@@ -55,12 +55,15 @@ _OPTION_HELP = {
     "data": "a folder that holds the tables as <name>.parquet",
     "output": "the job's own folder; it is created if need be",
     "prepared": "the output folder of `prepare`",
+    "dataset": "for training, a folder of versions; for ingest, 'transactions' or 'labels'",
     "models": "a folder of model versions",
     "now": "the time against which dates are audited, like 2025-06-01T00:00:00",
     "times": f"one of {', '.join(TIME_STRATEGIES)}",
     "descriptions": f"one of {', '.join(DESCRIPTION_STRATEGIES)}",
     "family": f"one of {', '.join(FAMILIES)}",
     "job": f"one of {', '.join(STREAMS)}",
+    "interval": "like '1 minute', to keep running and pick up new files",
+    "files_per_batch": "the most input files to take in at a time",
     "max_lateness": "like '30 days', to bound the state by ignoring rows that come later",
     "salts": "over how many tasks the job `outcomes` spreads one customer's calls",
     "name": f"one of {', '.join(sorted(QUERIES))}",

@@ -31,10 +31,16 @@ def drop_unusable(ledger: DataFrame) -> DataFrame:
 
 def impute_times(ledger: DataFrame, strategy: str) -> DataFrame:
     """Each usable, undated row with its `imputed_timestamp` and the `method` that gave it."""
-    estimates = TIME_STRATEGIES[strategy](drop_unusable(ledger))
+    estimates = _estimate_times(drop_unusable(ledger), strategy)
     return estimates.select(*_ESSENTIAL, "imputed_timestamp", "method")
 
 
+def _estimate_times(usable: DataFrame, strategy: str) -> DataFrame:
+    if strategy not in TIME_STRATEGIES:
+        raise ValueError(f"choose a time strategy from {tuple(TIME_STRATEGIES)}")
+    return TIME_STRATEGIES[strategy](usable)
+
+
 def type_from_sign(amount: Column) -> Column:
     """The type that the amount implies; null for zero."""
     return F.when(amount > 0, "credit").when(amount < 0, "debit")
@@ -84,7 +90,7 @@ def repair_ledger(
     """
     at, kind, text = F.col("txn_timestamp"), F.col("txn_type"), F.col("description")
     usable = drop_unusable(ledger).select(*TRANSACTION_COLUMNS)
-    estimated = TIME_STRATEGIES[times](usable).where(F.col("imputed_timestamp").isNotNull())
+    estimated = _estimate_times(usable, times).where(F.col("imputed_timestamp").isNotNull())
     repaired_type = F.coalesce(kind, type_from_sign(F.col("amount")), type_from_text(text))
     repaired_text = impute_description(text, repaired_type, descriptions)
     return (

@@ -18,7 +18,7 @@ from tallyrisk.models.training import (
 )
 from tallyrisk.operators.evaluation import classification_metrics
 from tallyrisk.operators.features import scoring_features
-from tallyrisk.operators.labels import labelled_customers
+from tallyrisk.operators.labels import is_usable_label, labelled_customers
 from tallyrisk.operators.scoring import require_request_fields
 from tallyrisk.plans import datasets
 from tallyrisk.schemas import CUSTOMER, FEATURES, LABEL, REQUEST_FIELDS
@@ -49,11 +49,21 @@ def train(
     Returns the new version, whose table `predictions` scores every customer.
     """
     source = Versions(spark, dataset).open(dataset_version)
-    rows = with_holdout(source.read(datasets.ROWS), seed)
+    rows = with_holdout(_unscaled_customers(source), seed)
     model = fit_model(rows.where("NOT held_out"), family, FEATURES, seed, settings)
     return _publish_validated(model, rows, models, seed=seed, dataset=source.root)
 
 
+def _unscaled_customers(version: Store) -> DataFrame:
+    """The customers of a training set who have an agreed label, once each."""
+    if "scaling" in version.notes:
+        raise ValueError(f"{version.root} is standardised, but an unscaled training set is needed")
+    rows, quality = version.read(datasets.ROWS).where(is_usable_label()), version.notes["quality"]
+    if quality["row_count"] == quality["customers"]:
+        return rows
+    return materialise(labelled_customers(rows.drop(LABEL).distinct(), rows))
+
+
 def _publish_validated(model: TrainedModel, rows: DataFrame, models: str, **notes) -> Store:
     versions = Versions(rows.sparkSession, models)
     draft = versions.draft()
@@ -80,6 +90,8 @@ def fit_logistic(
     labels occur there is no model and the list is empty.
     """
     source = Versions(spark, dataset).open(dataset_version)
+    if "scaling" not in source.notes:
+        raise ValueError(f"{source.root} is unscaled, but a standardised training set is needed")
     rows, schema = source.read(datasets.ROWS), "term string, coefficient double"
     if rows.select(LABEL).distinct().count() < 2:
         return tables.literal_table(spark, [], schema)
@@ -107,8 +119,8 @@ def tune(
     Returns the new version, whose table `candidates` holds every candidate's settings and score.
     """
     source = Versions(spark, dataset).open(dataset_version)
-    rows, customers = source.read(datasets.ROWS), source.notes["quality"]["customers"]
-    scores = cross_validate(rows, candidates, folds, seed)
+    rows = _unscaled_customers(source)
+    customers, scores = rows.count(), cross_validate(rows, candidates, folds, seed)
     best = scores.index(max(scores))
     model = fit_model(rows, candidates[best].family, seed=seed, settings=candidates[best].settings)
     trials = tables.literal_table(

@@ -104,6 +104,28 @@ def test_a_forest_can_learn_from_a_single_class(spark, dataset):
     assert tuples(model.score(rows).select("probability").distinct()) == [(0.0,)]
 
 
+def test_training_uses_each_customer_with_an_agreed_label_once(spark, dataset, tmp_path):
+    clean = datasets.read_version(spark, dataset)
+    torn = clean.withColumn(CUSTOMER, F.concat(CUSTOMER, F.lit("?")))
+    labels = F.explode(F.lit([0, 1, 2, None]))
+    delivered = clean.union(clean).union(torn.withColumn(LABEL, labels))
+    datasets.publish(delivered, str(tmp_path / "set"))
+    trained = modelling.train(
+        spark, str(tmp_path / "set"), str(tmp_path / "models"), "logistic_regression"
+    )
+    scored = trained.read(modelling.PREDICTIONS)
+    assert_same_rows(scored.select(CUSTOMER, LABEL), clean.select(CUSTOMER, LABEL))
+
+
+def test_scaled_and_unscaled_sets_cannot_be_mixed_up(spark, dataset, tmp_path):
+    datasets.publish_model_inputs(datasets.read_version(spark, dataset), str(tmp_path))
+    models = str(tmp_path / "models")
+    with pytest.raises(ValueError, match="is standardised"):
+        modelling.train(spark, str(tmp_path / datasets.REGRESSION_SET), models, "random_forest")
+    with pytest.raises(ValueError, match="is unscaled"):
+        modelling.fit_logistic(spark, str(tmp_path / datasets.TREE_SET), models)
+
+
 def test_tuning_publishes_the_best_candidate(spark, dataset, tmp_path):
     version = modelling.tune(spark, dataset, str(tmp_path))
     trials = version.read(modelling.TRIALS)
