@@ -104,9 +104,9 @@ def test_reasons_are_the_greatest_adverse_effects_of_flagged_customers(spark):
     usual = [(name, 10.0, 5.0, 1.0) for name in "ABC"]
     rows = [*usual, ("risky", 12.0, 1.0, 0.0), ("unscored", 99.0, None, 1.0)]
     inputs = literal_table(spark, rows, "customer_id string, x double, y double, z double")
-    judge = model(intercept=-7.0, weights=(1.0, -1.0, 1.0), names="xyz")
+    weighing = model(intercept=-7.0, weights=(1.0, -1.0, 1.0), names="xyz")
     assert_same_rows(
-        scoring.score_reasons(inputs, judge).drop("probability"),
+        scoring.score_reasons(inputs, weighing).drop("probability"),
         [("risky", 1, "y", 1.0, 4.0), ("risky", 2, "x", 12.0, 2.0)],
     )
 
