@@ -4,12 +4,14 @@ A statement text is usually a stock wording around a counterparty's name, as in
 NORTHWIND ENERGY". The name tends to be the text's rarest word. Masking such words leaves a
 *template*, "direct debit * energy": what precedes the name is the payment type and what follows
 is the merchant category. Templates with similar words, amounts and hours form a *purpose*.
+
+Every text and every word takes part, and all counts stay distributed tables.
 """
 
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Normalizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +23,6 @@ from tallyrisk.models.families import repeatable_layout, without_summary
 from tallyrisk.operators.frames import named, with_computed
 from tallyrisk.operators.joins import lookup_join
 from tallyrisk.schemas import CUSTOMER
-from tallyrisk.sources.tables import literal_table
 from tallyrisk.sources.workspace import materialise
 
 _NAME = "*"
@@ -30,54 +31,52 @@ _WORDS_PER_LABEL = 3
 _LABEL_WORD_SHARE = 0.1
 # Standing orders and direct debits tend to be booked before this hour.
 _MORNING = 6
-# Templates with this share of the rows shape the purposes; rarer ones join the nearest.
-_FORMATIVE_SHARE = 0.001
+_HASHED_WORDS = 2**12
+# Money in and money out under one wording, such as a purchase and its refund, are learnt apart.
+_KIND = ("template", "credit")
+_FACETS = ("payment_type", "merchant_category", "purpose_id", "purpose")
 
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """The stock words, and a table with each template's `purpose_id` and `purpose`."""
+    """A table of the stock words, and one with what was learnt of each template."""
 
-    stock_words: tuple[str, ...]
+    stock_words: DataFrame
     templates: DataFrame
 
     def categorise(self, ledger: DataFrame) -> DataFrame:
         """Add `payment_type`, `merchant_category`, `purpose_id` and `purpose`; null if unknown."""
-        purposes = self.templates.select("template", "purpose_id", "purpose")
-        rows = _with_template(ledger, wording("description"), self.stock_words)
-        rows = lookup_join(rows, purposes, "template", "left")
-        return rows.withColumns(_facets()).select(
-            *ledger.columns, "payment_type", "merchant_category", "purpose_id", "purpose"
-        )
+        rows = with_computed(ledger, "text", wording("description")).withColumn("credit", _credit())
+        texts = materialise(rows.select("text").distinct())
+        known = lookup_join(_templates_of(texts, self.stock_words), self.templates, "template")
+        facets = known.select("text", "credit", *_FACETS)
+        return lookup_join(rows, facets, ["text", "credit"], "left").select(*ledger.columns, *_FACETS)
 
 
-def learn_categories(
-    ledger: DataFrame, purposes: int = 24, vocabulary_size: int = 2000, seed: int = 0
-) -> CategoryModel:
+def learn_categories(ledger: DataFrame, purposes: int = 24, seed: int = 0) -> CategoryModel:
     """Reduce the ledger to its distinct texts in one pass, and learn everything from those."""
     amount = F.col("amount").cast("double")
-    # What a transaction is like apart from its text, weighted against a wording of length 1.
+    # What a transaction is like apart from its text, and its weight against a wording of length 1.
     habits = {
-        "direction": 2 * F.signum(amount),
-        "size": 1.5 * F.log10(1 + F.abs(amount)),
-        "whole": (amount % 1 == 0).cast("double"),
-        "overnight": 1.5 * (F.hour("txn_timestamp") < _MORNING).cast("double"),
+        "direction": (F.signum(amount), 2),
+        "size": (F.log10(1 + F.abs(amount)), 1.5),
+        "whole": ((amount % 1 == 0).cast("double"), 1),
+        "overnight": ((F.hour("txn_timestamp") < _MORNING).cast("double"), 1.5),
     }
     texts = materialise(
-        ledger.groupBy(wording("description").alias("text")).agg(
-            F.count("*").alias("txn_rows"), *(F.sum(habits[name]).alias(name) for name in habits)
+        ledger.groupBy(*named(text=wording("description"), credit=_credit())).agg(
+            F.count("*").alias("txn_rows"), *(F.sum(habits[name][0]).alias(name) for name in habits)
         )
     )
-    stock_words = _stock_words(texts, vocabulary_size)
-    means = (F.round(fill_default(F.sum(name) / F.sum("txn_rows")), 3) for name in habits)
+    stock_words = materialise(_stock_words(texts))
+    means = {name: fill_default(F.sum(name) / F.sum("txn_rows")) for name in habits}
+    weighted = F.array(*(F.round(habits[name][1] * mean, 3) for name, mean in means.items()))
     templates = materialise(
-        _with_template(texts, F.col("text"), stock_words)
-        .groupBy("template")
-        .agg(*named(txn_rows=F.sum("txn_rows"), habits=F.array(*means)))
-        .withColumn("words", words(_facets()["merchant_category"]))
-        .where(F.size("words") > 0)
+        texts.join(_templates_of(texts.select("text").distinct(), stock_words), "text")
+        .groupBy(*_KIND)
+        .agg(*named(txn_rows=F.sum("txn_rows"), habits=weighted, overnight=means["overnight"] > 0.5))
     )
-    clustered = _cluster(templates, stock_words, purposes, seed)
+    clustered = _cluster(materialise(_with_facets(templates)), purposes, seed)
     return CategoryModel(stock_words, _with_labels(clustered))
 
 
@@ -99,90 +98,104 @@ def purpose_signals(categorised: DataFrame) -> DataFrame:
     )
 
 
-def _stock_words(texts: DataFrame, vocabulary_size: int) -> tuple[str, ...]:
-    """Of the commonest words, those that are not their text's rarest in most of their rows."""
-    occurrences = texts.withColumn("word", F.explode(F.array_distinct(_tokens(F.col("text")))))
-    commonest = (
-        occurrences.groupBy("word")
-        .agg(F.sum("txn_rows").alias("txn_rows"))
-        .orderBy(F.desc("txn_rows"), "word")
-        .take(vocabulary_size)
-    )
-    ranks = literal_table(
-        texts.sparkSession, enumerate(word for word, _ in commonest), "rank int, word string"
-    )
-    rows_as_rarest = dict(
-        occurrences.join(F.broadcast(ranks), "word", "left")
-        .groupBy("text", "txn_rows")
-        .agg(*named(rarest=F.max(fill_default("rank", vocabulary_size)), length=F.count("*")))
-        .where("length > 1")
-        .groupBy("rarest")
-        .sum("txn_rows")
-        .collect()
-    )
-    return tuple(
-        word
-        for rank, (word, rows) in enumerate(commonest)
-        if 2 * rows_as_rarest.get(rank, 0) < rows
-    )
+def _credit() -> Column:
+    return fill_default(F.col("amount") > 0, False)
 
 
-def _tokens(text: Column) -> Column:
+def _tokens() -> Column:
     """The words of a `wording`, less single letters, which are mostly remains of codes."""
-    return F.regexp_extract_all(text, F.lit("[a-z]{2,}"), 0)
+    return F.regexp_extract_all("text", F.lit("[a-z]{2,}"), 0)
 
 
-def _with_template(rows: DataFrame, text: Column, stock_words: tuple[str, ...]) -> DataFrame:
-    def mask(word: Column) -> Column:
-        return F.when(word.isin(*stock_words), word).otherwise(_NAME)
+def _stock_words(texts: DataFrame) -> DataFrame:
+    """The words that, in most of their rows, are not the rarest beside a commoner one."""
+    mentions = texts.select("text", "credit", "txn_rows", F.explode(F.array_distinct(_tokens())))
+    mentions = mentions.withColumnRenamed("col", "word")
+    counts = mentions.groupBy("word").agg(F.sum("txn_rows").alias("count"))
+    count, text = F.col("count"), Window.partitionBy("text", "credit")
+    is_name = (count == F.min(count).over(text)) & (count < F.max(count).over(text))
+    return (
+        lookup_join(mentions, counts, "word")
+        .withColumn("vote", F.when(is_name, -1).otherwise(1) * F.col("txn_rows"))
+        .groupBy("word")
+        .agg(F.sum("vote").alias("votes"))
+        .where("votes > 0")
+        .select("word")
+    )
 
-    template = F.array_join(F.array_distinct(F.transform(_tokens(text), mask)), " ")
-    return with_computed(rows, "template", template)
 
+def _templates_of(texts: DataFrame, stock_words: DataFrame) -> DataFrame:
+    """The `template` of each distinct `text` that has a word."""
+    tokens = texts.select("text", F.posexplode(_tokens()).alias("place", "word"))
+    masked = lookup_join(tokens, stock_words.withColumn("kept", F.col("word")), "word", "left")
+    in_order = F.sort_array(F.collect_list(F.struct("place", fill_default("kept", _NAME).alias("word"))))
+    template = F.array_join(F.array_distinct(in_order["word"]), " ")
+    return masked.groupBy("text").agg(template.alias("template"))
 
-def _facets() -> dict[str, Column]:
-    """A template's two parts. If it has words on one side only, they are the category."""
-    before = F.trim(F.substring_index("template", _NAME, 1))
-    after = F.btrim(F.substr("template", F.length(before) + 1), F.lit(f" {_NAME}"))
-    return {
-        "payment_type": F.when((before != "") & (after != ""), before),
-        "merchant_category": F.when(after != "", after).when(before != "", before),
-    }
 
+def _with_facets(templates: DataFrame) -> DataFrame:
+    """Add each template's `payment_type` and `merchant_category`.
 
-def _cluster(
-    templates: DataFrame, stock_words: tuple[str, ...], purposes: int, seed: int
-) -> DataFrame:
-    """Add `purpose_id` by k-means over each template's category words and habits."""
-    total = templates.agg(F.sum("txn_rows")).first()[0] or 0
-    formative = F.col("txn_rows") >= _FORMATIVE_SHARE * total
-    if templates.where(formative).count() < 2:
-        return templates.select("template", "words", "txn_rows", F.lit(0).alias("purpose_id"))
-    rows = templates.withColumn("habits", array_to_vector(F.col("habits")))
+    The words before the name are the payment type if others follow it, unless they start with a
+    word that other templates have after the name, as in "rent unit * court". Where the text states
+    no type, it is told by the way of booking, such as "scheduled debit" for overnight payments.
+    """
+    before, after = F.col("before"), F.col("after")
+    parts = (
+        templates.withColumn("before", F.trim(F.substring_index("template", _NAME, 1)))
+        .withColumn("after", F.btrim(F.substr("template", F.length(before) + 1), F.lit(f" {_NAME}")))
+        .withColumn("word", F.substring_index(before, " ", 1))
+    )
+    subjects = parts.select(F.explode(words(after)).alias("word"), F.lit(True).alias("subject"))
+    states_type = (before != "") & (after != "") & F.isnull("subject")
+    booking = F.expr("if(overnight, 'scheduled ', 'other ') || if(credit, 'credit', 'debit')")
+    category = F.when(states_type, after).otherwise(F.trim(F.concat_ws(" ", before, after)))
+    facets = named(
+        payment_type=F.when(states_type, before).otherwise(booking),
+        merchant_category=F.nullif(category, F.lit("")),
+    )
+    joined = lookup_join(parts, subjects.distinct(), "word", "left")
+    return joined.select(*_KIND, "txn_rows", "habits", *facets)
+
+
+def _cluster(templates: DataFrame, purposes: int, seed: int) -> DataFrame:
+    """Add `purpose_id` by k-means over all templates' category words and habits."""
+    if len(templates.take(2)) < 2:
+        return templates.withColumn("purpose_id", F.lit(0)).drop("habits")
+    rows = templates.withColumns(
+        {
+            "kind": F.concat_ws(" ", *_KIND),
+            "words": words("merchant_category"),
+            "habits": array_to_vector(F.col("habits")),
+        }
+    )
     for step in (
-        CountVectorizerModel.from_vocabulary(list(stock_words), "words", "counts"),
+        HashingTF(numFeatures=_HASHED_WORDS, inputCol="words", outputCol="counts"),
         Normalizer(inputCol="counts", outputCol="wording"),
         VectorAssembler(inputCols=["wording", "habits"], outputCol="features"),
     ):
         rows = step.transform(rows)
     clustering = KMeans(k=purposes, seed=seed, weightCol="txn_rows", predictionCol="purpose_id")
-    model = clustering.fit(repeatable_layout(rows.where(formative), "template"))
-    clustered = without_summary(model, rows.sparkSession).transform(rows)
-    return materialise(clustered.select("template", "words", "txn_rows", "purpose_id"))
+    # Unlike the block solver, this one copes with fewer distinct templates than purposes.
+    fitted = clustering.setSolver("row").fit(repeatable_layout(rows, "kind"))
+    model = without_summary(fitted, rows.sparkSession)
+    return materialise(model.transform(rows).select(*templates.columns, "purpose_id").drop("habits"))
 
 
 def _with_labels(clustered: DataFrame) -> DataFrame:
-    """Name each purpose after its commonest words, of which there are at most the vocabulary's."""
-    by_rows = F.sort_array(F.collect_list(F.struct(-F.col("txn_rows"), "word")))
+    """Name each purpose after its commonest words. Each task passes on only its own first few."""
+    by_rows = Window.partitionBy("purpose_id").orderBy(F.desc("txn_rows"), "word")
+    leaders = F.sort_array(F.collect_list(F.struct("place", "txn_rows", "word")))
+    least = _LABEL_WORD_SHARE * F.col("leaders")[0]["txn_rows"]
+    label = F.array_join(F.filter("leaders", lambda word: word["txn_rows"] >= least)["word"], ", ")
     labels = (
-        clustered.withColumn("word", F.explode(F.array_distinct("words")))
+        clustered.withColumn("word", F.explode(words("merchant_category")))
         .groupBy("purpose_id", "word")
         .agg(F.sum("txn_rows").alias("txn_rows"))
-        .withColumn("most_rows", F.max("txn_rows").over(Window.partitionBy("purpose_id")))
-        .where(F.col("txn_rows") >= _LABEL_WORD_SHARE * F.col("most_rows"))
+        .withColumn("place", F.row_number().over(by_rows))
+        .where(F.col("place") <= _WORDS_PER_LABEL)
         .groupBy("purpose_id")
-        .agg(F.array_join(F.slice(by_rows["word"], 1, _WORDS_PER_LABEL), ", ").alias("purpose"))
-    )
-    return clustered.join(F.broadcast(labels), "purpose_id").select(
-        "template", "txn_rows", "purpose_id", "purpose"
+        .agg(leaders.alias("leaders"))
+        .select("purpose_id", label.alias("purpose"))
     )
+    return clustered.join(F.broadcast(labels), "purpose_id", "left")

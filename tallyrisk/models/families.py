@@ -4,6 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JError
 from pyspark.ml import Model
 from pyspark.ml import classification as ml
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyrisk.models.logistic import Coefficients, fit_logistic
 from tallyrisk.schemas import CUSTOMER, LABEL
 from tallyrisk.sources.store import Store
+from tallyrisk.sources.workspace import run_folder
 
 _ROWS_PER_PARTITION = 250_000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -122,10 +124,17 @@ def without_summary(model: Model, spark: SparkSession) -> Model:
     """Drop MLlib's training summary.
 
     It holds the session, which would be sent with every scoring task, and which Spark 4.1 cannot
-    serialise once any job has used an `Observation`.
+    serialise once any job has used an `Observation`. The setter is not public, so a Spark version
+    without it takes the slower way of saving and loading the model.
     """
-    if getattr(model, "hasSummary", False):
+    if not getattr(model, "hasSummary", False):
+        return model
+    try:
         model._java_obj.setSummary(spark._jvm.scala.Option.empty())
+    except (AttributeError, Py4JError):
+        path = run_folder(spark, "model")
+        model.save(path)
+        return type(model).load(path)
     return model
 
 

@@ -30,6 +30,7 @@ from tallyrisk.sources.workspace import materialise
 
 PREDICTIONS = "predictions"
 TRIALS = "candidates"
+STOCK_WORDS = "stock_words"
 TEMPLATES = "templates"
 
 _PREDICTION_COLUMNS = (CUSTOMER, LABEL, "held_out", "probability", "prediction")
@@ -181,12 +182,12 @@ def train_categories(
     model = learn_categories(tables.read_ledger(spark, ledger), purposes, seed=seed)
     versions = Versions(spark, models)
     draft = versions.draft()
-    draft.replace(TEMPLATES, model.templates)
-    versions.publish(draft, stock_words=model.stock_words, purposes=purposes, seed=seed)
+    draft.replace_all({STOCK_WORDS: model.stock_words, TEMPLATES: model.templates})
+    versions.publish(draft, purposes=purposes, seed=seed)
     return draft
 
 
 def category_model(spark: SparkSession, models: str, version: str | None = None) -> CategoryModel:
     """Published spending categories: the named version, or else the current one."""
     store = Versions(spark, models).open(version)
-    return CategoryModel(tuple(store.notes["stock_words"]), store.read(TEMPLATES))
+    return CategoryModel(store.read(STOCK_WORDS), store.read(TEMPLATES))

@@ -2,6 +2,7 @@
 
 import random
 import string
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -200,7 +201,37 @@ def test_categories_carry_over_to_unseen_counterparties(spark):
     learnt = rows.groupby("transaction_id").purpose_id
     assert learnt.nunique().to_dict() == {"blank": 0, "housing": 1, "pay": 1, "shops": 1}
     assert learnt.first().nunique() == 3 and rows.purpose.count() == 700
-    assert set(rows.payment_type.dropna()) == {"so", "pos", "contactless", "bgc"}
+    assert set(rows.payment_type.dropna()) == {"so", "pos", "contactless", "bgc", "scheduled credit"}
     assert {"landlord", "bakery", "works salary"} < set(rows.merchant_category)
     shares = purpose_signals(tagged).groupBy(CUSTOMER).sum("spend_share").collect()
     assert [share for _, share in shares] == pytest.approx([1] * 51)
+
+
+def test_thousands_of_equally_common_wordings_keep_income_and_spending_apart(spark):
+    """Made-up statements: 2,100 wordings with a word of their own, each beside four names."""
+    invented = ("".join(letters) for letters in product(string.ascii_lowercase, repeat=4))
+    rows = [
+        txn(word, amount=[2000, "-8.50"][n % 2], text=f"BY {next(invented)} {word}")
+        for n, word in enumerate([next(invented) for _ in range(2100)])
+        for _ in range(4)
+    ]
+    ledger = frame(spark, "ledger", rows)
+    model = learn_categories(ledger, purposes=4)
+    tagged = model.categorise(ledger).toPandas()
+    assert model.stock_words.count() == 2101
+    assert list(tagged.merchant_category) == list(tagged.transaction_id)
+    assert tagged.purpose_id.notna().all()
+    assert tagged.groupby("purpose_id").amount.nunique().max() == 1
+
+
+def test_a_subject_before_the_name_is_no_payment_type(spark):
+    wordings = ["SO {} RENT", "RENT UNIT {} COURT", "{} BAKERY"]
+    rows = [
+        txn(when="2025-01-01T12:00:00", text=wording.format(f"{letter}{'xyz'[n]}"))
+        for n, wording in enumerate(wordings)
+        for letter in "abc"
+    ]
+    ledger = frame(spark, "ledger", rows)
+    facets = learn_categories(ledger).categorise(ledger).select("payment_type", "merchant_category")
+    expected = [("so", "rent"), ("other debit", "rent unit court"), ("other debit", "bakery")]
+    assert_same_rows(facets.distinct(), expected)
