@@ -7,19 +7,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyrisk.functions.cells import is_missing
+from tallyrisk.functions.csv_text import unquote
 from tallyrisk.functions.dates import day_of
+from tallyrisk.functions.numbers import fill_default
 from tallyrisk.operators import landed
 from tallyrisk.operators.frames import named, spread
 from tallyrisk.operators.joins import lookup_join
-from tallyrisk.operators.quality import missing_cells
 from tallyrisk.schemas import TRANSACTION_COLUMNS
 from tallyrisk.session import run_together
 from tallyrisk.sources.store import Store
-from tallyrisk.sources.tables import literal_table, read_parquet
+from tallyrisk.sources.tables import read_parquet
 from tallyrisk.sources.workspace import materialise
 
 FILES = "files"
-MAX_COLUMNS = 2000
+# An evolving table gives this many header names a column each. Any others share one map column.
+OWN_COLUMNS = 200
+OTHER_CELLS = "_other_cells"
 
 _FILE_FACTS = ("file_id", "file_name", "dataset", "landed_at")
 
@@ -119,18 +123,22 @@ def _withdraw(store: Store, dataset: str, superseded: DataFrame) -> None:
 def evolve(spark: SparkSession, files: str, output: str) -> Store:
     """Append transaction records as text to a table with a column for every header name seen.
 
-    Earlier rows are not rewritten; they read as null in newer columns.
+    Earlier rows are not rewritten; they read as null in newer columns. The names that most files
+    have come first, and those beyond `OWN_COLUMNS` are kept by name in the map `OTHER_CELLS`.
     """
     store = Store(spark, output)
     inspected = landed.inspect_files(_unseen(store, files, "transactions"))
     store.append(FILES, inspected.select(*_FILE_FACTS, "loadable", "header"))
-    seen = _header_names(store).select("column_name").distinct().take(MAX_COLUMNS + 1)
-    if len(seen) > MAX_COLUMNS:
-        raise ValueError(f"the files have over {MAX_COLUMNS} header names, too many for one table")
+    by_files = _header_names(store).groupBy("column_name").count()
+    commonest = by_files.orderBy(F.desc("count"), "column_name").take(OWN_COLUMNS)
     known = store.notes.get("columns", TRANSACTION_COLUMNS)
-    names = list(dict.fromkeys([*known, *sorted(row.column_name for row in seen)]))
+    names = list(dict.fromkeys([*known, *(row.column_name for row in commonest)]))[:OWN_COLUMNS]
+    all_cells = F.map_from_arrays("header", F.transform("cells", unquote))
+    others = F.map_filter(all_cells, lambda name, _: ~name.isin(names))
+    has_others = F.exists("extra_columns", lambda name: ~name.isin(names))
+    cells = [landed.cell(name).alias(stored_name(name)) for name in names]
     records = landed.split_records(inspected.where("loadable")).where("NOT ragged")
-    store.append("records", records.select(*(landed.cell(n).alias(stored_name(n)) for n in names)))
+    store.append("records", records.select(*cells, F.when(has_others, others).alias(OTHER_CELLS)))
     store.commit(columns=names)
     return store
 
@@ -145,21 +153,24 @@ def stored_name(header_name: str) -> str:
 
 
 def column_fill(store: Store) -> DataFrame:
-    """For each column of an evolved table: since when it exists, and how many rows fill it."""
-    names = store.notes["columns"]
-    places = [f"column_{place}" for place in range(len(names))]
-    counts = missing_cells(store.read("records").toDF(*places), places).selectExpr(
-        "column_name AS place",
-        "row_count - missing_count AS filled_rows",
-        "missing_count AS empty_rows",
+    """For each header name of an evolved table: since when it exists, and how many rows fill it."""
+    names, records = store.notes["columns"], store.read("records")
+    own = F.map_from_arrays(F.lit(names), F.array(*map(stored_name, names)))
+    cells = F.map_concat(own, F.coalesce(OTHER_CELLS, F.create_map()))
+    fills = (
+        records.select(F.explode(cells).alias("column_name", "cell"))
+        .where(~is_missing(F.col("cell")))
+        .groupBy("column_name")
+        .count()
     )
-    legend = literal_table(store.spark, zip(places, names), "place string, column_name string")
-    is_new = ~F.col("column_name").isin(*TRANSACTION_COLUMNS)
+    is_new, filled = ~F.col("column_name").isin(*TRANSACTION_COLUMNS), fill_default("count")
     return (
         _header_names(store)
         .groupBy("column_name")
         .agg(*named(is_new=is_new, first_landed_at=F.min("landed_at"), files=F.count("*")))
-        .join(counts.join(legend, "place").drop("place"), "column_name")
+        .join(fills, "column_name", "left")
+        .withColumns({"filled_rows": filled, "empty_rows": records.count() - filled})
+        .drop("count")
     )
 
 

@@ -102,3 +102,17 @@ def test_the_table_widens_without_rewriting_earlier_rows(spark, tmp_path):
             ("", True, at("2025-05-03"), 1, 0, 2),
         ],
     )
+
+
+def test_a_very_wide_file_loads_beside_the_others(spark, tmp_path):
+    extras, record = [f"x{n}" for n in range(2500)], f"T1,A,{DAY},1,credit,x"
+    wide = f"{HEADER},{','.join(extras)}\n{record},{','.join(extras[:-1])},N/A"
+    usual = [landed(n, f"{HEADER},zone\n{record},z") for n in (2, 3)]
+    files = deliver(tmp_path, "landed_files", [landed(1, wide), *usual])
+    store = ingest.evolve(spark, files, str(tmp_path / "out"))
+
+    fills = dict(ingest.column_fill(store).select("column_name", "filled_rows").collect())
+    expected = dict.fromkeys(TRANSACTION_COLUMNS, 3) | dict.fromkeys(extras, 1)
+    assert fills == expected | {"zone": 2, "x2499": 0}
+    cells = store.read("records").selectExpr("zone", f"{ingest.OTHER_CELLS}['x999']")
+    assert_same_rows(cells, [("z", None), ("z", None), (None, "x999")])
