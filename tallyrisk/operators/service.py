@@ -1,6 +1,8 @@
 """The scoring service's call log: outcomes, errors, throughput, latency and alerts."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrisk.functions.dates import MICROS_PER_SECOND, epoch_micros, hour_start
@@ -84,68 +86,79 @@ def load_test_report(log: DataFrame) -> DataFrame:
     calls = (
         distinct_calls(log, "caller", "started_at", "latency_ms", "outcome")
         .withColumn("ok_ms", F.when(ok, F.col("latency_ms")))
-        .transform(_ranked_by, "caller", "ok_ms")
         .withColumn("start", epoch_micros(F.col("started_at")))
     )
     # A double cannot hold a fraction of a microsecond on top of a date, so the end is a decimal.
     end = F.expr("start + coalesce(try_cast(latency_ms * 1000 AS decimal(36, 6)), 0)")
     micros = F.greatest((F.max(end) - F.min("start")).cast("double"), F.max("latency_ms") * 1000)
     duration, total, successes = micros / MICROS_PER_SECOND, F.count("*"), F.count_if(ok)
-    return calls.groupBy("caller").agg(
-        *named(
-            total_requests=total,
-            successful_requests=successes,
-            failed_requests=total - successes,
-            success_rate=successes * 100 / total,
-            duration_seconds=duration,
-            requests_per_second=fill_default(guarded_ratio(total, duration)),
-            successful_rps=fill_default(guarded_ratio(successes, duration)),
-            avg_ms=fill_default(F.avg(latency)),
-            min_ms=fill_default(F.min(latency)),
-            max_ms=fill_default(F.max(latency)),
-            median_ms=fill_default(quantile("ok_ms", 0.5)),
-            stddev_ms=sample_deviation(latency),
-        )
-    )
+    totals = {
+        "total_requests": total,
+        "successful_requests": successes,
+        "failed_requests": total - successes,
+        "success_rate": successes * 100 / total,
+        "duration_seconds": duration,
+        "requests_per_second": fill_default(guarded_ratio(total, duration)),
+        "successful_rps": fill_default(guarded_ratio(successes, duration)),
+        "avg_ms": fill_default(F.avg(latency)),
+        "min_ms": fill_default(F.min(latency)),
+        "max_ms": fill_default(F.max(latency)),
+    }
+    spread = {"stddev_ms": sample_deviation(latency)}
+    report = _with_percentiles(calls, "caller", latency, totals | spread, {"median_ms": 0.5})
+    return report.select("caller", *totals, fill_default("median_ms").alias("median_ms"), *spread)
 
 
 def service_alerts(log: DataFrame, levels: ServiceLevels = ServiceLevels()) -> DataFrame:
     """Per clock hour: errors, availability and exact latency percentiles, against their limits."""
-    calls = (
-        distinct_calls(log, "started_at", "status", "latency_ms", "inference_ms")
-        .withColumn("hour_start", hour_start(F.col("started_at")))
-        .transform(_ranked_by, "hour_start", "latency_ms")
-    )
+    calls = distinct_calls(log, "started_at", "status", "latency_ms", "inference_ms")
+    calls = calls.withColumn("hour_start", hour_start(F.col("started_at")))
     status, total = F.col("status"), F.count("*")
     client_errors = F.count_if(status.between(400, 499))
     server_errors, unanswered = F.count_if(status >= 500), F.count_if(status.isNull())
-    hours = calls.groupBy("hour_start").agg(
-        *named(
-            calls=total,
-            client_errors=client_errors,
-            server_errors=server_errors,
-            unanswered=unanswered,
-            error_rate=(client_errors + server_errors + unanswered) / total,
-            availability=(total - server_errors - unanswered) / total,
-            p50_ms=quantile("latency_ms", 0.5),
-            p95_ms=quantile("latency_ms", 0.95),
-            p99_ms=quantile("latency_ms", 0.99),
-            mean_inference_ms=F.avg("inference_ms"),
-        )
-    )
-    return hours.withColumns(
-        {
-            "latency_alert": fill_default(F.col("p95_ms") > levels.latency_ms, False),
-            "error_alert": F.col("error_rate") > levels.error_rate,
-            "availability_alert": F.col("availability") < levels.availability,
-        }
+    totals = {
+        "calls": total,
+        "client_errors": client_errors,
+        "server_errors": server_errors,
+        "unanswered": unanswered,
+        "error_rate": (client_errors + server_errors + unanswered) / total,
+        "availability": (total - server_errors - unanswered) / total,
+    }
+    shares = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
+    inference = {"mean_inference_ms": F.avg("inference_ms")}
+    hours = _with_percentiles(calls, "hour_start", F.col("latency_ms"), totals | inference, shares)
+    alerts = named(
+        latency_alert=fill_default(F.col("p95_ms") > levels.latency_ms, False),
+        error_alert=F.col("error_rate") > levels.error_rate,
+        availability_alert=F.col("availability") < levels.availability,
     )
+    return hours.select("hour_start", *totals, *shares, *inference, *alerts)
 
 
-def _ranked_by(calls: DataFrame, key: str, latency: str) -> DataFrame:
-    """Make distinct calls ready for `quantile`. Those without a latency stay but weigh nothing."""
-    weighted = calls.withColumn("timed", F.isnotnull(latency).cast("bigint"))
-    return running_totals(weighted, [key], [latency, "call_id"], "timed")
+def _with_percentiles(
+    calls: DataFrame,
+    key: str,
+    latency: Column,
+    totals: Mapping[str, Column],
+    shares: Mapping[str, float],
+) -> DataFrame:
+    """Per key, some aggregates and the named exact quantiles of the latency.
+
+    One pass gives each key's totals and a count of each of its latencies. Only those are ranked.
+    """
+    is_total = F.grouping("value") == 1
+    tallies = (
+        calls.withColumn("value", latency)
+        .groupingSets([[key], [key, "value"]], key, "value")
+        .agg(
+            F.when(is_total, F.struct(*named(**totals))).alias("totals"),
+            F.when(is_total, 0).otherwise(F.count(latency)).alias("timed"),
+        )
+    )
+    ranked = running_totals(tallies, [key], ["value"], "timed")
+    quantiles = {name: quantile("value", share) for name, share in shares.items()}
+    carried = {name: F.max(f"totals.{name}") for name in totals}
+    return ranked.groupBy(key).agg(*named(**carried, **quantiles))
 
 
 def sliding_health(
