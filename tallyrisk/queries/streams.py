@@ -59,17 +59,22 @@ def stream_service_health(
 
 
 def stream_prediction_outcomes(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, salts: int | None = None
 ) -> DataFrame:
     """Match predictions with the labels that arrive in the following 90 days."""
-    return read_outcomes(spark, _catch_up("outcomes", spark, data_dir, output))
+    return read_outcomes(spark, _catch_up("outcomes", spark, data_dir, output, salts=salts))
 
 
 def _catch_up(
-    job: str, spark: SparkSession, data_dir: str, output: str | None, version: str = SERVING_VERSION
+    job: str,
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None,
+    version: str = SERVING_VERSION,
+    salts: int | None = None,
 ) -> str:
     """Run the named stream until it has taken in all files, and return its output folder."""
-    output = output or run_folder(spark, f"stream-{job}")
-    settings = StreamSettings(spark, data_dir, output, version, AuditPolicy(AUDIT_TIME))
+    output, policy = output or run_folder(spark, f"stream-{job}"), AuditPolicy(AUDIT_TIME)
+    settings = StreamSettings(spark, data_dir, output, version, policy, salts=salts)
     STREAMS[job](settings).awaitTermination()
     return output

@@ -24,7 +24,7 @@ class StreamSettings:
     interval: str | None = None
     files_per_batch: int | None = None
     max_lateness: str | None = None
-    salts: int = service.SALTS
+    salts: int | None = None
 
     def arrivals(self, table: str) -> DataFrame:
         """The files that arrive in one of the data folder's tables, as a stream."""

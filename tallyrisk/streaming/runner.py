@@ -20,6 +20,7 @@ from tallyrisk.functions.dates import epoch_micros
 from tallyrisk.session import default_settings
 from tallyrisk.sources.store import Store
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -96,13 +97,18 @@ def add_to_totals(store: Store, table: str, counts: DataFrame, keys: Sequence[st
     store.replace(table, counts)
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """Over how many partitions a stream that starts now will keep its state."""
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(_PARTITIONS, None) is None:
+        # Each partition opens its own state stores, and Spark's 200 are too many for one machine.
+        return context.defaultParallelism
+    return int(spark.conf.get(_PARTITIONS))
+
+
 def _start(
     spark: SparkSession, writer: DataStreamWriter, output: str, interval: str | None
 ) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    settings, context = dict(_STATE_SETTINGS), spark.sparkContext
-    if context.master.startswith("local"):
-        # Each partition opens its own state stores, and Spark's 200 are too many for one machine.
-        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-    with default_settings(spark, settings):
+    with default_settings(spark, {**_STATE_SETTINGS, _PARTITIONS: str(state_partitions(spark))}):
         return writer.trigger(**trigger).start(checkpointLocation=f"{output}/_progress")

@@ -1,5 +1,7 @@
 """Watching the scoring service live: its health, and how its predictions turn out."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,10 +12,9 @@ from tallyrisk.operators.service import sliding_health, with_outcome
 from tallyrisk.policy import ServiceLevels
 from tallyrisk.schemas import CUSTOMER, LABEL
 from tallyrisk.sources.store import Store
-from tallyrisk.streaming.runner import append_to_files, commit_batches, once_each
+from tallyrisk.streaming.runner import append_to_files, commit_batches, once_each, state_partitions
 
 WINDOWS = "windows"
-SALTS = 8
 
 _OUTCOMES = "outcomes"
 _OUTCOME_COLUMNS = {
@@ -65,14 +66,16 @@ def start_outcome_matching(
     interval: str | None = None,
     max_lateness: str | None = None,
     horizon_days: int = 90,
-    salts: int = SALTS,
+    salts: int | None = None,
 ) -> StreamingQuery:
     """Pair each successful call with the customer's labels that are issued within the horizon.
 
     Either side may come first. A customer's calls are spread over `salts` join keys and the far
-    fewer labels go to all of them. Choose it to suit the cluster; the first start fixes it.
+    fewer labels go to all of them. The default, a third of the partitions, evens out a customer
+    with a third of all calls. The first start fixes it.
     """
     store = Store(log.sparkSession, output)
+    salts = salts or store.notes.get("salts") or math.ceil(state_partitions(store.spark) / 3)
     store.pin(salts=salts, horizon_days=horizon_days)
     store.commit()
     calls = (
