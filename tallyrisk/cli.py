@@ -20,6 +20,7 @@ from tallyrisk.operators.repair import DESCRIPTION_STRATEGIES, TIME_STRATEGIES
 from tallyrisk.plans import (
     audit,
     datasets,
+    file_audit,
     full_run,
     ingest,
     modelling,
@@ -94,8 +95,8 @@ def _choose(kind: str, name: str, choices: dict[str, Callable]) -> Callable:
 def _audit(
     spark: SparkSession, ledger: str, labels: str, output: str, now: datetime | None = None
 ) -> DataFrame:
-    """Audit transactions and labels, and write the report with its evidence."""
-    return audit.audit(spark, ledger, labels, output, _policy(now)).read(audit.REPORT)
+    """Profile, preview and summarise transactions and labels, and report their quality issues."""
+    return file_audit.audit_files(spark, ledger, labels, output, _policy(now)).read(audit.REPORT)
 
 
 def _prepare_audited(
@@ -127,7 +128,8 @@ def _run(
     now: datetime | None = None,
 ) -> DataFrame:
     """Audit, prepare, explore and score; a second start resumes after the finished stages."""
-    return full_run.run_all(spark, full_run.Inputs.in_folder(data), output, _policy(now), version)
+    policy = AuditPolicy(now) if now else None
+    return full_run.run_all(spark, full_run.Inputs.in_folder(data), output, policy, version)
 
 
 def _publish_inputs(spark: SparkSession, ledger: str, labels: str, output: str) -> tuple[str, str]:
@@ -151,7 +153,7 @@ def _stream(
     interval: str | None = None,
     files_per_batch: int | None = None,
     max_lateness: str | None = None,
-    salts: int = StreamSettings.salts,
+    salts: int | None = None,
     version: str = SERVING_VERSION,
     now: datetime | None = None,
 ) -> None:
@@ -188,6 +190,7 @@ COMMANDS: dict[str, Callable] = {
     "repair": audit.repair,
     "prepare": training_set.prepare,
     "prepare-audited": _prepare_audited,
+    "inspect": training_set.inspect_export,
     "explore": training_set.explore,
     "score": _score,
     "score-customers": _score_customers,
@@ -196,6 +199,8 @@ COMMANDS: dict[str, Callable] = {
     "ingest-evolving": ingest.evolve,
     "merge-ledger": upserts.merge_ledger,
     "merge-labels": upserts.merge_labels,
+    "history": upserts.record_history,
+    "ledger-as-of": upserts.ledger_as_of,
     "refresh-init": refresh.initialise,
     "refresh": refresh.refresh,
     "backfill": datasets.backfill,

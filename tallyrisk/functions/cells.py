@@ -11,6 +11,7 @@ MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 # Spark's casts also take "45.10D" and "2025", so the shape is checked before the cast.
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-5][0-9]:[0-5][0-9]\z"
+_FULL_DATE = r"\A *+(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ]|\z)"
 
 
 def is_missing(cell: Column) -> Column:
@@ -33,6 +34,11 @@ def parse_timestamp(cell: Column) -> Column:
     return F.when(cell.rlike(_TIMESTAMP), cell.try_cast("timestamp_ntz"))
 
 
+def parse_iso_time(cell: Column) -> Column:
+    """Like `parse_timestamp`, but any time of day, or none, may follow the full date."""
+    return F.when(cell.rlike(_FULL_DATE), cell.try_cast("timestamp_ntz"))
+
+
 def is_unparsable(cell: Column, parsed: Column) -> Column:
     """Whether the cell holds something that its parser refused. Never null."""
     return parsed.isNull() & ~is_missing(cell)

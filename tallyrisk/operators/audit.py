@@ -24,7 +24,7 @@ ISSUES = (
     ("transactions", "invalid_timestamp", "Invalid timestamp format"),
     ("labels", "invalid_label", "Invalid defaulted_within_90d values"),
     ("transactions", "invalid_type", "Invalid transaction types"),
-    ("transactions", "non_numeric_amount", "Amount column not numeric"),
+    ("transactions", "non_numeric_amount", "Amounts that are not numbers"),
     ("transactions", "extreme_amount", "Extremely large amounts"),
     ("transactions", "zero_amount", "Zero amount transactions"),
     ("transactions", "future_date", "Future date transactions"),
@@ -62,7 +62,6 @@ def find_issues(raw: DataFrame, labels: DataFrame, policy: AuditPolicy) -> Findi
 def quality_report(findings: Findings, policy: AuditPolicy) -> DataFrame:
     """One row per kind of issue that occurs, in rule order, with the amount rule's `threshold`."""
     labels = findings.label_violations
-    label = F.coalesce(integrity.label_number(labels).cast("string"), F.col(LABEL).cast("string"))
     repeated = findings.repeated_transactions.select(*TRANSACTION_COLUMNS)
     counts = union_all(
         [
@@ -70,7 +69,7 @@ def quality_report(findings: Findings, policy: AuditPolicy) -> DataFrame:
             findings.row_violations.selectExpr("'transactions' file", "rule_name rule", "1 n"),
             findings.unmatched_customers.selectExpr("file", "'unmatched' AS rule", "1 AS n"),
             labels.selectExpr("'labels' file", "'invalid_label' rule", "int(invalid_label) n"),
-            _repeats("labels", labels.select(CUSTOMER, label.alias(LABEL)), CUSTOMER),
+            _repeats("labels", labels.select(CUSTOMER, LABEL), CUSTOMER),
             _repeats("transactions", repeated, "transaction_id"),
         ]
     )

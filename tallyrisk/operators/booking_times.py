@@ -13,7 +13,7 @@ from tallyrisk.operators.frames import named, one_row, with_computed
 from tallyrisk.operators.joins import lookup_join
 from tallyrisk.operators.ranks import ranked_values, value_at, with_slices
 from tallyrisk.schemas import CUSTOMER
-from tallyrisk.session import run_together
+from tallyrisk.sources.workspace import materialise
 
 _SEQUENTIAL_ID = r"\AT([0-9]{1,18})\z"
 
@@ -33,13 +33,13 @@ def from_neighbours(usable: DataFrame) -> DataFrame:
         .when(previous.isNotNull(), "after")
         .when(following.isNotNull(), "before")
     )
-    numbered = with_computed(_of_customers_with_gaps(usable), "number", number)
+    undated = _undated(usable)
+    numbered = with_computed(_of_customers(usable, undated), "number", number)
     estimates = _neighbours(numbered).select(
         CUSTOMER, "number", *named(imputed_timestamp=from_epoch_micros(estimate), method=method)
     )
-    undated = _undated(usable).withColumn("number", number)
     return (
-        lookup_join(undated, estimates, [CUSTOMER, "number"], "left")
+        lookup_join(undated.withColumn("number", number), estimates, [CUSTOMER, "number"], "left")
         .fillna({"method": "dropped"})
         .drop("number")
     )
@@ -113,23 +113,18 @@ def _nearest(keys: list[str], order: str, behind: str, ahead: str) -> dict[str,
 
 def from_median(usable: DataFrame) -> DataFrame:
     """Give each undated row the median time of its "customer", or else of the whole "ledger"."""
-    by_customer, whole_ledger = run_together(
-        usable.sparkSession,
-        [
-            lambda: _median_time(_of_customers_with_gaps(usable), [CUSTOMER]),
-            lambda: _median_time(usable, []),
-        ],
-    )
-    own, overall = F.col("median"), F.col("overall")
+    undated, own, overall = _undated(usable), F.col("median"), F.col("overall")
+    by_customer = _median_time(_of_customers(usable, undated), [CUSTOMER])
+    rows = lookup_join(undated, by_customer, CUSTOMER, "left")
+    if rows.where(own.isNull()).isEmpty():
+        whole_ledger = F.lit(None).cast("bigint")
+    else:
+        whole_ledger = one_row(_median_time(usable, []))["median"]
     method = F.when(own.isNotNull(), "customer").when(overall.isNotNull(), "ledger")
-    return (
-        lookup_join(_undated(usable), by_customer, CUSTOMER, "left")
-        .withColumn("overall", one_row(whole_ledger)["median"])
-        .select(
-            *usable.columns,
-            from_epoch_micros(F.coalesce(own, overall)).alias("imputed_timestamp"),
-            method.otherwise("dropped").alias("method"),
-        )
+    return rows.withColumn("overall", whole_ledger).select(
+        *usable.columns,
+        from_epoch_micros(F.coalesce(own, overall)).alias("imputed_timestamp"),
+        method.otherwise("dropped").alias("method"),
     )
 
 
@@ -145,10 +140,10 @@ def _midpoint(first: Column, second: Column) -> Column:
 
 
 def _undated(usable: DataFrame) -> DataFrame:
-    return usable.where(F.isnull("txn_timestamp"))
+    """These few rows are needed several times, so they are stored after one scan."""
+    return materialise(usable.where(F.isnull("txn_timestamp")))
 
 
-def _of_customers_with_gaps(usable: DataFrame) -> DataFrame:
+def _of_customers(usable: DataFrame, undated: DataFrame) -> DataFrame:
     """The rows of the customers who have an undated one; the others need no sorting."""
-    customers = _undated(usable).select(CUSTOMER).distinct()
-    return lookup_join(usable, customers, CUSTOMER, "left_semi")
+    return lookup_join(usable, undated.select(CUSTOMER).distinct(), CUSTOMER, "left_semi")

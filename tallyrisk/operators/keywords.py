@@ -53,7 +53,7 @@ def tag_transactions(ledger: DataFrame, rules: DataFrame) -> DataFrame:
     )
     firing = F.filter("siblings", lambda rule: _fires(rule["phrase"], rule["credits_only"]))
     return (
-        with_computed(_matches(ledger, rules), "keywords", firing["keyword"])
+        with_computed(rule_matches(ledger, rules), "keywords", firing["keyword"])
         .where(F.col("keyword") == F.get("keywords", 0))
         .select("transaction_id", CUSTOMER, "amount", "category", "keywords")
     )
@@ -82,7 +82,7 @@ def keyword_hits(ledger: DataFrame, rules: DataFrame) -> DataFrame:
     """How often, for how many customers and when each keyword fires, silent keywords included."""
     rules = normalise_rules(rules)
     per_customer = (
-        _matches(ledger, rules)
+        rule_matches(ledger, rules)
         .groupBy("category", "keyword", CUSTOMER)
         .agg(*named(n=F.count("*"), first=F.min("txn_timestamp"), last=F.max("txn_timestamp")))
     )
@@ -137,7 +137,7 @@ def word_default_rates(ledger: DataFrame, labels: DataFrame, min_customers: int
     )
 
 
-def _matches(ledger: DataFrame, rules: DataFrame) -> DataFrame:
+def rule_matches(ledger: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per transaction and normalised rule that fires for it."""
     occurrences = (
         ledger.withColumn("words", words("description"))

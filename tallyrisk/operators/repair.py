@@ -1,6 +1,6 @@
 """The missing-value policy for transactions: what is dropped, and how the rest is filled."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyrisk.functions.text import has_keyword, lower_text
@@ -81,20 +81,26 @@ def fill_descriptions(ledger: DataFrame, strategy: str = "by_type") -> DataFrame
 
 
 def repair_ledger(
-    ledger: DataFrame, times: str = "neighbours", descriptions: str = "by_type"
+    ledger: DataFrame,
+    times: str = "neighbours",
+    descriptions: str = "by_type",
+    read: Observation | None = None,
 ) -> DataFrame:
     """Drop unusable rows, fill times, types and texts, and flag what was filled.
 
     A row whose time cannot be estimated is dropped. Values that are present never change, so
-    repairing twice equals repairing once. Dated rows pass through without a shuffle.
+    repairing twice equals repairing once. Dated rows pass through without a shuffle, and `read`
+    counts the ledger's `rows` on that pass.
     """
     at, kind, text = F.col("txn_timestamp"), F.col("txn_type"), F.col("description")
     usable = drop_unusable(ledger).select(*TRANSACTION_COLUMNS)
     estimated = _estimate_times(usable, times).where(F.col("imputed_timestamp").isNotNull())
+    counted = ledger.observe(read, F.count("*").alias("rows")) if read else ledger
+    dated = drop_unusable(counted).select(*TRANSACTION_COLUMNS).where(at.isNotNull())
     repaired_type = F.coalesce(kind, type_from_sign(F.col("amount")), type_from_text(text))
     repaired_text = impute_description(text, repaired_type, descriptions)
     return (
-        union_all([usable.where(at.isNotNull()), estimated])
+        union_all([dated, estimated])
         .withColumns(
             {
                 "txn_timestamp": F.coalesce(at, F.col("imputed_timestamp")),

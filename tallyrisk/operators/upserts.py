@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyrisk.operators.frames import named
+from tallyrisk.operators.frames import named, union_all
 from tallyrisk.operators.joins import lookup_join
 from tallyrisk.operators.labels import is_usable_label
 from tallyrisk.schemas import CUSTOMER, LABEL
@@ -29,30 +29,28 @@ def current_corrections(ledger: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def merge_labels(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Apply the usable updates to a table of one label and its `update_id` per customer.
+    """Apply the usable updates to each customer's label, its `update_id` and `previous_label`.
 
-    `previous_label` and `merge_action` say what this merge did to each customer.
+    The last is the label from before any update, and no merge changes it.
     """
-    held, label, previous = F.col("held"), F.col(LABEL), F.col("previous_label")
     offered = updates.where(is_usable_label()).select(CUSTOMER, LABEL, "update_id")
-    action = (
-        F.when(~F.col("updated"), "kept")
-        .when(previous.isNull(), "inserted")
-        .when(previous == label, "confirmed")
-        .otherwise("changed")
-    )
-    newest_offer, held_label = F.max(F.when(~held, F.col("update_id"))), F.max(F.when(held, label))
+    previous = F.max("previous_label")
     return (
-        current.withColumn("held", F.lit(True))
-        .unionByName(offered.withColumn("held", F.lit(False)))
+        union_all([current, offered])
         .groupBy(CUSTOMER)
         .agg(
-            F.coalesce(F.max_by(label, "update_id"), held_label).alias(LABEL),
-            *named(
-                previous_label=held_label,
-                updated=F.coalesce(newest_offer == F.max("update_id"), F.lit(False)),
-                update_id=F.max("update_id"),
-            ),
+            F.coalesce(F.max_by(LABEL, "update_id"), previous).alias(LABEL),
+            *named(previous_label=previous, update_id=F.max("update_id")),
         )
-        .select(CUSTOMER, LABEL, previous, action.alias("merge_action"), "update_id")
     )
+
+
+def label_changes(merged: DataFrame) -> DataFrame:
+    """Merged labels with a `merge_action`: what all updates so far have done to each."""
+    action = (
+        F.when(F.isnull("update_id"), "kept")
+        .when(F.isnull("previous_label"), "inserted")
+        .when(F.col("previous_label") == F.col(LABEL), "confirmed")
+        .otherwise("changed")
+    )
+    return merged.select(CUSTOMER, LABEL, "previous_label", action.alias("merge_action"))

@@ -1,8 +1,10 @@
 """Auditing the inputs, and repairing a ledger."""
 
 import logging
+from dataclasses import asdict
+from datetime import datetime
 
-from pyspark.sql import Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrisk.operators.audit import Findings, find_issues, quality_report
@@ -23,13 +25,24 @@ def audit(
 ) -> Store:
     """Write the evidence for every quality issue, and a report counted from what was written."""
     store = Store(spark, output)
-    raw, outcomes = tables.read_raw_ledger(spark, raw_ledger), tables.read_raw_labels(spark, labels)
-    store.replace_all(find_issues(raw, outcomes, policy)._asdict())
-    store.replace(REPORT, quality_report(Findings(*map(store.read, Findings._fields)), policy))
-    store.commit(now=policy.now.isoformat(), amount_limit=policy.amount_limit)
+    raw = tables.read_raw_ledger(spark, raw_ledger, store.set_aside)
+    write_issues(store, raw, tables.read_raw_labels(spark, labels, store.set_aside), policy)
+    store.commit(**policy_notes(policy))
     return store
 
 
+def write_issues(store: Store, raw: DataFrame, labels: DataFrame, policy: AuditPolicy) -> None:
+    """Add the `Findings` and the report to an output folder."""
+    store.replace_all(find_issues(raw, labels, policy)._asdict())
+    store.replace(REPORT, quality_report(Findings(*map(store.read, Findings._fields)), policy))
+
+
+def policy_notes(policy: AuditPolicy) -> dict:
+    """The policy as an audit's notes record it."""
+    settings = asdict(policy).items()
+    return {name: v.isoformat() if isinstance(v, datetime) else v for name, v in settings}
+
+
 def repair(
     spark: SparkSession,
     ledger: str,
@@ -38,15 +51,16 @@ def repair(
     descriptions: str = "by_type",
 ) -> Store:
     """Write the repaired ledger; the notes say how many rows were dropped and values filled."""
-    store, source, written = Store(spark, output), tables.read_ledger(spark, ledger), Observation()
+    store, read, written = Store(spark, output), Observation(), Observation()
+    source = tables.read_ledger(spark, ledger, store.set_aside)
     tallies = named(
         kept_rows=F.count("*"),
         times_filled=F.count_if("time_filled"),
         types_filled=F.count_if("type_filled"),
         descriptions_filled=F.count_if("description_filled"),
     )
-    repaired = repair_ledger(source, times, descriptions)
+    repaired = repair_ledger(source, times, descriptions, read)
     store.replace(REPAIRED, repaired.observe(written, *tallies))
-    store.commit(dropped_rows=source.count() - written.get["kept_rows"], **written.get)
+    store.commit(dropped_rows=read.get["rows"] - written.get["kept_rows"], **written.get)
     _log.info("repaired the ledger: %s", store.notes)
     return store

@@ -162,9 +162,9 @@ def catalogue(spark: SparkSession, root: str) -> DataFrame:
 def backfill(
     spark: SparkSession, ledger: str, output: str, policy: FeaturePolicy = FeaturePolicy()
 ) -> Store:
-    """Replace the month-end feature snapshots, partitioned by month."""
+    """Replace the month-end feature snapshots at `<output>/snapshots`, partitioned by month."""
     store = Store(spark, output)
-    snapshots = monthly_snapshots(tables.read_ledger(spark, ledger), policy)
-    store.replace(SNAPSHOTS, snapshots, partition_by="month_start")
+    snapshots = monthly_snapshots(tables.read_ledger(spark, ledger, store.set_aside), policy)
+    store.export(SNAPSHOTS, snapshots.hint("rebalance", "month_start"), "parquet", "month_start")
     store.commit()
     return store

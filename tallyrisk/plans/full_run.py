@@ -4,6 +4,7 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,24 +42,34 @@ class Inputs:
 
 
 class Stage(NamedTuple):
-    """A step of the run: its name, the table it delivers, and the job that fills a folder."""
+    """A step of the run: its name, the table it delivers, and the job that fills a folder.
+
+    `parameters` are the notes that its output must have to count as this run's.
+    """
 
     name: str
     table: str
     job: Callable[[str], Store]
+    parameters: dict
 
 
 def run_all(
-    spark: SparkSession, inputs: Inputs, output: str, policy: AuditPolicy, model_version: str
+    spark: SparkSession, inputs: Inputs, output: str, policy: AuditPolicy | None, model_version: str
 ) -> DataFrame:
     """Run the stages in order, each into its own subfolder, and list what they wrote.
 
-    A stage is finished once it has committed, and a later run into the same folder keeps it. New
-    inputs need a new folder. Audit findings never stop the later stages. For monitoring, the
-    folder's note `attempts` tells how long each attempt at a stage took and whether it succeeded.
+    A stage is finished once it has committed. A later run into the same folder keeps it, unless its
+    audit policy or model version has changed; new inputs need a new folder. Without a `policy`, the
+    audit keeps the time that it was run with, or else uses the present.
+
+    Audit findings never stop the later stages. For monitoring, the folder's note `attempts` tells
+    how long each attempt at a stage took and whether it succeeded.
     """
     run = Store(spark, output)
     run.pin(inputs=asdict(inputs))
+    if policy is None:
+        audited_at = Store(spark, f"{output}/audit").notes.get("now")
+        policy = AuditPolicy(datetime.fromisoformat(audited_at)) if audited_at else AuditPolicy()
     results = []
     for number, stage in enumerate(_stages(spark, inputs, output, policy, model_version), start=1):
         try:
@@ -88,24 +99,28 @@ def _stages(
         return scoring.score_requests(spark, inputs.score_requests, model, folder)
 
     return [
-        Stage("audit", audit.REPORT, check),
-        Stage("prepare", training_set.TRAINING_SET, prepare),
-        Stage("explore", training_set.EXPLORATION, explore),
-        Stage("score", scoring.SCORES, score),
+        Stage("audit", audit.REPORT, check, audit.policy_notes(policy)),
+        Stage("prepare", training_set.TRAINING_SET, prepare, {}),
+        Stage("explore", training_set.EXPLORATION, explore, {}),
+        Stage("score", scoring.SCORES, score, {"model_version": model_version}),
     ]
 
 
 def _finished(stage: Stage, run: Store) -> Store:
     """The stage's output, from an earlier run or else from running it now."""
     store = Store(run.spark, f"{run.root}/{stage.name}")
-    _log.info("stage %s: %s", stage.name, "already finished" if store.commits else "starting")
-    if store.commits:
+    is_current = store.commits > 0 and stage.parameters.items() <= store.notes.items()
+    _log.info("stage %s: %s", stage.name, "already finished" if is_current else "starting")
+    if is_current:
         return store
-    started = time.monotonic()
+    if store.commits:
+        # An export is replaced ahead of its commit, so the old parameters must stop vouching for it.
+        store.commit(**dict.fromkeys(stage.parameters))
+    started, succeeded = time.monotonic(), False
     try:
-        store = stage.job(store.root)
+        store, succeeded = stage.job(store.root), True
     finally:
         seconds = round(time.monotonic() - started, 1)
-        attempt = {"stage": stage.name, "seconds": seconds, "succeeded": store.commits > 0}
+        attempt = {"stage": stage.name, "seconds": seconds, "succeeded": succeeded}
         run.commit(attempts=[*run.notes.get("attempts", []), attempt])
     return store

@@ -2,10 +2,13 @@
 
 Beside the ledger and the labels, the folder holds one activity row per customer and month. A
 correction cannot be subtracted from a maximum or a flag, so the customer-months that it leaves
-or enters are summarised again from their transactions. Untouched months are not read again.
+or enters are summarised again from their transactions. Other months are not read again, apart
+from the one in which the recent period starts, and their activity is not written again.
 """
 
+from collections.abc import Callable
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,13 +41,14 @@ def initialise(
     store.pin(policy=asdict(policy))
     if store.commits:
         return store
-    transactions = tables.read_ledger(spark, ledger)
+    transactions = tables.read_ledger(spark, ledger, store.set_aside)
+    outcomes = tables.read_labels(spark, labels, store.set_aside)
     run_together(
         spark,
         [
-            lambda: _ledger(store).create(transactions),
-            lambda: store.replace(ACTIVITY, _monthly(transactions, policy)),
-            lambda: create_labels(store, tables.read_labels(spark, labels)),
+            lambda: _ledger(store).create(transactions, indexed=True),
+            lambda: store.replace(ACTIVITY, _monthly(transactions, policy), "txn_date"),
+            lambda: create_labels(store, outcomes),
         ],
     )
     _write_training_set(store, policy)
@@ -63,26 +67,28 @@ def refresh(
     """Apply the updates that no earlier run applied, and write the training set again.
 
     Updates arrive out of order, so progress is the set of applied ids rather than the highest
-    one. It is committed together with their effects.
+    one. It is committed together with their effects. If none is new, nothing else is read.
     """
     store = Store(spark, output)
     if not store.commits:
         raise LookupError(f"{output} holds no training set to refresh")
     store.pin(policy=asdict(policy))
 
-    def take_in(path: str, layout: str) -> DataFrame:
+    def take_in(path: str, layout: str, apply: Callable[[Store, DataFrame], None]) -> bool:
         applied = f"applied_{layout}"
         fresh = materialise(unrecorded(store, applied, tables.read_parquet(spark, path, layout)))
+        if fresh.isEmpty():
+            return False
         store.append(applied, fresh.select("update_id"))
-        return fresh
-
-    run_together(
-        spark,
-        [
-            lambda: _correct_activity(store, take_in(ledger_updates, "ledger_updates"), policy),
-            lambda: upsert_labels(store, take_in(label_updates, "label_updates")),
-        ],
-    )
+        apply(store, fresh)
+        return True
+
+    intakes = [
+        partial(take_in, ledger_updates, "ledger_updates", partial(_correct_activity, policy)),
+        partial(take_in, label_updates, "label_updates", upsert_labels),
+    ]
+    if not any(run_together(spark, intakes)):
+        return store
     if _ledger(store).pending_batches >= compact_every:
         _ledger(store).compact()
     _write_training_set(store, policy)
@@ -95,23 +101,24 @@ def _ledger(store: Store) -> LedgerTable:
 
 
 def _monthly(transactions: DataFrame, policy: FeaturePolicy) -> DataFrame:
-    return features.merge_activity(features.activity(transactions, policy), "month")
+    merged = features.merge_activity(features.activity(transactions, policy), "month")
+    return merged.withColumn("txn_date", month_start(F.col("first_at")))
 
 
-def _correct_activity(store: Store, updates: DataFrame, policy: FeaturePolicy) -> None:
-    ledger, key = _ledger(store), [CUSTOMER, "month"]
-    month = month_index(F.col("txn_timestamp")).alias("month")
-    old_and_new = union_all([ledger.versions_of(updates), updates])
-    stale = materialise(old_and_new.select(CUSTOMER, month).distinct())
-    touched = _in_months([row.month for row in stale.select("month").distinct().collect()])
+def _correct_activity(policy: FeaturePolicy, store: Store, updates: DataFrame) -> None:
+    ledger, key = _ledger(store), [CUSTOMER, "txn_date"]
+    month = month_start(F.col("txn_timestamp")).alias("txn_date")
+    old_and_new = ledger.versions_of(updates).select(*key).union(updates.select(CUSTOMER, month))
+    stale = materialise(old_and_new.distinct())
+    months = stale.select(month_index(F.col("txn_date"))).distinct().collect()
+    touched = _in_months([row[0] for row in months])
+    ledger.upsert(updates)
+    current = ledger.read(lambda rows: lookup_join(rows.where(touched), stale, key, "left_semi"))
 
-    def in_stale_months(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows.where(touched).select("*", month), stale, key, "left_semi")
+    def corrected(activity: DataFrame) -> DataFrame:
+        return lookup_join(activity, stale, key, "left_anti").unionByName(_monthly(current, policy))
 
-    ledger.upsert(updates)
-    current = ledger.read(in_stale_months)
-    carried_over = lookup_join(store.read(ACTIVITY), stale, key, "left_anti")
-    store.replace(ACTIVITY, carried_over.unionByName(_monthly(current, policy)))
+    store.rewrite_partitions(ACTIVITY, stale, corrected)
 
 
 def _in_months(months: list[int | None]) -> Column:
@@ -123,7 +130,7 @@ def _in_months(months: list[int | None]) -> Column:
 def _write_training_set(store: Store, policy: FeaturePolicy) -> None:
     """The recent period starts inside a month, so that month is read from the ledger instead."""
     summaries = store.read(ACTIVITY)
-    span = features.time_span(summaries, policy)
+    span = materialise(features.time_span(summaries, policy))
     split_month = span.select(month_index(F.col("recent_from"))).first()[0]
     if split_month is not None:
         in_month = _in_months([split_month])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrisk.operators.features import scoring_features
-from tallyrisk.operators.requests import validate_requests
+from tallyrisk.operators.requests import decode_requests, validate_requests
 from tallyrisk.operators.scoring import LogisticModel, load_serving_model
 from tallyrisk.schemas import CUSTOMER
 from tallyrisk.session import run_together
@@ -17,6 +17,8 @@ from tallyrisk.sources.workspace import materialise
 SCORES = "scores"
 REJECTED = "rejected"
 
+_LINE = ("folder", "file_name", "line_no")
+
 
 class Scorer(Protocol):
     """A model that takes the nine request fields: stored coefficients, MLlib or an artifact."""
@@ -33,21 +35,24 @@ def catalogue_model(spark: SparkSession, models: str, version: str) -> LogisticM
 
 
 def score_requests(spark: SparkSession, requests: str, model: Scorer, output: str) -> Store:
-    """Write a JSON line for each valid request, and the others to `rejected` with a reason."""
-    store = Store(spark, output)
-    checked = validate_requests(tables.read_requests(spark, requests), keep=["body"])
-    answers = materialise(
-        model.score(checked).selectExpr(
-            "request_id", "probability", "prediction", "reason", "if(valid, NULL, body) AS body"
-        )
-    )
-    scores = answers.where("reason IS NULL").select("request_id", "probability", "prediction")
-    rejected = answers.where("reason IS NOT NULL").select("request_id", "reason", "body")
+    """Write a JSON line for each valid request, and the others to `rejected` with a reason.
+
+    Requests from a table count once per id. Those from JSON lines are answered line by line, and
+    each answer names its file and line.
+    """
+    store, queued = Store(spark, output), tables.read_requests(spark, requests)
+    origin = _LINE if "line_no" in queued.columns else ()
+    check = decode_requests if origin else validate_requests
+    keys, answer = [*origin, "request_id"], ["probability", "prediction"]
+    scored = model.score(check(queued, keep=[*origin, "body"]))
+    answers = materialise(scored.selectExpr(*keys, *answer, "reason", "if(valid, NULL, body) body"))
+    scores = answers.where("reason IS NULL").select(*keys, *answer)
+    rejected = answers.where("reason IS NOT NULL").select(*keys, "reason", "body")
     run_together(
         spark,
         [
-            lambda: store.replace(SCORES, scores, file_format="json"),
-            lambda: store.replace(REJECTED, rejected, file_format="json"),
+            lambda: store.export(SCORES, scores, "json"),
+            lambda: store.export(REJECTED, rejected, "json"),
         ],
     )
     store.commit(model_version=model.version)
@@ -57,8 +62,8 @@ def score_requests(spark: SparkSession, requests: str, model: Scorer, output: st
 def score_customers(spark: SparkSession, ledger: str, model: Scorer, output: str) -> Store:
     """Write every customer's score with the model version; it is null if they have no amount."""
     store = Store(spark, output)
-    scored = model.score(scoring_features(tables.read_ledger(spark, ledger, amount_type="double")))
+    scored = model.score(scoring_features(tables.read_ledger(spark, ledger, store.set_aside)))
     version = F.lit(model.version).alias("model_version")
-    store.replace(SCORES, scored.select(CUSTOMER, "probability", "prediction", version))
+    store.export(SCORES, scored.select(CUSTOMER, "probability", "prediction", version), "parquet")
     store.commit(model_version=model.version)
     return store

@@ -2,20 +2,25 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyrisk.operators import quality
 from tallyrisk.operators.exploration import exploration_report
 from tallyrisk.operators.features import customer_features
 from tallyrisk.operators.labels import attach_labels, labelled_customers
+from tallyrisk.operators.profiling import preview
 from tallyrisk.policy import AuditPolicy, FeaturePolicy
-from tallyrisk.schemas import CUSTOMER, FEATURES, TRANSACTION_COLUMNS
+from tallyrisk.schemas import CUSTOMER, FEATURES, LABEL, TRAINING_ROWS, TRANSACTION_COLUMNS
+from tallyrisk.session import run_together
 from tallyrisk.sources import tables
+from tallyrisk.sources.exports import read_export
 from tallyrisk.sources.store import Store
 
 TRAINING_SET = "training_set"
 EXPLORATION = "exploration"
+PREVIEW = "preview"
+PREVIEW_ROWS = 5
 
 _log = logging.getLogger(__name__)
 
@@ -27,10 +32,11 @@ def prepare(
     output: str,
     policy: FeaturePolicy = FeaturePolicy(),
 ) -> Store:
-    """Build each customer's features, attach the labels and replace the CSV export."""
-    features = customer_features(tables.read_ledger(spark, ledger, amount_type="double"), policy)
+    """Build each customer's features, attach the labels and replace `<output>/training_set`."""
     store = Store(spark, output)
-    store.commit(**export(store, attach_labels(features, tables.read_labels(spark, labels))))
+    features = customer_features(tables.read_ledger(spark, ledger, store.set_aside), policy)
+    outcomes = tables.read_labels(spark, labels, store.set_aside)
+    store.commit(**export(store, attach_labels(features, outcomes)))
     _log.info("exported the training set: %s", store.notes)
     return store
 
@@ -45,10 +51,22 @@ def export(store: Store, training_set: DataFrame) -> dict[str, int]:
         .drop("origin")
         .observe(written, F.count("*").alias("rows"))
     )
-    store.replace(TRAINING_SET, ordered, file_format="csv")
+    store.export(TRAINING_SET, ordered, "csv")
     return {**written.get, "columns": len(ordered.columns), "features": len(FEATURES)}
 
 
+def inspect_export(spark: SparkSession, prepared: str, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """Open the exported training set by its path alone, and show its shape and first rows."""
+    path, order = f"{prepared}/{TRAINING_SET}", [CUSTOMER, LABEL]
+    cells = read_export(spark, path, "csv")
+    shape = {"export_rows": F.lit(cells.count()).cast("bigint")}
+    shape["export_columns"] = F.lit(len(cells.columns))
+    _log.info("%s has the columns %s", path, ", ".join(cells.columns))
+    first = preview(read_export(spark, path, "csv", TRAINING_ROWS), order, rows)
+    place = F.row_number().over(Window.orderBy(*map(F.asc_nulls_last, order)))
+    return first.select(place.alias("row_no"), "*").withColumns(shape)
+
+
 def prepare_audited(
     spark: SparkSession,
     raw_ledger: str,
@@ -62,7 +80,8 @@ def prepare_audited(
     The other rows go to `quarantine` with a reason, and the notes account for every input row.
     """
     store = Store(spark, output)
-    passed, quarantined = quality.screen(tables.read_raw_ledger(spark, raw_ledger), audit)
+    raw = tables.read_raw_ledger(spark, raw_ledger, store.set_aside)
+    passed, quarantined = quality.screen(raw, audit)
     kept, removed = Observation(), Observation()
     distinct = passed.groupBy(*TRANSACTION_COLUMNS).count()
     tallies = F.count("*").alias("kept_rows"), F.expr("coalesce(sum(count - 1), 0) repeated_rows")
@@ -74,17 +93,24 @@ def prepare_audited(
     )
     counts = {**removed.get, **kept.get}
     features = customer_features(store.read("transactions"), policy)
-    store.replace(TRAINING_SET, labelled_customers(features, tables.read_labels(spark, labels)))
+    outcomes = tables.read_labels(spark, labels, store.set_aside)
+    store.replace(TRAINING_SET, labelled_customers(features, outcomes))
     store.commit(input_rows=sum(counts.values()), **counts)
     _log.info("built the audited training set: %s", store.notes)
     return store
 
 
 def explore(spark: SparkSession, prepared: str, output: str) -> Store:
-    """Summarise by default status the training set that `prepare` wrote to a folder."""
-    training_set = Store(spark, prepared).read(TRAINING_SET)
-    store = Store(spark, output)
-    store.replace(EXPLORATION, exploration_report(training_set))
-    store.commit(training_rows=training_set.count(), training_columns=training_set.columns)
+    """Preview the training set that `prepare` wrote, and summarise it by default status."""
+    source, store = Store(spark, prepared), Store(spark, output)
+    training_set = source.read(TRAINING_SET)
+    run_together(
+        spark,
+        [
+            lambda: store.replace(EXPLORATION, exploration_report(training_set)),
+            lambda: store.replace(PREVIEW, preview(training_set, [CUSTOMER, LABEL], PREVIEW_ROWS)),
+        ],
+    )
+    store.commit(training_rows=source.notes["rows"], training_columns=training_set.columns)
     _log.info("explored the training set: %s", store.notes)
     return store

@@ -1,20 +1,27 @@
 """Stored ledger and label tables that take in corrections."""
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrisk.functions.dates import day_of
-from tallyrisk.operators import upserts
+from tallyrisk.operators import history, upserts
 from tallyrisk.operators.joins import lookup_join
 from tallyrisk.operators.labels import agreed_labels, is_usable_label
-from tallyrisk.schemas import LABEL_COLUMNS, TRANSACTION_COLUMNS
+from tallyrisk.schemas import LABEL, TRANSACTION_COLUMNS
 from tallyrisk.sources import tables
 from tallyrisk.sources.store import Store
 from tallyrisk.sources.workspace import materialise
 
 LABELS = "labels"
+HISTORY = "history"
+
+# A scan is told the ids to look for if there are this few, or else up to this many ranges of them.
+MAX_LISTED_IDS = 1000
+MAX_ID_RANGES = 16
 
 
 class LedgerTable:
@@ -41,11 +48,14 @@ class LedgerTable:
         """How many upserts await compaction."""
         return len(self.store.folders(self.PENDING)) if self.PENDING in self.store else 0
 
-    def create(self, ledger: DataFrame) -> None:
-        """Store the ledger as it is, repeats and null ids included."""
+    def create(self, ledger: DataFrame, indexed: bool = False) -> None:
+        """Store the ledger as it is, repeats and null ids included.
+
+        If `indexed`, its files are sorted by id and get Bloom filters, which pays for large ones.
+        """
         no_update = F.lit(None).cast("bigint").alias("update_id")
         rows = ledger.select(*TRANSACTION_COLUMNS, no_update, self._date)
-        self.store.replace(self.ROWS, rows, partition_by="txn_date")
+        self.store.replace(self.ROWS, rows, "txn_date", "transaction_id" if indexed else None)
 
     def upsert(self, updates: DataFrame) -> None:
         """Merge the updates that name a transaction, and set the others aside."""
@@ -69,17 +79,12 @@ class LedgerTable:
         return originals.unionByName(narrow(upserts.current_corrections(stored, pending)))
 
     def versions_of(self, updates: DataFrame) -> DataFrame:
-        """The stored and pending rows, current or not, that share an id with one of the updates.
-
-        Ids mostly rise with time, so the updates' range of ids lets the scan skip older files.
-        """
+        """The stored and pending rows, current or not, that share an id with an update."""
         rows = self.store.read(self.ROWS)
         if self.pending_batches:
             rows = rows.unionByName(self.store.read(self.PENDING))
-        ids = updates.select("transaction_id").dropna().distinct()
-        lowest, highest = updates.agg(F.min("transaction_id"), F.max("transaction_id")).first()
-        in_range = rows.where(F.col("transaction_id").between(lowest, highest))
-        return lookup_join(in_range, ids, "transaction_id", "left_semi")
+        ids = materialise(updates.select("transaction_id").dropna().distinct())
+        return lookup_join(rows.where(_may_be_among(ids)), ids, "transaction_id", "left_semi")
 
     def compact(self, affected: DataFrame | None = None) -> None:
         """Fold pending updates into the ledger. `affected` is their `versions_of`, if at hand."""
@@ -97,6 +102,20 @@ class LedgerTable:
         self.store.clear(self.PENDING)
 
 
+def _may_be_among(ids: DataFrame) -> Column:
+    """A condition that all these ids meet, and by which a Parquet scan can skip most others.
+
+    Ids of one form, such as T0042 or MAN-7, lie close together, so each form gets its own range.
+    """
+    column = F.col("transaction_id")
+    listed = ids.take(MAX_LISTED_IDS + 1)
+    if len(listed) <= MAX_LISTED_IDS:
+        return column.isin([row.transaction_id for row in listed])
+    form = F.pmod(F.ascii(column), F.lit(MAX_ID_RANGES))
+    ranges = ids.groupBy(form).agg(F.min(column), F.max(column)).collect()
+    return reduce(or_, (column.between(lowest, highest) for _, lowest, highest in ranges))
+
+
 def unrecorded(store: Store, table: str, updates: DataFrame) -> DataFrame:
     """The updates, once each, whose `update_id` the table does not hold yet."""
     if table not in store:
@@ -111,7 +130,7 @@ def merge_ledger(spark: SparkSession, ledger: str, updates: str, output: str) ->
     """
     table = LedgerTable(Store(spark, output))
     if not table.exists:
-        table.create(tables.read_ledger(spark, ledger))
+        table.create(tables.read_ledger(spark, ledger, table.store.set_aside))
         table.store.commit()
     table.compact()
     delivered = tables.read_parquet(spark, updates, "ledger_updates")
@@ -133,15 +152,29 @@ def merge_ledger(spark: SparkSession, ledger: str, updates: str, output: str) ->
     )
 
 
+def record_history(spark: SparkSession, ledger: str, updates: str, output: str) -> Store:
+    """Store every version of every transaction with the period in which it held."""
+    store, delivered = Store(spark, output), tables.read_parquet(spark, updates, "ledger_updates")
+    originals = tables.read_parquet(spark, ledger, "ledger", [*TRANSACTION_COLUMNS, "landed_on"])
+    store.replace(HISTORY, history.ledger_history(originals, delivered))
+    store.commit()
+    return store
+
+
+def ledger_as_of(spark: SparkSession, output: str, update_id: int) -> DataFrame:
+    """Read the ledger as it stood after an update, from a stored history."""
+    return history.ledger_as_of(Store(spark, output).read(HISTORY), update_id)
+
+
 def create_labels(store: Store, labels: DataFrame) -> None:
     """Start the table of one current label per customer from the labels as delivered."""
-    store.replace(LABELS, agreed_labels(labels).withColumn("update_id", F.lit(None).cast("bigint")))
+    unchanged = {"previous_label": F.col(LABEL), "update_id": F.lit(None).cast("bigint")}
+    store.replace(LABELS, agreed_labels(labels).withColumns(unchanged))
 
 
 def upsert_labels(store: Store, updates: DataFrame) -> None:
     """Merge the usable label updates, and set the others aside in `rejected_label_updates`."""
-    current = store.read(LABELS).select(*LABEL_COLUMNS, "update_id")
-    store.replace(LABELS, upserts.merge_labels(current, updates))
+    store.replace(LABELS, upserts.merge_labels(store.read(LABELS), updates))
     rejected = "rejected_label_updates"
     store.append(rejected, unrecorded(store, rejected, updates.where(~is_usable_label())))
 
@@ -150,8 +183,8 @@ def merge_labels(spark: SparkSession, labels: str, updates: str, output: str) ->
     """Merge updates into the labels stored at `output`, which start from `labels`."""
     store = Store(spark, output)
     if LABELS not in store:
-        create_labels(store, tables.read_labels(spark, labels))
+        create_labels(store, tables.read_labels(spark, labels, store.set_aside))
         store.commit()
     upsert_labels(store, tables.read_parquet(spark, updates, "label_updates"))
     store.commit()
-    return store.read(LABELS).drop("update_id")
+    return upserts.label_changes(store.read(LABELS))

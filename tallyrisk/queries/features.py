@@ -1,14 +1,24 @@
 """The training set, and further features per customer."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrisk.operators import commitments, exploration, features, preprocessing, spending
+from tallyrisk.operators.labels import attach_labels
 from tallyrisk.plans import datasets
-from tallyrisk.plans.training_set import TRAINING_SET, prepare, prepare_audited
+from tallyrisk.plans.training_set import (
+    TRAINING_SET,
+    export,
+    inspect_export,
+    prepare,
+    prepare_audited,
+)
 from tallyrisk.policy import AuditPolicy
-from tallyrisk.queries import AUDIT_TIME
+from tallyrisk.queries import AUDIT_TIME, EARLIER_VERSION_CUTOFF
 from tallyrisk.schemas import CUSTOMER
-from tallyrisk.sources.tables import read_table, table_paths
+from tallyrisk.sources.store import Store
+from tallyrisk.sources.tables import read_table, read_tables, table_paths
 from tallyrisk.sources.workspace import materialise, run_folder
 
 
@@ -18,6 +28,20 @@ def training_set(spark: SparkSession, data_dir: str, output: str | None = None)
     return prepare(spark, *inputs, output or run_folder(spark, "prepare")).read(TRAINING_SET)
 
 
+def inspect_training_export(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    landed_before: date = EARLIER_VERSION_CUTOFF,
+) -> DataFrame:
+    """Export an earlier and then the current training set, and show what another tool finds."""
+    ledger, labels = read_tables(spark, data_dir, "ledger", "customer_labels")
+    store = Store(spark, output or run_folder(spark, "prepare"))
+    for rows in (ledger.where(ledger.landed_on < landed_before), ledger):
+        store.commit(**export(store, attach_labels(features.customer_features(rows), labels)))
+    return inspect_export(spark, store.root)
+
+
 def audited_training_set(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -142,3 +142,8 @@ _RESCALED = ", ".join(
     for name in NUMERIC_FEATURES
 )
 NORMALISE_FEATURES = f"SELECT * REPLACE ({_RESCALED}) FROM {features()}"
+
+INSPECT_TRAINING_EXPORT = f"""
+    SELECT (row_number() OVER (ORDER BY customer_id, defaulted_within_90d))::INT AS row_no, *,
+        count(*) OVER () AS export_rows, 13 AS export_columns
+    FROM ({TRAINING_SET}) QUALIFY row_no <= 5"""

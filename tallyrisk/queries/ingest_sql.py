@@ -1,10 +1,13 @@
 """DuckDB statements of the ingest queries."""
 
-from tallyrisk.queries.shared_sql import FILE_TALLIES, FILES, RECORDS, TRANSACTION, present
-
-_LATEST_FILES = f"""(
-    SELECT file_id FROM {FILES} WHERE loadable QUALIFY row_number() OVER (
-        PARTITION BY dataset, file_name ORDER BY landed_at DESC, file_id DESC) = 1)"""
+from tallyrisk.queries.shared_sql import (
+    FILE_TALLIES,
+    FILES,
+    LATEST_FILES,
+    RECORDS,
+    TRANSACTION,
+    present,
+)
 
 FILE_SCHEMA_ALERTS = f"""
     SELECT file_id,
@@ -18,11 +21,11 @@ FILE_SCHEMA_ALERTS = f"""
 
 INGEST_TRANSACTION_FILES = f"""
     SELECT file_id, record_no, {TRANSACTION} FROM {RECORDS}
-    WHERE dataset = 'transactions' AND file_id IN {_LATEST_FILES} AND NOT ragged AND NOT mistyped"""
+    WHERE dataset = 'transactions' AND file_id IN {LATEST_FILES} AND NOT ragged AND NOT mistyped"""
 
 INGEST_LABEL_FILES = f"""
     SELECT file_id, record_no, customer_id, outcome::INT AS defaulted_within_90d FROM {RECORDS}
-    WHERE dataset = 'labels' AND file_id IN {_LATEST_FILES} AND NOT ragged
+    WHERE dataset = 'labels' AND file_id IN {LATEST_FILES} AND NOT ragged
         AND customer_id IS NOT NULL AND outcome IN (0, 1)"""
 
 EVOLVE_LEDGER_SCHEMA = f"""

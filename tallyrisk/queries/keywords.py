@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyrisk.operators import keywords, sketches
+from tallyrisk.operators import keywords, sketches, wording_drift
 from tallyrisk.sources.tables import read_table, read_tables
 
 
@@ -31,6 +31,12 @@ def keyword_discovery(spark: SparkSession, data_dir: str, top: int = 100) -> Dat
     return keywords.discover_keywords(*read_tables(spark, data_dir, "ledger", "keyword_rules"), top)
 
 
+def description_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's keyword rate, new words and change in wording."""
+    ledger, rules = read_tables(spark, data_dir, "ledger", "keyword_rules")
+    return wording_drift.description_drift(ledger, rules)
+
+
 def word_default_rates(spark: SparkSession, data_dir: str, min_customers: int = 20) -> DataFrame:
     """The default rate of the customers with and without each word."""
     ledger, labels = read_tables(spark, data_dir, "ledger", "customer_labels")

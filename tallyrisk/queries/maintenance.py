@@ -29,6 +29,13 @@ def merge_ledger_updates(
     return upserts.merge_ledger(spark, *inputs, output or run_folder(spark, "ledger"))
 
 
+def ledger_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store every version of every transaction with the period in which it held."""
+    inputs = table_paths(data_dir, "ledger", "ledger_updates")
+    store = upserts.record_history(spark, *inputs, output or run_folder(spark, "history"))
+    return store.read(upserts.HISTORY)
+
+
 def merge_label_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert late and corrected labels into a table with one label per customer."""
     inputs = table_paths(data_dir, "customer_labels", "label_updates")

@@ -10,6 +10,17 @@ MERGE_LEDGER_UPDATES = f"""
             ELSE 'inserted' END AS merge_action
     FROM {MERGED_LEDGER}"""
 
+LEDGER_HISTORY = f"""
+    WITH versions AS (
+        SELECT {shared.TRANSACTION}, row_number() OVER same_id AS version_no,
+            update_id AS from_update, lead(update_id) OVER same_id AS to_update,
+            issued_at AS valid_from, lead(issued_at) OVER same_id AS valid_to
+        FROM (SELECT DISTINCT * FROM ledger_updates WHERE transaction_id IS NOT NULL)
+        WINDOW same_id AS (PARTITION BY transaction_id ORDER BY update_id))
+    FROM versions
+    UNION ALL SELECT ledger.* EXCLUDE (landed_on), 0, NULL, from_update, landed_on, valid_from
+    FROM ledger LEFT JOIN (FROM versions WHERE version_no = 1) USING (transaction_id)"""
+
 MERGE_LABEL_UPDATES = f"""
     WITH winners AS (
         SELECT customer_id, arg_max(defaulted_within_90d, update_id) AS offered FROM label_updates

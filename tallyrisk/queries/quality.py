@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyrisk.operators import integrity, monitoring, quality
 from tallyrisk.plans.audit import REPORT, audit
+from tallyrisk.plans.file_audit import audit_figures, audit_landed_files
 from tallyrisk.policy import AuditPolicy
 from tallyrisk.queries import AUDIT_TIME
-from tallyrisk.sources.tables import read_table, read_tables, table_paths
+from tallyrisk.sources.tables import read_table, read_tables, table_path, table_paths
 from tallyrisk.sources.workspace import run_folder
 
 
@@ -21,6 +22,14 @@ def quality_report(
     return store.read(REPORT).drop("threshold")
 
 
+def audit_csv_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, now: datetime = AUDIT_TIME
+) -> DataFrame:
+    """Audit the landed CSV files: their counts, quality issues, profile and summaries."""
+    files, output = table_path(data_dir, "landed_files"), output or run_folder(spark, "audit")
+    return audit_figures(audit_landed_files(spark, files, output, AuditPolicy(now)))
+
+
 def parse_raw_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw cells as typed transactions, with flags for those that could not be parsed."""
     return quality.parse_raw_ledger(read_table(spark, data_dir, "ledger_raw"))

@@ -1,5 +1,6 @@
 """DuckDB statements of the quality queries."""
 
+from tallyrisk.queries import profiling_sql
 from tallyrisk.queries import shared_sql as shared
 from tallyrisk.queries.shared_sql import TRANSACTION, present
 
@@ -45,9 +46,9 @@ QUALITY_REPORT = f"""
         (7, 'transactions', 'Invalid timestamp format', {_breaking("invalid_timestamp")}),
         (8, 'labels', 'Invalid defaulted_within_90d values',
             (SELECT count(*) FROM customer_labels
-             WHERE (defaulted_within_90d IN (0, 1)) IS NOT TRUE)),
+             WHERE ({shared.number("defaulted_within_90d::TEXT")} IN (0, 1)) IS NOT TRUE)),
         (9, 'transactions', 'Invalid transaction types', {_breaking("invalid_type")}),
-        (10, 'transactions', 'Amount column not numeric', {_breaking("non_numeric_amount")}),
+        (10, 'transactions', 'Amounts that are not numbers', {_breaking("non_numeric_amount")}),
         (11, 'transactions', 'Extremely large amounts', {_breaking("extreme_amount")}),
         (12, 'transactions', 'Zero amount transactions', {_breaking("zero_amount")}),
         (13, 'transactions', 'Future date transactions', {_breaking("future_date")}),
@@ -63,6 +64,56 @@ QUALITY_REPORT = f"""
     ) AS issues (rule_no, file, issue, issue_count)
     WHERE issue_count > 0"""
 
+_AUDITED = f"FROM {shared.RECORDS} WHERE file_id IN {shared.LATEST_FILES} AND NOT ragged"
+_LABEL_CELL = present(shared.cell("defaulted_within_90d"))
+
+
+def _figures(statement: str, keys: str = "", skipped: str = "") -> str:
+    """The numbers of a result in long form, as `figure` and `value`."""
+    others = f"* EXCLUDE ({keys or skipped})" if keys or skipped else "*"
+    numbers = f"SELECT COLUMNS({others})::DOUBLE, {keys} FROM ({statement})"
+    unpivoted = f"COLUMNS({others if keys else '*'})"
+    return f"(FROM ({numbers}) UNPIVOT INCLUDE NULLS (value FOR figure IN ({unpivoted})))"
+
+
+_FILE_ISSUES = f"""
+    WITH ledger_raw AS (
+        SELECT {", ".join(f"{shared.cell(name)} AS {name}" for name in TRANSACTION.split(", "))},
+            NULL AS landed_on
+        FROM audited WHERE dataset = 'transactions'),
+    customer_labels AS (
+        SELECT customer_id, {_LABEL_CELL} AS defaulted_within_90d
+        FROM audited WHERE dataset = 'labels')
+    FROM ({QUALITY_REPORT})"""
+
+AUDIT_CSV_FILES = f"""
+    WITH audited AS MATERIALIZED ({_AUDITED}),
+    ledger AS (SELECT {TRANSACTION} FROM audited WHERE dataset = 'transactions'),
+    customer_labels AS (
+        SELECT customer_id, outcome AS defaulted_within_90d FROM audited WHERE dataset = 'labels'),
+    inputs AS (
+        SELECT dataset, count(*) FILTER (taken) AS files,
+            count(*) FILTER (NOT loadable) AS unloadable_files,
+            coalesce(sum(records - ragged_records) FILTER (taken), 0) AS records,
+            coalesce(sum(ragged_records) FILTER (taken), 0) AS ragged_records
+        FROM (VALUES ('transactions'), ('labels')) AS datasets (dataset)
+        LEFT JOIN (SELECT *, file_id IN {shared.LATEST_FILES} AS taken FROM {shared.FILE_TALLIES})
+            USING (dataset)
+        GROUP BY dataset)
+    SELECT dataset, 'input' AS section, figure AS item, value
+    FROM {_figures("FROM inputs", "dataset")}
+    UNION ALL SELECT if(rule_no IN (1, 3, 4, 8, 18), 'labels', 'transactions'), 'issues',
+        'rule_' || rule_no, coalesce(issue_count, 0)
+    FROM range(1, 19) AS rules (rule_no) LEFT JOIN ({_FILE_ISSUES}) USING (rule_no)
+    UNION ALL SELECT if(table_name = 'ledger', 'transactions', 'labels'), 'profile',
+        column_name || '.' || figure, value
+    FROM {_figures(profiling_sql.INPUT_PROFILE, "table_name, column_name, data_type, top_value")}
+    WHERE figure = 'non_null' OR figure NOT IN ('column_no', 'row_count')
+        AND (figure LIKE '%count') <> (column_name IN ('amount', 'defaulted_within_90d'))
+    UNION ALL SELECT 'transactions', 'summary', *
+    FROM {_figures(profiling_sql.LEDGER_SUMMARY, skipped="earliest, latest")}
+    UNION ALL SELECT 'labels', 'summary', * FROM {_figures(profiling_sql.LABEL_SUMMARY)}"""
+
 PARSE_RAW_LEDGER = f"""
     SELECT {present("transaction_id")} AS transaction_id, {present("customer_id")} AS customer_id,
         booked_at AS txn_timestamp, money AS amount, {present("txn_type")} AS txn_type,

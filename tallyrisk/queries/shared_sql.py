@@ -201,26 +201,31 @@ FILES = rf"""(
     FROM parsed)"""
 
 
-def _cell(name: str) -> str:
+def cell(name: str) -> str:
+    """The text under a header name in one of the `RECORDS`."""
     return f"cells[list_position(header, '{name}')]"
 
 
 RECORDS = f"""(
     SELECT *, len(cells) <> len(header) AS ragged,
-        {present(_cell("transaction_id"))} AS transaction_id,
-        {present(_cell("customer_id"))} AS customer_id,
-        {timestamp(_cell("txn_timestamp"))} AS txn_timestamp,
-        {number(_cell("amount"))} AS amount,
-        {present(_cell("txn_type"))} AS txn_type,
-        {present(_cell("description"))} AS description,
-        {number(_cell("defaulted_within_90d"))} AS outcome,
+        {present(cell("transaction_id"))} AS transaction_id,
+        {present(cell("customer_id"))} AS customer_id,
+        {timestamp(cell("txn_timestamp"))} AS txn_timestamp,
+        {number(cell("amount"))} AS amount,
+        {present(cell("txn_type"))} AS txn_type,
+        {present(cell("description"))} AS description,
+        {number(cell("defaulted_within_90d"))} AS outcome,
         loadable AND NOT ragged AND CASE dataset
-            WHEN 'labels' THEN outcome IS NULL AND {present(_cell("defaulted_within_90d"))} NOT NULL
-            ELSE txn_timestamp IS NULL AND {present(_cell("txn_timestamp"))} IS NOT NULL
-                OR amount IS NULL AND {present(_cell("amount"))} IS NOT NULL END AS mistyped
+            WHEN 'labels' THEN outcome IS NULL AND {present(cell("defaulted_within_90d"))} NOT NULL
+            ELSE txn_timestamp IS NULL AND {present(cell("txn_timestamp"))} IS NOT NULL
+                OR amount IS NULL AND {present(cell("amount"))} IS NOT NULL END AS mistyped
     FROM (SELECT * EXCLUDE (body), unnest(body) AS cells, generate_subscripts(body, 1) AS record_no
           FROM {FILES}))"""
 
+LATEST_FILES = f"""(
+    SELECT file_id FROM {FILES} WHERE loadable QUALIFY row_number() OVER (
+        PARTITION BY dataset, file_name ORDER BY landed_at DESC, file_id DESC) = 1)"""
+
 FILE_TALLIES = f"""(
     SELECT * EXCLUDE (ragged_rows, mistyped_rows), len(body) AS records,
         coalesce(ragged_rows, 0) AS ragged_records, coalesce(mistyped_rows, 0) AS mistyped_records

@@ -43,6 +43,11 @@ TRANSACTIONS = (
 )
 RAW_TRANSACTIONS = ", ".join(f"{name} string" for name in TRANSACTION_COLUMNS)
 LABELS = f"{CUSTOMER} string, {LABEL} int"
+TRAINING_ROWS = (
+    f"{CUSTOMER} string, txn_count bigint, total_debit double, total_credit double, "
+    "avg_amount double, debit_to_credit_ratio double, days_since_last_credit bigint, "
+    f"income_stability_ratio double, {' int, '.join(FLAG_FEATURES)} int, {LABEL} int"
+)
 
 TABLES = {
     "ledger": f"{TRANSACTIONS}, landed_on date",

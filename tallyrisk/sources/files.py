@@ -13,6 +13,10 @@ class Location:
         self._path = self._hadoop.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Whether a file or folder lies here."""
+        return self._system.exists(self._path)
+
     def is_file(self) -> bool:
         """Whether a plain file lies here."""
         return self._system.isFile(self._path)
@@ -41,6 +45,11 @@ class Location:
         if self._system.exists(self._path) or not self._system.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
 
+    def move_to(self, target: "Location") -> None:
+        """Rename the file or folder. Fails if the target exists."""
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise FileExistsError(target._path.toString())
+
     def copy_to(self, target: "Location") -> None:
         """Copy the file. Fails if the target exists."""
         move, overwrite, settings = False, False, self._system.getConf()

@@ -4,9 +4,10 @@ Spark's overwrite mode deletes a table before it writes the new one, so a reader
 between finds half a table. Here every write goes to a fresh folder, and a numbered commit file
 names the folders that make up each table:
 
-    <root>/<table>/write-id=<id>/     ordinary Parquet, CSV or JSON output
+    <root>/<table>/write-id=<id>/     ordinary Parquet output
     <root>/_commits/00000001.json     the tables and notes after the first commit
 
+Results that other tools open by name are `exports` instead, which the commit file only lists.
 Nothing is ever deleted. `unused_folders` tells a retention policy what may go.
 """
 
@@ -18,21 +19,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from tallyrisk.session import default_settings, run_together
+from tallyrisk.sources import exports
 from tallyrisk.sources.files import Location
 from tallyrisk.sources.tables import literal_table
 
 MERGE_FOLDERS = 64
 
-_CSV = {"header": "true", "escape": '"', "lineSep": "\n"}
-_WRITE_OPTIONS = {
-    "csv": {**_CSV, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-}
-# With a null marker that never occurs, an empty cell is null and a quoted one the empty string.
-_READ_OPTIONS = {"csv": {**_CSV, "multiLine": "true", "nullValue": uuid.uuid4().hex}}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_BLOOM = "parquet.bloom.filter"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # Opening hundreds of files is worth several tasks even when there are few rows to put in them.
 _MANY_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
@@ -58,28 +55,38 @@ class Store:
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold the table's current files."""
-        return [f"{self.root}/{name}/{folder}" for folder in self._table(name)["folders"]]
+        folders = self._table(name)["folders"]
+        return [f"{self.root}/{name}/{folder}".rstrip("/") for folder in folders]
 
     def read(self, name: str) -> DataFrame:
         """The table. Rows written before a column was added are null in it."""
         return self._read(name, self._table(name)["folders"])
 
     def replace(
-        self,
-        name: str,
-        rows: DataFrame,
-        partition_by: str | None = None,
-        file_format: str = "parquet",
+        self, name: str, rows: DataFrame, partition_by: str | None = None, key: str | None = None
     ) -> None:
-        """Make the rows the table's whole content."""
-        self._write(name, rows, partition_by, file_format, kept=[])
+        """Make the rows the table's whole content, laid out for looking up a `key` if given."""
+        self._write(name, rows, partition_by, kept=[], key=key)
+
+    def export(
+        self, name: str, rows: DataFrame, file_format: str, partition_by: str | None = None
+    ) -> None:
+        """Replace the plain files at `<root>/<name>`. Other tools see them without a commit."""
+        exports.write_export(rows, self.root, name, file_format, partition_by)
+        schema = rows.schema.toNullable().jsonValue()
+        self._tables[name] = {"export": file_format, "schema": schema, "folders": [""]}
+
+    def set_aside(self, name: str, rows: DataFrame, count: int) -> None:
+        """Keep the input that a reader left out, and note how much it is."""
+        self.replace(name, rows)
+        self.notes[name] = count
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several unpartitioned tables side by side."""
         run_together(self.spark, (partial(self.replace, *table) for table in tables.items()))
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Add rows to a Parquet table. They may bring new columns but must have the old ones.
+        """Add rows to a table. They may bring new columns but must have the old ones.
 
         Every `MERGE_FOLDERS` appends are merged into one folder, and likewise the results, so a
         stream's table has few folders however long it runs.
@@ -88,12 +95,12 @@ class Store:
         lost = {field["name"] for field in table["schema"]["fields"]} - set(rows.columns)
         if lost:
             raise ValueError(f"rows for {name!r} lack the columns {', '.join(sorted(lost))}")
-        self._write(name, rows, partition_by, "parquet", kept=table["folders"])
+        self._write(name, rows, partition_by, kept=table["folders"])
         appends = carry = table.get("appends", 0) + 1
         while carry % MERGE_FOLDERS == 0:
             folders = self._tables[name]["folders"]
             newest = self._read(name, folders[-MERGE_FOLDERS:])
-            self._write(name, newest, partition_by, "parquet", kept=folders[:-MERGE_FOLDERS])
+            self._write(name, newest, partition_by, kept=folders[:-MERGE_FOLDERS])
             carry //= MERGE_FOLDERS
         self._tables[name]["appends"] = appends
 
@@ -108,13 +115,13 @@ class Store:
 
         The files of all other dates are neither read nor written.
         """
-        column = self._tables[name]["partition_by"]
+        column, key = self._tables[name]["partition_by"], self._tables[name].get("key")
         date = F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION))
         dates = {row[0] for row in touched.select(column).distinct().select(date).collect()}
         stale, kept = [], []
         for folder in self._partition_folders(name):
             (stale if folder.rpartition("=")[2] in dates else kept).append(folder)
-        self._write(name, change(self._read(name, stale)), column, "parquet", kept)
+        self._write(name, change(self._read(name, stale)), column, kept, key)
 
     def clear(self, name: str) -> None:
         """Leave the table without rows."""
@@ -144,7 +151,8 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """Writes that were superseded or never committed. A running job's writes look the same."""
-        unused = []
+        replaced = f"{self.root}/{exports.REPLACED}"
+        unused = [f"{replaced}/{folder}" for folder in Location(self.spark, replaced).names("*")]
         for name, table in self._tables.items():
             used = {folder.partition("/")[0] for folder in table["folders"]}
             written = Location(self.spark, f"{self.root}/{name}").names("write-id=*")
@@ -161,11 +169,13 @@ class Store:
         schema = StructType.fromJson(table["schema"])
         if not folders:
             return literal_table(self.spark, [], schema)
-        paths = [f"{base}/{folder}" for folder in folders]
-        options = {"basePath": base, **_READ_OPTIONS.get(table["format"], {})}
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with default_settings(self.spark, {_LISTING_TASKS: cores}):
-            rows = self.spark.read.load(paths, table["format"], schema, **options)
+        if "export" in table:
+            rows = exports.read_export(self.spark, base, table["export"], schema)
+        else:
+            cores = str(self.spark.sparkContext.defaultParallelism)
+            reader = self.spark.read.schema(schema).option("basePath", base)
+            with default_settings(self.spark, {_LISTING_TASKS: cores}):
+                rows = reader.parquet(*(f"{base}/{folder}" for folder in folders))
         return rows.select(*schema.names)
 
     def _write(
@@ -173,23 +183,24 @@ class Store:
         name: str,
         rows: DataFrame,
         partition_by: str | None,
-        file_format: str,
         kept: list[str],
+        key: str | None = None,
     ) -> None:
-        folder = self.new_folder()
-        if partition_by:
-            # Gives each partition few, large files, and splits one that is too big for a task.
+        folder, options = self.new_folder(), {}
+        by_date = partition_by and isinstance(rows.schema[partition_by].dataType, DateType)
+        if by_date:
+            # Gives each date few, large files, and splits one that is too big for a task.
             rows = rows.hint("rebalance", partition_by)
-        with default_settings(self.spark, _MANY_FILES if partition_by else {}):
-            rows.write.save(
-                f"{self.root}/{name}/{folder}",
-                file_format,
-                partitionBy=partition_by,
-                **_WRITE_OPTIONS.get(file_format, {}),
-            )
+        if key:
+            # Sorting lets a scan skip pages for a range of keys, and the filter for single ones.
+            rows = rows.sortWithinPartitions(*filter(None, [partition_by, key]))
+            options = {f"{_BLOOM}.enabled#{key}": "true", f"{_BLOOM}.adaptive.enabled": "true"}
+        with default_settings(self.spark, _MANY_FILES if by_date else {}):
+            writer = rows.write.options(**options)
+            writer.parquet(f"{self.root}/{name}/{folder}", partitionBy=partition_by)
         self._tables[name] = {
-            "format": file_format,
             "partition_by": partition_by,
+            "key": key,
             "schema": rows.schema.toNullable().jsonValue(),
             "folders": [*kept, folder],
         }

@@ -2,10 +2,14 @@
 
 A path whose name ends in `.csv` (before any compression suffix) is read as CSV, whether it is a
 file, a folder or a glob pattern. Likewise `.jsonl` means JSON lines. Anything else is Parquet.
+
+A CSV record with more or fewer cells than its header is never cut or padded. It is left out, with a
+warning, and handed whole to the reader's `set_aside`.
 """
 
+import logging
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyrisk.functions.cells import parse_number, present
-from tallyrisk.schemas import LABEL, LABEL_COLUMNS, MONEY, TABLES, TRANSACTION_COLUMNS
+from tallyrisk.functions.cells import parse_iso_time, parse_number, present
+from tallyrisk.schemas import LABEL, LABEL_COLUMNS, TABLES, TRANSACTION_COLUMNS
+from tallyrisk.sources.csv_files import read_csv_files
 from tallyrisk.sources.files import Location
+from tallyrisk.sources.lines import read_numbered_lines
+
+# Takes a name such as "ragged_labels", those records, and their number.
+SetAside = Callable[[str, DataFrame, int], None] | None
+
+_log = logging.getLogger(__name__)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -64,42 +75,27 @@ def stream_parquet(
     return reader.parquet(path)
 
 
-def read_cells(
-    spark: SparkSession, path: str, columns: Sequence[str], multiline: bool = True
-) -> DataFrame:
-    """The named columns of headed, quoted CSV files, as text.
-
-    Columns are found by name, and a file whose header differs from the others is an error. Pass
-    `multiline=False` if no cell holds a line break: Spark can then split a large file.
-    """
-    cells = spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
-    _require_columns(cells, columns, path)
-    return cells.select(*columns)
+def is_csv(path: str) -> bool:
+    """Whether the path is read as CSV."""
+    return _has_format(path, "csv")
 
 
-def read_ledger(
-    spark: SparkSession, path: str, multiline: bool = True, amount_type: str = MONEY
-) -> DataFrame:
+def read_ledger(spark: SparkSession, path: str, set_aside: SetAside = None) -> DataFrame:
     """Typed transactions. In CSV files, missing and unparsable cells become null.
 
-    Amounts in CSV files are rounded to the cent unless `amount_type` is, say, "double".
+    Amounts from CSV files are doubles, so that a fraction of a cent is kept.
     """
-    if not _has_format(path, "csv"):
+    if not is_csv(path):
         return read_parquet(spark, path, "ledger", TRANSACTION_COLUMNS)
-    cells = _without_markers(read_cells(spark, path, TRANSACTION_COLUMNS, multiline))
-    amount = F.col("amount")
-    return cells.withColumns(
-        {
-            "txn_timestamp": F.col("txn_timestamp").try_cast("timestamp_ntz"),
-            "amount": F.when(parse_number(amount).isNotNull(), amount.try_cast(amount_type)),
-        }
-    )
+    at, amount = parse_iso_time(F.col("txn_timestamp")), parse_number(F.col("amount"))
+    cells = _without_markers(read_raw_ledger(spark, path, set_aside))
+    return cells.withColumns({"txn_timestamp": at, "amount": amount})
 
 
-def read_raw_ledger(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_raw_ledger(spark: SparkSession, path: str, set_aside: SetAside = None) -> DataFrame:
     """Transactions as text, so that bad values survive to be audited. Typed tables work too."""
-    if _has_format(path, "csv"):
-        return read_cells(spark, path, TRANSACTION_COLUMNS, multiline)
+    if is_csv(path):
+        return _read_cells(spark, path, "transactions", TRANSACTION_COLUMNS, set_aside)
     table = spark.read.parquet(path)
     _require_columns(table, TRANSACTION_COLUMNS, path)
     cells = {name: F.col(name).cast("string") for name in TRANSACTION_COLUMNS}
@@ -109,29 +105,34 @@ def read_raw_ledger(spark: SparkSession, path: str, multiline: bool = True) -> D
     return table.withColumns(cells)
 
 
-def read_labels(spark: SparkSession, path: str) -> DataFrame:
+def read_labels(spark: SparkSession, path: str, set_aside: SetAside = None) -> DataFrame:
     """Typed labels. In CSV files, "1.0" is 1 and anything but a whole number becomes null."""
-    labels = read_raw_labels(spark, path)
-    if not _has_format(path, "csv"):
+    labels = read_raw_labels(spark, path, set_aside)
+    if not is_csv(path):
         return labels
     number = parse_number(F.col(LABEL))
     return labels.withColumn(LABEL, F.when(number == F.rint(number), number.try_cast("int")))
 
 
-def read_raw_labels(spark: SparkSession, path: str) -> DataFrame:
+def read_raw_labels(spark: SparkSession, path: str, set_aside: SetAside = None) -> DataFrame:
     """Labels for an audit: those from CSV files stay text, so that a "yes" can be reported."""
-    if _has_format(path, "csv"):
-        return _without_markers(read_cells(spark, path, LABEL_COLUMNS))
+    if is_csv(path):
+        return _without_markers(_read_cells(spark, path, "labels", LABEL_COLUMNS, set_aside))
     return read_parquet(spark, path, "customer_labels", LABEL_COLUMNS)
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
-    """Scoring requests. JSON lines hold one body each and are numbered in file order."""
+    """Scoring requests, from a table or from JSON lines that hold one `body` each.
+
+    A line is known by its `folder`, `file_name` and `line_no`. Its `request_id` is the text of the
+    body's member of that name, if it has one.
+    """
     if not _has_format(path, "jsonl"):
         return read_parquet(spark, path, "score_requests", ("request_id", "body"))
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("request_id"), F.col("value").alias("body")
-    )
+    body = F.col("body")
+    own_id = F.when(body.contains("request_id"), F.get_json_object(body, "$.request_id"))
+    lines = read_numbered_lines(spark, path).withColumnRenamed("line", "body")
+    return lines.withColumn("request_id", own_id)
 
 
 def literal_table(
@@ -143,6 +144,19 @@ def literal_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout)), layout)
 
 
+def _read_cells(
+    spark: SparkSession, path: str, dataset: str, columns: Sequence[str], set_aside: SetAside
+) -> DataFrame:
+    files = read_csv_files(spark, path, columns)
+    for file, fault in files.unloadable.items():
+        raise ValueError(f"{file} {fault}")
+    if count := files.ragged.count():
+        _log.warning("left out %d ragged records of %s", count, path)
+    if set_aside:
+        set_aside(f"ragged_{dataset}", files.ragged, count)
+    return files.records.select(*columns)
+
+
 def _require_columns(table: DataFrame, columns: Sequence[str], path: str) -> None:
     absent = [name for name in columns if name not in table.columns]
     if absent:

@@ -44,3 +44,11 @@ def materialise(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, for a result that is read several times."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialise_as_parquet(rows: DataFrame, name: str) -> DataFrame:
+    """Like `materialise`, for wide rows: they are compressed, and readers skip unused columns."""
+    spark = rows.sparkSession
+    path = run_folder(spark, name)
+    rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)

@@ -86,7 +86,8 @@ def test_csv_files_give_the_expected_export(spark, tmp_path):
     store = prepare(spark, str(ledger), str(labels), str(tmp_path / "new" / "folder"))
 
     assert_same_rows(store.read(TRAINING_SET), SAMPLE_TRAINING_SET, tolerance=1e-12)
-    assert store.notes == {"rows": 5, "columns": 13, "features": 11}
+    shape = {"rows": 5, "columns": 13, "features": 11}
+    assert store.notes == {**shape, "ragged_transactions": 0, "ragged_labels": 0}
     header, *lines = exported_lines(store)
     assert header.split(",") == [CUSTOMER, *FEATURES, LABEL]
     assert [line.split(",")[0] for line in lines] == [row[0] for row in SAMPLE_TRAINING_SET]

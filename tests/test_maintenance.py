@@ -1,5 +1,6 @@
 """Merges, refreshes, versions and the resumable run."""
 
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -22,6 +23,7 @@ from tests.support import (
     deliver_all,
     label_update,
     random_ledger,
+    rows_read,
     run_sql,
     stop_at_commit,
     tuples,
@@ -68,18 +70,17 @@ def test_an_older_label_never_overwrites_a_newer_one(spark, tmp_path):
     offered = [(5, "A", 1), (6, "A", 9), (7, "B", 1), (8, "C", 0), (9, None, 1)]
     labels, output = deliver(tmp_path, "customer_labels", held), str(tmp_path / "out")
     updates = deliver(tmp_path, "label_updates", [label_update(*row) for row in offered * 2])
-    assert_same_rows(
-        upserts.merge_labels(spark, labels, updates, output),
-        [
-            ("A", 1, 0, "changed"),
-            ("B", 1, 1, "confirmed"),
-            ("C", 0, None, "inserted"),
-            ("D", 1, 1, "kept"),
-        ],
-    )
     late = deliver(tmp_path / "late", "label_updates", [label_update(4, "A", 0)])
-    merged = upserts.merge_labels(spark, labels, late, output)
-    assert ("A", 1, 1, "kept") in tuples(merged)
+    for delivery in (updates, updates, late):
+        assert_same_rows(
+            upserts.merge_labels(spark, labels, delivery, output),
+            [
+                ("A", 1, 0, "changed"),
+                ("B", 1, 1, "confirmed"),
+                ("C", 0, None, "inserted"),
+                ("D", 1, 1, "kept"),
+            ],
+        )
     assert Store(spark, output).read("rejected_label_updates").count() == 2
 
 
@@ -108,6 +109,37 @@ def test_every_refresh_equals_a_rebuild(spark, tmp_path):
     assert store.read("applied_ledger_updates").count() == 91
 
 
+def test_a_refresh_reads_only_what_its_updates_touch(spark, tmp_path):
+    days = [date(2024, 1, 1) + timedelta(days=n % 360) for n in range(7200)]
+    rows = [txn(f"{'T' if n % 50 else 'MAN-'}{n}", f"C{n % 7}", str(d)) for n, d in enumerate(days)]
+    folder, output = deliver_all(tmp_path, {"ledger": rows}), str(tmp_path / "out")
+    refresh.initialise(spark, *table_paths(folder, "ledger", "customer_labels"), output)
+    batch = [update(1, txn("MAN-50", when="2024-02-20")), update(2, txn("T359", when="2024-12-25"))]
+    paths = deliver(tmp_path, "ledger_updates", batch), deliver(tmp_path, "label_updates", [])
+
+    assert 0 < rows_read(spark, lambda: refresh.refresh(spark, *paths, output)) < len(rows) * 0.6
+    rebuilt = run_sql(folder, maintenance_sql.REFRESH_TRAINING_SET)
+    assert_same_rows(Store(spark, output).read(TRAINING_SET), rebuilt)
+    assert rows_read(spark, lambda: refresh.refresh(spark, *paths, output)) <= 2 * len(batch)
+
+
+def test_the_history_gives_the_ledger_after_any_update(spark, either_ranking, tmp_path):
+    rows = [txn("T1", amount=1), txn("T1", amount=1), txn(None, amount=2)]
+    amounts = {7: ("T1", 70), 5: ("T1", 50), 9: ("T1", 50), 6: ("T2", 60), 8: (None, 80)}
+    updates = [update(n, txn(key, amount=amount)) for n, (key, amount) in amounts.items()]
+    folder = deliver_all(tmp_path, {"ledger": rows, "ledger_updates": updates * 2})
+    output = str(tmp_path / "out")
+    maintenance.ledger_history(spark, folder, output)
+    history = maintenance.ledger_history(spark, folder, output)
+    assert_same_rows(
+        history.where("transaction_id = 'T1'").select("version_no", "from_update", "to_update"),
+        [(0, None, 5), (0, None, 5), (1, 5, 7), (2, 7, 9), (3, 9, None)],
+    )
+    for update_id, expected in {4: [1, 1, 2], 5: [2, 50], 8: [2, 60, 70]}.items():
+        as_it_stood = upserts.ledger_as_of(spark, output, update_id)
+        assert sorted(row.amount for row in as_it_stood.collect()) == expected
+
+
 def test_quarterly_versions_survive_a_stop_and_stay_unchanged(spark, tmp_path):
     folder, root = data_dir("sf0.001"), str(tmp_path / "training_set")
     with stop_at_commit(4):
@@ -148,3 +180,15 @@ def test_a_failed_run_names_its_stage_and_resumes_there(spark, tmp_path, monkeyp
     assert [attempt["succeeded"] for attempt in attempts] == [True, True, True, False, True]
     with pytest.raises(ValueError, match="was started with inputs"):
         full_run.run_all(spark, full_run.Inputs.in_folder("elsewhere"), *arguments[2:], "v1.0")
+
+
+def test_a_run_redoes_only_the_stages_whose_parameters_changed(spark, tmp_path):
+    arguments = spark, full_run.Inputs.in_folder(data_dir("sf0.001")), str(tmp_path)
+    full_run.run_all(*arguments, AuditPolicy(AUDIT_TIME), "v1.0")
+    full_run.run_all(*arguments, None, "v1.1")
+    full_run.run_all(*arguments, AuditPolicy(datetime(2020, 1, 1)), "v1.1")
+
+    attempts = Store(spark, str(tmp_path)).notes["attempts"]
+    assert [attempt["stage"] for attempt in attempts[4:]] == ["score", "audit"]
+    assert Store(spark, str(tmp_path / "score")).notes["model_version"] == "v1.1"
+    assert Store(spark, str(tmp_path / "audit")).notes["now"] == "2020-01-01T00:00:00"

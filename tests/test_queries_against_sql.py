@@ -17,6 +17,7 @@ STATEMENTS = {
 
 # Without any input these still have a row: a summary, or one for each column or feature.
 ROWS_WITHOUT_INPUT = {
+    "audit_csv_files": 80,
     "input_profile": 8,
     "ledger_summary": 1,
     "label_summary": 1,

@@ -2,18 +2,22 @@
 
 import json
 import math
+import sys
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark import cloudpickle
 
+from tallyrisk.models import external
 from tallyrisk.models.external import ExternalModel
 from tallyrisk.operators import scoring
 from tallyrisk.operators.requests import valid_requests, validate_requests
 from tallyrisk.plans.scoring import REJECTED, SCORES, score_requests
 from tallyrisk.schemas import REQUEST_FIELDS
+from tallyrisk.session import default_settings
 from tallyrisk.sources.tables import literal_table
 from tests.support import assert_same_rows, at, frame, tuples
 
@@ -151,8 +155,25 @@ def test_json_lines_go_in_and_come_out(spark, tmp_path):
         files = Path(store.folders(table)[0]).glob("part-*")
         return [json.loads(line) for file in files for line in file.read_text().splitlines()]
 
-    assert written(SCORES) == [{"request_id": 0, "probability": 0.5, "prediction": 1}]
-    assert written(REJECTED) == [{"request_id": 1, "reason": "missing:txn_count", "body": "{}"}]
+    file = {"folder": f"file:{tmp_path}", "file_name": "requests.jsonl"}
+    assert written(SCORES) == [{**file, "line_no": 1, "probability": 0.5, "prediction": 1}]
+    assert written(REJECTED) == [{**file, "line_no": 2, "reason": "missing:txn_count", "body": "{}"}]
+
+
+@pytest.mark.parametrize("split_bytes", [700, 2**20])
+def test_every_answer_names_its_own_file_and_line(spark, tmp_path, split_bytes):
+    folder, expected = tmp_path / "requests.jsonl", []
+    folder.mkdir()
+    for name in ("a+b %20.jsonl", "b.jsonl"):
+        lines = [body(f'"request_id": "{name}:{n}"') if n % 7 else "" for n in range(1, 61)]
+        (folder / name).write_text("".join(f"{line}\r\n" for line in lines))
+        expected += [(name, n, f"{name}:{n}" if n % 7 else None) for n in range(1, 61)]
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        store = score_requests(spark, str(folder), model(), str(tmp_path / "out"))
+    origin = ["file_name", "line_no", "request_id"]
+    answers = store.read(SCORES).select(origin).union(store.read(REJECTED).select(origin))
+    assert_same_rows(answers, expected)
+    assert tuples(store.read(REJECTED).groupBy("reason").count()) == [("bad_json", 16)]
 
 
 def pickled_classifier(path: Path, weights: list[float]) -> str:
@@ -179,3 +200,14 @@ def test_an_unusable_artifact_fails_before_scoring(spark, tmp_path):
     for path in (str(tmp_path / "absent.onnx"), pickled_classifier(tmp_path / "few.pkl", [1.0])):
         with pytest.raises(scoring.ModelError):
             ExternalModel.load(spark, path)
+
+
+def test_a_joblib_artifact_is_read_by_that_package(tmp_path, monkeypatch):
+    """A stand-in takes the place of the optional package, whose plainest files are pickles."""
+    path = pickled_classifier(tmp_path / "model.joblib", [0.0] * 9)
+    monkeypatch.setitem(sys.modules, "joblib", None)
+    with pytest.raises(ImportError, match="needs the joblib package"):
+        external._LOADERS["joblib"](path)
+    stand_in = SimpleNamespace(load=lambda file: cloudpickle.loads(Path(file).read_bytes()))
+    monkeypatch.setitem(sys.modules, "joblib", stand_in)
+    assert external._LOADERS["joblib"](path)(np.ones((1, 9))).tolist() == [[0.5, 0.5]]
