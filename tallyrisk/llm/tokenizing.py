@@ -1,7 +1,7 @@
 """Token ids from a `tokenizers` file, computed once per distinct word where that is exact."""
 
-import json
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -15,8 +15,11 @@ from tallyrisk.sources.files import Location
 # What a worker may remember of the words that it has encoded.
 MAX_CACHE_BYTES = 48 * 2**20
 
+# The Latin letters lie below this code point.
+_LATIN_END = 0x250
 _IDS = pa.list_(pa.uint32())
-_PROBE = "  It's 12.5%\tof\n\nthe  Über-text, e\u0301 \u0301x\x0b\x0c\r\n's ! ! "
+_MARKS = ".,;:!?#$%&*"
+_PROBE = f"  Déjà{_MARKS} it's 12.5%\tof\n\nthe  Über-text, e\u0301 \u0301x\x0b\x0c\r\n's ! ! "
 
 
 def read_tokenizer_file(spark: SparkSession, name: str, folder: str | None = None) -> bytes:
@@ -36,10 +39,15 @@ class Encoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        marks_ends = bool(json.loads(definition)["model"].get("end_of_word_suffix"))
-        whole, apart = (self._encode(texts).values for texts in ([_PROBE], _PROBE.split()))
-        self._by_word = marks_ends and whole == apart
+        self._model = self._tokenizer.model
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+        steps = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        self._by_word = bool(getattr(self._model, "end_of_word_suffix", "")) and None not in steps
+        if self._by_word:
+            self._spellings = self._plain_letters()
+            self._plain = re.compile(f"([{''.join(map(chr, self._spellings))}]+)([{_MARKS}]*)")
+            apart = [number for word in _PROBE.split() for number in self._encode_word(word)]
+            self._by_word = [apart] == self._encode([_PROBE]).to_pylist()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's offsets."""
@@ -57,20 +65,30 @@ class Encoder:
         places = places_in(vocabulary, self._words)
         new = vocabulary.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        encoded = self._encode(new.to_numpy(zero_copy_only=False).tolist())
+        encoded = pa.array([self._encode_word(w) for w in new.to_numpy(zero_copy_only=False)], _IDS)
         self._words = pa.concat_arrays([self._words, new])
         self._ids = pa.concat_arrays([self._ids, encoded])
         return self._ids.take(places)
 
+    def _encode_word(self, word: str) -> list[int]:
+        """Letters and closing marks go straight to the model, which is four times as fast."""
+        if not (plain := self._plain.fullmatch(word)):
+            return self._tokenizer.encode(word, add_special_tokens=False).ids
+        parts = plain[1].translate(self._spellings), plain[2]
+        return [token.id for part in parts if part for token in self._model.tokenize(part)]
+
+    def _plain_letters(self) -> dict[int, str]:
+        """For each Latin letter that does not split a word, what the model gets to see of it."""
+        normaliser, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        probes = {
+            code: splitter.pre_tokenize_str(normaliser.normalize_str(f"a{chr(code)}a"))
+            for code in range(_LATIN_END)
+            if chr(code).isalpha()
+        }
+        return {code: parts[0][0][1:-1] for code, parts in probes.items() if len(parts) == 1}
+
     def _encode(self, texts: list[str]) -> pa.ListArray:
-        ids = [
-            encoding.ids
-            for start in range(0, len(texts), 256)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[start : start + 256], add_special_tokens=False
-            )
-        ]
-        return pa.array(ids, _IDS)
+        return pa.array([self._tokenizer.encode(t, add_special_tokens=False).ids for t in texts], _IDS)
 
 
 @lru_cache(maxsize=1)
