@@ -28,13 +28,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrisk.llm.components import connected_components
-from tallyrisk.llm.corpus import keep_once, or_empty, shuffle_partitions, store_compressed
+from tallyrisk.llm.corpus import keep_once, or_empty, shuffle_partitions
 from tallyrisk.llm.order_minhash import aligns, label_occurrences, sketch
 from tallyrisk.llm.tasks import Batches, chunks, map_batches, map_chunks, whole_text
 from tallyrisk.llm.words import offsets_of, owners, shingles
 from tallyrisk.operators.frames import named
 from tallyrisk.operators.joins import lookup_join
-from tallyrisk.sources.workspace import materialise
+from tallyrisk.sources.workspace import materialise, materialise_as_parquet
 
 
 @dataclass(frozen=True)
@@ -134,7 +134,7 @@ def _links(nodes: DataFrame, texts: DataFrame, policy: NearDedupPolicy) -> DataF
     )
     wanted = nodes.join(members, "node", "left_semi").select("node", "first.*").drop("unnamed")
     found = lookup_join(texts, wanted, ["doc_id", "text_hash"]).select("node", "text").distinct()
-    node_texts = store_compressed(found, "near-copies")
+    node_texts = materialise_as_parquet(found, "near-copies")
 
     blocks = F.coalesce("blocks", F.lit(1))
     tiles = F.when(F.expr("node = hub"), F.sequence(F.lit(0), blocks - 1))

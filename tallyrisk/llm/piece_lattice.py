@@ -9,10 +9,11 @@ The scores of a BPE model are merge ranks, whose sums mean nothing. There the su
 that the merge order leaves standing, so that the ids are those the model was trained with.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrisk.llm.corpus import let, shuffle_partitions
 from tallyrisk.llm.piece_model import PieceModel
 from tallyrisk.sources.tables import literal_table
 
@@ -23,17 +24,19 @@ UNKNOWN_PENALTY = 10.0
 
 # An edge is one number, so that sorting orders edges by end and then by length. These are the
 # lowest bit and the width of each field. The width of `id` also bounds the broadcast piece table.
-_FIELDS = {"id": (0, 20), "rank": (20, 20), "length": (40, 10), "end": (50, 13)}
+_FIELDS = {"id": (0, 20), "rank": (20, 20), "length": (40, 10), "end": (50, 10)}
 _NEVER = 2**20 - 1
 
 
-def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """The `ids` of each distinct `word`, which is normalised and has 1 to 256 characters."""
+def segment_words(words: DataFrame, model: PieceModel, keys: Sequence[str] = ()) -> DataFrame:
+    """Add the `ids` of each `word`, which is normalised and has 1 to 256 characters.
+
+    No two rows may agree in `word` and `keys`. If they are partitioned by these, as after grouping,
+    the edges are not shuffled.
+    """
     spark, longest = words.sparkSession, max(map(len, model.ids))
-    # Later steps multiply the rows without another shuffle, so keep all of the partitions.
-    distinct = words.select("word").repartition(shuffle_partitions(spark), "word").distinct()
     substrings = (
-        distinct.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
+        words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
         .withColumn("length", F.explode(F.sequence(F.lit(1), F.least("end", F.lit(longest)))))
         .withColumn("piece", F.expr("substring(word, end - length + 1, length)"))
     )
@@ -49,8 +52,18 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     else:
         halves = [(at_end + F.col(half)).alias(half) for half in ("left", "right")]
         edge, survivors = F.struct(key, *halves), _left_by_merges
-    lattices = matches.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    return lattices.select("word", _trace_back(survivors(F.col("edges")), model).alias("ids"))
+    others = [name for name in words.columns if name not in ("word", *keys)]
+    # A word's other columns travel with its first edge only.
+    lattices = (
+        matches.withColumns({name: F.when(F.col("end") == 1, F.col(name)) for name in others})
+        .withColumn("edge", F.explode(F.array(edge)))
+        .groupBy("word", *keys)
+        .agg(
+            F.sort_array(F.collect_list("edge")).alias("edges"),
+            *(F.first(name, ignorenulls=True).alias(name) for name in others),
+        )
+    )
+    return lattices.select(*words.columns, _trace_back(survivors(F.col("edges")), model).alias("ids"))
 
 
 def _code(**fields: int) -> int:
@@ -103,24 +116,25 @@ def _left_by_merges(edges: Column) -> Column:
     """
 
     def step(formed: Column, edge: Column) -> Column:
-        def beats_rival(place: Column) -> Column:
-            return (place > 0) & (_field(formed[place], "rank") > _field(edge["key"], "rank"))
-
+        rival = formed[F.array_position(formed, edge["left"])]
         forms = F.isnull(edge["right"]) | (
             (F.element_at(formed, -1) == edge["right"])
-            & let(F.array_position(formed, edge["left"]).cast("int"), beats_rival)
+            & (rival.bitwiseAND(rank_bits) > edge["key"].bitwiseAND(rank_bits))
         )
         return F.when(forms, F.concat(formed, F.array(edge["key"]))).otherwise(formed)
 
-    return F.aggregate(edges, F.array().cast("array<long>"), step)
+    # The first entry has the first rank, and is the rival of a left half that has not formed.
+    rank_bits = _code(rank=_NEVER)
+    return F.aggregate(edges, F.array(F.lit(0).cast("long")), step)
 
 
 def _trace_back(keys: Column, model: PieceModel) -> Column:
     """The ids along the path of survivors. Of the keys with one end, the last survives."""
 
     def step(path: Column, key: Column) -> Column:
-        joins = _field(key, "end") == _field(path[0], "end") - _field(path[0], "length")
-        return F.when(joins & (key > 0), F.concat(F.array(key), path)).otherwise(path)
+        start = F.shiftleft((_field(key, "end") - _field(key, "length") + 1).cast("long"), end_bit)
+        longer = F.struct(start.alias("below"), F.concat(ids(key), path["ids"]).alias("ids"))
+        return F.when((key < path["below"]) & (key > 0), longer).otherwise(path)
 
     def ids(key: Column) -> Column:
         number = _field(key, "id")
@@ -133,5 +147,6 @@ def _trace_back(keys: Column, model: PieceModel) -> Column:
         )
         return F.when(number == model.unknown_id, as_bytes).otherwise(F.array(number))
 
-    path = let(F.reverse(keys), lambda back: F.aggregate(back, F.slice(back, 1, 1), step))
-    return F.flatten(F.transform(path, ids))
+    end_bit, nothing = _FIELDS["end"][0], F.array().cast("array<int>")
+    empty = F.struct(F.lit(2**63 - 1).alias("below"), nothing.alias("ids"))
+    return F.aggregate(F.reverse(keys), empty, step)["ids"]

@@ -1,5 +1,6 @@
 """What encoding and decoding need to know of a SentencePiece model file."""
 
+from collections.abc import Callable
 from functools import cached_property, lru_cache
 
 import numpy as np
@@ -11,6 +12,10 @@ from tallyrisk.llm.words import Words, from_bytes, to_bytes
 SPACE_MARK = "▁"
 UNKNOWN_TEXT = " ⁇ "
 
+# Appended to a model file, this protobuf message overrides two fields of its `normalizer_spec`: it
+# switches off `add_dummy_prefix` and `remove_extra_whitespaces`.
+_KEEP_SPACES = b"\x1a\x04\x18\x00\x20\x00"
+
 
 class PieceModel:
     """A unigram or BPE model without user-defined symbols. Get one from `load_piece_model`."""
@@ -58,10 +63,9 @@ class PieceModel:
 
         That is before each word, and also around most digits and punctuation.
         """
-        normalised = pa.array([self._library.normalize(text) for text in texts], pa.binary())
-        data, offsets = to_bytes(normalised)
+        data, offsets = to_bytes(pa.array(map(self._normalise, texts), pa.binary()))
         is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = self._separable[_byte_pairs(data)]
+        is_cut[1:-1] = self._separable.take(_byte_pairs(data))
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         return Words.of(from_bytes(data, cuts, pa.string()), np.searchsorted(cuts, offsets))
@@ -80,6 +84,14 @@ class PieceModel:
         texts = from_bytes(data, offsets, pa.binary()).to_numpy(zero_copy_only=False)
         return pa.array([t.removeprefix(lead).decode(errors="replace") for t in texts], pa.string())
 
+    @cached_property
+    def _normalise(self) -> Callable[[bytes], bytes]:
+        """Many models only mark the spaces, which is far quicker without the library."""
+        characters = (chr(code) for code in range(0x20000) if not 0xD800 <= code < 0xE000)
+        probe = f"  e\u0301  {''.join(characters)}  ".encode()
+        is_plain = self._library.normalize(probe) == _mark_spaces(probe)
+        return _mark_spaces if is_plain else self._library.normalize
+
     @cached_property
     def _separable(self) -> np.ndarray:
         """For each pair of bytes: the second starts a character, and no piece holds the pair."""
@@ -90,9 +102,7 @@ class PieceModel:
 
     @cached_property
     def _verbatim(self) -> SentencePieceProcessor:
-        library = SentencePieceProcessor(model_proto=self.definition)
-        library.override_normalizer_spec(add_dummy_prefix=False, remove_extra_whitespaces=False)
-        return library
+        return SentencePieceProcessor(model_proto=self.definition + _KEEP_SPACES)
 
     @cached_property
     def _surfaces(self) -> pa.Array:
@@ -111,5 +121,9 @@ def load_piece_model(definition: bytes) -> PieceModel:
     return PieceModel(definition)
 
 
+def _mark_spaces(text: bytes) -> bytes:
+    return text and (b" " + text).replace(b" ", SPACE_MARK.encode())
+
+
 def _byte_pairs(data: np.ndarray) -> np.ndarray:
     return data[:-1].astype(np.uint16) << 8 | data[1:]

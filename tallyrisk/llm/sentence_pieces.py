@@ -1,6 +1,6 @@
 """Encoding documents with a SentencePiece model, and decoding them again.
 
-Each distinct word is segmented once, by `piece_lattice`. The ids of the commonest words are then
+Distinct words are segmented by `piece_lattice`. The ids of the commonest words are then
 broadcast, so no hot word is shuffled. Those of all other words are joined back to their documents.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyrisk.llm.corpus import shuffle_partitions, store_compressed
+from tallyrisk.llm.corpus import shuffle_partitions
 from tallyrisk.llm.piece_lattice import MAX_WORD_LENGTH, segment_words
 from tallyrisk.llm.piece_model import PieceModel
 from tallyrisk.llm.tasks import CHUNK_BYTES, chunk_function, map_chunks, whole_text
@@ -25,6 +25,8 @@ from tallyrisk.sources.workspace import materialise
 
 # Only words up to this size are broadcast, which bounds the broadcast in bytes as well.
 MAX_COMMON_BYTES = 32
+# The uses of any other word are gathered from at most this many input partitions at a time.
+PARTITIONS_PER_GROUP = 64
 
 _IDS = pa.list_(pa.int32())
 
@@ -42,17 +44,23 @@ def encode_documents(
     """
     spark = documents.sparkSession
     texts = documents.select(
-        F.xxhash64("doc_id", "text").alias("key"),
+        F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("key"),
         F.struct(*keep).alias("row"),
         whole_text().cast("binary").alias("text"),
     )
-    common_words = _common_words(texts, model, max_common_words)
-    common = spark.sparkContext.broadcast(segment_words(common_words, model).toArrow())
-    uses = map_chunks(texts, partial(_rare_words, model, common), "key long, word string")
-    uses = store_compressed(uses, "rare-words")
     partitions = shuffle_partitions(spark)
+    common_words = _common_words(texts, model, max_common_words).repartition(partitions, "word")
+    common = spark.sparkContext.broadcast(segment_words(common_words, model).toArrow().combine_chunks())
+    uses = (
+        map_chunks(texts, partial(_rare_words, model, common), "key long, word string")
+        .withColumn("group", F.floor(F.spark_partition_id() / PARTITIONS_PER_GROUP))
+        .repartition(partitions, "word", "group")
+        .groupBy("word", "group")
+        .agg(F.collect_set("key").alias("keys"))
+    )
     rare = (
-        uses.join(segment_words(uses, model).hint("merge"), "word")
+        segment_words(uses, model, ["group"])
+        .select(F.explode("keys").alias("key"), "word", "ids")
         .repartition(partitions, "key")
         .groupBy("key")
         .agg(F.collect_set(F.struct("word", "ids")).alias("rare"))
@@ -85,14 +93,15 @@ def _common_words(texts: DataFrame, model: PieceModel, most: int) -> DataFrame:
         return pa.record_batch({"word": words.vocabulary, "repeats": counts}).filter(counts > 0)
 
     graded = materialise(
-        map_chunks(texts.select("text"), repeats, "word string, repeats long")
+        map_chunks(texts.select("text"), repeats, "word string, repeats long", chunk_bytes=4 * CHUNK_BYTES)
         .where(F.octet_length("word") <= MAX_COMMON_BYTES)
         .groupBy("word")
         .agg(F.floor(4 * F.log2(F.sum("repeats"))).alias("grade"))
     )
     sizes = dict(sorted(graded.groupBy("grade").count().collect(), reverse=True))
     totals = zip(sizes, accumulate(sizes.values()), strict=True)
-    return graded.where(F.col("grade").isin([grade for grade, total in totals if total <= most]))
+    grades = [grade for grade, total in totals if total <= most]
+    return graded.where(F.col("grade").isin(grades)).select("word")
 
 
 def _rare_words(model: PieceModel, common: Broadcast, chunk: pa.RecordBatch) -> pa.RecordBatch:
