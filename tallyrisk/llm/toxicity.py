@@ -110,14 +110,16 @@ def fit_toxicity(
     labels: DataFrame,
     label: str = "toxic",
     max_examples: int = 40_000,
-    prior: float = 1.0,
+    max_terms: int = 100_000,
+    prior: float = 0.5,
     significance: float = 0.01,
 ) -> ToxicityModel:
     """Learn the lexicon and its extreme-value law from a `labelled_sample` of the documents.
 
     A word counts once per document, and a family of near copies counts once. `prior` is the
     Dirichlet pseudo-count of each term, which the two classes share in proportion to their size.
-    Without examples of both classes, the model finds nothing.
+    The model keeps its `max_terms` most significant terms. Without examples of both classes, it
+    finds nothing.
     """
     sample = labelled_sample(documents, labels, label, max_examples)
     examples = _one_per_family(materialise(sample.withColumn("text", whole_text())))
@@ -127,7 +129,9 @@ def fit_toxicity(
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     )
     toxic, clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
-    lexicon = _lexicon(counts, toxic, clean, prior, examples.count()) if toxic and clean else []
+    lexicon = []
+    if toxic and clean:
+        lexicon = _lexicon(counts, toxic, clean, prior, examples.count()).take(max_terms)
     if not lexicon:
         return ToxicityModel((), (), 0.0, 0.0, significance)
     other_toxic = (toxic - sum(row.toxic for row in lexicon) + prior) / (toxic + prior)
@@ -217,7 +221,7 @@ def _one_per_family(examples: DataFrame) -> DataFrame:
     return examples.join(F.broadcast(materialise(originals)), "doc_id", "left_semi")
 
 
-def _lexicon(counts: DataFrame, toxic: int, clean: int, prior: float, examples: int) -> list:
+def _lexicon(counts: DataFrame, toxic: int, clean: int, prior: float, examples: int) -> DataFrame:
     """The words, and stems of the remaining words, that a likelihood-ratio test finds toxic."""
     shares = {"toxic": toxic / (toxic + clean), "clean": clean / (toxic + clean)}
     rates = {name: F.col(name) / share for name, share in shares.items()}
@@ -231,7 +235,7 @@ def _lexicon(counts: DataFrame, toxic: int, clean: int, prior: float, examples:
     pooled = counts.groupBy(F.when(is_toxic, F.col("term")).otherwise(stem).alias("term")).agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
     )
-    return sorted(pooled.where(is_toxic).withColumn("log_odds", log_odds).collect())
+    return pooled.where(is_toxic).withColumn("log_odds", log_odds).orderBy(evidence.desc(), "term")
 
 
 def _calibrated(model: ToxicityModel, clean: DataFrame) -> ToxicityModel:
