@@ -37,7 +37,7 @@ FEATURES = (
     "log_words",
     "log_characters",
 )
-# Training documents are laid end to end and cut into chains of this many lines.
+# Joined training documents are cut into chains of this many lines.
 TRAINING_CHAIN = 64
 
 _PROSE_MARKS = ".,;:?!\"'()«»„“”‘’¿¡…"
@@ -93,8 +93,9 @@ def fit_line_quality(
 ) -> LineQualityModel:
     """Learn from whole documents of a `labelled_sample`, with at most `max_lines` lines in all.
 
-    Each line takes its document's label, 1 for good. The documents are joined in random order, so
-    the field also sees where good text turns bad. Without examples, every line scores 0.5.
+    Each line takes its document's label, 1 for good. The field sees each document alone, and also
+    all of them joined in random order, so that it learns where good text turns bad. Without
+    examples, every line scores 0.5.
     """
     width = len(FEATURES)
     features = chunk_function(_flat_features, pa.list_(pa.float32()), whole_text())
@@ -113,9 +114,12 @@ def fit_line_quality(
         return LineQualityModel(np.zeros(width), np.ones(width), Chain(np.zeros(3 * width + 1), 0))
     line_labels = np.repeat(examples["label"].to_numpy(), examples["lines"].to_numpy())
     centre, spread = rows.mean(axis=0), np.maximum(rows.std(axis=0), 0.1)
-    offsets = np.append(np.arange(0, len(rows), TRAINING_CHAIN), len(rows))
-    inputs = _with_neighbours((rows - centre) / spread, offsets)
-    return LineQualityModel(centre, spread, fit_chain(inputs, line_labels, offsets, penalty))
+    apart = offsets_of(examples["lines"].to_numpy())
+    spliced = np.append(np.arange(0, len(rows), TRAINING_CHAIN), len(rows))
+    offsets = np.union1d(apart, len(rows) + spliced)
+    inputs = _with_neighbours(np.tile((rows - centre) / spread, (2, 1)), offsets)
+    chain = fit_chain(inputs, np.tile(line_labels, 2), offsets, penalty)
+    return LineQualityModel(centre, spread, chain)
 
 
 def _flat_features(texts: pa.Array) -> pa.Array:
