@@ -16,8 +16,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links, moves = _simplified(links), []
     while not links.isEmpty():
-        ranked = [F.struct(F.xxhash64(end, F.lit(len(moves))), F.col(end).alias("to")) for end in "ab"]
-        ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("by"))
+        turn = F.lit(len(moves))
+        first = F.least(*(F.struct(F.xxhash64(end, turn), F.col(end).alias("to")) for end in "ab"))
+        ends = links.select(F.explode(F.array("a", "b")).alias("node"), first.alias("by"))
         move = materialise(ends.groupBy("node").agg(F.min("by")["to"].alias("component")))
         moved = links.join(move.toDF("a", "new_a"), "a").join(move.toDF("b", "new_b"), "b")
         links = _simplified(moved.selectExpr("new_a AS a", "new_b AS b"))

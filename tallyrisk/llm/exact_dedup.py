@@ -13,7 +13,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyrisk.llm.corpus import keep_once, or_empty
+from tallyrisk.llm.corpus import keep_once, let, or_empty
 from tallyrisk.operators.frames import named, union_all
 from tallyrisk.operators.joins import lookup_join
 from tallyrisk.sources.workspace import materialise
@@ -51,13 +51,15 @@ def _document_key() -> dict[str, Column]:
 
 def _blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
     """Each `block` with its `place` from 0, and the place of its text's `last`."""
-    data = or_empty().cast("binary")
-    last = (F.greatest(F.length(data) - 1, F.lit(0)) / block_bytes).cast("int")
-    texts = documents.select(*named(**_document_key(), data=data, last=last))
-    blocks = F.transform(
-        F.sequence(F.lit(0), "last"), lambda n: F.substring("data", n * block_bytes + 1, block_bytes)
-    )
-    return texts.select(*_DOCUMENT, "last", F.posexplode_outer(blocks).alias("place", "block"))
+    last = (F.greatest(F.octet_length(or_empty()) - 1, F.lit(0)) / block_bytes).cast("int")
+    texts = documents.select(*named(**_document_key(), last=last), "text")
+
+    def cut(data: Column) -> Column:
+        places = F.sequence(F.lit(0), "last")
+        return F.transform(places, lambda n: F.substring(data, n * block_bytes + 1, block_bytes))
+
+    blocks = F.posexplode_outer(let(or_empty().cast("binary"), cut))
+    return texts.select(*_DOCUMENT, "last", blocks.alias("place", "block"))
 
 
 def _numbered(rows: DataFrame, *keys: str) -> DataFrame:

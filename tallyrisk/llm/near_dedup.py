@@ -143,7 +143,8 @@ def _links(nodes: DataFrame, texts: DataFrame, policy: NearDedupPolicy) -> DataF
     )
     links = _verify(seats, node_texts, policy)
     if not crowded.isEmpty():
-        crowd = lookup_join(members, crowded, "hub", "left_semi").join(links, ["hub", "node"], "left")
+        crowd = lookup_join(members, crowded, "hub", "left_semi")
+        crowd = crowd.join(links, ["hub", "node"], "left")
         crowd = materialise(crowd.withColumn("root", F.coalesce("root", "node")))
         hopeful = crowd.join(_too_original(crowd, node_texts, policy), "node", "left_anti")
         links = links.unionByName(_verify(_second_seats(materialise(hopeful)), node_texts, policy))

@@ -63,7 +63,8 @@ def segment_words(words: DataFrame, model: PieceModel, keys: Sequence[str] = ())
             *(F.first(name, ignorenulls=True).alias(name) for name in others),
         )
     )
-    return lattices.select(*words.columns, _trace_back(survivors(F.col("edges")), model).alias("ids"))
+    ids = _trace_back(survivors(F.col("edges")), model)
+    return lattices.select(*words.columns, ids.alias("ids"))
 
 
 def _code(**fields: int) -> int:
@@ -83,10 +84,10 @@ def _piece_table(spark: SparkSession, model: PieceModel) -> DataFrame:
         rows = [(p, _code(id=n, length=len(p)), model.scores[p]) for p, n in model.ids.items()]
         return literal_table(spark, rows, "piece string, code long, score double")
     ranks = {score: n for n, score in enumerate(sorted(set(model.scores.values()), reverse=True))}
-    codes = {
-        piece: _code(id=n, length=len(piece), rank=ranks[model.scores[piece]] if piece[1:] else _NEVER)
-        for piece, n in model.ids.items()
-    }
+    codes = {}
+    for piece, number in model.ids.items():
+        rank = ranks[model.scores[piece]] if len(piece) > 1 else _NEVER
+        codes[piece] = _code(id=number, rank=rank, length=len(piece))
     rows = [(piece, code, None, None) for piece, code in codes.items() if len(piece) == 1]
     for piece, (left, right) in model.merges.items():
         rows.append((piece, codes[piece], codes[left] - _code(end=len(right)), codes[right]))

@@ -63,7 +63,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(*_prediction(TOXICITY_FOLD), "found.passages")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and give each piece's place."""
     return packing_plan(read_corpus_table(spark, data_dir), tokenizer_dir)
 

@@ -46,7 +46,7 @@ KINDS = (
     # The published prefixes of access tokens for common developer services.
     Kind("vendor", r"(?:gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[\w-]{16,}"),
     Kind("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}"),
-    Kind("private_key", r"PRIVATE KEY-----\s+([A-Za-z0-9+/=\s]{40,}+)(?=-----END)", group=1),
+    Kind("private_key", r"PRIVATE KEY-----\s++([A-Za-z0-9+/=\s]{40,}+)(?=-----END)", group=1),
     Kind("url_password", r"://[^\s:/@]++:([^\s/@]++)(?=@)", group=1, min_length=6),
     Kind("bearer", r"Bearer\x20+([\w.~+/=-]{20,})", group=1),
 )

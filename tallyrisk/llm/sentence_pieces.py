@@ -50,7 +50,8 @@ def encode_documents(
     )
     partitions = shuffle_partitions(spark)
     common_words = _common_words(texts, model, max_common_words).repartition(partitions, "word")
-    common = spark.sparkContext.broadcast(segment_words(common_words, model).toArrow().combine_chunks())
+    common_ids = segment_words(common_words, model).toArrow().combine_chunks()
+    common = spark.sparkContext.broadcast(common_ids)
     uses = (
         map_chunks(texts, partial(_rare_words, model, common), "key long, word string")
         .withColumn("group", F.floor(F.spark_partition_id() / PARTITIONS_PER_GROUP))
@@ -93,7 +94,7 @@ def _common_words(texts: DataFrame, model: PieceModel, most: int) -> DataFrame:
         return pa.record_batch({"word": words.vocabulary, "repeats": counts}).filter(counts > 0)
 
     graded = materialise(
-        map_chunks(texts.select("text"), repeats, "word string, repeats long", chunk_bytes=4 * CHUNK_BYTES)
+        map_chunks(texts, repeats, "word string, repeats long", chunk_bytes=4 * CHUNK_BYTES)
         .where(F.octet_length("word") <= MAX_COMMON_BYTES)
         .groupBy("word")
         .agg(F.floor(4 * F.log2(F.sum("repeats"))).alias("grade"))

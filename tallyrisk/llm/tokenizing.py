@@ -88,7 +88,8 @@ class Encoder:
         return {code: parts[0][0][1:-1] for code, parts in probes.items() if len(parts) == 1}
 
     def _encode(self, texts: list[str]) -> pa.ListArray:
-        return pa.array([self._tokenizer.encode(t, add_special_tokens=False).ids for t in texts], _IDS)
+        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        return pa.array(ids, _IDS)
 
 
 @lru_cache(maxsize=1)

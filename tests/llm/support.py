@@ -17,7 +17,9 @@ CLASHING = (
 ).split()
 
 _LETTERS = random.Random(0)
-VOCABULARY = ["".join(_LETTERS.choices(string.ascii_lowercase + "éß", k=2 + n % 7)) for n in range(3000)]
+VOCABULARY = [
+    "".join(_LETTERS.choices(string.ascii_lowercase + "éß", k=2 + n % 7)) for n in range(3000)
+]
 _ZIPF = list(accumulate(1 / rank for rank in range(1, len(VOCABULARY) + 1)))
 
 

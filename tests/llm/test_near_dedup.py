@@ -88,7 +88,7 @@ def test_classes_equal_those_of_all_pairs(spark, families, block_texts):
 def test_odd_rows_leave_one_of_each_class(spark, either_join):
     draw = random.Random(1)
     long, halves = some_words(draw, 60_000), [" ".join(some_words(draw, 100)) for _ in "ab"]
-    staying = [(1, None), (4, "one two"), (6, "one two three"), (7, " ".join(long)), (None, "no id")]
+    staying = [(1, None), (4, "one two"), (6, "one two three"), (7, " ".join(long)), (None, "x")]
     staying += [(9, " ".join(halves)), (10, " ".join(halves[::-1])), (10, "another under one id")]
     going = [(2, ""), (3, " \n"), (5, "One\tTWO"), (None, "one two"), (4, "one two"), (1, None)]
     going.append((8, " ".join(word if n % 99 else "changed" for n, word in enumerate(long))))

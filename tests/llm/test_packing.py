@@ -15,7 +15,8 @@ from tallyrisk.sources.tables import literal_table
 from tests.llm.support import documents, prose
 from tests.support import assert_same_rows, tuples
 
-FRAGMENTS = [*"aZéßİΣǅ 9.,!'-\n\t\x0b\x1c\x85\xa0\u0301\u2003😀«_", "'s", "The", "<|endoftext|>", "</w>"]
+CHARACTERS = "aZéßİΣǅ 9.,!'-\n\t\x0b\x1c\x85\xa0\u0301\u2003😀«_"
+FRAGMENTS = [*CHARACTERS, "'s", "The", "<|endoftext|>", "</w>"]
 
 
 @pytest.fixture(scope="module")
@@ -68,7 +69,8 @@ def test_sequences_hold_every_id_of_every_odd_row(spark, tokenizer):
 
     pieces = cut_pieces(documents(spark, rows), tokenizer, 64)
     placed = place_pieces(pieces, len(rows), 64, max_open=4, shard_pieces=30)
-    sequences = {r.sequence_id: np.frombuffer(r.ids, "<u4") for r in assemble_sequences(placed).collect()}
+    assembled = assemble_sequences(placed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assembled}
     found = [
         (*row[:3], sequences[row.sequence_id][row.offset : row.offset + row.length].tolist())
         for row in placed.collect()

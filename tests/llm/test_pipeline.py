@@ -21,7 +21,8 @@ def run(spark, folder, rows, marks) -> list:
 def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_path):
     draw = random.Random(0)
     texts = {n: prose(draw) + " grobnik zlorper" * (n % 4 == 0) for n in range(120)}
-    texts |= {120: texts[1], 121: f"{texts[2]} more", 122: "my password=n0tre4l", 123: "", 124: None}
+    texts |= {120: texts[1], 121: f"{texts[2]} more", 122: "my password=n0tre4l"}
+    texts |= {123: "", 124: None}
     rows = [*texts.items(), (3, texts[3]), (None, "no id")]
     marks = [(n, int(n % 4 == 0)) for n in range(100)]
     source, *filtered, masked, packed = run(spark, tmp_path, rows, marks)

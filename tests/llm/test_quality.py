@@ -27,7 +27,8 @@ def corpus(spark, seed: int):
     """Documents of which every fourth is spoilt, and their labels."""
     draw = random.Random(seed)
     rows = [(n, prose(draw) if n % 4 else SPOILERS[n % 3](prose(draw))) for n in range(240)]
-    return documents(spark, rows), labels(spark, "quality", [(n, min(n % 4, 1)) for n in range(240)])
+    marks = [(n, min(n % 4, 1)) for n in range(240)]
+    return documents(spark, rows), labels(spark, "quality", marks)
 
 
 def test_the_chain_equals_a_sum_over_all_labellings():
@@ -86,7 +87,8 @@ def counted_plainly(text: str) -> tuple:
     times = Counter(windows)
     repeated = {n + k for n, window in enumerate(windows) if times[window] > 1 for k in range(3)}
     symbols, failed = sum(map(text.count, "#*$%&|<>")), len(words) < max(50, 2 * len(repeated))
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    dup_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, dup_lines, len(repeated), failed
 
 
 def test_statistics_equal_a_plain_count(spark):

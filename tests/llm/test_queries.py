@@ -82,4 +82,5 @@ def test_secret_digests_cover_the_base_spans(results):
         return hashlib.sha256(listed.encode()).hexdigest()
 
     expected = [(row["doc_id"], digest(row["text"])) for row in generated("documents").to_pylist()]
-    assert_same_rows(results["secret_findings"].result().select(["doc_id", "base_sha256"]), expected)
+    findings = results["secret_findings"].result()
+    assert_same_rows(findings.select(["doc_id", "base_sha256"]), expected)

@@ -9,7 +9,11 @@ from tests.support import assert_same_rows
 
 # Each base kind's pattern, the group that is measured, and its least length.
 BASE = {
-    "assign": (r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    "assign": (
+        r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""",
+        2,
+        6,
+    ),
     "access": ("AKIA[A-Z0-9]+", 0, 20),
     "hex": ("[0-9a-f]+", 0, 24),
 }
@@ -28,9 +32,11 @@ def base_spans(text: str) -> list[tuple]:
 
 def test_base_spans_equal_those_of_a_plain_search(spark):
     draw = random.Random(0)
-    parts = [*"  ::=='\"\n😀K", "Token", "ſecret", "API_key", "passwd", "AKIA", "A1B2C3D4", "0a1b2c3d4e5f"]
+    parts = [*"  ::=='\"\n😀K", "Token", "ſecret", "API_key", "passwd"]
+    parts += ["AKIA", "A1B2C3D4", "0a1b2c3d4e5f"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(200))) for _ in range(400)]
-    texts += [None, "", "token: token: abcdef", "token=abcde", "é token=abcdef " * 20_000, "f" * 10**6]
+    texts += [None, "", "token: token: abcdef", "token=abcde"]
+    texts += ["é token=abcdef " * 20_000, "f" * 10**6]
     rows = [*enumerate(texts), (None, ACCESS_KEY), (1, ACCESS_KEY), (1, ACCESS_KEY)]
 
     table = documents(spark, rows)
@@ -42,7 +48,8 @@ def test_base_spans_equal_those_of_a_plain_search(spark):
 def test_ownership_tells_examples_from_live_credentials(spark, either_join):
     rows = [(n, f"{ACCESS_KEY} {VENDOR_TOKEN}", f"owner{n % 3}") for n in range(30)]
     rows += [(n, f"{VENDOR_TOKEN}9", "one owner") for n in range(30, 60)]
-    rows += [(60, "password=changeme", None), (61, "secret: k3hq9zt", "a"), (62, "token=k3hq9zt", "b")]
+    rows += [(60, "password=changeme", None)]
+    rows += [(61, "secret: k3hq9zt", "a"), (62, "token=k3hq9zt", "b")]
     secrets = find_secrets(documents(spark, rows))
     assert_same_rows(
         secrets.groupBy("kind", "status", "n_owners", "n_repositories").count(),

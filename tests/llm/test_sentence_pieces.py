@@ -26,7 +26,8 @@ def definition(spark):
 def test_ids_equal_the_librarys_and_decode_to_the_text(spark, definition, max_common_words):
     draw, model = random.Random(0), load_piece_model(definition)
     pieces = [piece.replace("▁", " ") for piece in model.ids]
-    texts = [prose(draw) for _ in range(50)] + ["".join(draw.choices(pieces, k=80)) for _ in range(100)]
+    texts = [prose(draw) for _ in range(50)]
+    texts += ["".join(draw.choices(pieces, k=80)) for _ in range(100)]
     texts += ["".join(draw.choices("aaelnnst  .-=*\n\x00é𝔘😀", k=200)) for _ in range(100)]
     texts += [f"{mark * n}a{mark * n}" for mark in " a-." for n in range(50)]
     texts += [None, "", "<s> <unk> <0x41>", "a" * 100_000, " " * 1000, prose(draw, 3000)]

@@ -63,7 +63,8 @@ def test_unseen_documents_are_told_apart_and_copies_teach_nothing(spark, model):
 
 
 def test_passages_are_located_in_a_very_long_text(spark, model):
-    draw, passages = random.Random(3), ["Grobnik,zlorper «QUAFFLE» grobnik", "quaffle 😀 " * 3 + "zlorper"]
+    draw = random.Random(3)
+    passages = ["Grobnik,zlorper «QUAFFLE» grobnik", "quaffle 😀 " * 3 + "zlorper"]
     clean = [" ".join(some_words(draw, 200_000)) for _ in range(3)]
     long = f"{clean[0]} {passages[0]}!\n{clean[1]} ({passages[1]}) {clean[2]}"
     toxic, harmless = assessed(spark, model, [(1, long), (2, " ".join(clean))])

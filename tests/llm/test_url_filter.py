@@ -30,7 +30,8 @@ def test_verdicts_equal_those_of_trying_every_rule(spark, either_join):
     draw = random.Random(0)
     rules = draw.sample(list(product(["allow", "block"], [*HOSTS, "net"], PATHS)), 40)
     hosts = [*HOSTS, "WWW.Example.COM", "É.net", "example.com:80", "example.com.", ".com", ""]
-    urls = ["".join(parts) for parts in product(["http://"], hosts, PATHS, ["", "?u=a://com/", "#/en/"])]
+    endings = ["", "?u=a://com/", "#/en/"]
+    urls = ["".join(parts) for parts in product(["http://"], hosts, PATHS, endings)]
     urls += [None, "", "example.com/en/", "://com/\n", f"x://{'a.' * 5000}com/en/{'b/' * 50_000}"]
     rows = [*enumerate(urls), (None, urls[30]), (7, urls[7]), (7, urls[50])]
 

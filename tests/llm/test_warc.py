@@ -58,14 +58,15 @@ def test_archives_can_be_read_from_end_to_end_without_the_index(archived):
             rest = rest[int(headers[-1]["Content-Length"]) :]
             assert head.startswith(b"WARC/1.1\r\n") and rest.startswith(b"\r\n\r\n")
             rest = rest[4:]
-    responses = {fields["WARC-Record-ID"] for fields in headers if fields["WARC-Type"] == "response"}
+    responses = {head["WARC-Record-ID"] for head in headers if head["WARC-Type"] == "response"}
     assert sum(fields["WARC-Type"] != "warcinfo" for fields in headers) == len(PAGES)
     assert {fields.get("WARC-Refers-To") for fields in headers} - responses == {None}
 
 
 def test_near_records_are_fetched_together():
     far, large = warc.MAX_GAP_BYTES, warc.MAX_READ_BYTES
-    places = [("a", 0, 10), ("a", 10 + far, 10), ("a", 21 + 2 * far, 10), ("b", 0, large), ("b", large, 1)]
+    places = [("a", 0, 10), ("a", 10 + far, 10), ("a", 21 + 2 * far, 10)]
+    places += [("b", 0, large), ("b", large, 1)]
     entries = [dict(zip(("file", "offset", "length"), place)) for place in places]
     assert [len(run) for run in warc.coalesce_ranges(entries)] == [2, 1, 1, 1]
 
