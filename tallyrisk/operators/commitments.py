@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from tallyrisk.functions.dates import elapsed_days, month_bit, month_block, month_index
 from tallyrisk.functions.money import from_cents, to_cents
-from tallyrisk.functions.text import wording
+from tallyrisk.functions.text import lower_text, wording
 from tallyrisk.operators.drilldown import ledger_bounds
 from tallyrisk.operators.exploration import with_risk_bands
+from tallyrisk.operators.features import features_with_sums
 from tallyrisk.operators.frames import named, one_row, with_computed
-from tallyrisk.policy import RecurrencePolicy, StrainPolicy
+from tallyrisk.operators.spending import burden_terms
+from tallyrisk.policy import FeaturePolicy, RecurrencePolicy, StrainPolicy
 from tallyrisk.schemas import CUSTOMER
 
 
@@ -58,9 +60,11 @@ def recurring_payments(
 
 
 def risk_factors(
-    features: DataFrame, burden: DataFrame, policy: StrainPolicy = StrainPolicy()
+    ledger: DataFrame,
+    policy: StrainPolicy = StrainPolicy(),
+    features: FeaturePolicy = FeaturePolicy(),
 ) -> DataFrame:
-    """Per customer, the warning signs that apply, from the features and `commitment_burden`.
+    """Per customer, the warning signs that apply, from the features and the commitment burden.
 
     A commitment is harmless by itself. It counts when it takes much of the income, or when that
     income is falling.
@@ -75,8 +79,7 @@ def risk_factors(
         "subscriptions_on_falling_income": falling & (F.col("subscription_services") > 1),
     }
     factors = F.array_compact(F.array(*(F.when(sign, name) for name, sign in signs.items())))
-    return (
-        with_risk_bands(features)
-        .join(burden, CUSTOMER)
-        .select(CUSTOMER, *named(factor_count=F.size(factors), factors=factors))
-    )
+    terms, burden = burden_terms(features)
+    rows = ledger.withColumn("text", lower_text("description")).withColumns(terms)
+    customers = with_risk_bands(features_with_sums(rows, list(terms), features)).withColumns(burden)
+    return customers.select(CUSTOMER, *named(factor_count=F.size(factors), factors=factors))

@@ -45,6 +45,14 @@ def customer_features(ledger: DataFrame, policy: FeaturePolicy = FeaturePolicy()
     return features_from_activity(activity(ledger, policy), policy)
 
 
+def features_with_sums(
+    ledger: DataFrame, sums: Sequence[str], policy: FeaturePolicy = FeaturePolicy()
+) -> DataFrame:
+    """The eleven features, and from the same pass each customer's sums of some further columns."""
+    measures = _customer_measures(activity(ledger, policy, sums), policy, sums=sums)
+    return measures.select(CUSTOMER, *FEATURES, *sums)
+
+
 def income_profile(ledger: DataFrame, policy: FeaturePolicy = FeaturePolicy()) -> DataFrame:
     """The measures behind the stability ratio and the salary flag, to explain either."""
     return _customer_measures(activity(ledger, policy), policy).select(
@@ -153,22 +161,25 @@ def features_from_activity(
 
 
 def _customer_measures(
-    rows: DataFrame, policy: FeaturePolicy, known_span: DataFrame | None = None
+    rows: DataFrame,
+    policy: FeaturePolicy,
+    known_span: DataFrame | None = None,
+    sums: Sequence[str] = (),
 ) -> DataFrame:
     span = one_row(time_span(rows, policy) if known_span is None else known_span)
     recent = F.when(F.col("last_credit_at") >= span["recent_from"], F.col("credit_cents"))
     known = rows.where(F.col(CUSTOMER).isNotNull()).withColumn("recent_cents", recent)
-    totals = total_over_blocks(merge_activity(known, sums=["recent_cents"]))
+    totals = total_over_blocks(merge_activity(known, sums=["recent_cents", *sums]), sums=sums)
     return derive_measures(totals.withColumn("span", span), policy)
 
 
-def total_over_blocks(blocks: DataFrame, *keys: str) -> DataFrame:
+def total_over_blocks(blocks: DataFrame, *keys: str, sums: Sequence[str] = ()) -> DataFrame:
     """Add up a customer's merged blocks, turning each set of months into a count of months."""
     totals = [
         f"coalesce(sum(bit_count({name})), 0) AS {name}"
         if function == "bit_or"
         else f"{function}({name}) AS {name}"
-        for name, function in (MEASURES | {"recent_cents": "sum"}).items()
+        for name, function in (MEASURES | dict.fromkeys(["recent_cents", *sums], "sum")).items()
     ]
     return blocks.groupBy(CUSTOMER, *keys).agg(*map(F.expr, totals))
 

@@ -1,9 +1,9 @@
 """Views of a customer's spending that go beyond the training features."""
 
 from functools import reduce
-from operator import add, or_
+from operator import add
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyrisk.functions.dates import month_bit, month_block, month_index, month_start
@@ -46,33 +46,38 @@ def amount_volatility(ledger: DataFrame) -> DataFrame:
 
 def commitment_burden(ledger: DataFrame, policy: FeaturePolicy = FeaturePolicy()) -> DataFrame:
     """What each customer pays for housing and subscriptions, and which share of income that is."""
+    terms, measures = burden_terms(policy)
+    sums = (F.sum(term).alias(name) for name, term in terms.items())
+    return _customer_rows(ledger).groupBy(CUSTOMER).agg(*sums).select(CUSTOMER, *named(**measures))
+
+
+def burden_terms(policy: FeaturePolicy) -> tuple[dict[str, Column], dict[str, Column]]:
+    """What to add up over a customer's rows with their lower-case `text`, and what follows."""
     cents, text = to_cents(), F.col("text")
-    payment = fill_default(F.col("amount") < 0, False)
+    housing = (cents < 0) & has_keyword(text, policy.housing_words)
     services = {
-        f"service_{place}": payment & has_keyword(text, [service])
+        f"service_{place}": to_flag((cents < 0) & has_keyword(text, [service]))
         for place, service in enumerate(policy.subscription_words)
     }
-    housing = F.col("housing")
-    subscription = reduce(or_, map(F.col, services), F.lit(False))
-    services_used = reduce(add, (to_flag(F.bool_or(name)) for name in services), F.lit(0))
-    housing_spend = from_cents(sum_where(housing, -cents))
-    subscription_spend = from_cents(sum_where(subscription, -cents))
-    income = from_cents(sum_where(cents > 0, cents))
-    return (
-        _customer_rows(ledger)
-        .withColumns({"housing": payment & has_keyword(text, policy.housing_words), **services})
-        .groupBy(CUSTOMER)
-        .agg(
-            *named(
-                housing_payments=F.count_if(housing),
-                housing_spend=housing_spend,
-                subscription_spend=subscription_spend,
-                subscription_services=services_used,
-                housing_share=guarded_ratio(housing_spend, income),
-                subscription_share=guarded_ratio(subscription_spend, income),
-            )
-        )
+    subscription = (cents < 0) & has_keyword(text, policy.subscription_words)
+    terms = {
+        "housing_rows": to_flag(housing),
+        "housing_cents": F.when(housing, -cents).otherwise(0),
+        "subscription_cents": F.when(subscription, -cents).otherwise(0),
+        "income_cents": F.when(cents > 0, cents).otherwise(0),
+    }
+    housing_spend, subscription_spend, income = (
+        from_cents(F.col(f"{name}_cents")) for name in ("housing", "subscription", "income")
     )
+    used = (to_flag(F.col(name) > 0) for name in services)
+    return terms | services, {
+        "housing_payments": F.col("housing_rows"),
+        "housing_spend": housing_spend,
+        "subscription_spend": subscription_spend,
+        "subscription_services": reduce(add, used, F.lit(0)),
+        "housing_share": guarded_ratio(housing_spend, income),
+        "subscription_share": guarded_ratio(subscription_spend, income),
+    }
 
 
 def risky_spend_consistency(

@@ -90,7 +90,7 @@ def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's warning signs, such as housing costs on a falling income."""
-    return commitments.risk_factors(_features(spark, data_dir), commitment_burden(spark, data_dir))
+    return commitments.risk_factors(read_table(spark, data_dir, "ledger"))
 
 
 def risky_spend_consistency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,6 @@
 """Recurring payments and warning signs. The statements are made up for the tests."""
 
 from tallyrisk.operators.commitments import recurring_payments, risk_factors
-from tallyrisk.operators.features import customer_features
-from tallyrisk.operators.spending import commitment_burden
 from tests.support import assert_same_rows, frame, txn
 
 
@@ -39,7 +37,7 @@ def test_a_commitment_counts_only_when_it_is_costly_or_income_falls(spark):
         *monthly("SHOP", [3], None, "blank"),
     ]
     ledger = frame(spark, "ledger", rows)
-    found = risk_factors(customer_features(ledger), commitment_burden(ledger)).collect()
+    found = risk_factors(ledger).collect()
     factors = {row.customer_id: row.factors for row in found}
     assert factors["steady"] == [] and factors["blank"] == ["no_recent_income"]
     assert len(factors["strained"]) == 6

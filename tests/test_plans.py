@@ -11,7 +11,7 @@ from tallyrisk.operators.repair import repair_ledger
 from tallyrisk.queries.catalogue import QUERIES
 from tallyrisk.schemas import CUSTOMER
 from tallyrisk.sources.tables import read_table
-from tests.support import data_dir
+from tests.support import data_dir, rows_read
 
 
 def plan_of(rows) -> str:
@@ -52,6 +52,17 @@ def test_unused_features_cost_no_columns(spark):
     assert columns[0] == [CUSTOMER, "txn_timestamp", "amount"]
 
 
+def test_risk_factors_take_one_pass_beside_that_for_the_latest_time(spark):
+    plan = query_plan(spark, "risk_factors")
+    assert "Join" not in plan and sum("amount" in scan for scan in scanned_columns(plan)) == 1
+
+
+def test_a_repair_scans_the_ledger_three_times_and_once_more_to_salt(spark, either_join):
+    folder = data_dir("sf0.001")
+    read = rows_read(spark, lambda: QUERIES["repair_ledger"](spark, folder))
+    assert read / read_table(spark, folder, "ledger").count() == 3 + (either_join == "salted")
+
+
 def test_filters_reach_the_files(spark):
     assert "PushedFilters: [IsNull(txn_type)]" in query_plan(spark, "infer_transaction_types")
 
