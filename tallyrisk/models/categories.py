@@ -32,6 +32,7 @@ _LABEL_WORD_SHARE = 0.1
 # Standing orders and direct debits tend to be booked before this hour.
 _MORNING = 6
 _HASHED_WORDS = 2**12
+_SEEDING_ROWS = 5000
 # Money in and money out under one wording, such as a purchase and its refund, are learnt apart.
 _KIND = ("template", "credit")
 _FACETS = ("payment_type", "merchant_category", "purpose_id", "purpose")
@@ -50,7 +51,8 @@ class CategoryModel:
         texts = materialise(rows.select("text").distinct())
         known = lookup_join(_templates_of(texts, self.stock_words), self.templates, "template")
         facets = known.select("text", "credit", *_FACETS)
-        return lookup_join(rows, facets, ["text", "credit"], "left").select(*ledger.columns, *_FACETS)
+        tagged = lookup_join(rows, facets, ["text", "credit"], "left")
+        return tagged.select(*ledger.columns, *_FACETS)
 
 
 def learn_categories(ledger: DataFrame, purposes: int = 24, seed: int = 0) -> CategoryModel:
@@ -74,7 +76,9 @@ def learn_categories(ledger: DataFrame, purposes: int = 24, seed: int = 0) -> Ca
     templates = materialise(
         texts.join(_templates_of(texts.select("text").distinct(), stock_words), "text")
         .groupBy(*_KIND)
-        .agg(*named(txn_rows=F.sum("txn_rows"), habits=weighted, overnight=means["overnight"] > 0.5))
+        .agg(
+            *named(txn_rows=F.sum("txn_rows"), habits=weighted, overnight=means["overnight"] > 0.5)
+        )
     )
     clustered = _cluster(materialise(_with_facets(templates)), purposes, seed)
     return CategoryModel(stock_words, _with_labels(clustered))
@@ -128,7 +132,8 @@ def _templates_of(texts: DataFrame, stock_words: DataFrame) -> DataFrame:
     """The `template` of each distinct `text` that has a word."""
     tokens = texts.select("text", F.posexplode(_tokens()).alias("place", "word"))
     masked = lookup_join(tokens, stock_words.withColumn("kept", F.col("word")), "word", "left")
-    in_order = F.sort_array(F.collect_list(F.struct("place", fill_default("kept", _NAME).alias("word"))))
+    shown = fill_default("kept", _NAME).alias("word")
+    in_order = F.sort_array(F.collect_list(F.struct("place", shown)))
     template = F.array_join(F.array_distinct(in_order["word"]), " ")
     return masked.groupBy("text").agg(template.alias("template"))
 
@@ -143,7 +148,7 @@ def _with_facets(templates: DataFrame) -> DataFrame:
     before, after = F.col("before"), F.col("after")
     parts = (
         templates.withColumn("before", F.trim(F.substring_index("template", _NAME, 1)))
-        .withColumn("after", F.btrim(F.substr("template", F.length(before) + 1), F.lit(f" {_NAME}")))
+        .withColumn("after", F.expr(f"btrim(substr(template, length(before) + 1), ' {_NAME}')"))
         .withColumn("word", F.substring_index(before, " ", 1))
     )
     subjects = parts.select(F.explode(words(after)).alias("word"), F.lit(True).alias("subject"))
@@ -175,11 +180,17 @@ def _cluster(templates: DataFrame, purposes: int, seed: int) -> DataFrame:
         VectorAssembler(inputCols=["wording", "habits"], outputCol="features"),
     ):
         rows = step.transform(rows)
-    clustering = KMeans(k=purposes, seed=seed, weightCol="txn_rows", predictionCol="purpose_id")
+    # MLlib picks its first centres regardless of weight, so a common template goes in as many rows.
+    total = templates.agg(F.sum("txn_rows")).first()[0]
+    copies = F.ceil(F.col("txn_rows") / total * _SEEDING_ROWS).cast("int")
+    weights = F.array_repeat(F.col("txn_rows") / copies, copies)
+    points = rows.withColumn("weight", F.explode(weights))
+    clustering = KMeans(k=purposes, seed=seed, weightCol="weight", predictionCol="purpose_id")
     # Unlike the block solver, this one copes with fewer distinct templates than purposes.
-    fitted = clustering.setSolver("row").fit(repeatable_layout(rows, "kind"))
+    fitted = clustering.setSolver("row").fit(repeatable_layout(points, "kind"))
     model = without_summary(fitted, rows.sparkSession)
-    return materialise(model.transform(rows).select(*templates.columns, "purpose_id").drop("habits"))
+    clustered = model.transform(rows).select(*templates.columns, "purpose_id")
+    return materialise(clustered.drop("habits"))
 
 
 def _with_labels(clustered: DataFrame) -> DataFrame:

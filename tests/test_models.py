@@ -201,7 +201,8 @@ def test_categories_carry_over_to_unseen_counterparties(spark):
     learnt = rows.groupby("transaction_id").purpose_id
     assert learnt.nunique().to_dict() == {"blank": 0, "housing": 1, "pay": 1, "shops": 1}
     assert learnt.first().nunique() == 3 and rows.purpose.count() == 700
-    assert set(rows.payment_type.dropna()) == {"so", "pos", "contactless", "bgc", "scheduled credit"}
+    stated = {"so", "pos", "contactless", "bgc"}
+    assert set(rows.payment_type.dropna()) == {*stated, "scheduled credit"}
     assert {"landlord", "bakery", "works salary"} < set(rows.merchant_category)
     shares = purpose_signals(tagged).groupBy(CUSTOMER).sum("spend_share").collect()
     assert [share for _, share in shares] == pytest.approx([1] * 51)
