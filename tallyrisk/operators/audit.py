@@ -59,9 +59,16 @@ def find_issues(raw: DataFrame, labels: DataFrame, policy: AuditPolicy) -> Findi
     return Findings(*run_together(raw.sparkSession, checks))
 
 
-def quality_report(findings: Findings, policy: AuditPolicy) -> DataFrame:
-    """One row per kind of issue that occurs, in rule order, with the amount rule's `threshold`."""
-    labels = findings.label_violations
+def quality_report(
+    findings: Findings, policy: AuditPolicy, labels_as_text: bool = False
+) -> DataFrame:
+    """One row per kind of issue that occurs, in rule order, with the amount rule's `threshold`.
+
+    Label rows that differ only as "1" and "1.0" are duplicates, unless `labels_as_text`.
+    """
+    labels, label = findings.label_violations, F.col(LABEL).cast("string")
+    if not labels_as_text:
+        label = F.coalesce(integrity.label_number(labels).cast("string"), label)
     repeated = findings.repeated_transactions.select(*TRANSACTION_COLUMNS)
     counts = union_all(
         [
@@ -69,7 +76,7 @@ def quality_report(findings: Findings, policy: AuditPolicy) -> DataFrame:
             findings.row_violations.selectExpr("'transactions' file", "rule_name rule", "1 n"),
             findings.unmatched_customers.selectExpr("file", "'unmatched' AS rule", "1 AS n"),
             labels.selectExpr("'labels' file", "'invalid_label' rule", "int(invalid_label) n"),
-            _repeats("labels", labels.select(CUSTOMER, LABEL), CUSTOMER),
+            _repeats("labels", labels.select(CUSTOMER, label.alias(LABEL)), CUSTOMER),
             _repeats("transactions", repeated, "transaction_id"),
         ]
     )

@@ -17,7 +17,7 @@ def ledger_history(ledger: DataFrame, updates: DataFrame) -> DataFrame:
     those of the next version and null for the last. Only the updates are ranked; the ledger just
     looks up its successors.
     """
-    named_updates = updates.where("transaction_id IS NOT NULL").withColumn("key", F.col("update_id"))
+    named_updates = updates.dropna(subset="transaction_id").withColumn("key", F.col("update_id"))
     distinct = latest_updates(named_updates, "key").withColumn("one", F.lit(1))
     corrections = materialise(
         running_totals(distinct, ["transaction_id"], ["update_id"], "one").selectExpr(

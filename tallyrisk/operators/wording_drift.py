@@ -72,7 +72,8 @@ def _divergence_by_word(texts: DataFrame, counts: DataFrame) -> DataFrame:
         .withColumn("next", F.when(F.lead(total).over(calendar) > 0, F.lead(_MONTH).over(calendar)))
     )
     shares = lookup_join(counts, months, _MONTH).selectExpr(
-        "word", f"stack(2, own, rows / total, 0D, next, 0D, rows / total) AS ({_MONTH}, now, before)"
+        "word",
+        f"stack(2, own, rows / total, 0D, next, 0D, rows / total) AS ({_MONTH}, now, before)",
     )
     now, before = F.sum("now"), F.sum("before")
 

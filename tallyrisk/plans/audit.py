@@ -31,10 +31,17 @@ def audit(
     return store
 
 
-def write_issues(store: Store, raw: DataFrame, labels: DataFrame, policy: AuditPolicy) -> None:
-    """Add the `Findings` and the report to an output folder."""
+def write_issues(
+    store: Store,
+    raw: DataFrame,
+    labels: DataFrame,
+    policy: AuditPolicy,
+    labels_as_text: bool = False,
+) -> None:
+    """Add the `Findings` and their `quality_report` to an output folder."""
     store.replace_all(find_issues(raw, labels, policy)._asdict())
-    store.replace(REPORT, quality_report(Findings(*map(store.read, Findings._fields)), policy))
+    written = Findings(*map(store.read, Findings._fields))
+    store.replace(REPORT, quality_report(written, policy, labels_as_text))
 
 
 def policy_notes(policy: AuditPolicy) -> dict:

@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType
 from tallyrisk.functions.cells import parse_number, present
 from tallyrisk.operators import landed, profiling, quality
 from tallyrisk.operators.audit import ISSUES
-from tallyrisk.operators.frames import long_form, spread, union_all
+from tallyrisk.operators.frames import long_form, named, spread, union_all
 from tallyrisk.operators.joins import lookup_join
 from tallyrisk.plans.audit import REPORT, policy_notes, write_issues
 from tallyrisk.policy import AuditPolicy
@@ -83,7 +83,7 @@ def audit_figures(store: Store) -> DataFrame:
         parts.append(figures.selectExpr("table_name dataset", "'profile' section", item, "value"))
     for dataset, name in SUMMARIES.items():
         summary = store.read(name)
-        numbers = [field.name for field in summary.schema if isinstance(field.dataType, NumericType)]
+        numbers = [part.name for part in summary.schema if isinstance(part.dataType, NumericType)]
         figures = long_form(summary, numbers).toDF("item", "value")
         parts.append(figures.withColumns({"dataset": F.lit(dataset), "section": F.lit("summary")}))
     return union_all(parts)
@@ -97,7 +97,8 @@ def _from_path(spark: SparkSession, path: str, dataset: str) -> Delivery:
         return Delivery(files.records, files.ragged, unloadable, len(files.loaded))
     read = tables.read_raw_labels if dataset == "labels" else tables.read_raw_ledger
     cells = [f"string({name}) AS {name}" for name in landed.EXPECTED_COLUMNS[dataset]]
-    rows = read(spark, path).selectExpr("_metadata.file_path file", "_metadata.row_index place", *cells)
+    origin = "_metadata.file_path AS file", "_metadata.row_index AS place"
+    rows = read(spark, path).selectExpr(*origin, *cells)
     nothing = tables.literal_table(spark, [], faults)
     return Delivery(rows, nothing, nothing, len(rows.inputFiles()))
 
@@ -108,7 +109,8 @@ def _from_landed(inspected: DataFrame, dataset: str) -> Delivery:
         landed.split_records(taken)
         .where("record_no IS NOT NULL")
         .select(
-            *map(F.expr, ("file_id AS file", "record_no AS place", "if(ragged, record, NULL) record")),
+            *named(file=F.col("file_id"), place=F.col("record_no")),
+            F.expr("if(ragged, record, NULL) AS record"),
             *(landed.cell(name).alias(name) for name in landed.EXPECTED_COLUMNS[dataset]),
         )
     )
@@ -135,7 +137,7 @@ def _audit(store: Store, deliveries: Mapping[str, Delivery], policy: AuditPolicy
     *_, inputs = run_together(
         store.spark,
         [
-            lambda: write_issues(store, raw, raw_labels, policy),
+            lambda: write_issues(store, raw, raw_labels, policy, labels_as_text=True),
             lambda: store.replace(PROFILE, profiling.profile_tables(typed)),
             lambda: store.replace(SUMMARIES["transactions"], profiling.ledger_summary(ledger)),
             lambda: store.replace(SUMMARIES["labels"], profiling.label_summary(labels)),

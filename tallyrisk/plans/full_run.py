@@ -114,7 +114,7 @@ def _finished(stage: Stage, run: Store) -> Store:
     if is_current:
         return store
     if store.commits:
-        # An export is replaced ahead of its commit, so the old parameters must stop vouching for it.
+        # An export is replaced ahead of its commit, so the old parameters must not vouch for it.
         store.commit(**dict.fromkeys(stage.parameters))
     started, succeeded = time.monotonic(), False
     try:

@@ -41,12 +41,15 @@ DESCRIPTION_DRIFT = f"""
         SELECT *, month_start = min(month_start) OVER (PARTITION BY word) AS is_new
         FROM (SELECT row_no, month_start, unnest(list_distinct({words()})) AS word FROM dated)),
     shares AS MATERIALIZED (
-        SELECT month_start AS month, word, count(*) / sum(count(*)) OVER (PARTITION BY month) AS share
+        SELECT month_start AS month, word,
+            count(*) / sum(count(*)) OVER (PARTITION BY month) AS share
         FROM mentions GROUP BY month, word),
     months AS (
-        SELECT month_start, count(*) AS txn_rows, lag(month_start) OVER (ORDER BY month_start) AS prior
+        SELECT month_start, count(*) AS txn_rows,
+            lag(month_start) OVER (ORDER BY month_start) AS prior
         FROM dated GROUP BY month_start),
-    hits AS (SELECT {_MONTH} AS month_start, count(DISTINCT row_no) AS hit FROM {_MATCHES} GROUP BY 1),
+    hits AS (
+        SELECT {_MONTH} AS month_start, count(DISTINCT row_no) AS hit FROM {_MATCHES} GROUP BY 1),
     debuts AS (
         SELECT month_start, count(DISTINCT word) AS novel, count(DISTINCT row_no) AS novel_rows
         FROM mentions WHERE is_new GROUP BY month_start),

@@ -28,7 +28,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     splits = (
         lines.groupBy(*_SPLIT)
         .agg(*named(lines=F.count("*"), last_row=F.max("row")))
-        .select(*_SPLIT, *named(folder=folder, file_name=name, shift=lines_so_far - F.col("last_row")))
+        .withColumn("shift", lines_so_far - F.col("last_row"))
+        .select(*_SPLIT, "shift", *named(folder=folder, file_name=name))
     )
     return lookup_join(lines, splits, _SPLIT).selectExpr(
         "folder", "file_name", "row + shift AS line_no", "line"

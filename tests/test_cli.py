@@ -24,7 +24,7 @@ def table(name: str) -> str:
 def test_every_required_parameter_has_an_option(command):
     signature = inspect.signature(cli.COMMANDS[command])
     required = [name for name, p in signature.parameters.items() if p.default is p.empty][1:]
-    flags = [f"--{name.replace('_', '-')}=x" for name in required]
+    flags = [f"--{name.replace('_', '-')}=1" for name in required]
     options = vars(cli.build_parser().parse_args([command, *flags]))
     signature.bind(options.pop("command"), **options)
 

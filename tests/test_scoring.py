@@ -157,7 +157,8 @@ def test_json_lines_go_in_and_come_out(spark, tmp_path):
 
     file = {"folder": f"file:{tmp_path}", "file_name": "requests.jsonl"}
     assert written(SCORES) == [{**file, "line_no": 1, "probability": 0.5, "prediction": 1}]
-    assert written(REJECTED) == [{**file, "line_no": 2, "reason": "missing:txn_count", "body": "{}"}]
+    rejection = {"reason": "missing:txn_count", "body": "{}"}
+    assert written(REJECTED) == [{**file, "line_no": 2, **rejection}]
 
 
 @pytest.mark.parametrize("split_bytes", [700, 2**20])

@@ -85,7 +85,8 @@ def test_one_audit_gives_previews_profile_issues_and_summaries(spark, tmp_path):
     write(folder / "a.csv", f"{SAMPLE_TRANSACTIONS}{RAGGED}\n")
     write(folder / "b.csv", "transaction_id;amount\nT1;5\n")
     write(folder / "c.csv", f'{HEADER}\nT9,C1,,1,credit,"cut sh')
-    labels, policy = write(tmp_path / "labels.csv", SAMPLE_LABELS), AuditPolicy(datetime(2025, 6, 1))
+    labels = write(tmp_path / "labels.csv", SAMPLE_LABELS)
+    policy = AuditPolicy(datetime(2025, 6, 1))
     store = file_audit.audit_files(spark, str(folder), labels, str(tmp_path / "out"), policy)
 
     figures = {tuple(row[:3]): row.value for row in file_audit.audit_figures(store).collect()}

@@ -62,7 +62,12 @@ EXAMPLES = {
         ("C", 1 / (1 + exp(-0.3)), 1),
         ("D", None, None),
     ],
-    "transactions_per_month": [("A", 3, 2, 1.5), ("B", 1, 1, 1), ("C", 1, None, None), ("D", 1, 1, 1)],
+    "transactions_per_month": [
+        ("A", 3, 2, 1.5),
+        ("B", 1, 1, 1),
+        ("C", 1, None, None),
+        ("D", 1, 1, 1),
+    ],
     "amount_volatility": [
         ("A", sqrt(190_000 / 3), None, sqrt(20_000)),
         ("B", sqrt(5000), None, None),
