@@ -22,6 +22,8 @@ from tallyrisk.sources.workspace import run_folder
 # session's batch size. A longer text is a chunk of its own.
 CHUNK_BYTES = 2 * 2**20
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Batches = Iterable[pa.RecordBatch]
 
 _shipping = threading.Lock()
@@ -35,8 +37,8 @@ def whole_text(text: Column | str = "text") -> Column:
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema) -> DataFrame:
     """Apply a function to the stream of batches in each partition."""
-    _ship_package(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: iter(work(batches)), schema)
+    _prepare(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: _then_release(work(batches)), schema)
 
 
 def map_chunks(
@@ -51,10 +53,19 @@ def map_chunks(
 
 
 def chunks(batches: Batches, sized_by: str = "text", chunk_bytes: int = CHUNK_BYTES) -> Batches:
-    """The same rows, in chunks that hold about `chunk_bytes` in one column."""
+    """The same rows, in chunks that hold about `chunk_bytes` in one column.
+
+    Large batches are cut and small ones joined, so the chunks do not follow the batch size.
+    """
+    waiting: list[pa.RecordBatch] = []
     for batch in batches:
         for part in _slices(batch[sized_by], chunk_bytes):
-            yield batch[part]
+            waiting.append(batch[part])
+            if sum(rows.nbytes for rows in waiting) >= chunk_bytes:
+                yield pa.concat_batches(waiting)
+                waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
 def chunk_function(
@@ -62,11 +73,11 @@ def chunk_function(
 ) -> Column:
     """A column with one result per text or list, computed by a function of a chunk of them."""
 
-    def each_chunk(values: pa.Array) -> pa.Array:
-        parts = [work(values[part]) for part in _slices(values, CHUNK_BYTES)]
-        return pa.chunked_array(parts, result).combine_chunks()
+    def each_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        parts = (values[part] for values in batches for part in _slices(values, CHUNK_BYTES))
+        return _then_release(map(work, parts))
 
-    _ship_package(SparkSession.active())
+    _prepare(SparkSession.active())
     return F.arrow_udf(each_chunk, from_arrow_type(result))(column)
 
 
@@ -77,6 +88,20 @@ def _slices(values: pa.Array, chunk_bytes: int) -> Iterator[slice]:
     return map(slice, starts.tolist(), [*starts[1:].tolist(), len(values)])
 
 
+def _then_release(results: Iterable) -> Iterator:
+    """A worker outlives its task, and its allocators would keep the task's peak while it idles."""
+    yield from results
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session sizes its batches, make each a chunk: the JVM buffers them off the heap."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, CHUNK_BYTES)
+    _ship_package(spark)
+
+
 def _ship_package(spark: SparkSession) -> None:
     """Send the library's code to the executors, once, so that they need not have it installed."""
     with _shipping:
