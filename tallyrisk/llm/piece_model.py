@@ -5,9 +5,10 @@ from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from tallyrisk.llm.words import Words, from_bytes, to_bytes
+from tallyrisk.llm.words import Words, from_bytes, offsets_of, to_bytes
 
 SPACE_MARK = "▁"
 UNKNOWN_TEXT = " ⁇ "
@@ -76,14 +77,19 @@ class PieceModel:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
-        flat = ids.flatten()
-        surfaces = self._surfaces.take(flat).fill_null(b"")
-        data, ends = to_bytes(surfaces)
-        offsets = ends[np.append(0, np.cumsum(ids.value_lengths().fill_null(0).to_numpy()))]
         lead = b" " if self._library.normalize("a").startswith(SPACE_MARK) else b""
-        texts = from_bytes(data, offsets, pa.binary()).to_numpy(zero_copy_only=False)
+        texts = self._joined_surfaces(ids).to_numpy(zero_copy_only=False)
         return pa.array([t.removeprefix(lead).decode(errors="replace") for t in texts], pa.string())
 
+    def spell(self, ids: pa.ListArray) -> pa.Array:
+        """The one of the `words` that each list of ids stands for, if it has no unknown piece."""
+        return pc.replace_substring(self._joined_surfaces(ids).view(pa.string()), " ", SPACE_MARK)
+
+    def _joined_surfaces(self, ids: pa.ListArray) -> pa.Array:
+        data, ends = to_bytes(self._surfaces.take(ids.flatten()).fill_null(b""))
+        offsets = ends[offsets_of(ids.value_lengths().fill_null(0).to_numpy())]
+        return from_bytes(data, offsets, pa.binary())
+
     @cached_property
     def _normalise(self) -> Callable[[bytes], bytes]:
         """Many models only mark the spaces, which is far quicker without the library."""

@@ -59,9 +59,11 @@ def encode_documents(
         .groupBy("word", "group")
         .agg(F.collect_set("key").alias("keys"))
     )
+    # Ids spell their word, so it travels with them only if one of them is the unknown piece.
+    unspelt = F.when(F.array_contains("ids", model.unknown_id), F.col("word"))
     rare = (
         segment_words(uses, model, ["group"])
-        .select(F.explode("keys").alias("key"), "word", "ids")
+        .select(F.explode("keys").alias("key"), unspelt.alias("word"), "ids")
         .repartition(partitions, "key")
         .groupBy("key")
         .agg(F.collect_set(F.struct("word", "ids")).alias("rare"))
@@ -117,7 +119,7 @@ def _rare_words(model: PieceModel, common: Broadcast, chunk: pa.RecordBatch) ->
 def _compress(chunk: pa.RecordBatch) -> pa.RecordBatch:
     """Texts are most of what is shuffled, and this leaves far less than the shuffle's own codec."""
     texts = chunk["text"].to_numpy(zero_copy_only=False)
-    packed = pa.array(map(zstandard.ZstdCompressor().compress, texts), pa.binary())
+    packed = pa.array(map(zstandard.ZstdCompressor(level=6).compress, texts), pa.binary())
     return chunk.drop_columns("text").append_column("text", packed)
 
 
@@ -128,7 +130,8 @@ def _assemble(model: PieceModel, common: Broadcast, chunk: pa.RecordBatch) -> pa
     long = words.vocabulary.filter(pc.greater(pc.utf8_length(words.vocabulary), MAX_WORD_LENGTH))
     places = places_in(words.vocabulary, common.value["word"])
     used = common.value.take(places[places >= 0])
-    known = pa.concat_arrays([*used["word"].chunks, rare.field("word"), long])
+    rare_words = pc.coalesce(rare.field("word"), model.spell(rare.field("ids")))
+    known = pa.concat_arrays([*used["word"].chunks, rare_words, long])
     long_ids = pa.array(map(model.encode_word, long.to_pylist()), _IDS)
     parts = [*used["ids"].chunks, rare.field("ids"), long_ids]
     known_ids = pa.concat_arrays([part.cast(_IDS) for part in parts])
