@@ -31,6 +31,7 @@ class PieceModel:
         self.scores = {piece: library.get_score(n) for piece, n in self.ids.items()}
         self.unknown_id = library.unk_id()
         self.first_byte_id = next((n for n in every if library.is_byte(n)), None)
+        self.adds_leading_space = library.normalize("a").startswith(SPACE_MARK)
 
     def __reduce__(self) -> tuple:
         return load_piece_model, (self.definition,)
@@ -75,20 +76,22 @@ class PieceModel:
         """The library's ids for one of the `words`."""
         return self._verbatim.encode(word.replace(SPACE_MARK, " "))
 
-    def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The text of each list of ids."""
-        lead = b" " if self._library.normalize("a").startswith(SPACE_MARK) else b""
-        texts = self._joined_surfaces(ids).to_numpy(zero_copy_only=False)
-        return pa.array([t.removeprefix(lead).decode(errors="replace") for t in texts], pa.string())
-
     def spell(self, ids: pa.ListArray) -> pa.Array:
         """The one of the `words` that each list of ids stands for, if it has no unknown piece."""
-        return pc.replace_substring(self._joined_surfaces(ids).view(pa.string()), " ", SPACE_MARK)
+        data, ends = to_bytes(self.surfaces.take(ids.flatten()))
+        offsets = ends[offsets_of(ids.value_lengths().to_numpy())]
+        return pc.replace_substring(from_bytes(data, offsets, pa.string()), " ", SPACE_MARK)
 
-    def _joined_surfaces(self, ids: pa.ListArray) -> pa.Array:
-        data, ends = to_bytes(self._surfaces.take(ids.flatten()).fill_null(b""))
-        offsets = ends[offsets_of(ids.value_lengths().fill_null(0).to_numpy())]
-        return from_bytes(data, offsets, pa.binary())
+    @cached_property
+    def surfaces(self) -> pa.Array:
+        """For each id, the bytes that it adds to a decoded text."""
+        surfaces = [b""] * self._library.get_piece_size()
+        surfaces[self.unknown_id] = UNKNOWN_TEXT.encode()
+        for piece, number in self.ids.items():
+            surfaces[number] = piece.replace(SPACE_MARK, " ").encode()
+        if (first := self.first_byte_id) is not None:
+            surfaces[first : first + 256] = [bytes([byte]) for byte in range(256)]
+        return pa.array(surfaces, pa.binary())
 
     @cached_property
     def _normalise(self) -> Callable[[bytes], bytes]:
@@ -110,16 +113,6 @@ class PieceModel:
     def _verbatim(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self.definition + _KEEP_SPACES)
 
-    @cached_property
-    def _surfaces(self) -> pa.Array:
-        surfaces = [b""] * self._library.get_piece_size()
-        surfaces[self.unknown_id] = UNKNOWN_TEXT.encode()
-        for piece, number in self.ids.items():
-            surfaces[number] = piece.replace(SPACE_MARK, " ").encode()
-        if (first := self.first_byte_id) is not None:
-            surfaces[first : first + 256] = [bytes([byte]) for byte in range(256)]
-        return pa.array(surfaces, pa.binary())
-
 
 @lru_cache(maxsize=2)
 def load_piece_model(definition: bytes) -> PieceModel:

@@ -4,6 +4,8 @@ Distinct words are segmented by `piece_lattice`. The ids of the commonest words
 broadcast, so no hot word is shuffled. Those of all other words are joined back to their documents.
 """
 
+import json
+from base64 import b64encode
 from functools import partial
 from itertools import accumulate
 
@@ -16,10 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyrisk.llm.corpus import shuffle_partitions
+from tallyrisk.llm.corpus import let, or_empty, shuffle_partitions
 from tallyrisk.llm.piece_lattice import MAX_WORD_LENGTH, segment_words
 from tallyrisk.llm.piece_model import PieceModel
-from tallyrisk.llm.tasks import CHUNK_BYTES, chunk_function, map_chunks, whole_text
+from tallyrisk.llm.tasks import CHUNK_BYTES, map_chunks, whole_text
 from tallyrisk.llm.words import Words, offsets_of, owners, places_in
 from tallyrisk.sources.workspace import materialise
 
@@ -79,8 +81,20 @@ def decode_ids(ids: Column | str, model: PieceModel) -> Column:
 
     This undoes `encode_documents` up to the model's normalisation, under which "▁" is a space.
     Byte pieces that are not valid UTF-8 become U+FFFD, and an id outside the model is an error.
+    The pieces are one constant array in the plan, so decoding needs no Python worker.
     """
-    return chunk_function(model.decode, pa.string(), ids)
+    listing = json.dumps([b64encode(surface).decode() for surface in model.surfaces.to_pylist()])
+    surfaces = F.from_json(F.lit(listing), "array<binary>").cast("array<string>")
+
+    def surface(number: Column) -> Column:
+        outside = F.raise_error(F.format_string("the model has no piece %d", number))
+        return F.coalesce(F.get(surfaces, number), F.when(F.isnotnull(number), outside))
+
+    def without_lead(text: Column) -> Column:
+        return F.when(text.startswith(" "), F.substr(text, F.lit(2))).otherwise(text)
+
+    text = F.make_valid_utf8(or_empty(F.array_join(F.transform(ids, surface), "")))
+    return let(text, without_lead) if model.adds_leading_space else text
 
 
 def _words(model: PieceModel, texts: pa.Array) -> Words:

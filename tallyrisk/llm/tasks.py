@@ -71,7 +71,7 @@ def chunks(batches: Batches, sized_by: str = "text", chunk_bytes: int = CHUNK_BY
 def chunk_function(
     work: Callable[[pa.Array], pa.Array], result: pa.DataType, column: Column | str
 ) -> Column:
-    """A column with one result per text or list, computed by a function of a chunk of them."""
+    """A column with one result per text, computed by a function of a chunk of them."""
 
     def each_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         parts = (values[part] for values in batches for part in _slices(values, CHUNK_BYTES))
@@ -82,8 +82,7 @@ def chunk_function(
 
 
 def _slices(values: pa.Array, chunk_bytes: int) -> Iterator[slice]:
-    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    sizes = measure(values).fill_null(0).to_numpy().astype(np.int64)
+    sizes = pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64)
     starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // chunk_bytes, prepend=-1))
     return map(slice, starts.tolist(), [*starts[1:].tolist(), len(values)])
 

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 from sentencepiece import SentencePieceProcessor
 
 from tallyrisk.llm.piece_lattice import segment_words
@@ -59,3 +60,10 @@ def test_decoding_skips_control_pieces_and_mends_broken_bytes(spark, definition)
     rows = literal_table(spark, [(ids,) for ids in [*lists, None, [None]]], "ids array<int>")
     expected = [(text,) for text in [*library.decode(lists), "", ""]]
     assert tuples(rows.select(decode_ids("ids", model))) == expected
+
+
+@pytest.mark.parametrize("number", [-1, 32_000])
+def test_an_id_outside_the_model_is_an_error(spark, definition, number):
+    rows = literal_table(spark, [([5, number],)], "ids array<int>")
+    with pytest.raises(PySparkException, match=f"no piece {number}"):
+        rows.select(decode_ids("ids", load_piece_model(definition)).alias("text")).collect()
