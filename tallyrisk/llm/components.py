@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyrisk.llm.corpus import release_finished_steps
 from tallyrisk.sources.workspace import materialise
 
+# The number of tasks follows the shrinking graph, down to one per core.
+LINKS_PER_TASK = 250_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For each `node` that the links `a`-`b` join to another, a label of its `component`.
@@ -14,14 +18,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     Neighbours are merged before the shuffle, and both sides of each join are stored tables, so
     that adaptive execution can split a node with very many links.
     """
-    links, moves = _simplified(links), []
-    while not links.isEmpty():
+    spark = links.sparkSession
+    links, moves = materialise(_simplified(links)), []
+    while remaining := links.count():
+        release_finished_steps(spark)
+        tasks = max(spark.sparkContext.defaultParallelism, remaining // LINKS_PER_TASK)
         turn = F.lit(len(moves))
         first = F.least(*(F.struct(F.xxhash64(end, turn), F.col(end).alias("to")) for end in "ab"))
         ends = links.select(F.explode(F.array("a", "b")).alias("node"), first.alias("by"))
-        move = materialise(ends.groupBy("node").agg(F.min("by")["to"].alias("component")))
+        move = ends.groupBy("node").agg(F.min("by")["to"].alias("component"))
+        move = materialise(move.coalesce(tasks))
         moved = links.join(move.toDF("a", "new_a"), "a").join(move.toDF("b", "new_b"), "b")
         links = _simplified(moved.selectExpr("new_a AS a", "new_b AS b"))
+        links = materialise(links.coalesce(tasks))
         moves.append(move)
     labels = moves.pop() if moves else links.toDF("node", "component")
     for move in reversed(moves):
@@ -32,4 +41,4 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _simplified(links: DataFrame) -> DataFrame:
     ordered = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialise(ordered.distinct())
+    return ordered.distinct()

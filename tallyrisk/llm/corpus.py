@@ -1,5 +1,6 @@
 """DataFrame steps that several corpus operators share. None of them runs Python on executors."""
 
+import gc
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def release_finished_steps(spark: SparkSession) -> None:
+    """Free the broadcasts and shuffles of steps whose results are stored.
+
+    Spark drops them only after a garbage collection, which it forces twice an hour by default.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def labelled_sample(
     documents: DataFrame, labels: DataFrame, label: str, max_examples: int
 ) -> DataFrame:

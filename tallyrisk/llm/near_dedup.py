@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrisk.llm.components import connected_components
-from tallyrisk.llm.corpus import keep_once, or_empty, shuffle_partitions
+from tallyrisk.llm.corpus import keep_once, or_empty, release_finished_steps, shuffle_partitions
 from tallyrisk.llm.order_minhash import aligns, label_occurrences, sketch
 from tallyrisk.llm.tasks import Batches, chunks, map_batches, map_chunks, whole_text
 from tallyrisk.llm.words import offsets_of, owners, shingles
@@ -90,6 +90,7 @@ def near_duplicate_classes(
     )
     components = connected_components(_links(nodes, texts, policy))
     linked = materialise(nodes.select("node", "wording", "first").join(components, "node"))
+    release_finished_steps(documents.sparkSession)
     leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
     led = lookup_join(linked, leaders, "component").select("wording", "leader")
     classes = nodes.join(led, "wording", "left").select(
@@ -132,6 +133,7 @@ def _links(nodes: DataFrame, texts: DataFrame, policy: NearDedupPolicy) -> DataF
     crowded = materialise(
         members.groupBy("hub").agg(_blocks(F.col("weight")).alias("blocks")).where("blocks > 1")
     )
+    release_finished_steps(nodes.sparkSession)
     wanted = nodes.join(members, "node", "left_semi").select("node", "first.*").drop("unnamed")
     found = lookup_join(texts, wanted, ["doc_id", "text_hash"]).select("node", "text").distinct()
     node_texts = materialise_as_parquet(found, "near-copies")
@@ -232,6 +234,7 @@ def _count_unshared(part: pa.Table) -> pa.Table:
 
 def _verify(seats: DataFrame, node_texts: DataFrame, policy: NearDedupPolicy) -> DataFrame:
     """Link the nodes within each tile. Returns `hub`, `node` and `root` where the root changed."""
+    release_finished_steps(seats.sparkSession)
     tiles = (
         seats.select("hub", "tile", "node", "root")
         .join(node_texts, "node")
