@@ -1,8 +1,10 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrisk.sources.workspace import materialise
@@ -11,6 +13,11 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 # Keys above this share of the rows are salted. Adaptive execution evens out milder skew.
 HOT_KEY_SHARE = 0.01
 _BYTES_PER_CELL = 16
+# A Bloom filter has rows of eight 64-bit words, and lets under 1% of other keys pass. From 16
+# million keys on it stops growing and lets more pass, which costs shuffle but changes no result.
+MAX_FILTER_ROWS = 400_000
+_KEYS_PER_FILTER_ROW = 40
+_FILTER_WORDS = [f"_filter_word_{n}" for n in range(8)]
 
 
 def lookup_join(
@@ -26,8 +33,30 @@ def lookup_join(
     lookup = materialise(lookup)
     if _size_in_bytes(lookup) <= MAX_BROADCAST_BYTES:
         return _null_safe_join(rows, F.broadcast(lookup), keys, how)
-    rows, lookup = salt_hot_keys(rows, lookup, *keys)
-    return _null_safe_join(rows, lookup, [*keys, "salt"], how).drop("salt")
+    return _salted_join(rows, lookup, keys, how)
+
+
+def sparse_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like `lookup_join`, for stored rows of which only a small share has a match.
+
+    If the lookup is too large to broadcast, a Bloom filter of its keys is broadcast instead, and
+    only the rows that pass it are shuffled for the exact join. The rows are read several times.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    lookup = materialise(lookup)
+    if _size_in_bytes(lookup) <= MAX_BROADCAST_BYTES:
+        return _null_safe_join(rows, F.broadcast(lookup), keys, how)
+    for key in keys:
+        # Equal values hash alike only if they are of one type.
+        alike = F.col(key).try_cast(rows.schema[key].dataType)
+        lookup = lookup.where(alike.eqNullSafe(F.col(key))).withColumn(key, alike)
+    bloom, passes = _bloom_filter(lookup.select(*keys))
+    joined = _salted_join(rows.join(bloom, passes, "left_semi"), lookup, keys, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(rows.join(bloom, passes, "left_anti"), allowMissingColumns=True)
 
 
 def salt_hot_keys(rows: DataFrame, lookup: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
@@ -45,6 +74,26 @@ def salt_hot_keys(rows: DataFrame, lookup: DataFrame, *keys: str) -> tuple[DataF
     return rows.withColumn("salt", one_salt), lookup.withColumn("salt", F.explode(every_salt))
 
 
+def _bloom_filter(keys: DataFrame) -> tuple[DataFrame, Column]:
+    """A small table, and a condition on which every row with one of the keys joins it."""
+    size = min(keys.count() // _KEYS_PER_FILTER_ROW + 1, MAX_FILTER_ROWS)
+    slot, digest = F.pmod(F.hash(*keys.columns), F.lit(size)), F.xxhash64(*keys.columns)
+    places = (F.shiftright(digest, 6 * n).bitwiseAND(63) for n in range(len(_FILTER_WORDS)))
+    bits = {
+        word: F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
+        for word, place in zip(_FILTER_WORDS, places, strict=True)
+    }
+    words = (F.bit_or(bit).alias(word) for word, bit in bits.items())
+    bloom = materialise(keys.groupBy(slot.alias("_filter_slot")).agg(*words))
+    are_set = (F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items())
+    return F.broadcast(bloom), reduce(and_, are_set, slot == F.col("_filter_slot"))
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    rows, lookup = salt_hot_keys(rows, lookup, *keys)
+    return _null_safe_join(rows, lookup, [*keys, "salt"], how).drop("salt")
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = {key: f"_right_{key}" for key in keys}
     equal = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))

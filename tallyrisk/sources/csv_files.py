@@ -1,7 +1,7 @@
 """Headed, quoted CSV files as text cells, parsed once and without losing a record.
 
 A first, cheap pass over the lines finds each file's header, and whether a quoted cell of it holds a
-line break. Only such a file must be parsed by one task; all others are split across the cluster.
+line break. Spark's reader cannot split such a file, so a large one goes through `read_records`.
 """
 
 import csv
@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrisk.operators.frames import union_all
+from tallyrisk.sources.csv_records import ends_in_quotes, read_records
+from tallyrisk.sources.files import Location
 from tallyrisk.sources.workspace import materialise_as_parquet
 
-# Whole cells, and then a quoted one that the line does not close.
-_ENDS_IN_QUOTES = r'\A(?:(?:(?:"[^"]*+")++(?!")|(?!"))[^,]*+,)*+(?:"[^"]*+")*+"[^"]*+\z'
-_OPTIONS = {"header": True, "escape": '"', "columnPruning": False}
+_OPTIONS = {"escape": '"', "columnPruning": "false", "columnNameOfCorruptRecord": "record"}
+_HEAD_BYTES = 2**16
 
 
 class CsvFiles(NamedTuple):
@@ -43,7 +44,7 @@ def read_csv_files(spark: SparkSession, path: str, columns: Sequence[str]) -> Cs
         if fault := _fault(header, columns, survey):
             unloadable[file] = fault
         else:
-            alike[header, survey.multiline].append(file)
+            alike[header, survey.multiline, _line_end(spark, file, survey)].append(file)
     layout = [f"string(NULL) AS {name}" for name in ("file", "record", *columns)]
     rows = spark.range(0).selectExpr(*layout, "struct(id AS split, id AS row) AS place")
     if alike:
@@ -66,7 +67,8 @@ def _survey(spark: SparkSession, path: str) -> dict[str, Row | None]:
         .groupBy("file_path")
         .agg(
             F.min_by(line, "place").alias("header"),
-            F.bool_or(line.contains('"') & line.rlike(_ENDS_IN_QUOTES)).alias("multiline"),
+            F.bool_or(ends_in_quotes(line)).alias("multiline"),
+            F.bool_or(F.col("place.split") > 0).alias("is_split"),
             F.expr("""sum(octet_length(value) - octet_length(replace(value, '"'))) AS quotes"""),
         )
     )
@@ -86,6 +88,15 @@ def _fault(header: Sequence[str], columns: Sequence[str], survey: Row | None) ->
     return None
 
 
+def _line_end(spark: SparkSession, file: str, survey: Row) -> str | None:
+    """What ends the lines of a large, uncompressed file with line breaks in cells; else None."""
+    if not (survey.multiline and survey.is_split) or file.endswith(".bz2"):
+        return None
+    head = Location(spark, file).read(_HEAD_BYTES + len(survey.header.encode()))
+    found = re.search(rb"\r\n?|\n", head)
+    return found[0].decode() if found else "\n"
+
+
 def _place() -> Column:
     split, row = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
     return F.struct(split.alias("split"), row.alias("row")).alias("place")
@@ -96,16 +107,27 @@ def _parse(
     files: Sequence[str],
     header: Sequence[str],
     multiline: bool,
+    line_end: str | None,
     columns: Sequence[str],
 ) -> DataFrame:
-    cells = spark.read.options(**_OPTIONS, multiLine=multiline).csv(
-        [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files],
-        schema=", ".join([*(f"cell_{n} string" for n in range(len(header))), "record string"]),
-        columnNameOfCorruptRecord="record",
-    )
+    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files]
+    schema = ", ".join([*(f"cell_{n} string" for n in range(len(header))), "record string"])
+    if line_end:
+        # Spark's reader turns the file's line end into a line feed within cells too.
+        text = F.replace("text", F.lit(line_end), F.lit("\n"))
+        cells = (
+            read_records(spark, paths, line_end)
+            .withColumn("cells", F.from_csv(text, schema, _OPTIONS))
+            .select("file", "place", "text", "cells.*")
+            .withColumn("record", F.when(F.isnotnull("record"), F.col("text")))
+        )
+    else:
+        reader = spark.read.options(**_OPTIONS, header=True, multiLine=multiline)
+        file = F.col("_metadata.file_path").alias("file")
+        cells = reader.csv(paths, schema).select(file, _place(), "*")
     return cells.select(
-        F.col("_metadata.file_path").alias("file"),
-        _place(),
+        "file",
+        "place",
         F.regexp_replace("record", r"\A[\r\n]+|\r?\n?\z", "").alias("record"),
         *(F.col(f"cell_{header.index(name)}").alias(name) for name in columns),
     )

@@ -26,11 +26,11 @@ class Location:
         found = self._system.globStatus(self._hadoop.Path(self._path, pattern)) or []
         return sorted(status.getPath().getName() for status in found)
 
-    def read(self) -> bytes:
-        """The file's whole content."""
+    def read(self, most: int | None = None) -> bytes:
+        """The file's whole content, or at `most` so many of its first bytes."""
         stream = self._system.open(self._path)
         try:
-            return bytes(stream.readAllBytes())
+            return bytes(stream.readAllBytes() if most is None else stream.readNBytes(most))
         finally:
             stream.close()
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyrisk.operators import ranks
 from tallyrisk.operators.evaluation import roc_auc
-from tallyrisk.operators.joins import lookup_join, salt_hot_keys
+from tallyrisk.operators.joins import lookup_join, salt_hot_keys, sparse_join
 from tallyrisk.operators.ranks import exact_quantiles
 from tallyrisk.schemas import LABEL
 from tallyrisk.sources.tables import literal_table
@@ -94,3 +94,13 @@ def test_exact_copies_of_a_hot_key_are_spread_over_all_salts(spark):
     sizes = tuples(salted.where("key = -1").groupBy("salt").count().select("count"))
     assert sizes == [(1000,)] * 8
     assert lookup.count() < 16_001 + 8 * 100
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_join_is_exact_with_an_overfull_filter(spark, monkeypatch, how):
+    rows = spark.range(2000).selectExpr("id", "int(nullif(id % 900, 5)) AS key")
+    lookup = spark.range(200).selectExpr("nullif(id * 7, 0) AS key", "id AS value")
+    expected = lookup_join(rows, lookup, "key", how)
+    monkeypatch.setattr("tallyrisk.operators.joins.MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr("tallyrisk.operators.joins.MAX_FILTER_ROWS", 1)
+    assert_same_rows(sparse_join(rows, lookup, "key", how), expected)

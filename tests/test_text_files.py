@@ -1,5 +1,6 @@
 """CSV input and exports. The faulty files are made up for the tests."""
 
+import random
 from datetime import datetime
 from pathlib import Path
 
@@ -67,12 +68,29 @@ def test_a_file_is_split_unless_a_cell_holds_a_line_break(spark, tmp_path):
     with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         files = read_csv_files(spark, str(tmp_path / "in"), ["n", "text"])
     splits = files.records.select("file", "place.split").distinct().groupBy("file").count()
-    assert [count for _, count in sorted(tuples(splits))] == [1, 5]
+    assert [count for _, count in sorted(tuples(splits))] == [5, 5]
     rows = tuples(files.records.orderBy("file", "place").select("n", "text"))
     assert rows[200:] == [("7", "x\ny"), *((str(n), 'a, "b"') for n in range(200))]
     assert all(file.endswith(".parquet") for file in files.records.inputFiles())
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_a_large_file_with_line_breaks_is_split_and_read_alike(spark, tmp_path, line_end):
+    cells = ["x", "", '""', '"a, ""b"""', '5" by 6"', '"x\ny"', '"\n"', '"\n\n1,2,3\n""q"",\n"']
+    cells += ['"x\r\ny\rz"', '",\n,"', " é ", "#", "one,too many"]
+    draw = random.Random(0)
+    records = [f"{n},{draw.choice(cells)},{draw.choice(cells)}" for n in range(300)]
+    records[100:100] = ["", "short", '#,"' + "longer than a split\n" * 200 + '",end']
+    path = write(tmp_path / "in.csv", line_end.join(["﻿n,text,note", *records]))
+    whole = read_csv_files(spark, path, ["n", "text", "note"])
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        split = read_csv_files(spark, path, ["n", "text", "note"])
+    assert split.records.select("place.split").distinct().count() > 5
+    found, wanted = (tuples(read.records.orderBy("place").drop("place")) for read in (split, whole))
+    assert found == wanted and len(found) > 200
+    assert_same_rows(split.ragged, whole.ragged)
+
+
 def test_the_generated_ledger_survives_a_round_trip_through_csv(spark, tmp_path):
     ledger = tables.read_table(spark, data_dir("sf0.01"), "ledger_raw").drop("landed_on")
     write_export(ledger, str(tmp_path), "ledger.csv", "csv")
