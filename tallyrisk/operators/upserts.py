@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrisk.operators.frames import named, union_all
-from tallyrisk.operators.joins import lookup_join
+from tallyrisk.operators.joins import sparse_join
 from tallyrisk.operators.labels import is_usable_label
 from tallyrisk.schemas import CUSTOMER, LABEL
 
@@ -19,7 +19,7 @@ def latest_updates(updates: DataFrame, key: str) -> DataFrame:
 def surviving_originals(ledger: DataFrame, updates: DataFrame) -> DataFrame:
     """The ledger rows that came from no update and that none of these updates replaces."""
     replaced = updates.select("transaction_id").distinct()
-    return lookup_join(ledger.where("update_id IS NULL"), replaced, "transaction_id", "left_anti")
+    return sparse_join(ledger.where("update_id IS NULL"), replaced, "transaction_id", "left_anti")
 
 
 def current_corrections(ledger: DataFrame, updates: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyrisk.functions.dates import month_index, month_start
 from tallyrisk.operators import features
 from tallyrisk.operators.frames import union_all
-from tallyrisk.operators.joins import lookup_join
+from tallyrisk.operators.joins import sparse_join
 from tallyrisk.plans.training_set import TRAINING_SET
 from tallyrisk.plans.upserts import LABELS, LedgerTable, create_labels, unrecorded, upsert_labels
 from tallyrisk.policy import FeaturePolicy
@@ -113,10 +113,10 @@ def _correct_activity(policy: FeaturePolicy, store: Store, updates: DataFrame) -
     months = stale.select(month_index(F.col("txn_date"))).distinct().collect()
     touched = _in_months([row[0] for row in months])
     ledger.upsert(updates)
-    current = ledger.read(lambda rows: lookup_join(rows.where(touched), stale, key, "left_semi"))
+    current = sparse_join(ledger.read(lambda rows: rows.where(touched)), stale, key, "left_semi")
 
     def corrected(activity: DataFrame) -> DataFrame:
-        return lookup_join(activity, stale, key, "left_anti").unionByName(_monthly(current, policy))
+        return sparse_join(activity, stale, key, "left_anti").unionByName(_monthly(current, policy))
 
     store.rewrite_partitions(ACTIVITY, stale, corrected)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyrisk.functions.dates import day_of
 from tallyrisk.operators import history, upserts
-from tallyrisk.operators.joins import lookup_join
+from tallyrisk.operators.joins import lookup_join, sparse_join
 from tallyrisk.operators.labels import agreed_labels, is_usable_label
 from tallyrisk.schemas import LABEL, TRANSACTION_COLUMNS
 from tallyrisk.sources import tables
@@ -84,7 +84,7 @@ class LedgerTable:
         if self.pending_batches:
             rows = rows.unionByName(self.store.read(self.PENDING))
         ids = materialise(updates.select("transaction_id").dropna().distinct())
-        return lookup_join(rows.where(_may_be_among(ids)), ids, "transaction_id", "left_semi")
+        return sparse_join(rows.where(_may_be_among(ids)), ids, "transaction_id", "left_semi")
 
     def compact(self, affected: DataFrame | None = None) -> None:
         """Fold pending updates into the ledger. `affected` is their `versions_of`, if at hand."""

@@ -191,10 +191,11 @@ class Store:
         if by_date:
             # Gives each date few, large files, and splits one that is too big for a task.
             rows = rows.hint("rebalance", partition_by)
+            options["compression"] = "zstd"
         if key:
             # Sorting lets a scan skip pages for a range of keys, and the filter for single ones.
             rows = rows.sortWithinPartitions(*filter(None, [partition_by, key]))
-            options = {f"{_BLOOM}.enabled#{key}": "true", f"{_BLOOM}.adaptive.enabled": "true"}
+            options |= {f"{_BLOOM}.enabled#{key}": "true", f"{_BLOOM}.adaptive.enabled": "true"}
         with default_settings(self.spark, _MANY_FILES if by_date else {}):
             writer = rows.write.options(**options)
             writer.parquet(f"{self.root}/{name}/{folder}", partitionBy=partition_by)

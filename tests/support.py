@@ -116,6 +116,16 @@ def stop_at_commit(number: int, raises: type[Exception] = InterruptedError) -> I
 
 def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows the action's tasks read from files."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
+
+
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the action's tasks wrote to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
+
+
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Spark's figures for each stage of the action."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     action()
@@ -124,7 +134,7 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    return sum(metrics.lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [metrics.lastStageAttempt(stage) for stage in stages]
 
 
 def pairwise_auc(scores, labels) -> float:

@@ -24,6 +24,7 @@ from tests.support import (
     label_update,
     random_ledger,
     rows_read,
+    rows_shuffled,
     run_sql,
     stop_at_commit,
     tuples,
@@ -123,6 +124,23 @@ def test_a_refresh_reads_only_what_its_updates_touch(spark, tmp_path):
     assert rows_read(spark, lambda: refresh.refresh(spark, *paths, output)) <= 2 * len(batch)
 
 
+def scattered_updates(folder: Path, size: int) -> str:
+    """A data folder in which one transaction in 200 is corrected, some in every month."""
+    rows = [txn(f"T{n}", f"C{n % 200}", f"2024-0{n % 3 + 1}-15") for n in range(size)]
+    updates = [update(n, txn(f"T{n}", "C0", "2024-02-20", 5)) for n in range(0, size + 1, 200)]
+    return deliver_all(folder, {"ledger": rows, "ledger_updates": updates})
+
+
+@pytest.mark.parametrize("either_join", ["salted"], indirect=True)
+def test_a_refresh_too_large_to_broadcast_does_not_shuffle_the_ledger(spark, either_join, tmp_path):
+    folder, output = scattered_updates(tmp_path, 20_000), str(tmp_path / "out")
+    refresh.initialise(spark, *table_paths(folder, "ledger", "customer_labels"), output)
+    paths = table_paths(folder, "ledger_updates", "label_updates")
+    assert rows_shuffled(spark, lambda: refresh.refresh(spark, *paths, output)) < 15_000
+    rebuilt = run_sql(folder, maintenance_sql.REFRESH_TRAINING_SET)
+    assert_same_rows(Store(spark, output).read(TRAINING_SET), rebuilt)
+
+
 def test_the_history_gives_the_ledger_after_any_update(spark, either_ranking, tmp_path):
     rows = [txn("T1", amount=1), txn("T1", amount=1), txn(None, amount=2)]
     amounts = {7: ("T1", 70), 5: ("T1", 50), 9: ("T1", 50), 6: ("T2", 60), 8: (None, 80)}
