@@ -147,7 +147,10 @@ def merge_ledger(spark: SparkSession, ledger: str, updates: str, output: str) ->
         .join(known, "transaction_id", "left")
         .selectExpr("update_id", "coalesce(merge_action, 'inserted') AS merge_action")
     )
-    return lookup_join(table.read(), actions, "update_id", "left").selectExpr(
+    merged = table.read()
+    originals = merged.where("update_id IS NULL")
+    corrected = lookup_join(merged.where("update_id IS NOT NULL"), actions, "update_id", "left")
+    return originals.unionByName(corrected, allowMissingColumns=True).selectExpr(
         *TRANSACTION_COLUMNS, "coalesce(merge_action, 'kept') AS merge_action"
     )
 

@@ -158,6 +158,17 @@ def test_the_history_gives_the_ledger_after_any_update(spark, either_ranking, tm
         assert sorted(row.amount for row in as_it_stood.collect()) == expected
 
 
+@pytest.mark.parametrize("either_join", ["salted"], indirect=True)
+def test_a_large_merge_shuffles_the_ledger_only_to_write_it(spark, either_join, tmp_path):
+    folder, merged = scattered_updates(tmp_path, 20_000), []
+
+    def merge():
+        merged.extend(tuples(maintenance.merge_ledger_updates(spark, folder)))
+
+    assert rows_shuffled(spark, merge) < 2.5 * 20_000
+    assert_same_rows(merged, run_sql(folder, maintenance_sql.MERGE_LEDGER_UPDATES))
+
+
 def test_quarterly_versions_survive_a_stop_and_stay_unchanged(spark, tmp_path):
     folder, root = data_dir("sf0.001"), str(tmp_path / "training_set")
     with stop_at_commit(4):
