@@ -101,21 +101,42 @@ def keyword_hits(ledger: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def discover_keywords(ledger: DataFrame, rules: DataFrame, top: int = 100) -> DataFrame:
-    """The words that occur in the most rows although no rule mentions them."""
+    """The words that occur in the most rows although no rule mentions them.
+
+    Customers are counted in a second pass, for the leading words only. Each of those is a bit, so
+    a task holds one number per customer and 64 words instead of an entry per customer and word.
+    """
     known = rules.select(F.explode(words("keyword")).alias("word"))
     order = [F.desc("txn_rows"), F.asc("word")]
-    leaders = (
-        ledger.withColumn("word", F.explode(F.array_distinct(words("description"))))
-        .groupBy("word", CUSTOMER)
-        .agg(*named(n=F.count("*"), first=F.min("txn_timestamp")))
-        .groupBy("word")
-        .agg(*named(txn_rows=F.sum("n"), customers=F.count(CUSTOMER), first_seen=F.min("first")))
+    occurrences = ledger.withColumn("word", F.explode(F.array_distinct(words("description"))))
+    leaders = materialise(
+        occurrences.groupBy("word")
+        .agg(*named(txn_rows=F.count("*"), first_seen=F.min("txn_timestamp")))
         .join(known, "word", "left_anti")
         .orderBy(*order)
         .limit(top)
+        .withColumn("word_rank", F.row_number().over(Window.orderBy(*order)))
+    )
+    bits = leaders.selectExpr(
+        "word", "word_rank DIV 64 AS block", "shiftleft(1L, word_rank % 64) AS bit"
+    )
+    per_customer = (
+        lookup_join(occurrences.select(CUSTOMER, "word").dropna(), bits, "word")
+        .groupBy(CUSTOMER, "block")
+        .agg(F.bit_or("bit").alias("used"))
+    )
+    customers = (
+        lookup_join(per_customer, bits, "block")
+        .where("(used & bit) != 0")
+        .groupBy("word")
+        .agg(F.count("*").alias("customers"))
+    )
+    return (
+        leaders.join(customers, "word", "left")
+        .withColumn("customers", fill_default("customers"))
+        .select("word", "word_rank", "txn_rows", "customers", "first_seen")
+        .orderBy("word_rank")
     )
-    rank_among_leaders = F.row_number().over(Window.orderBy(*order)).alias("word_rank")
-    return leaders.select("word", rank_among_leaders, "txn_rows", "customers", "first_seen")
 
 
 def word_default_rates(ledger: DataFrame, labels: DataFrame, min_customers: int = 20) -> DataFrame:

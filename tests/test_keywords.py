@@ -1,7 +1,7 @@
 """Keyword rules, and the search for new keywords."""
 
 from tallyrisk.operators import keywords
-from tests.support import assert_same_rows, at, frame, tuples, txn
+from tests.support import assert_same_rows, at, frame, rows_shuffled, tuples, txn
 
 RULES = [
     ("loans", "Payday  Loan", False),
@@ -58,3 +58,17 @@ def test_customers_without_any_word_count_among_the_others(spark, either_join):
     labels = frame(spark, "customer_labels", [("A", 1), ("B", 0), ("C", 1), ("absent", 0)])
     rates = keywords.word_default_rates(frame(spark, "ledger", LEDGER), labels, min_customers=2)
     assert tuples(rates) == [("payday", 2, 1, 0.5, 1.0)]
+
+
+def test_discovery_keeps_no_entry_per_customer_and_word(spark):
+    vocabulary = [first + second for first in "abcdefghijkl" for second in "abcdefghijkl"]
+    rows = [txn(customer=f"C{n}", text=" ".join(vocabulary[: n + 1])) for n in range(144)]
+    rows += [txn(customer=None, when=None, text="nobody")] * 145
+    tables, found = (frame(spark, "ledger", rows), frame(spark, "keyword_rules", RULES)), []
+
+    def discover():
+        found.extend(tuples(keywords.discover_keywords(*tables, top=131)))
+
+    assert rows_shuffled(spark, discover) < 144 * 144 / 5
+    ranked = [(vocabulary[n], n + 2, 144 - n, 144 - n, at("2025-01-01")) for n in range(130)]
+    assert found == [("nobody", 1, 145, 0, None), *ranked]
