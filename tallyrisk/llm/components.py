@@ -1,9 +1,11 @@
 """Connected components by local contraction (Łącki, Mirrokni and Włodarczyk, 2018)."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrisk.llm.corpus import release_finished_steps
+from tallyrisk.llm.tasks import Batches, map_batches
 from tallyrisk.sources.workspace import materialise
 
 # The number of tasks follows the shrinking graph, down to one per core.
@@ -17,10 +19,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     order. The graph shrinks by a constant factor, so even a long chain takes logarithmic rounds.
     Neighbours are merged before the shuffle, and both sides of each join are stored tables, so
     that adaptive execution can split a node with very many links.
+
+    The rounds stop at `LINKS_PER_TASK` links, which one task finishes. Further rounds would move
+    almost no data, yet each would leave the plans and tasks of several shuffles in Spark's memory.
     """
     spark = links.sparkSession
     links, moves = materialise(_simplified(links)), []
-    while remaining := links.count():
+    while (remaining := links.count()) > LINKS_PER_TASK:
         release_finished_steps(spark)
         tasks = max(spark.sparkContext.defaultParallelism, remaining // LINKS_PER_TASK)
         turn = F.lit(len(moves))
@@ -32,13 +37,31 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = _simplified(moved.selectExpr("new_a AS a", "new_b AS b"))
         links = materialise(links.coalesce(tasks))
         moves.append(move)
-    labels = moves.pop() if moves else links.toDF("node", "component")
+    labels = map_batches(links.coalesce(1), _label_remainder, "node long, component long")
     for move in reversed(moves):
         followed = move.join(labels.toDF("component", "final"), "component", "left")
         labels = followed.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
 
+def _label_remainder(batches: Batches) -> Batches:
+    """Union-find with path halving. A component's label is its smallest node."""
+    parents: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = parents[parent]
+            node = parents[node]
+        return node
+
+    for batch in batches:
+        for ends in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
+            stays, goes = sorted(map(root, ends))
+            parents[goes] = stays
+    if nodes := list(parents):
+        yield pa.record_batch({"node": nodes, "component": list(map(root, nodes))})
+
+
 def _simplified(links: DataFrame) -> DataFrame:
     ordered = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     return ordered.distinct()

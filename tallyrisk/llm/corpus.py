@@ -1,8 +1,11 @@
 """DataFrame steps that several corpus operators share. None of them runs Python on executors."""
 
 import gc
+import logging
 from collections.abc import Callable, Mapping
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +13,8 @@ from tallyrisk.operators.frames import named, union_all
 from tallyrisk.operators.joins import lookup_join
 from tallyrisk.sources.workspace import materialise
 
+_log = logging.getLogger(__name__)
+
 
 def or_empty(text: Column | str = "text") -> Column:
     """The text, or the empty text in place of null."""
@@ -33,6 +38,27 @@ def release_finished_steps(spark: SparkSession) -> None:
     """
     gc.collect()
     spark.sparkContext._jvm.System.gc()
+    _return_freed_memory(spark)
+
+
+def _return_freed_memory(spark: SparkSession) -> None:
+    """Like `jcmd System.trim_native_heap`, on a JVM that has this command.
+
+    What the JVM frees outside its heap stays with the C allocator, and would go on counting
+    against a container's memory limit.
+    """
+    jvm = spark.sparkContext._jvm
+    try:
+        beans = jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer()
+        call = spark.sparkContext._gateway.new_array(jvm.Object, 4)
+        call[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+        call[1] = "systemTrimNativeHeap"
+        # The server's own class is not public, so the method is taken from its interface.
+        methods = jvm.Class.forName("javax.management.MBeanServer").getMethods()
+        invoke = next(method for method in methods if method.getName() == "invoke")
+        _log.debug("%s", invoke.invoke(beans, call))
+    except (Py4JError, PySparkException) as error:
+        _log.debug("this JVM keeps its freed memory: %s", error)
 
 
 def labelled_sample(

@@ -14,7 +14,7 @@ from tallyrisk.llm.near_dedup import NearDedupPolicy, drop_near_duplicates, near
 from tallyrisk.llm.order_minhash import aligns, sketch
 from tallyrisk.sources.tables import literal_table
 from tests.llm.support import documents, some_words
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, stages_of, tuples
 
 SEQUENCES = st.lists(st.integers(0, 3), min_size=1, max_size=20)
 
@@ -103,3 +103,16 @@ def test_long_chains_and_large_stars_are_connected(spark):
     components = connected_components(literal_table(spark, links, "a long, b long"))
     sizes = components.groupBy("component").agg({"node": "count"})
     assert sorted(size for _, size in tuples(sizes)) == [201, 500]
+
+
+def test_a_small_graph_takes_few_stages(spark):
+    chain = spark.range(200).selectExpr("id AS a", "id + 1 AS b")
+    assert len(stages_of(spark, lambda: connected_components(chain).collect())) < 10
+
+
+def test_a_graph_too_large_for_a_task_is_contracted_first(spark, monkeypatch):
+    monkeypatch.setattr("tallyrisk.llm.components.LINKS_PER_TASK", 20)
+    chains = spark.range(200).where("id % 50 != 1").selectExpr("id AS a", "id + 1 AS b")
+    members = connected_components(chains).groupBy("component").agg({"node": "collect_list"})
+    expected = [list(range(max(0, end - 50), min(end, 201))) for end in range(2, 203, 50)]
+    assert sorted(sorted(nodes) for _, nodes in tuples(members)) == expected
