@@ -170,7 +170,7 @@ def deliver_all(folder: Path, tables: Mapping[str, Iterable[tuple]]) -> str:
 def run_sql(folder: str | Path, statement: str) -> pa.Table:
     """Run a statement in DuckDB over a data folder's tables."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in (*TABLES, "documents", "pages"):
             path = Path(folder) / f"{name}.parquet"
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
