@@ -33,7 +33,7 @@ def read_records(spark: SparkSession, paths: Sequence[str], line_end: str) -> Da
     rejoined = (
         sparse_join(lines, wrapped, _LINE)
         .groupBy("file", "first_no", "header_no")
-        .agg(*named(place=F.min("place"), text=F.array_join(in_order, "\n")))
+        .agg(*named(place=F.min("place"), text=F.array_join(in_order, line_end[-1])))
         .withColumnRenamed("first_no", "line_no")
     )
     records = sparse_join(lines, wrapped, _LINE, "left_anti").unionByName(rejoined)
